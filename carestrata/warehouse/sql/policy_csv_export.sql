@@ -1,0 +1 @@
+SELECT * FROM state_policy
