@@ -1,0 +1,52 @@
+"""Random draws that are a hash of a seed, a name and a row's key.
+
+Unlike ``rand``, they do not depend on partitioning, so a lost task draws the same values again.
+"""
+
+import math
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from carestrata.functions.categories import band
+
+
+class Draws:
+    """Draws for the row that ``key`` identifies. Different names give independent draws."""
+
+    def __init__(self, seed: int, *key: Column | str):
+        self._seed, self._key = seed, key
+
+    def uniform(self, name: str) -> Column:
+        """A number from 0 to below 1."""
+        return F.shiftrightunsigned(self._bits(name), 11) / 2.0**53
+
+    def integer(self, name: str, low: int, high: int) -> Column:
+        """An integer from ``low`` to ``high``, both included."""
+        return (low + F.floor(self.uniform(name) * (high - low + 1))).cast("int")
+
+    def normal(self, name: str) -> Column:
+        """A standard normal number, by the Box-Muller transform."""
+        radius = F.sqrt(-2 * F.log(1 - self.uniform(f"{name} radius")))
+        return radius * F.cos(2 * math.pi * self.uniform(f"{name} angle"))
+
+    def choice(self, name: str, weights: Mapping[str, float]) -> Column:
+        """One of the options, with a chance in proportion to its weight."""
+        *options, last = weights
+        total = sum(weights.values())
+        bounds = (running / total for running in accumulate(weights.values()))
+        cases = {}
+        for bound, option in zip(bounds, options, strict=False):
+            cases.setdefault(bound, option)
+        return band(self.uniform(name), cases, last)
+
+    def uuid(self, name: str) -> Column:
+        """128 random bits in the layout of a UUID."""
+        high, low = (F.lpad(F.hex(self._bits(f"{name} {half}")), 16, "0") for half in (1, 2))
+        groups = [(high, 1, 8), (high, 9, 4), (high, 13, 4), (low, 1, 4), (low, 5, 12)]
+        return F.lower(F.concat_ws("-", *(F.substring(*group) for group in groups)))
+
+    def _bits(self, name: str) -> Column:
+        return F.xxhash64(F.lit(f"{self._seed} {name}"), *self._key)

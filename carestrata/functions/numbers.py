@@ -11,6 +11,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` moved into a range; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def whole_number_text(value: Column, *, half_even: bool = False) -> Column:
     """``value`` to the nearest integer, halves away from zero by default; null unless finite."""
     whole = F.rint(value) if half_even else F.round(value)

@@ -3,8 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
@@ -17,11 +20,8 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], *columns: str) -> DataFrame:
-    """A few constant rows, at least one, as part of the plan.
-
-    Unlike ``createDataFrame`` on a list, this starts no Python worker and has a known size.
-    """
-    by_column = [F.lit(list(values)) for values in zip(*rows, strict=True)]
-    one_row = spark.range(1, numPartitions=1)
-    return one_row.select(F.inline(F.arrays_zip(*by_column))).toDF(*columns)
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows from Python. Going through Arrow, they are read without any Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,12 +1,17 @@
 """Ready-made privacy queries over a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.privacy import risk
 from carestrata.privacy.profiles import STRICT, UNFILTERED
 from carestrata.privacy.scrubber import Scrubber
+from carestrata.privacy.tagger import NameTagger
+from carestrata.sources.scratch import scratch_folder
 from carestrata.warehouse.catalog import Extract
 
+HOLD_OUT_EVERY = 5
+
 
 def pii_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where provider questions hold personal data, and of what kind."""
@@ -37,6 +42,26 @@ def scrub_contexts(spark: SparkSession, folder: str) -> DataFrame:
     return by_profile.select("patient_token", "profile", "scrubbed.*")
 
 
+def name_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons, places and groups in the questions, by a tagger learned from the marked ones.
+
+    Every fifth marked question is held out of training and tagged with the unmarked ones, so that
+    the tagger's accuracy can be measured.
+    """
+    extract = Extract(spark, folder)
+    texts = extract["questions"].select(
+        F.col("question_id").alias("text_key"),
+        F.col("question").alias("text"),
+        F.col("name_marks").alias("marks"),
+    )
+    is_for_training = F.col("marks").isNotNull() & (F.col("text_key") % HOLD_OUT_EVERY != 0)
+    tagger = NameTagger.train(
+        texts.where(is_for_training), extract["pii_terms"], scratch_folder(spark, "tagger")
+    )
+    tagged = tagger(texts.where(~is_for_training).drop("marks"))
+    return tagged.withColumnRenamed("text_key", "question_id")
+
+
 def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
     """How many patients the summaries single out by state, gender, age and regimen."""
     return risk.reidentification_risk(Extract(spark, folder)["silver_patients"])

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.operators.frames import literal_rows, union_all
+from carestrata.operators.frames import local_table, union_all
 from carestrata.sources.feeds import source_path
 from carestrata.sources.schemas import FEEDS, ddl
 from carestrata.warehouse.catalog import Tables
@@ -27,7 +27,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
         for name, rows in tables.items()
     )
-    zeros = literal_rows(ones.sparkSession, [(name, 0) for name in tables], "table_name", "rows")
+    zeros = local_table(
+        ones.sparkSession, [(name, 0) for name in tables], "table_name string, rows int"
+    )
     return ones.unionByName(zeros).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 

@@ -1,9 +1,12 @@
 """Reading source tables against their declared schemas."""
 
+from datetime import date, timedelta
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carestrata.sources.schemas import SCHEMAS, ddl
+from carestrata.sources.schemas import ARRIVAL_TIME, SCHEMAS, ddl
 
 _NO_FILES = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -87,6 +90,11 @@ def stream_source(
     return reader.parquet(landing)
 
 
+def received_by(day: date) -> Column:
+    """Whether a lab or visit row had arrived by the end of a day. Parquet scans can prune by it."""
+    return F.col(ARRIVAL_TIME) < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
+
+
 def _require_columns(found: list[str], table: str) -> None:
     absent = [name for name in SCHEMAS[table] if name not in found]
     if absent:

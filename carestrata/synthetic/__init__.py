@@ -1,0 +1 @@
+"""Invented clinic data at any size, for development and load tests without patient records."""

@@ -1,0 +1,140 @@
+"""Generating the four feeds. Every row follows from its patient and the seed, with no shuffle."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carestrata.domain import EXTRACT_DATE, HRT_CATEGORIES, LAB_TESTS, PANEL_INTERVAL_DAYS
+from carestrata.functions.categories import recode
+from carestrata.functions.draws import Draws
+from carestrata.functions.labs import range_flag
+from carestrata.functions.patients import hrt_category
+from carestrata.session import concurrently
+from carestrata.sources.feeds import source_path
+from carestrata.synthetic import population
+
+SEED = 42
+PATIENTS_PER_TASK = 100_000
+
+
+def generate_patients(keys: DataFrame, seed: int = SEED) -> DataFrame:
+    """One invented patient per row of ``keys``, whose rows have to differ."""
+    draw = Draws(seed, *keys.columns)
+    regimens = {
+        gender: draw.choice("regimen", shares)
+        for gender, shares in population.REGIMENS_BY_GENDER.items()
+    }
+    gender = F.col("_gender")
+    born = F.date_sub(F.lit(EXTRACT_DATE), draw.integer("age", *population.AGE_DAYS))
+    wait = draw.integer("enrolment", *population.DAYS_TO_ENROLMENT)
+    return keys.withColumn("_gender", draw.choice("gender", population.GENDERS)).select(
+        draw.uuid("patient").alias("patient_id"),
+        draw.choice("state", population.STATES).alias("state"),
+        gender.alias("gender_identity"),
+        recode(gender, regimens, draw.choice("regimen", population.OTHER_REGIMENS)).alias(
+            "hrt_regimen"
+        ),
+        born.alias("birth_date"),
+        F.date_add(F.lit(population.FIRST_ENROLMENT), wait).alias("start_date"),
+        (draw.uniform("activity") < population.ACTIVE_SHARE).alias("is_active"),
+    )
+
+
+def generate_subscriptions(patients: DataFrame, seed: int = SEED) -> DataFrame:
+    """One subscription per patient. Those of patients who are not active are canceled."""
+    draw, is_active = Draws(seed, "patient_id"), F.col("is_active")
+    plan = draw.choice("plan", population.PLANS)
+    status = draw.choice("status", population.STATUSES_WHILE_ACTIVE)
+    ended = F.date_add("start_date", draw.integer("end", *population.DAYS_TO_CANCELLATION))
+    return patients.select(
+        draw.uuid("subscription").alias("subscription_id"),
+        "patient_id",
+        plan.alias("plan_type"),
+        F.when(is_active, status).otherwise("Canceled").alias("status"),
+        recode(plan, population.PRICES).alias("mrr"),
+        "start_date",
+        F.when(is_active, None).otherwise(ended).alias("end_date"),
+    )
+
+
+def generate_labs(patients: DataFrame, seed: int = SEED) -> DataFrame:
+    """The standard panel every 91 days from enrolment, with levels that follow the therapy."""
+    therapy = hrt_category(F.col("hrt_regimen"))
+
+    def describe(test) -> Column:
+        mean, spread = (
+            recode(therapy, dict(zip(HRT_CATEGORIES, values, strict=True)))
+            for values in zip(*population.LAB_LEVELS[test.name], strict=True)
+        )
+        fields = {"test_name": test.name, "unit": test.unit, "mean": mean, "spread": spread}
+        fields["low"], fields["high"] = test.normal
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    panels = _numbered(seed, "panels", population.PANELS_IF_ACTIVE, population.PANELS_IF_INACTIVE)
+    draw = Draws(seed, "patient_id", "test_name", "panel")
+    level = F.greatest(F.col("mean") + F.col("spread") * draw.normal("level"), F.lit(0.0))
+    return (
+        patients.select("*", F.inline(F.array(*map(describe, LAB_TESTS))))
+        .withColumn("panel", panels)
+        .withColumn("date", F.date_add("start_date", F.col("panel") * PANEL_INTERVAL_DAYS))
+        .withColumn("result_value", level.cast("float"))
+        .select(
+            draw.uuid("lab").alias("lab_id"),
+            "patient_id",
+            "date",
+            "test_name",
+            "result_value",
+            "unit",
+            range_flag(F.col("result_value"), F.col("low"), F.col("high")).alias("flag"),
+            _received_on_the_day(),
+        )
+    )
+
+
+def generate_visits(
+    patients: DataFrame, seed: int = SEED, providers: int = population.PROVIDERS
+) -> DataFrame:
+    """Visits on random days of the two years from enrolment, each with a random provider."""
+    visits = _numbered(seed, "visits", population.VISITS_IF_ACTIVE, population.VISITS_IF_INACTIVE)
+    draw = Draws(seed, "patient_id", "visit")
+    provider = Draws(seed, draw.integer("provider", 1, providers)).uuid("provider")
+    return (
+        patients.withColumn("visit", visits)
+        .withColumn("date", F.date_add("start_date", draw.integer("day", *population.DAYS_TO_VISIT)))
+        .select(
+            draw.uuid("visit").alias("visit_id"),
+            "patient_id",
+            provider.alias("provider_id"),
+            "date",
+            draw.choice("type", population.VISIT_TYPES).alias("visit_type"),
+            draw.choice("status", population.VISIT_STATUSES).alias("status"),
+            _received_on_the_day(),
+        )
+    )
+
+
+def write_feeds(spark: SparkSession, folder: str, patients: int, seed: int = SEED) -> None:
+    """Write the four feeds for so many patients to a source folder that does not hold them yet."""
+    tasks = max(spark.sparkContext.defaultParallelism, patients // PATIENTS_PER_TASK)
+    people = generate_patients(spark.range(patients, numPartitions=tasks), seed)
+    people.write.parquet(source_path(folder, "patients"), compression="snappy")
+    generators = {
+        "subscriptions": generate_subscriptions,
+        "lab_results": generate_labs,
+        "clinical_visits": generate_visits,
+    }
+
+    def write(feed: str) -> None:
+        generators[feed](people, seed).write.parquet(source_path(folder, feed), compression="snappy")
+
+    concurrently(spark, write, generators)
+
+
+def _numbered(seed: int, name: str, if_active: tuple, otherwise: tuple) -> Column:
+    """Explode a patient into a random number of rows, numbered from 0."""
+    draw = Draws(seed, "patient_id")
+    count = F.when(F.col("is_active"), draw.integer(name, *if_active))
+    return F.explode(F.sequence(F.lit(0), count.otherwise(draw.integer(name, *otherwise)) - 1))
+
+
+def _received_on_the_day() -> Column:
+    return F.col("date").cast("timestamp_ntz").alias("received_at")

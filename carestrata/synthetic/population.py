@@ -1,0 +1,67 @@
+"""The distributions that invented data is drawn from."""
+
+from datetime import date
+
+# Each state with its population in millions.
+STATES = {
+    "CA": 39.5, "TX": 30.0, "FL": 22.6, "NY": 19.6, "PA": 13.0, "IL": 12.6, "OH": 11.8, "GA": 11.0,
+    "NC": 10.7, "MI": 10.0, "NJ": 9.3, "VA": 8.7, "WA": 7.8, "AZ": 7.4, "MA": 7.0, "TN": 7.0,
+    "IN": 6.8, "MO": 6.2, "MD": 6.2, "WI": 5.9, "CO": 5.8, "MN": 5.7, "SC": 5.3, "AL": 5.1,
+    "LA": 4.6, "KY": 4.5, "OR": 4.2, "OK": 4.0, "CT": 3.6, "UT": 3.4, "IA": 3.2, "NV": 3.2,
+    "AR": 3.1, "MS": 3.0, "KS": 2.9, "NM": 2.1, "NE": 2.0, "WV": 1.8, "ID": 1.9, "HI": 1.4,
+    "NH": 1.4, "ME": 1.4, "MT": 1.1, "RI": 1.1, "DE": 1.0, "SD": 0.9, "ND": 0.8, "AK": 0.7,
+    "VT": 0.6, "WY": 0.6,
+}
+
+# Categories with their shares.
+GENDERS = {
+    "Trans Woman": 0.30,
+    "Trans Man": 0.28,
+    "Non-binary": 0.22,
+    "Genderqueer": 0.08,
+    "Gender Non-conforming": 0.06,
+    "Agender": 0.03,
+    "Two-Spirit": 0.01,
+    "Other": 0.02,
+}
+REGIMENS_BY_GENDER = {
+    "Trans Woman": {
+        "Estradiol + Spironolactone": 0.55,
+        "Estradiol + Progesterone": 0.30,
+        "Estradiol Monotherapy": 0.15,
+    },
+    "Trans Man": {"Testosterone (Injection)": 0.65, "Testosterone (Gel/Patch)": 0.35},
+}
+OTHER_REGIMENS = {"Estradiol Monotherapy": 0.30, "Testosterone (Gel/Patch)": 0.30, "No HRT": 0.40}
+ACTIVE_SHARE = 0.88
+PLANS = {"Monthly": 0.70, "Annual": 0.30}
+STATUSES_WHILE_ACTIVE = {"Active": 0.95, "Past Due": 0.05}
+VISIT_TYPES = {
+    "Intake": 0.10,
+    "Follow-up HRT": 0.50,
+    "Mental Health": 0.20,
+    "Urgent": 0.05,
+    "Lab Review": 0.15,
+}
+VISIT_STATUSES = {"Completed": 0.85, "No-Show": 0.08, "Canceled": 0.07}
+
+# Monthly revenue of each plan, in dollars.
+PRICES = {"Monthly": 99.0, "Annual": 82.5}
+
+# Counts and numbers of days. Ranges are uniform and include both ends.
+FIRST_ENROLMENT = date(2023, 1, 1)
+AGE_DAYS = (18 * 365, 65 * 365 - 1)
+DAYS_TO_ENROLMENT = (0, 729)
+DAYS_TO_CANCELLATION = (30, 729)
+DAYS_TO_VISIT = (0, 729)
+PANELS_IF_ACTIVE, PANELS_IF_INACTIVE = (8, 8), (1, 7)
+VISITS_IF_ACTIVE, VISITS_IF_INACTIVE = (6, 10), (1, 4)
+PROVIDERS = 500
+
+# Mean and standard deviation of each test under feminising, masculinising and no therapy.
+LAB_LEVELS = {
+    "Estradiol": ((150.0, 40.0), (25.0, 10.0), (25.0, 10.0)),
+    "Testosterone": ((35.0, 15.0), (500.0, 120.0), (300.0, 80.0)),
+    "Hemoglobin": ((13.0, 1.2), (15.5, 1.2), (13.0, 1.2)),
+    "Potassium": ((4.2, 0.4), (4.2, 0.4), (4.2, 0.4)),
+}

@@ -1,0 +1,31 @@
+"""An invented clinic of the same size as a real one, for a development environment.
+
+Each distinct patient id of the source folder stands for one invented patient. No attribute of the
+real patient is used, and the four results refer to one another as the real feeds do.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carestrata.sources.feeds import read_source
+from carestrata.synthetic import feeds
+
+
+def synthetic_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """As many invented patients as there are real ones."""
+    ids = read_source(spark, folder, "patients").select("patient_id").dropna().distinct()
+    return feeds.generate_patients(ids)
+
+
+def synthetic_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The subscriptions of the invented patients."""
+    return feeds.generate_subscriptions(synthetic_patients(spark, folder))
+
+
+def synthetic_lab_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The lab results of the invented patients."""
+    return feeds.generate_labs(synthetic_patients(spark, folder))
+
+
+def synthetic_clinical_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The visits of the invented patients."""
+    return feeds.generate_visits(synthetic_patients(spark, folder))
