@@ -10,6 +10,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = "-- uses:"
 
 
+def defined_names() -> set[str]:
+    """The results that have a definition."""
+    return set(_FILES)
+
+
 def definition(name: str) -> str:
     """Return one self-contained SQL statement for the named result."""
     *steps, _ = bodies = _with_prerequisites(name)

@@ -20,6 +20,11 @@ def fill_template(template: str, **parts: Column) -> Column:
     return F.concat(*pieces)
 
 
+def unescape_path(path: Column) -> Column:
+    """A file path or name as it is spelled, from the URI form that Spark's metadata gives."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def template_slots(template: str) -> set[str]:
     """The names of a template's slots."""
     return {slot for _, slot, _, _ in Formatter().parse(template) if slot is not None}

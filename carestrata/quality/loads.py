@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.functions.text import unescape_path
 from carestrata.operators.frames import local_table, union_all
 from carestrata.sources.feeds import source_path
 from carestrata.sources.schemas import FEEDS, ddl
@@ -96,7 +97,8 @@ def file_manifest(spark: SparkSession, folder: str, tables: Sequence[str] = FEED
         .groupingSets([names, []], *names)
         .agg(F.sum("rows").alias("row_count"), (F.sum("bytes") / 1e6).alias("size_mb"))
     )
-    return sums.fillna("TOTAL", subset=names)
+    named = sums.withColumn("file_name", unescape_path(F.col("file_name")))
+    return named.fillna("TOTAL", subset=names)
 
 
 def layer_row_reconciliation(raw: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ FROM (
         count(DISTINCT patient_token) AS patient_count,
         count(*) FILTER (subscription_status = 'Active') AS active_count,
         count(*) FILTER (is_churned) AS churned_count,
-        fsum(mrr) AS total_mrr, fsum(arr) AS arr_projection,
+        sum(mrr) AS total_mrr, sum(arr) AS arr_projection,
         mean(mrr) AS avg_mrr_per_patient, mean(tenure_months) AS avg_tenure_months
     FROM patients_by_tenure
     GROUP BY ALL

@@ -1,5 +1,7 @@
 """Reading source tables against their declared schemas."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
@@ -35,13 +37,8 @@ def source_path(folder: str, table: str) -> str:
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a source table with exactly its declared columns and types."""
     path = source_path(folder, table)
-    try:
-        found = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in _NO_FILES:
-            raise MissingSourceError(f"source {table} has no files at {path}") from error
-        raise
-    return conform(found, table)
+    with _naming_missing(table, path):
+        return conform(spark.read.parquet(path), table)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -63,18 +60,21 @@ def read_policy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_policy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the policy table from CSV with a header. A malformed row or date fails the read."""
-    options = {**_CSV_OPTIONS, "multiLine": True, "mode": "FAILFAST"}
-    try:
-        header = spark.read.csv(path, **options).columns
-    except AnalysisException as error:
-        if error.getCondition() in _NO_FILES:
-            raise MissingSourceError(f"source state_policy has no files at {path}") from error
-        raise
-    _require_columns(header, "state_policy")
-    declared = SCHEMAS["state_policy"]
-    schema = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in header)
-    return spark.read.csv(path, schema=schema, enforceSchema=False, **options).select(*declared)
+    """Read the policy table from CSV with a header. A malformed row or date fails the read.
+
+    A field with nothing in it is null, while ``""`` is an empty text.
+    """
+    options = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
+    with _naming_missing("state_policy", path):
+        texts = spark.read.csv(path, **_CSV_OPTIONS, **options)
+    _require_columns(texts.columns, "state_policy")
+
+    def parsed(name: str) -> Column:
+        bad_date = F.raise_error(F.concat(F.lit(f"{name} is not a date: "), name))
+        return F.when(F.col(name) != "", F.coalesce(F.col(name).try_cast("date"), bad_date))
+
+    dates = {name: parsed(name) for name, kind in SCHEMAS["state_policy"].items() if kind == "date"}
+    return conform(texts.withColumns(dates), "state_policy")
 
 
 def write_policy_csv(policy: DataFrame, path: str) -> None:
@@ -95,6 +95,16 @@ def received_by(day: date) -> Column:
     return F.col(ARRIVAL_TIME) < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
 
 
+@contextmanager
+def _naming_missing(table: str, path: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in _NO_FILES:
+            raise MissingSourceError(f"source {table} has no files at {path}") from error
+        raise
+
+
 def _require_columns(found: list[str], table: str) -> None:
     absent = [name for name in SCHEMAS[table] if name not in found]
     if absent:

@@ -23,9 +23,9 @@ class Folder:
         self._root = self._to_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The full, escaped address, as Spark reports it for the files inside."""
-        return self._fs.makeQualified(self._root).toUri().toString().rstrip("/")
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, which the paths of the files inside begin with."""
+        return self._fs.makeQualified(self._root).toString().rstrip("/")
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""

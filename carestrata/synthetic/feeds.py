@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.domain import EXTRACT_DATE, HRT_CATEGORIES, LAB_TESTS, PANEL_INTERVAL_DAYS
+from carestrata.domain import (
+    EXTRACT_DATE,
+    HRT_CATEGORIES,
+    LAB_TESTS,
+    PANEL_INTERVAL_DAYS,
+    POLICY_STATUSES,
+)
 from carestrata.functions.categories import recode
 from carestrata.functions.draws import Draws
 from carestrata.functions.labs import range_flag
@@ -112,8 +118,25 @@ def generate_visits(
     )
 
 
+def generate_policies(spark: SparkSession, seed: int = SEED) -> DataFrame:
+    """One open-ended policy per state, drawn at random. It says nothing about real law."""
+    states = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(population.STATES))).alias("state")
+    )
+    status = Draws(seed, "state").choice("policy", dict.fromkeys(POLICY_STATUSES, 1))
+    return states.select(
+        "state",
+        status.alias("policy_status"),
+        F.lit(None).cast("string").alias("restriction_type"),
+        F.lit(population.FIRST_ENROLMENT).alias("effective_date"),
+        F.lit(None).cast("date").alias("expiry_date"),
+        F.lit("invented").alias("notes"),
+    )
+
+
 def write_feeds(spark: SparkSession, folder: str, patients: int, seed: int = SEED) -> None:
-    """Write the four feeds for so many patients to a source folder that does not hold them yet."""
+    """Write the four feeds and a policy table to a source folder that does not hold them yet."""
+    generate_policies(spark, seed).write.parquet(source_path(folder, "state_policy"))
     tasks = max(spark.sparkContext.defaultParallelism, patients // PATIENTS_PER_TASK)
     people = generate_patients(spark.range(patients, numPartitions=tasks), seed)
     people.write.parquet(source_path(folder, "patients"), compression="snappy")

@@ -3,16 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from carestrata.operators import sizing
 from carestrata.session import build_session
-from tests.support import session_settings
+from tests import awkward
+from tests.support import LARGE_INPUT_SETTINGS, session_settings, write_sources
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -22,16 +25,36 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_folder(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def full_folder(data_root) -> str:
+    """Large enough to judge the accuracy of models and approximations."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_folder(request) -> str:
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make every operator take the plan that it takes for inputs too large to broadcast."""
-    settings = {
-        sizing.SMALL_INPUT_BYTES: 0,
-        sizing.HOT_KEY_ROWS: 2,
-        sizing.MAX_BROADCAST_BYTES: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_INPUT_SETTINGS):
         yield
 
 

@@ -1,19 +1,31 @@
 """Helpers for building small tables and for comparing results."""
 
+import hashlib
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carestrata.operators import sizing
+from carestrata.sources.filesystem import Folder
 from carestrata.sources.schemas import SCHEMAS, ddl
 
+LARGE_INPUT_SETTINGS = {
+    sizing.SMALL_INPUT_BYTES: 0,
+    sizing.HOT_KEY_ROWS: 3,
+    sizing.MAX_BROADCAST_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 # Means are shown to two decimals, and one that falls on a half may go either way.
 _ROUNDED_MEANS = {"avg_mrr", "avg_value"}
 
@@ -40,6 +52,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_publishing(table: str, version: int | None = None):
+    """Expect the block to fail, because the table whose path ends so cannot publish its files."""
+    create_record = Folder.create_record
+
+    def create_or_fail(folder: Folder, name: str, record: dict) -> None:
+        if folder.path.endswith(f"{table}/_versions") and version in (None, record["number"]):
+            raise OSError("power cut")
+        create_record(folder, name, record)
+
+    with patch.object(Folder, "create_record", create_or_fail):
+        with pytest.raises(Exception, match="power cut"):
+            yield
+
+
 def arrow_table(table: str, records: Iterable[Mapping]) -> pa.Table:
     """Rows of a source table; columns that a record leaves out are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(ddl(table))))
@@ -49,10 +76,16 @@ def source_frame(spark: SparkSession, table: str, records: Iterable[Mapping]) ->
     return spark.createDataFrame(arrow_table(table, records), ddl(table))
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def records(folder: Path | str, table: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+
+
+def token(patient_id: str) -> str:
+    return hashlib.sha256(patient_id.encode()).hexdigest()
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -1,0 +1,80 @@
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from carestrata.quality import queries as quality
+from carestrata.synthetic import feeds, queries
+from carestrata.warehouse.catalog import Extract
+from tests.support import records, tuples
+
+PATIENTS = 10_000
+
+
+@pytest.fixture(scope="module")
+def clinic(spark, tmp_path_factory) -> Extract:
+    folder = str(tmp_path_factory.mktemp("generated"))
+    feeds.write_feeds(spark, folder, PATIENTS)
+    return Extract(spark, folder)
+
+
+def test_generated_feeds_pass_every_check(spark, clinic):
+    assert quality.bronze_checks(spark, clinic.folder).where("NOT passed").isEmpty()
+    assert quality.lab_flag_audit(spark, clinic.folder).where("NOT agrees").isEmpty()
+    report = quality.post_load_validation(spark, clinic.folder)
+    assert report.where("measure <> 'rows' AND row_count > 0").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("table", "among", "measure", "expected"),
+    [
+        ("patients", "true", "avg(int(is_active))", 0.88),
+        ("patients", "true", "avg(int(state IN ('CA', 'TX', 'FL')))", 0.27),
+        ("patients", "gender_identity = 'Trans Man'", "avg(int(hrt_regimen LIKE '%Inject%'))", 0.65),
+        ("subscriptions", "true", "avg(mrr)", 0.7 * 99 + 0.3 * 82.5),
+        ("subscriptions", "status = 'Canceled'", "avg(datediff(end_date, start_date))", 379.5),
+        ("subscriptions", "status <> 'Canceled'", "count(end_date)", 0),
+        ("lab_results", "true", "count(*)", PATIENTS * 4 * (0.88 * 8 + 0.12 * 4)),
+        ("lab_results", "test_name = 'Potassium'", "stddev(result_value)", 0.4),
+        (
+            "fact_lab_results",
+            "test_name = 'Testosterone' AND hrt_category = 'Masculinising HRT'",
+            "avg(result_value)",
+            500,
+        ),
+        ("clinical_visits", "true", "count(*)", PATIENTS * (0.88 * 8 + 0.12 * 2.5)),
+        ("clinical_visits", "true", "avg(int(status = 'Completed'))", 0.85),
+        ("clinical_visits", "true", "count(DISTINCT provider_id)", 500),
+    ],
+)
+def test_distributions(clinic, table, among, measure, expected):
+    (found,) = clinic[table].where(among).selectExpr(measure).first()
+    assert found == pytest.approx(expected, rel=0.05)
+
+
+def test_panels_fall_every_91_days_from_enrolment(clinic):
+    labs = clinic["lab_results"].join(clinic["patients"], "patient_id")
+    offsets = tuples(labs.select(F.datediff("date", "start_date")).distinct())
+    assert offsets == [(91 * panel,) for panel in range(8)]
+    extremes = labs.select(F.min("start_date"), F.max("start_date"), F.min("result_value"))
+    assert tuples(extremes) == [(date(2023, 1, 1), date(2024, 12, 30), 0.0)]
+
+
+def test_rows_depend_on_the_seed_but_not_on_partitioning(spark):
+    def labs(partitions: int, seed: int) -> list[tuple]:
+        patients = feeds.generate_patients(spark.range(50, numPartitions=partitions), seed)
+        return tuples(feeds.generate_labs(patients, seed))
+
+    assert labs(1, seed=1) == labs(7, seed=1) != labs(7, seed=2)
+
+
+def test_invented_clinic_has_the_size_of_the_real_one_but_none_of_its_ids(spark, awkward_folder):
+    real = {row["patient_id"] for row in records(awkward_folder, "patients")} - {None}
+    invented = [id_ for (id_,) in tuples(queries.synthetic_patients(spark, awkward_folder), "patient_id")]
+    assert len(set(invented) - real) == len(invented) == len(real)
+    for query in (
+        queries.synthetic_subscriptions,
+        queries.synthetic_lab_results,
+        queries.synthetic_clinical_visits,
+    ):
+        assert {id_ for (id_,) in tuples(query(spark, awkward_folder), "patient_id")} == set(invented)
