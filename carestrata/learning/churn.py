@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.categories import is_true
+from carestrata.functions.dates import months_crossed
 from carestrata.functions.labs import labs_overdue
 from carestrata.functions.patients import tokenize_id
 from carestrata.learning.risk_model import scaled_age, train_risk_model, with_risk
@@ -35,7 +36,7 @@ def churn_examples(
         .agg(
             F.bool_and(is_true(end <= horizon)).alias("churned"),
             F.min(F.lower(F.trim("plan_type"))).alias("plan_type"),
-            (F.datediff(F.lit(cutoff), F.min("start_date")) / 365).alias("tenure_years"),
+            (months_crossed(F.min("start_date"), F.lit(cutoff)) / 12).alias("tenure_years"),
         )
     )
     ages = (

@@ -55,33 +55,37 @@ def next_lab_forecast(labs: DataFrame, as_of: date) -> DataFrame:
 def _steps(levels: DataFrame) -> DataFrame:
     """Each day from the third on, with what was known before it and its step as ``label``."""
     in_order = Window.partitionBy("patient_id_raw", "test_name").orderBy("lab_date")
-    value, number = F.log1p("level"), F.col("number")
-    last, second, third = (F.lag(value, back).over(in_order) for back in (1, 2, 3))
-    median = last + second + third - F.greatest(last, second, third) - F.least(last, second, third)
-    # The first day is the baseline before therapy, and says little about later levels.
-    mean_on_therapy = F.avg(F.when(number > 1, value)).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    value, days_before, anchor = F.col("value"), F.col("days_before"), F.col("anchor")
+    history = levels.withColumn("value", F.log1p("level")).withColumns(
+        {
+            **{f"back_{n}": F.lag(value, n).over(in_order) for n in (1, 2, 3)},
+            "previous": F.lag("level").over(in_order),
+            "is_last": F.lead("lab_date").over(in_order).isNull(),
+            "days_before": F.count("*").over(earlier),
+            # The first day is the baseline before therapy, and says little about later levels.
+            "sum_on_therapy": F.sum(value).over(earlier) - F.first(value).over(earlier),
+        }
     )
+    last, second, third = recent = [F.col(f"back_{n}") for n in (1, 2, 3)]
+    median = last + second + third - F.greatest(*recent) - F.least(*recent)
 
     def step(start: Column, end: Column) -> Column:
         return clamp(end - start, -MAX_STEP, MAX_STEP)
 
-    anchor = F.col("anchor")
     return (
-        levels.withColumns(
-            {"number": F.row_number().over(in_order), "anchor": F.coalesce(median, last)}
+        history.where(days_before >= 2)
+        .withColumn("anchor", F.coalesce(median, last))
+        .select(
+            *levels.columns,
+            "previous",
+            "is_last",
+            anchor,
+            step(anchor, value).alias("label"),
+            step(anchor, last).alias("to_previous"),
+            step(anchor, F.col("sum_on_therapy") / (days_before - 1)).alias("to_mean"),
+            F.when(days_before == 2, step(second, last)).otherwise(0.0).alias("first_rise"),
+            (days_before == 2).cast("double").alias("is_early"),
+            F.lit(1.0).alias("constant"),
         )
-        .withColumns(
-            {
-                "previous": F.lag("level").over(in_order),
-                "is_last": F.lead("lab_date").over(in_order).isNull(),
-                "label": step(anchor, value),
-                "to_previous": step(anchor, last),
-                "to_mean": step(anchor, mean_on_therapy),
-                "first_rise": F.when(number == 3, step(second, last)).otherwise(0.0),
-                "is_early": (number == 3).cast("double"),
-                "constant": F.lit(1.0),
-            }
-        )
-        .where(number >= 3)
     )

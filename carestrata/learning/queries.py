@@ -12,7 +12,7 @@ from carestrata.warehouse.mart import latest_labs
 from carestrata.warehouse.silver import silver_clinical_visits, silver_lab_results
 
 TRAINING_CUTOFF = date(2024, 6, 30)
-"""Half a year before the extract, which leaves that half year to judge the predictions by."""
+"""Half a year before the extract, which leaves that half year to test the predictions on."""
 
 
 def lab_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.functions.numbers import clamp
 from carestrata.functions.patients import age_years
 from carestrata.operators.frames import local_table
+from carestrata.operators.sizing import reusable
 
 HASHED_FEATURES = 1024
 MAX_ITERATIONS = 25
@@ -30,15 +32,22 @@ def train_risk_model(examples: DataFrame, label: str, features: Sequence[str], p
     """Fit the chance of a boolean ``label``, and store the model at a path that is still free.
 
     Text columns are categories. Numbers should be of order 1. A null feature contributes nothing.
+    Equal examples are merged into one with a weight, so the iterations do not revisit every row.
     """
     # One featureless example of each class keeps the fit defined when a class has not been seen.
     one_of_each = local_table(examples.sparkSession, [(0.0,), (1.0,)], "label double")
     labelled = examples.select(examples[label].cast("double").alias("label"), *features)
-    training = labelled.unionByName(one_of_each, allowMissingColumns=True)
+    training = reusable(
+        labelled.unionByName(one_of_each, allowMissingColumns=True)
+        .groupBy("label", *features)
+        .agg(F.count("*").alias("weight"))
+    )
+    (total_weight,) = training.agg(F.sum("weight")).first()
     regression = LogisticRegression(
+        weightCol="weight",
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
-        regParam=PRIOR_PRECISION / training.count(),
+        regParam=PRIOR_PRECISION / total_weight,
         standardization=False,
     )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)

@@ -17,7 +17,7 @@ from carestrata.warehouse.catalog import Extract
 def patient_upsert(
     spark: SparkSession, folder: str, split: date = EXTRACT_DATE + timedelta(days=4)
 ) -> DataFrame:
-    """The patients after all change messages, merged as one batch before ``split`` and one after."""
+    """The patients after all change messages, merged in two batches that meet at ``split``."""
     extract = Extract(spark, folder)
     register = PatientRegister(spark, scratch_folder(spark, "patients"))
     register.start_from(extract["patients"])

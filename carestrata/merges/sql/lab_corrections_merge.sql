@@ -1,5 +1,6 @@
 SELECT DISTINCT ON (lab_id)
-    * RENAME (date AS lab_date), count(DISTINCT received_at) OVER (PARTITION BY lab_id) AS deliveries
+    * RENAME (date AS lab_date),
+    count(DISTINCT received_at) OVER (PARTITION BY lab_id) AS deliveries
 FROM lab_results
 WHERE lab_id IS NOT NULL
 ORDER BY

@@ -6,19 +6,17 @@ in a sample and salt those keys alone. The sample decides only where rows go, ne
 out. Whether a side is broadcast is left to Spark, which checks its size.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.categories import is_true
-from carestrata.operators.sizing import HOT_KEY_ROWS, is_small, setting
+from carestrata.operators.sizing import HOT_KEY_ROWS, is_small, setting, will_be_broadcast
+from carestrata.sources.scratch import materialize
 
 # A key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_ROWS_PER_SLICE = 25
 
 
 def lookup_join(
@@ -28,57 +26,75 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
-    match each other.
+    match each other. With ``compute_once``, rows that have to be sampled are stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_small(rows):
+    if not is_small(rows) and not will_be_broadcast(lookup):
+        rows = materialize(rows) if compute_once else rows
         digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        if hot := hot_values(rows, digest):
-            rows, lookup = _salt(rows, lookup, digest.isin(hot), "_salt")
+        if (slices := _slices_needed(rows, digest)) is not None:
+            rows, lookup = _salt(rows, lookup, slices, "_salt")
             keys.append("_salt")
     if not null_safe:
         return rows.join(lookup, keys, how).drop("_salt")
     twins = {key: f"_lookup_{key}" for key in keys}
-    same_key = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in twins.items()))
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop("_salt", *twins.values())
 
 
 def many_to_many_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left outer join in which a key may be hot on either side."""
-    hot = [] if is_small(right) else hot_values(right.dropna(subset=key), F.col(key))
-    if not hot:
+    slices = None if is_small(right) else _slices_needed(right.dropna(subset=key), F.col(key))
+    if slices is None:
         return lookup_join(left, right, key)
-    is_hot = is_true(F.col(key).isin(hot))
-    right, left = _salt(right.withColumn("_matched", F.lit(True)), left, is_hot, "_right_salt")
+    right, left = _salt(right.withColumn("_matched", F.lit(True)), left, slices, "_right_salt")
     joined = lookup_join(left, right, [key, "_right_salt"])
     # A key that is hot on the right has partners, so its copies that found none are surplus.
-    return joined.where(~is_hot | F.col("_matched").isNotNull()).drop("_right_salt", "_matched")
+    is_wanted = (slices == 1) | F.col("_matched").isNotNull()
+    return joined.where(is_wanted).drop("_right_salt", "_matched")
 
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The values that a sample shows to fill at least ``spark.carestrata.hotKeyRows`` rows."""
-    threshold = setting(rows.sparkSession, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    hottest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row.value for row in hottest.take(_MAX_HOT_KEYS)]
+def _slices_needed(rows: DataFrame, key: Column) -> Column | None:
+    """For each row, the number of slices that its key should be cut into; None if no key is hot.
+
+    A slice holds about ``spark.carestrata.hotKeyRows`` rows, unless that would make many more
+    slices than there are tasks.
+    """
+    spark = rows.sparkSession
+    slice_rows = setting(spark, HOT_KEY_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * max(partitions, spark.sparkContext.defaultParallelism)
+    hottest = (
+        rows.select(key.alias("key"))
+        .sample(fraction, seed=0)
+        .groupBy("key")
+        .agg(F.ceil(F.count("*") / (fraction * slice_rows)).alias("slices"))
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"))
+        .take(_MAX_HOT_KEYS)
+    )
+    if not hottest:
+        return None
+    hot_keys = [row.key for row in hottest]
+    counts = [min(row.slices, most) for row in hottest]
+    slices_of = F.map_from_arrays(F.lit(hot_keys), F.lit(counts))
+    return F.when(key.isin(hot_keys), slices_of[key]).otherwise(1)
 
 
 def _salt(
-    crowded: DataFrame, other: DataFrame, is_hot: Column, name: str
+    crowded: DataFrame, other: DataFrame, slices: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of ``crowded`` into slices, and copy those of ``other`` to every slice.
+    """Deal the rows of ``crowded`` into their key's slices, and copy those of ``other`` to each.
 
     The slice comes from the input partition. Unlike a hash it separates exact copies, and unlike a
     random number it is the same when a lost task is run again.
     """
-    spark = crowded.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = 4 * max(partitions, spark.sparkContext.defaultParallelism)
-    own_slice = F.when(is_hot, F.spark_partition_id() % slices).otherwise(0)
-    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
+    own_slice = F.spark_partition_id() % slices
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     return crowded.withColumn(name, own_slice), other.withColumn(name, every_slice)

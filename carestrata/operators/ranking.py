@@ -26,7 +26,9 @@ def top_per_group(
 
 def greatest_per_group(rows: DataFrame, groups: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The row of each group with the greatest values of ``by``. Null ranks lowest, NaN highest."""
-    return top_per_group(rows, groups, [F.desc(name) for name in by], 1, "_place").drop("_place")
+    others = [name for name in rows.columns if name not in (*groups, *by)]
+    greatest = rows.groupBy(*groups).agg(F.max(F.struct(*by, *others)).alias("_row"))
+    return greatest.select(*groups, "_row.*")
 
 
 def running_total(

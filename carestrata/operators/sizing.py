@@ -8,7 +8,11 @@ from carestrata.sources.scratch import materialize
 SMALL_INPUT_BYTES = "spark.carestrata.smallInputBytes"
 HOT_KEY_ROWS = "spark.carestrata.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.carestrata.maxBroadcastBytes"
-_DEFAULTS = {SMALL_INPUT_BYTES: 32 << 20, HOT_KEY_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 << 20}
+_DEFAULTS = {SMALL_INPUT_BYTES: 10 << 20, HOT_KEY_ROWS: 20_000, MAX_BROADCAST_BYTES: 32 << 20}
+
+# A Parquet row group, which cannot be split, and the share of one that is worth a Python task.
+_ROW_GROUP_BYTES = 128 << 20
+_HEAVY_TASK_BYTES = 256 << 10
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -16,13 +20,33 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind ``rows``. An input of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together are no more than one task's worth."""
-    limit = setting(rows.sparkSession, SMALL_INPUT_BYTES)
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size())) < limit
+    return input_bytes(rows) < setting(rows.sparkSession, SMALL_INPUT_BYTES)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate makes it broadcast ``rows`` in a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare a deterministic result for several readers: store it, unless it is cheap to redo."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work, if their files are too few to do so.
+
+    An input with a row group or more per core is left as it is, so this never shuffles much.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // _HEAVY_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

@@ -63,7 +63,7 @@ def warehouse_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the release build on the feeds as they are, and on the feeds without their faulty rows."""
+    """Run the release build on the feeds as they are, and again without their faulty rows."""
 
     def build(screened: bool) -> DataFrame:
         destination = scratch_folder(spark, "release")
@@ -78,7 +78,8 @@ def bi_views_publish(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     with RunLog(spark, warehouse.root).start(extract.as_of) as run:
-        warehouse.store(extract.models["dim_patient"], extract["dim_patient"], run.time, **run.labels)
+        patients = extract["dim_patient"]
+        warehouse.store(extract.models["dim_patient"], patients, run.time, **run.labels)
         facts = fact_lab_results(extract["silver_lab_results"], warehouse["dim_patient"])
         warehouse.store(extract.models["fact_lab_results"], facts, run.time, **run.labels)
     return union_all(

@@ -14,7 +14,8 @@ WITH sizes (model, layer, row_count) AS (
     UNION ALL SELECT 'fact_visits', 'gold', count(*) FROM fact_visits
     UNION ALL SELECT 'patient_context_mart', 'mart', count(*) FROM patient_context_mart
 )
-SELECT model, layer, row_count, count(*) AS checks_run, count(*) FILTER (NOT passed) AS checks_failed
+SELECT
+    model, layer, row_count, count(*) AS checks_run, count(*) FILTER (NOT passed) AS checks_failed
 FROM sizes
 JOIN (FROM bronze_checks UNION ALL FROM silver_checks UNION ALL FROM gold_mart_checks) USING (model)
 GROUP BY ALL

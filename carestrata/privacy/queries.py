@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.operators.sizing import spread
 from carestrata.privacy import risk
 from carestrata.privacy.profiles import STRICT, UNFILTERED
 from carestrata.privacy.scrubber import Scrubber
@@ -16,14 +17,14 @@ HOLD_OUT_EVERY = 5
 def pii_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where provider questions hold personal data, and of what kind."""
     extract = Extract(spark, folder)
-    questions = extract["questions"].select("question_id", "question")
+    questions = spread(extract["questions"].select("question_id", "question"))
     return Scrubber(extract["pii_terms"]).find(questions, "question").drop("question")
 
 
 def scrub_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Provider questions with personal data replaced by tags, under the clinical profile."""
     extract = Extract(spark, folder)
-    questions = extract["questions"].select("question_id", "question")
+    questions = spread(extract["questions"].select("question_id", "question"))
     scrubbed = Scrubber(extract["pii_terms"]).scrub(questions, "question")
     return scrubbed.select("question_id", "scrubbed.*")
 

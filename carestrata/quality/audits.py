@@ -13,7 +13,10 @@ def lab_flag_audit(labs: DataFrame) -> DataFrame:
     return (
         labs.where(F.col("ref_range_low").isNotNull())
         .groupBy(
-            "test_name", "unit", F.col("flag").alias("reported_flag"), computed.alias("computed_flag")
+            "test_name",
+            "unit",
+            F.col("flag").alias("reported_flag"),
+            computed.alias("computed_flag"),
         )
         .agg(
             F.count("*").alias("result_count"),

@@ -54,7 +54,14 @@ BRONZE_RULES = (
     *rules_for(
         "bronze_patients",
         unique=["patient_id"],
-        not_null=["patient_id", "state", "gender_identity", "birth_date", "start_date", "is_active"],
+        not_null=[
+            "patient_id",
+            "state",
+            "gender_identity",
+            "birth_date",
+            "start_date",
+            "is_active",
+        ],
     ),
     *rules_for(
         "bronze_subscriptions",

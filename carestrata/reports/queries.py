@@ -109,7 +109,7 @@ def subscription_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mrr_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered billing records and their revenue by status and plan, numbered in that order."""
+    """The delivered billing records and their revenue, in order of status and plan."""
     summary = revenue.mrr_summary(Extract(spark, folder)["subscriptions"])
     return with_position(summary, ["status", "plan_type"])
 

@@ -5,7 +5,9 @@ SELECT
         AS retained,
     retained / cohort_size AS retention_rate
 FROM (
-    SELECT *, unnest(range(date_diff('month', first_month, DATE '2025-01-01')))::INTEGER AS months_since
+    SELECT
+        *,
+        unnest(range(date_diff('month', first_month, DATE '2025-01-01')))::INTEGER AS months_since
     FROM begun_subscriptions
 )
 GROUP BY 1, 2, 3

@@ -17,7 +17,8 @@ judged AS (
 runs AS (
     SELECT *, count(*) FILTER (NOT met) OVER (PARTITION BY patient_token, met_so_far) AS missed
     FROM (
-        SELECT *, count(*) FILTER (met) OVER (PARTITION BY patient_token ORDER BY opens) AS met_so_far
+        SELECT
+            *, count(*) FILTER (met) OVER (PARTITION BY patient_token ORDER BY opens) AS met_so_far
         FROM judged
     )
 )

@@ -11,7 +11,8 @@ FROM (
     SELECT question_id, unnest(hits) AS hit, generate_subscripts(hits, 1) AS place
     FROM (
         SELECT question_id, (
-            SELECT min({'distance': list_distance(p, q) ** 2, 'passage_id': passage_id}, 4) FROM held
+            SELECT min({'distance': list_distance(p, q) ** 2, 'passage_id': passage_id}, 4)
+            FROM held
         ) AS hits
         FROM asked
     )

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.sources.schemas import ARRIVAL_TIME, SCHEMAS, ddl
+from carestrata.sources.schemas import ARRIVAL_TIME, SCHEMAS, ddl, required_columns
 
 _NO_FILES = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -44,11 +44,10 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select and cast the declared columns of a table, naming any that are absent."""
     _require_columns(rows.columns, table)
-    if rows.dtypes == list(SCHEMAS[table].items()):
+    declared = [(name, kind) for name, kind in SCHEMAS[table].items() if name in rows.columns]
+    if rows.dtypes == declared:
         return rows
-    return rows.selectExpr(
-        *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in SCHEMAS[table].items())
-    )
+    return rows.select(*(F.col(name).cast(kind) for name, kind in declared))
 
 
 def read_policy(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +105,6 @@ def _naming_missing(table: str, path: str) -> Iterator[None]:
 
 
 def _require_columns(found: list[str], table: str) -> None:
-    absent = [name for name in SCHEMAS[table] if name not in found]
+    absent = [name for name in required_columns(table) if name not in found]
     if absent:
         raise MissingColumnError(f"source {table} lacks the declared columns: {', '.join(absent)}")

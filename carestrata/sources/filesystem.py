@@ -60,6 +60,22 @@ class Folder:
         return self._to_path(self._root, name)
 
 
+class OwnFolder(Folder):
+    """A new folder with a random name. Only a folder that was made this way can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._fs.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._root)
+
+
 class Journal:
     """An append-only sequence of JSON records in a folder, numbered from 1."""
 

@@ -87,6 +87,12 @@ ARRIVAL_TIME = "received_at"
 """Stamped on labs and visits when they arrive; it is not part of the record itself."""
 
 
+def required_columns(table: str) -> list[str]:
+    """The columns that every file must have. Only the jobs that use the others need them."""
+    optional = {"embedding", "name_marks"} if table == "questions" else {ARRIVAL_TIME}
+    return [name for name in SCHEMAS[table] if name not in optional]
+
+
 def ddl(table: str) -> str:
     """A table's declared schema as a DDL string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in SCHEMAS[table].items())

@@ -1,14 +1,27 @@
-"""Working folders and intermediate tables in the cluster's shared checkpoint folder."""
+"""Working folders and intermediate tables in the cluster's shared checkpoint folder.
+
+They hold patient data, so each application keeps them in one folder of its own making, which is
+removed when the application ends.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.sources.filesystem import OwnFolder
+
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_step_folder: ContextVar[OwnFolder | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that every executor can read and write."""
-    return f"{_shared_root(spark).rstrip('/')}/carestrata-{purpose}-{uuid4().hex}"
+    parent = _step_folder.get() or _application_folder(spark)
+    return f"{parent.path}/{purpose}-{uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,11 +31,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     and true size statistics.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, as an endless job has to."""
+    folder = OwnFolder(spark, _application_folder(spark).path, "step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    shared = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, shared, "carestrata")
+        folder.remove_at_exit()
+        _application_folders[key] = folder
+    return _application_folders[key]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

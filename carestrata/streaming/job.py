@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carestrata.sources.feeds import read_source, source_path, stream_source
-from carestrata.sources.scratch import scratch_folder
+from carestrata.sources.scratch import scratch_folder, short_lived_scratch
 from carestrata.sources.stored import StoredTable
 
 
@@ -25,12 +25,12 @@ class StreamJob(ABC):
         self.destination = destination
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start or resume the job. Without a ``trigger`` it runs batch after batch until stopped."""
+        """Start or resume the job. Without a ``trigger`` it runs until it is stopped."""
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.destination}/_checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._handle_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -46,6 +46,10 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of :meth:`prepare`."""
 
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.write_batch(batch, batch_id)
+
 
 def is_due(table: StoredTable, batch_id: int) -> bool:
     """Whether a batch has yet to be written to a table."""

@@ -55,7 +55,9 @@ class LabFacts(StreamJob):
         parts = [
             self._accepted.read(),
             self.quarantine.read().select(day, F.lit(1).alias("rejected_rows")),
-            self.facts.read().select(day, F.lit(1).alias("fact_rows"), is_orphan.alias("orphan_rows")),
+            self.facts.read().select(
+                day, F.lit(1).alias("fact_rows"), is_orphan.alias("orphan_rows")
+            ),
         ]
         counts = ["accepted_rows", "rejected_rows", "fact_rows", "orphan_rows", "late_rows"]
         return (
@@ -85,8 +87,16 @@ class LatestLabs(StreamJob):
             silver_lab_results(stream)
             .groupBy("patient_id_raw", "test_name")
             .agg(F.max(F.struct(*LAB_RECENCY)).alias("newest"), F.count("*").alias("result_count"))
-            .select(token, "test_name", "newest.*", "result_count")
-            .select("patient_token", "test_name", "lab_id", "lab_date", *LAB_RECENCY[2:], "result_count")
+            .select(
+                token,
+                "test_name",
+                "newest.lab_id",
+                "newest.lab_date",
+                "newest.result_value",
+                "newest.unit",
+                "newest.flag",
+                "result_count",
+            )
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +133,7 @@ class LabAlerts(StreamJob):
             discard(batch)
             return
         alerts = (
-            lookup_join(materialize(batch), self._active, "patient_id_raw", "left_semi")
+            lookup_join(batch, self._active, "patient_id_raw", "left_semi", compute_once=True)
             .select(*batch.columns)
             .withColumn("patient_id_raw", tokenize_id(F.col("patient_id_raw")))
             .withColumnRenamed("patient_id_raw", "patient_token")

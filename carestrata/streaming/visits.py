@@ -1,28 +1,29 @@
-"""Streaming jobs over visits.
-
-A late row can take back what was published: it moves a visit to another week, or joins two episodes
-into one. Spark's streaming aggregations cannot retract rows, so these jobs use their own tables as
-state, and rewrite only the keys that a batch touches.
-"""
+"""Streaming jobs over visits, where a late row can take back what was published."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.domain import RECENT_DAYS
+from carestrata.functions.categories import is_true
 from carestrata.functions.dates import recent_from
 from carestrata.functions.patients import tokenize_id
 from carestrata.operators.frames import union_all
 from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.scratch import materialize
 from carestrata.sources.stored import StoredTable
-from carestrata.streaming.job import StreamJob, is_due
+from carestrata.streaming.job import StreamJob, discard, is_due
 from carestrata.warehouse.silver import silver_clinical_visits
 
 
 class WeeklyVisits(StreamJob):
-    """Keeps visit counts by week and status, counting each visit once, by its newest row."""
+    """Keeps visit counts by week and status, counting each visit once, by its newest row.
+
+    A newer row has to take its visit out of another week, and a streaming aggregation does not
+    tell what it replaced. So the newest rows are kept in a table, where each batch looks up its
+    visits and writes only those that changed.
+    """
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
@@ -73,7 +74,13 @@ class WeeklyVisits(StreamJob):
 
 
 class CareEpisodes(StreamJob):
-    """Groups each patient's completed visits into episodes, which end with a long gap."""
+    """Groups each patient's completed visits into episodes, which end with a long gap.
+
+    Spark's session windows need a watermark, so the state is each patient's set of visit days,
+    which the calendar bounds. A batch rewrites the episodes of the patients that it touched.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, destination: str, max_gap_days: int = RECENT_DAYS):
         super().__init__(spark, destination)
@@ -82,46 +89,42 @@ class CareEpisodes(StreamJob):
 
     def read(self, as_of: date) -> DataFrame:
         """All episodes. One has ``lapsed`` if a visit on ``as_of`` would no longer continue it."""
-        return self._episodes.read().select(
-            "patient_token",
-            "first_visit",
-            "last_visit",
-            "visit_days",
-            (F.col("last_visit") < recent_from(as_of, self.max_gap_days)).alias("lapsed"),
-        )
+        has_lapsed = F.col("last_visit") < recent_from(as_of, self.max_gap_days)
+        return self._episodes.read().withColumn("lapsed", has_lapsed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        token = tokenize_id(F.col("patient_id_raw")).alias("patient_token")
-        completed = silver_clinical_visits(stream).where("is_completed")
-        return completed.select(token, F.col("visit_date").alias("day")).dropna(subset="day")
+        return (
+            silver_clinical_visits(stream)
+            .where(F.col("is_completed") & F.col("visit_date").isNotNull())
+            .groupBy("patient_id_raw")
+            .agg(F.sort_array(F.collect_set("visit_date")).alias("days"))
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self._episodes, batch_id):
-            return
-        days = batch
-        if self._episodes.exists():
-            known = self._episodes.rows_of(batch)
-            days = days.unionByName(known.select("patient_token", F.explode("days").alias("day")))
-        self._episodes.upsert(episodes(days, self.max_gap_days), batch_id=batch_id)
+        if is_due(self._episodes, batch_id):
+            self._episodes.upsert(episodes(batch, self.max_gap_days), batch_id=batch_id)
+        else:
+            discard(batch)
 
 
-def episodes(days: DataFrame, max_gap_days: int) -> DataFrame:
-    """Group rows of ``patient_token`` and ``day`` into runs without a longer gap.
+def episodes(patients: DataFrame, max_gap_days: int) -> DataFrame:
+    """Cut each patient's sorted, distinct ``days`` wherever two are more than the gap apart."""
+    days = F.col("days")
 
-    Days are made distinct first, so a patient's window and ``days`` are bounded by the calendar.
-    """
-    in_order = Window.partitionBy("patient_token").orderBy("day")
-    follows_gap = F.datediff("day", F.lag("day").over(in_order)) > max_gap_days
-    return (
-        days.distinct()
-        .withColumn("follows_gap", follows_gap)
-        .withColumn("episode", F.count_if("follows_gap").over(in_order))
-        .groupBy("patient_token", "episode")
-        .agg(
-            F.min("day").alias("first_visit"),
-            F.max("day").alias("last_visit"),
-            F.count("*").alias("visit_days"),
-            F.collect_list("day").alias("days"),
+    def is_edge(place: Column) -> Column:
+        return ~is_true(F.datediff(F.get(days, place), F.get(days, place - 1)) <= max_gap_days)
+
+    def episode(start: Column, number: Column) -> Column:
+        end = F.col("edges")[number + 1]
+        return F.struct(
+            days[start].alias("first_visit"),
+            days[end - 1].alias("last_visit"),
+            (end - start).cast("long").alias("visit_days"),
         )
-        .drop("episode")
+
+    starts = F.slice("edges", 1, F.size("edges") - 1)
+    edges = F.filter(F.sequence(F.lit(0), F.size(days)), is_edge)
+    return patients.withColumn("edges", edges).select(
+        tokenize_id(F.col("patient_id_raw")).alias("patient_token"),
+        F.inline(F.transform(starts, episode)),
     )

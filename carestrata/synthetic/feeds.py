@@ -105,7 +105,8 @@ def generate_visits(
     provider = Draws(seed, draw.integer("provider", 1, providers)).uuid("provider")
     return (
         patients.withColumn("visit", visits)
-        .withColumn("date", F.date_add("start_date", draw.integer("day", *population.DAYS_TO_VISIT)))
+        .withColumn("wait", draw.integer("day", *population.DAYS_TO_VISIT))
+        .withColumn("date", F.date_add("start_date", "wait"))
         .select(
             draw.uuid("visit").alias("visit_id"),
             "patient_id",
@@ -147,7 +148,8 @@ def write_feeds(spark: SparkSession, folder: str, patients: int, seed: int = SEE
     }
 
     def write(feed: str) -> None:
-        generators[feed](people, seed).write.parquet(source_path(folder, feed), compression="snappy")
+        rows = generators[feed](people, seed)
+        rows.write.parquet(source_path(folder, feed), compression="snappy")
 
     concurrently(spark, write, generators)
 

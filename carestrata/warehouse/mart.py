@@ -54,7 +54,7 @@ ACTIVITY_COLUMNS = ("latest_lab_date", "lab_text", "completed_90d", "no_shows_90
 
 def latest_labs(labs: DataFrame) -> DataFrame:
     """Each patient's newest result of each test, from silver results or from the lab facts."""
-    return greatest_per_group(labs, ["patient_id_raw", "test_name"], LAB_RECENCY).select(
+    results = labs.select(
         "patient_id_raw",
         "test_name",
         "lab_id",
@@ -64,7 +64,9 @@ def latest_labs(labs: DataFrame) -> DataFrame:
         "flag",
         "therapeutic_target_low",
         "therapeutic_target_high",
-        in_target(*value_and_target()).alias("is_in_therapeutic_target"),
+    )
+    return greatest_per_group(results, ["patient_id_raw", "test_name"], LAB_RECENCY).select(
+        *results.columns, in_target(*value_and_target()).alias("is_in_therapeutic_target")
     )
 
 

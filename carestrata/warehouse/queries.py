@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.sources.feeds import read_policy_csv, write_policy_csv
 from carestrata.sources.scratch import scratch_folder
 from carestrata.warehouse import gold, mart
 from carestrata.warehouse.catalog import Extract, Warehouse
@@ -84,13 +83,6 @@ def current_state_policy(spark: SparkSession, folder: str) -> DataFrame:
     return gold.current_policy(Extract(spark, folder)["dim_state_policy"])
 
 
-def policy_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the policy table as CSV for editing by hand, and return what loads from that file."""
-    path = scratch_folder(spark, "policy")
-    write_policy_csv(Extract(spark, folder)["state_policy"], path)
-    return read_policy_csv(spark, path)
-
-
 def latest_labs(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's newest result of each test."""
     return mart.latest_labs(Extract(spark, folder)["silver_lab_results"])

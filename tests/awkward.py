@@ -16,6 +16,7 @@ HOT_PATIENT = "p0"
 LOOK_ALIKE_IDS = ["c17439", "c24164"]
 PATIENT_IDS = [*(f"p{n}" for n in range(40)), "", "P1", "é😀", *LOOK_ALIKE_IDS]
 STATES = ["CA", "CO", "NY", "TX", "ca", " TX", "", "😀", "～"]
+BIRTH_YEARS = [1900, 1969, 1970, 1980, 1990, 1999, 2000, 2030]
 EDGE_DAYS = [
     date(1900, 1, 1),
     date(1970, 1, 1),
@@ -98,7 +99,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             "hrt_regimen": rng.choice(
                 ["Estradiol", "Testosterone + Estradiol", "Testosterone", "", random_text(rng, 4)]
             ),
-            "birth_date": date(rng.choice([1900, 1969, 1970, 1980, 1990, 1999, 2000, 2030]), 12, 31),
+            "birth_date": date(rng.choice(BIRTH_YEARS), 12, 31),
             "start_date": day(),
             "is_active": rng.random() < 0.8,
         }
@@ -202,13 +203,21 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             "question_id": 3 * number - 50,
             "patient_token": rng.choice([token(patient())] * 9 + [token("p7").upper(), ""]),
             "question": rng.choices(
-                [random_text(rng, 9), "", " \t\r\n", "\xa0", "Ann?", random_text(rng, 20) + " " * 4000],
+                [
+                    random_text(rng, 9),
+                    *("", " \t\r\n", "\xa0", "Ann?"),
+                    random_text(rng, 20) + " " * 4000,
+                ],
                 [30, 1, 1, 1, 12, 1],
             )[0],
             "asked_at": arrival(),
             "embedding": vector(),
             "name_marks": rng.choice(
-                [None, [], [{"entity": "PERSON", "start_pos": 0, "end_pos": rng.choice([3, 0, 999])}]]
+                [
+                    None,
+                    [],
+                    [{"entity": "PERSON", "start_pos": 0, "end_pos": rng.choice([3, 0, 999])}],
+                ]
             ),
         }
         for number in range(130)

@@ -9,7 +9,9 @@ import numpy as np
 
 _DIGIT_FORMS = {
     "PHONE_NUMBER": [
-        lead + form for lead in ("", "+1 ") for form in ("###-###-####", "###.###.####", "(###) ###-####")
+        lead + form
+        for lead in ("", "+1 ")
+        for form in ("###-###-####", "###.###.####", "(###) ###-####")
     ],
     "US_SSN": ["###-##-####"],
     "DATE_TIME": ["####-##-##", "##/##/####"],
@@ -36,7 +38,7 @@ def term_set(terms: list[dict]) -> set[tuple[str, str]]:
     return {(row["term"], row["entity"]) for row in terms}
 
 
-def spans(text: str | None, terms: set[tuple[str, str]], profile: str = "everything") -> list[tuple]:
+def spans(text: str | None, terms: set[tuple[str, str]], profile: str = "everything") -> list:
     """Try every substring that has no letter or number on either side."""
     text = text or ""
     solid = [unicodedata.category(character)[0] in "LN" for character in text]
@@ -120,7 +122,8 @@ def nearest(queries: dict, items: dict, k: int, skip_self: bool = False) -> list
         distances = ((matrix - vector) ** 2).sum(axis=1)
         order = [n for n in np.argsort(distances, kind="stable")[: k + 1]]
         order = [n for n in order if not (skip_self and ids[n] == query)][:k]
-        hits += [(query, rank, ids[n].item(), distances[n].item()) for rank, n in enumerate(order, 1)]
+        for rank, n in enumerate(order, 1):
+            hits.append((query, rank, ids[n].item(), distances[n].item()))
     return hits
 
 
@@ -130,7 +133,7 @@ def policy_history(policies: list[dict], reports: list[dict]) -> list[tuple]:
     daily = {}
     for report in sorted(reports, key=lambda report: report["report_id"]):
         state, day = report["state"], report["observed_on"]
-        starts = [p["effective_date"] for p in policies if p["state"] == state and p["effective_date"]]
+        starts = {row["effective_date"] for row in policies if row["state"] == state} - {None}
         if None not in (state, day, report["policy_status"]) and all(day > s for s in starts):
             daily[day, state] = report
     content = ("policy_status", "restriction_type")

@@ -32,7 +32,7 @@ def sample_folder(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def full_folder(data_root) -> str:
-    """Large enough to judge the accuracy of models and approximations."""
+    """Large enough to measure the accuracy of models and approximations."""
     return str(data_root / "sf0.1")
 
 

@@ -39,7 +39,8 @@ def prompts_by_hand(folder: str) -> list[tuple]:
     """Rows of id, patient context, guideline context, human message and number of excerpts."""
     listed, contexts = brute_force.term_set(records(folder, "pii_terms")), contexts_by_hand(folder)
     with duckdb_over(folder) as connection:
-        cited = {row[0]: row[1:] for row in connection.sql(definition("guideline_excerpts")).fetchall()}
+        found = connection.sql(definition("guideline_excerpts")).fetchall()
+        cited = {row[0]: row[1:] for row in found}
     prompts = []
     for row in records(folder, "questions"):
         if (row["question"] or "").strip(" \t\r\n"):
@@ -112,7 +113,10 @@ def test_assistant_quotes_the_page_that_it_cites(spark, sample_folder):
     answers = guideline_assistant(spark, sample_folder)
     assert_same_rows(
         answers.drop("answer"),
-        [(key, patient, human, "ok", 4) for key, patient, _, human, _ in prompts_by_hand(sample_folder)],
+        [
+            (key, patient, human, "ok", 4)
+            for key, patient, _, human, _ in prompts_by_hand(sample_folder)
+        ],
     )
     quotes = [re.search(r'"(.*)" \[Page (\d+)\]$', text) for (text,) in tuples(answers, "answer")]
     assert sum(map(bool, quotes)) > 0.9 * len(quotes)

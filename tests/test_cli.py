@@ -17,7 +17,8 @@ def test_from_files_to_a_cited_answer(spark, tmp_path):
     # The question, its name and the guideline are made up for the test.
     question = {"question_id": 1, "patient_token": token("1"), "question": "Kip: estradiol target?"}
     terms = [{"term": "Kip", "entity": "PERSON"}]
-    source = write_sources(tmp_path / "in", **clinic.tables(), questions=[question], pii_terms=terms)
+    tables = clinic.tables() | {"questions": [question], "pii_terms": terms}
+    source = write_sources(tmp_path / "in", **tables)
     documents = tmp_path / "documents"
     documents.mkdir()
     (documents / "guide.txt").write_text("Sleep well.\fKeep estradiol near its target.")

@@ -5,22 +5,13 @@ from carestrata.definitions import definition
 from carestrata.reports.queries import approx_lab_trends
 from tests.support import duckdb_over
 
-EXACT = f"""
-    SELECT test_name, unit, period, count(DISTINCT patient_id_raw), list(result_value)
-    FROM (
-        SELECT *, unnest([y || '-Q' || quarter(lab_date), y, 'all']) AS period
-        FROM (SELECT *, year(lab_date)::VARCHAR AS y FROM ({definition("silver_lab_results")}))
-        WHERE lab_date IS NOT NULL AND isfinite(result_value)
-    )
-    GROUP BY ALL
-"""
-
 
 @pytest.mark.parametrize("fixture", ["full_folder", "awkward_folder"])
 def test_estimated_trends_stay_within_their_error_bounds(spark, request, fixture):
     folder = request.getfixturevalue(fixture)
     with duckdb_over(folder) as connection:
-        exact = {row[:3]: row[3:] for row in connection.sql(EXACT).fetchall()}
+        periods = connection.sql(definition("exact_lab_periods")).fetchall()
+    exact = {row[:3]: row[3:] for row in periods}
     estimates = approx_lab_trends(spark, folder).collect()
     assert len(estimates) == len(exact)
     for row in estimates:

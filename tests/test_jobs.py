@@ -123,7 +123,7 @@ def test_one_run_at_a_time(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("as_of", "attempt"), [(AS_OF, 2), (date(2025, 1, 1), 1)])
-def test_a_killed_run_can_be_taken_over_and_resumed_for_its_own_date(spark, tmp_path, as_of, attempt):
+def test_a_killed_run_is_taken_over_and_resumed_for_its_own_date(spark, tmp_path, as_of, attempt):
     (tmp_path / "_runs").mkdir()
     (tmp_path / "_runs" / "00000001.json").write_text(
         '{"run_id": "killed", "attempt": 1, "as_of": "2024-12-31", "started_at": "2025-01-01"}'
@@ -148,7 +148,8 @@ def test_release_skips_what_reads_a_faulty_model_unless_it_is_screened(spark, tm
     ]
     assert not raw.table("silver_lab_results").exists()
 
-    assert build_release(spark, source, screened.root, AS_OF, screened=True).run.status == "succeeded"
+    outcome = build_release(spark, source, screened.root, AS_OF, screened=True)
+    assert outcome.run.status == "succeeded"
     assert tuples(quarantine(screened, "lab_results").read(), "lab_id", "broken_rules") == [
         (None, "lab_id not_null"),
         ("l1", "lab_id unique"),

@@ -97,25 +97,13 @@ def assert_useful_risks(rows: list[tuple[float, bool]], least_area: float) -> No
 
 def test_churn_risk_on_held_out_patients(spark, full_folder):
     scored = queries.churn_risk(spark, full_folder)
-    population = f"""
-        SELECT sha256(patient_id_raw) AS patient_token,
-            max(ifnull(end_date, DATE '9999-01-01')) <= DATE '2024-12-31' AS churned,
-            patient_token[1] IN ('0', '1', '2', '3') AS held_out
-        FROM ({definition("silver_subscriptions")})
-        WHERE start_date <= DATE '2024-06-30' AND (end_date IS NULL OR end_date > DATE '2024-06-30')
-        GROUP BY patient_id_raw"""
-    assert_matches_sql(scored.drop("risk"), population, full_folder)
+    assert_matches_sql(scored.drop("risk"), definition("churn_outcomes"), full_folder)
     assert_useful_risks(tuples(scored.where("held_out"), "risk", "churned"), 0.62)
 
 
 def test_no_show_risk_on_later_visits(spark, full_folder):
     scored = queries.no_show_risk(spark, full_folder)
-    population = f"""
-        SELECT visit_id, bool_or(is_no_show) AS missed
-        FROM ({definition("silver_clinical_visits")})
-        WHERE (is_completed OR is_no_show) AND visit_date BETWEEN '2024-07-01' AND '2024-12-31'
-        GROUP BY visit_id"""
-    assert_matches_sql(scored.drop("risk"), population, full_folder)
+    assert_matches_sql(scored.drop("risk"), definition("no_show_outcomes"), full_folder)
     assert_useful_risks(tuples(scored, "risk", "missed"), 0.65)
 
 
@@ -137,7 +125,7 @@ def test_risks_ignore_what_happened_after_the_cutoff(spark, awkward_folder, tmp_
 
 
 def courses_of(labs: list[dict]) -> dict[tuple, dict[date, list[dict]]]:
-    """The usable rows of each patient and standard test, by day, if there are three days or more."""
+    """The usable rows by day, for each patient and standard test with three days or more."""
     courses = defaultdict(lambda: defaultdict(list))
     for lab in labs:
         if (

@@ -92,7 +92,12 @@ def test_callers_can_declare_their_own_rules(spark, folder_with):
 
 @pytest.mark.parametrize(
     "query",
-    [serving.sample_patient, reports.clinical_dashboard, reports.lab_trends, reports.revenue_rollup],
+    [
+        serving.sample_patient,
+        reports.clinical_dashboard,
+        reports.lab_trends,
+        reports.revenue_rollup,
+    ],
 )
 def test_relational_plans_stay_in_the_jvm_and_join_on_keys(spark, sample_folder, query):
     plan = plan_of(query(spark, sample_folder))
@@ -102,5 +107,5 @@ def test_relational_plans_stay_in_the_jvm_and_join_on_keys(spark, sample_folder,
 
 def test_newest_labs_are_cut_down_before_the_shuffle(spark, sample_folder):
     _, before_shuffle = plan_of(warehouse.latest_labs(spark, sample_folder)).split("Exchange")
-    assert "WindowGroupLimit" in before_shuffle
+    assert "partial_max" in before_shuffle
     assert "received_at" not in before_shuffle

@@ -39,7 +39,8 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, as_if_large):
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_third_of_all_rows_in_exact_copies_is_spread_over_tasks(spark, as_if_large, hot_side):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    crowded, plain = spark.range(90_000, numPartitions=64).select(key), spark.range(90_000).toDF("key")
+    ids = spark.range(90_000, numPartitions=64)
+    crowded, plain = ids.select(key), ids.toDF("key")
     settings = {
         sizing.HOT_KEY_ROWS: 1000,
         "spark.sql.shuffle.partitions": 16,
@@ -73,5 +74,8 @@ def test_quantiles_equal_numpy(spark, any_size):
     shares = {"least": 0.0, "q1": 0.25, "p90": 0.9, "most": 1.0}
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         found = exact_quantiles(histogram, ["g"], shares)
-    expected = [(g, len(v), *np.quantile(v, list(shares.values())).tolist()) for g, v in groups.items()]
+    expected = [
+        (group, len(values), *np.quantile(values, list(shares.values())).tolist())
+        for group, values in groups.items()
+    ]
     assert_same_rows(found, expected)

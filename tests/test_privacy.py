@@ -73,9 +73,8 @@ def test_summaries_against_trying_every_substring(spark, any_folder, any_size):
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(st.sampled_from([*awkward.FRAGMENTS, *" .-_@+1a(é"]), max_size=8).map("".join))
 def test_any_mix_of_fragments_settles_as_by_brute_force(text):
-    listed = {(term, entity) for term, entity in awkward.TERMS if term and entity in LISTED_ENTITIES}
-    words = spans.word_list((term, [e for t, e in listed if t == term]) for term, _ in listed)
-    candidates = [*spans.pattern_spans(text), *spans.listed_spans(text, words)]
+    listed = {(term, kind) for term, kind in awkward.TERMS if term and kind in LISTED_ENTITIES}
+    candidates = [*spans.pattern_spans(text), *spans.listed_spans(text, spans.word_list(listed))]
     assert spans.settle(candidates) == brute_force.spans(text, listed)
 
 
@@ -112,7 +111,7 @@ def test_supplied_detectors_add_candidates_under_the_same_rules(spark, terms):
 
 def test_tagger_is_accurate_on_held_out_marks(spark, full_folder):
     questions = {row["question_id"]: row for row in records(full_folder, "questions")}
-    judged = {key for key, row in questions.items() if row["name_marks"] is not None and key % 5 == 0}
+    judged = {key for key in questions if questions[key]["name_marks"] is not None and key % 5 == 0}
     predicted = tuples(queries.name_tagger(spark, full_folder))
     marked = [
         (key, mark["start_pos"], mark["end_pos"], mark["entity"])

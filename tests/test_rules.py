@@ -28,14 +28,16 @@ def evaluate(spark):
 
 
 def test_age_counts_calendar_years(evaluate):
-    ages = evaluate(lambda c: patients.age_years(c, date(2024, 1, 1)), "date", [date(2000, 12, 31), None])
+    births = [date(2000, 12, 31), None]
+    ages = evaluate(lambda born: patients.age_years(born, date(2024, 1, 1)), "date", births)
     assert ages == [24, None]
 
 
 def test_tenure_counts_month_boundaries_up_to_the_as_of_date(evaluate):
     start = F.lit(date(2024, 1, 31))
     ends = [date(2024, 2, 1), date(2023, 12, 31), None]
-    assert evaluate(lambda end: patients.tenure_months(start, end, AS_OF), "date", ends) == [1, -1, 11]
+    tenures = evaluate(lambda end: patients.tenure_months(start, end, AS_OF), "date", ends)
+    assert tenures == [1, -1, 11]
 
 
 def test_month_numbers_convert_back(evaluate):
@@ -50,7 +52,15 @@ def test_month_numbers_convert_back(evaluate):
         (
             patients.age_band,
             "bigint",
-            {17: "18-24", 24: "18-24", 25: "25-34", 44: "35-44", 54: "45-54", 55: "55+", None: "55+"},
+            {
+                17: "18-24",
+                24: "18-24",
+                25: "25-34",
+                44: "35-44",
+                54: "45-54",
+                55: "55+",
+                None: "55+",
+            },
         ),
         (
             patients.tenure_cohort,

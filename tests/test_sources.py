@@ -61,7 +61,10 @@ def test_manifest_lists_empty_files_and_skips_markers(spark, tmp_path):
     }
     for path, (table, rows) in files.items():
         pq.write_table(arrow_table(table, rows), path)
-    expected = [(t, path.name, len(rows), path.stat().st_size / 1e6) for path, (t, rows) in files.items()]
+    expected = [
+        (table, path.name, len(rows), path.stat().st_size / 1e6)
+        for path, (table, rows) in files.items()
+    ]
     total = ("TOTAL", "TOTAL", 4, sum(row[3] for row in expected))
     manifest = file_manifest(spark, str(tmp_path), ["patients", "lab_results"])
     assert_same_rows(manifest, [*expected, total])
@@ -99,7 +102,8 @@ def test_pages_keep_their_text_and_order_however_files_are_split(spark, document
 def test_pages_from_a_supplied_extractor(spark, documents):
     pages = read_pages(spark, documents, lambda content: ["size", str(len(content))])
     sizes = {name: str(len(text.encode())) for name, text in DOCUMENTS.items() if text}
-    assert_same_rows(pages, [(n, *page) for n, s in sizes.items() for page in enumerate(["size", s])])
+    expected = [(name, *page) for name, size in sizes.items() for page in enumerate(["size", size])]
+    assert_same_rows(pages, expected)
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
@@ -151,5 +155,5 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, a
         keys = local_table(spark, [(key,) for key in change], "key string")
         table.upsert(local_table(spark, rows, "value int, key string"), also_clear=keys)
         expected |= change
-        assert_same_rows(table.read(), [(v, key) for key, values in expected.items() for v in values])
+        assert_same_rows(table.read(), [(v, key) for key in expected for v in expected[key]])
     assert len(table.version().folders) == 2

@@ -118,7 +118,8 @@ def deliver(spark, tmp_path):
     landing.mkdir()
 
     def run(job, table: str, *rows: dict) -> None:
-        pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        number = len(list(landing.iterdir()))
+        pq.write_table(arrow_table(table, rows), landing / f"{number}.parquet")
         job.catch_up(stream_source(spark, str(landing), table))
 
     return run

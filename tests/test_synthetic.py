@@ -30,7 +30,7 @@ def test_generated_feeds_pass_every_check(spark, clinic):
     [
         ("patients", "true", "avg(int(is_active))", 0.88),
         ("patients", "true", "avg(int(state IN ('CA', 'TX', 'FL')))", 0.27),
-        ("patients", "gender_identity = 'Trans Man'", "avg(int(hrt_regimen LIKE '%Inject%'))", 0.65),
+        ("patients", "gender_identity = 'Trans Man'", "avg(int(hrt_regimen LIKE '%Inj%'))", 0.65),
         ("subscriptions", "true", "avg(mrr)", 0.7 * 99 + 0.3 * 82.5),
         ("subscriptions", "status = 'Canceled'", "avg(datediff(end_date, start_date))", 379.5),
         ("subscriptions", "status <> 'Canceled'", "count(end_date)", 0),
@@ -70,11 +70,12 @@ def test_rows_depend_on_the_seed_but_not_on_partitioning(spark):
 
 def test_invented_clinic_has_the_size_of_the_real_one_but_none_of_its_ids(spark, awkward_folder):
     real = {row["patient_id"] for row in records(awkward_folder, "patients")} - {None}
-    invented = [id_ for (id_,) in tuples(queries.synthetic_patients(spark, awkward_folder), "patient_id")]
+    patients = queries.synthetic_patients(spark, awkward_folder)
+    invented = [row.patient_id for row in patients.collect()]
     assert len(set(invented) - real) == len(invented) == len(real)
     for query in (
         queries.synthetic_subscriptions,
         queries.synthetic_lab_results,
         queries.synthetic_clinical_visits,
     ):
-        assert {id_ for (id_,) in tuples(query(spark, awkward_folder), "patient_id")} == set(invented)
+        assert {row.patient_id for row in query(spark, awkward_folder).collect()} == set(invented)
