@@ -40,7 +40,7 @@ def no_show_examples(
         .agg(*(F.count_if(happened).alias(name) for name, happened in outcomes.items()))
         .join(ages, "patient_id_raw", "left")
     )
-    return lookup_join(appointments, histories, "patient_id_raw").select(
+    return lookup_join(appointments, histories, "patient_id_raw", spread_by=["visit_id"]).select(
         "visit_id",
         "is_past",
         "missed",

@@ -4,12 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.domain import EXTRACT_DATE
 from carestrata.learning import churn, forecast, no_shows, segments
-from carestrata.sources.feeds import received_by
 from carestrata.sources.scratch import scratch_folder
 from carestrata.warehouse.catalog import Extract
 from carestrata.warehouse.mart import latest_labs
-from carestrata.warehouse.silver import silver_clinical_visits, silver_lab_results
 
 TRAINING_CUTOFF = date(2024, 6, 30)
 """Half a year before the extract, which leaves that half year to test the predictions on."""
@@ -27,14 +26,14 @@ def question_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_risk(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each subscriber's chance, as seen on the cutoff, of having left by the extract date."""
-    extract = Extract(spark, folder)
+    known = Extract(spark, folder, cutoff, as_known_then=True)
     examples = churn.churn_examples(
-        extract["silver_patients"],
-        extract["silver_subscriptions"],
-        silver_lab_results(extract["lab_results"].where(received_by(cutoff))),
-        silver_clinical_visits(extract["clinical_visits"].where(received_by(cutoff))),
+        known["silver_patients"],
+        known["silver_subscriptions"],
+        known["silver_lab_results"],
+        known["silver_clinical_visits"],
         cutoff,
-        extract.as_of,
+        EXTRACT_DATE,
     )
     return churn.churn_risk(examples, scratch_folder(spark, "model"))
 

@@ -22,7 +22,7 @@ _LAB_COLUMNS, _VISIT_COLUMNS = mart.ACTIVITY_COLUMNS[:2], mart.ACTIVITY_COLUMNS[
 
 
 class IncrementalMart:
-    """The mart as of a date, built from the labs and visits received by the end of that day.
+    """A stored mart that is moved on by the labs and visits received after its as-of date.
 
     Each patient's newest results are stored beside it, so an update reads only newly arrived labs
     and the visits around the recent window. Updates follow labs and visits only. Rebuild when
@@ -39,15 +39,12 @@ class IncrementalMart:
         return self._mart.read()
 
     def rebuild(self, tables: Tables, as_of: date) -> None:
-        """Build the whole mart. The dimensions in ``tables`` have to be as of the same date."""
-        labs = silver_lab_results(tables["lab_results"].where(received_by(as_of)))
-        visits = silver_clinical_visits(tables["clinical_visits"].where(received_by(as_of)))
-        patients = tables["dim_patient"]
-        self._newest.replace(mart.latest_labs(labs))
+        """Build the whole mart from tables of that date, which hold all rows received by then."""
+        self._newest.replace(mart.latest_labs(tables["silver_lab_results"]))
         rows = mart.assemble_mart(
-            mart.patient_roster(patients, tables["dim_state_policy"]),
+            mart.patient_roster(tables["dim_patient"], tables["dim_state_policy"]),
             mart.lab_summaries(self._newest.read()),
-            mart.recent_visits(fact_visits(visits, patients), as_of),
+            mart.recent_visits(tables["fact_visits"], as_of),
         )
         self._mart.replace(rows, as_of=as_of.isoformat())
 
@@ -61,11 +58,9 @@ class IncrementalMart:
             self.rebuild(tables, as_of)
             return summary_changes(before, self.read())
 
-        is_new = received_by(as_of) & ~received_by(since)
+        is_new = ~received_by(since)
         new_labs = silver_lab_results(tables["lab_results"].where(is_new))
-        visits = tables["clinical_visits"].where(
-            is_new | (received_by(since) & (F.col("date") >= recent_from(since)))
-        )
+        visits = tables["clinical_visits"].where(is_new | (F.col("date") >= recent_from(since)))
         moving = silver_clinical_visits(visits.where(is_new | (F.col("date") < recent_from(as_of))))
         affected = materialize(
             union_all(rows.select(_PATIENT) for rows in (new_labs, moving)).distinct()

@@ -58,7 +58,7 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Whose summary changes when the mart of a week ago is brought up to date."""
     mart = IncrementalMart(spark, scratch_folder(spark, "mart"))
-    mart.rebuild(Extract(spark, folder, since), since)
+    mart.rebuild(Extract(spark, folder, since, as_known_then=True), since)
     return mart.advance(Extract(spark, folder), EXTRACT_DATE)
 
 

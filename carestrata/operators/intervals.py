@@ -21,5 +21,5 @@ def join_in_force(rows: DataFrame, history: DataFrame, key: str, day: str, value
         .withColumn("_periods", F.sort_array("_periods", asc=False))
     )
     covering = F.filter("_periods", lambda p: F.col(day).between(p.valid_from, p.valid_to))
-    joined = lookup_join(rows, periods, key)
+    joined = lookup_join(rows, periods, key, spread_by=[day])
     return joined.withColumn(value, F.get(covering, 0)[value]).drop("_periods")

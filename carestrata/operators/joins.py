@@ -17,6 +17,7 @@ from carestrata.sources.scratch import materialize
 # A key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_SLICE = 25
+_MAX_SLICES_PER_TASK = 16
 
 
 def lookup_join(
@@ -26,19 +27,21 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
+    spread_by: Sequence[str] = (),
     compute_once: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
-    match each other. With ``compute_once``, rows that have to be sampled are stored first.
+    match each other. ``spread_by`` names columns that vary within a hot key, which makes its slices
+    more even. With ``compute_once``, rows that have to be sampled are stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not is_small(rows) and not will_be_broadcast(lookup):
         rows = materialize(rows) if compute_once else rows
         digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         if (slices := _slices_needed(rows, digest)) is not None:
-            rows, lookup = _salt(rows, lookup, slices, "_salt")
+            rows, lookup = _salt(rows, lookup, slices, "_salt", spread_by)
             keys.append("_salt")
     if not null_safe:
         return rows.join(lookup, keys, how).drop("_salt")
@@ -47,13 +50,15 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop("_salt", *twins.values())
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left outer join in which a key may be hot on either side."""
+def many_to_many_left_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Left outer join in which a key may be hot on either side. ``spread_by`` is of the left."""
     slices = None if is_small(right) else _slices_needed(right.dropna(subset=key), F.col(key))
     if slices is None:
-        return lookup_join(left, right, key)
+        return lookup_join(left, right, key, spread_by=spread_by)
     right, left = _salt(right.withColumn("_matched", F.lit(True)), left, slices, "_right_salt")
-    joined = lookup_join(left, right, [key, "_right_salt"])
+    joined = lookup_join(left, right, [key, "_right_salt"], spread_by=spread_by)
     # A key that is hot on the right has partners, so its copies that found none are surplus.
     is_wanted = (slices == 1) | F.col("_matched").isNotNull()
     return joined.where(is_wanted).drop("_right_salt", "_matched")
@@ -69,7 +74,7 @@ def _slices_needed(rows: DataFrame, key: Column) -> Column | None:
     slice_rows = setting(spark, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = 4 * max(partitions, spark.sparkContext.defaultParallelism)
+    most = _MAX_SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
     hottest = (
         rows.select(key.alias("key"))
         .sample(fraction, seed=0)
@@ -88,13 +93,13 @@ def _slices_needed(rows: DataFrame, key: Column) -> Column | None:
 
 
 def _salt(
-    crowded: DataFrame, other: DataFrame, slices: Column, name: str
+    crowded: DataFrame, other: DataFrame, slices: Column, name: str, spread_by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of ``crowded`` into their key's slices, and copy those of ``other`` to each.
 
-    The slice comes from the input partition. Unlike a hash it separates exact copies, and unlike a
-    random number it is the same when a lost task is run again.
+    The slice depends on the input partition. That separates exact copies, and unlike a random
+    number it is the same when a lost task is run again.
     """
-    own_slice = F.spark_partition_id() % slices
+    own_slice = F.pmod(F.hash(F.spark_partition_id(), *spread_by), slices)
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     return crowded.withColumn(name, own_slice), other.withColumn(name, every_slice)

@@ -21,7 +21,7 @@ def exact_quantiles(
     """
     sizes = histogram.groupBy(*groups).agg(F.sum("count").alias("size"))
     counted = running_total(histogram, groups, ["value"], F.col("count"), "up_to")
-    placed = lookup_join(counted, sizes, groups, null_safe=True)
+    placed = lookup_join(counted, sizes, groups, null_safe=True, spread_by=["value"])
 
     def value_at(place: Column) -> Column:
         return F.min(F.when(F.col("up_to") > place, F.col("value")))

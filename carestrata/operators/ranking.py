@@ -83,4 +83,4 @@ def with_standing(rows: DataFrame, tally: str, groups: Sequence[str] = ()) -> Da
         (total - up_to).alias("rows_above"),
         total.alias("rows_total"),
     )
-    return lookup_join(rows, standings, [*groups, tally], null_safe=True)
+    return lookup_join(rows, standings, [*groups, tally], null_safe=True, spread_by=rows.columns)

@@ -99,7 +99,7 @@ def lab_box_plots(facts: DataFrame) -> DataFrame:
     whisker = (F.col("q3") - F.col("q1")) * WHISKER_LENGTH
     is_outlier = ~F.col("value").between(F.col("q1") - whisker, F.col("q3") + whisker)
     return (
-        lookup_join(histogram, quartiles, groups, null_safe=True)
+        lookup_join(histogram, quartiles, groups, null_safe=True, spread_by=["value"])
         .groupBy(*groups)
         .agg(
             F.sum("count").alias("lab_count"),

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.domain import EXTRACT_DATE
-from carestrata.sources.feeds import read_policy, read_source
+from carestrata.sources.feeds import read_policy, read_source, received_by
+from carestrata.sources.schemas import ARRIVAL_TIME
 from carestrata.sources.stored import StoredTable
 from carestrata.warehouse.models import Model, layer_of, warehouse_models
 
@@ -21,12 +22,23 @@ class Tables(Protocol):
 
 
 class Extract:
-    """The source tables in a folder, and every model as a lazy DataFrame over them."""
+    """The source tables in a folder, and every model as a lazy DataFrame over them.
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE):
+    With ``as_known_then``, the labs and visits that arrived after the as-of date are left out.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: date = EXTRACT_DATE,
+        *,
+        as_known_then: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self.as_known_then = as_known_then
         self.models = warehouse_models(as_of)
         # The mart takes no patient attribute from the lab facts, so their join can be left out.
         self.models["patient_context_mart"] = replace(
@@ -45,7 +57,10 @@ class Extract:
             return model.build(*(self[source] for source in model.inputs))
         if name == "state_policy":
             return read_policy(self.spark, self.folder)
-        return read_source(self.spark, self.folder, name)
+        rows = read_source(self.spark, self.folder, name)
+        if self.as_known_then and ARRIVAL_TIME in rows.columns:
+            return rows.where(received_by(self.as_of))
+        return rows
 
 
 class Warehouse:

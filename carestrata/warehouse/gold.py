@@ -69,7 +69,7 @@ def fact_lab_results(labs: DataFrame, patients: DataFrame, carry: Sequence[str]
     Results of unknown patients stay, with a null token. Columns in ``carry`` are passed through.
     """
     attributes = patients.select("patient_id_raw", "patient_token", "hrt_category", "state")
-    return many_to_many_left_join(labs, attributes, "patient_id_raw").select(
+    return many_to_many_left_join(labs, attributes, "patient_id_raw", ["lab_date"]).select(
         "lab_id",
         "patient_token",
         "patient_id_raw",
@@ -96,7 +96,7 @@ def fact_visits(visits: DataFrame, patients: DataFrame) -> DataFrame:
     attributes = patients.select(
         "patient_id_raw", "patient_token", "hrt_category", "state", "age_band"
     )
-    return many_to_many_left_join(visits, attributes, "patient_id_raw").select(
+    return many_to_many_left_join(visits, attributes, "patient_id_raw", ["visit_date"]).select(
         "visit_id",
         "patient_token",
         "patient_id_raw",

@@ -112,7 +112,7 @@ def patient_roster(patients: DataFrame, policy_history: DataFrame) -> DataFrame:
 
 
 def context_text() -> Column:
-    """One patient in words; null if gender, age, state, regimen or monthly revenue is unknown."""
+    """One patient in words; null if a part is unknown that has no wording for being so."""
 
     def known_or(name: str, fallback: str | int) -> Column:
         return F.coalesce(name, F.lit(fallback))
@@ -125,7 +125,7 @@ def context_text() -> Column:
         plan=known_or("plan_type", "Unknown"),
         mrr=whole_number_text(F.col("mrr")),
         tenure=known_or("tenure_months", 0),
-        labs=F.coalesce(fill_template(LAST_LABS_TEXT), F.lit(NO_LABS_TEXT)),
+        labs=F.when(F.isnull("lab_text"), NO_LABS_TEXT).otherwise(fill_template(LAST_LABS_TEXT)),
         completed=known_or("completed_90d", 0),
         no_shows=known_or("no_shows_90d", 0),
     )

@@ -12,8 +12,10 @@ SELECT
         ifnull(policy_status, 'Unknown policy'), hrt_category, hrt_regimen,
         ifnull(subscription_status, 'Unknown'), ifnull(plan_type, 'Unknown'),
         if(isfinite(mrr), if(round(mrr) = 0, 0, round(mrr)), NULL), ifnull(tenure_months, 0),
-        ifnull(
-            format('Last labs ({}): {}.', latest_lab_date, lab_text), 'No lab results on file.'
+        if(
+            lab_text IS NOT NULL,
+            format('Last labs ({}): {}.', latest_lab_date, lab_text),
+            'No lab results on file.'
         ),
         ifnull(completed_90d, 0), ifnull(no_shows_90d, 0)
     ) AS rag_context_text

@@ -77,7 +77,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         return rng.choice(EDGE_DAYS) if rng.random() < 0.2 else ordinary
 
     def arrival() -> datetime:
-        days = rng.choice([0, 0, -1, 3, -24, -25, -200, -400])
+        days = rng.choice([0, 9, -1, 3, -24, -25, -200, -400])
         return datetime(2024, 12, 25) + timedelta(days=days, microseconds=rng.choice([0, -1]))
 
     def patient() -> str:

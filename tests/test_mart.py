@@ -48,6 +48,14 @@ def test_absent_parts_are_worded_but_their_columns_stay_null(spark, folder_with)
     )
 
 
+def test_undated_results_are_not_passed_off_as_no_results(spark, folder_with):
+    folder = folder_with(lab_results=[clinic.lab("a", date=None, flag=None)])
+    mart = Extract(spark, folder)["patient_context_mart"]
+    assert tuples(mart, "lab_text", "rag_context_text") == [
+        ("Estradiol 162 pg/mL [IN THERAPEUTIC TARGET 100-200]", None)
+    ]
+
+
 def test_as_of_date_moves_age_tenure_and_the_visit_window(spark, folder_with):
     mart = Extract(spark, folder_with(), date(2025, 6, 1))["patient_context_mart"]
     columns = ("age_years", "tenure_months", "completed_90d", "no_shows_90d")
