@@ -6,16 +6,27 @@ in a sample and salt those keys alone. The sample decides only where rows go, ne
 out. Whether a side is broadcast is left to Spark, which checks its size.
 """
 
+import math
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.sizing import HOT_KEY_ROWS, is_small, setting, will_be_broadcast
+from carestrata.functions.draws import Draws
+from carestrata.operators.sizing import (
+    HOT_KEY_ROWS,
+    input_file_count,
+    is_small,
+    setting,
+    will_be_broadcast,
+)
 from carestrata.sources.scratch import materialize
 
 # A key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1000
+_MAX_SAMPLED_FILES = 256
 _SAMPLED_ROWS_PER_SLICE = 25
 _MAX_SLICES_PER_TASK = 16
 
@@ -75,11 +86,12 @@ def _slices_needed(rows: DataFrame, key: Column) -> Column | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = _MAX_SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
+    some_rows, share_of_files = _from_some_files(rows)
     hottest = (
-        rows.select(key.alias("key"))
+        some_rows.select(key.alias("key"))
         .sample(fraction, seed=0)
         .groupBy("key")
-        .agg(F.ceil(F.count("*") / (fraction * slice_rows)).alias("slices"))
+        .agg((F.count("*") / (fraction * slice_rows)).alias("slices"))
         .where(F.col("slices") > 1)
         .orderBy(F.desc("slices"))
         .take(_MAX_HOT_KEYS)
@@ -87,11 +99,24 @@ def _slices_needed(rows: DataFrame, key: Column) -> Column | None:
     if not hottest:
         return None
     hot_keys = [row.key for row in hottest]
-    counts = [min(row.slices, most) for row in hottest]
+    counts = [min(math.ceil(row.slices / share_of_files), most) for row in hottest]
     slices_of = F.map_from_arrays(F.lit(hot_keys), F.lit(counts))
     return F.when(key.isin(hot_keys), slices_of[key]).otherwise(1)
 
 
+def _from_some_files(rows: DataFrame) -> tuple[DataFrame, float]:
+    """The rows of a bounded number of files, and their share, so that sampling is no full scan.
+
+    Rows that do not come straight from files are returned whole.
+    """
+    share = _MAX_SAMPLED_FILES / max(1, input_file_count(rows))
+    if share < 1:
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")["file_path"]
+            return rows.where(Draws(0, file).uniform("sample") < share), share
+    return rows, 1.0
+
+
 def _salt(
     crowded: DataFrame, other: DataFrame, slices: Column, name: str, spread_by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carestrata.functions.draws import Draws
 from carestrata.operators.matrices import as_matrix, as_vectors, closest, squared_norms
 
 SEED_SAMPLE_ROWS = 2048
@@ -109,29 +110,50 @@ def lloyd_pass(points: DataFrame, centres: np.ndarray, before: np.ndarray | None
     return Pass(means, sizes.ravel(), int(table[:, 1].sum()))
 
 
-def sample_vectors(points: DataFrame, key: str, rows: int) -> np.ndarray | None:
-    """The vectors of up to ``rows`` rows, picked by a hash of ``key``; None if there is no row."""
-    picked = points.orderBy(F.xxhash64(key), key).limit(rows).select("vector").toArrow()
+def hash_sample(points: DataFrame, key: str, share: float) -> DataFrame:
+    """About this share of the rows, and the same ones however the input is partitioned."""
+    return points if share >= 1 else points.where(Draws(0, key).uniform("sample") < share)
+
+
+def sample_vectors(points: DataFrame, key: str, rows: int, total: int = 0) -> np.ndarray | None:
+    """The vectors of up to ``rows`` rows, picked by a hash of ``key``; None if there is no row.
+
+    Given the ``total`` rows before any :func:`hash_sample`, each partition sends only its share.
+    """
+    likely = hash_sample(points, key, (2 * rows + 100) / total) if total else points
+    picked = likely.orderBy(F.xxhash64(key), key).limit(rows).select("vector").toArrow()
     return as_matrix(picked["vector"]) if picked.num_rows else None
 
 
 def _starting_centres(points: DataFrame, key: str, k: int) -> np.ndarray | None:
-    sample = sample_vectors(points, key, SEED_SAMPLE_ROWS)
+    total = points.count()
+    sample = sample_vectors(points, key, SEED_SAMPLE_ROWS, total)
     if sample is None:
         return None
-    weights = np.ones(len(sample))
-    if len(sample) == SEED_SAMPLE_ROWS:
+    weights = np.full(len(sample), total / len(sample))
+    if len(sample) < total:
         # A sample misses rare, remote points, which may deserve a cell. They join at true weight.
         remote = _farthest(points, _fit_sample(sample, weights, k, seed=0)[1], 8 * k)
-        weights = np.concatenate([weights * points.count() / len(sample), np.ones(len(remote))])
+        weights = np.concatenate([weights, np.ones(len(remote))])
         sample = np.vstack([sample, remote])
     starts = (_fit_sample(sample, weights, k, seed) for seed in range(SEED_STARTS))
     return min(starts, key=lambda start: start[0])[1]
 
 
 def _farthest(points: DataFrame, centres: np.ndarray, rows: int) -> np.ndarray:
-    distinct = assign_cells(points.select("vector"), centres).distinct()
-    return as_matrix(distinct.orderBy(F.desc("distance"), "vector").limit(rows).toArrow()["vector"])
+    """The distinct vectors that lie farthest from their nearest centre."""
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            distances = squared_norms(vectors - centres[closest(vectors, centres)])
+            far = np.flatnonzero(distances >= np.unique(distances)[-rows:][0])
+            kept, first = np.unique(vectors[far], axis=0, return_index=True)
+            yield pa.record_batch({"vector": as_vectors(kept), "distance": distances[far[first]]})
+
+    far = points.select("vector").mapInArrow(shortlist, "vector array<double>, distance double")
+    farthest = far.distinct().orderBy(F.desc("distance"), "vector").limit(rows)
+    return as_matrix(farthest.toArrow()["vector"])
 
 
 def _fit_sample(

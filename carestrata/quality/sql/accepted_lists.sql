@@ -1,3 +1,4 @@
+-- The values that each category column of the feeds may hold.
 SELECT * FROM (
     VALUES
         ('subscriptions', 'plan_type', ['Monthly', 'Annual']),

@@ -20,8 +20,13 @@ LAB_LINE = "{test_name}: {value} {unit} {icon} {flag}{target}"
 TARGET_NOTE = " [{verdict}: {low}–{high}]"
 
 
-def for_tokens(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of the patients whose ``patient_token`` occurs in ``requests``."""
+def for_tokens(rows: DataFrame, requests: DataFrame | list[str]) -> DataFrame:
+    """The rows of the patients whose ``patient_token`` occurs in ``requests``.
+
+    A plain list of tokens, as from one screen, becomes a filter that Parquet scans can prune by.
+    """
+    if not isinstance(requests, DataFrame):
+        return rows.where(F.col("patient_token").isin(requests))
     tokens = requests.select("patient_token").distinct()
     return lookup_join(rows, tokens, "patient_token", "left_semi")
 

@@ -86,5 +86,7 @@ class Warehouse:
         **labels: Any,
     ) -> None:
         """Replace a model's table, with the time of the run in its audit column."""
+        if model.looked_up_by:
+            rows = rows.sortWithinPartitions(model.looked_up_by)
         stamped = rows.withColumn(model.audit_column, F.lit(run_time))
         self.table(model.name).replace(stamped, before_publish, **labels)

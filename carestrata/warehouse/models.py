@@ -28,12 +28,16 @@ UPDATED_AT = "_updated_at"
 
 @dataclass(frozen=True)
 class Model:
-    """A table of the warehouse. ``build`` takes one DataFrame per entry of ``inputs``."""
+    """A table of the warehouse. ``build`` takes one DataFrame per entry of ``inputs``.
+
+    Each stored file is sorted by ``looked_up_by``, so that a lookup can skip most of its pages.
+    """
 
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     audit_column: str = LOADED_AT
+    looked_up_by: str | None = None
 
 
 def layer_of(table: str) -> str:
@@ -72,6 +76,7 @@ def warehouse_models(as_of: date, lab_tests: Sequence[LabTest] = LAB_TESTS) -> d
             ("dim_patient", "fact_lab_results", "fact_visits", "dim_state_policy"),
             partial(mart.patient_context_mart, as_of=as_of),
             UPDATED_AT,
+            looked_up_by="patient_token",
         ),
     ]
     return {model.name: model for model in models}

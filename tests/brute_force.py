@@ -3,7 +3,9 @@
 import math
 import re
 import unicodedata
+from bisect import bisect
 from datetime import timedelta
+from functools import cache
 
 import numpy as np
 
@@ -34,11 +36,12 @@ _KEEPS = {
 }
 
 
-def term_set(terms: list[dict]) -> set[tuple[str, str]]:
-    return {(row["term"], row["entity"]) for row in terms}
+def term_set(terms: list[dict]) -> frozenset[tuple[str, str]]:
+    return frozenset((row["term"], row["entity"]) for row in terms)
 
 
-def spans(text: str | None, terms: set[tuple[str, str]], profile: str = "everything") -> list:
+@cache
+def spans(text: str | None, terms: frozenset, profile: str = "everything") -> list:
     """Try every substring that has no letter or number on either side."""
     text = text or ""
     solid = [unicodedata.category(character)[0] in "LN" for character in text]
@@ -46,7 +49,7 @@ def spans(text: str | None, terms: set[tuple[str, str]], profile: str = "everyth
     ends = [i for i in range(1, len(text) + 1) if i == len(text) or not solid[i]]
     candidates = []
     for start in starts:
-        for end in (end for end in ends if end > start):
+        for end in ends[bisect(ends, start) :]:
             part = text[start:end]
             if part.count(" ") > 3:
                 break
@@ -60,7 +63,7 @@ def spans(text: str | None, terms: set[tuple[str, str]], profile: str = "everyth
     return kept
 
 
-def scrub(text: str | None, terms: set[tuple[str, str]], profile: str = "clinical") -> tuple:
+def scrub(text: str | None, terms: frozenset, profile: str = "clinical") -> tuple:
     found = spans(text, terms, profile)
     for start, end, entity in reversed(found):
         text = f"{text[:start]}<{entity}>{text[end:]}"

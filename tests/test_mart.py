@@ -6,10 +6,11 @@ from carestrata.quality.checks import run_checks
 from carestrata.quality.rules import ALL_RULES, Rule, rules_for
 from carestrata.reports import queries as reports
 from carestrata.serving import queries as serving
+from carestrata.serving.panels import for_tokens, summary_cards
 from carestrata.warehouse import queries as warehouse
 from carestrata.warehouse.catalog import Extract
 from tests import clinic
-from tests.support import plan_of, tuples, write_sources
+from tests.support import plan_of, token, tuples, write_sources
 
 
 @pytest.fixture
@@ -27,8 +28,8 @@ def test_summary_of_a_clean_patient(spark, folder_with):
 
 
 def test_panels_of_a_clean_patient(spark, folder_with):
-    token = "6b86b273ff34fce19d6b804eff5a3f5747ada4eaa22f1d49c01e52ddb7875b4b"
-    folder = folder_with(questions=[{"question_id": n, "patient_token": token} for n in (1, 2)])
+    asked_twice = [{"question_id": number, "patient_token": token("1")} for number in (1, 2)]
+    folder = folder_with(questions=asked_twice)
     cards = serving.patient_summary_cards(spark, folder)
     assert tuples(cards, "tenure_text", "mrr_text", "policy_badge") == [("14 mo", "$82", "green")]
     assert tuples(serving.lab_panel_lines(spark, folder), "line") == [
@@ -38,6 +39,13 @@ def test_panels_of_a_clean_patient(spark, folder_with):
     ]
 
 
+def test_a_single_lookup_is_pushed_into_the_stored_mart(spark, folder_with):
+    mart = warehouse.patient_context_mart(spark, folder_with())
+    card = summary_cards(for_tokens(mart, [token("1")]))
+    assert tuples(card, "mrr_text") == [("$82",)]
+    assert "EqualTo(patient_token" in plan_of(card)
+
+
 def test_absent_parts_are_worded_but_their_columns_stay_null(spark, folder_with):
     folder = folder_with(lab_results=[], clinical_visits=[], state_policy=[])
     (row,) = Extract(spark, folder)["patient_context_mart"].collect()

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carestrata.operators import sizing
+from carestrata.operators import joins, sizing
 from carestrata.operators.frames import local_table
 from carestrata.operators.joins import lookup_join, many_to_many_left_join
 from carestrata.operators.quantiles import exact_quantiles
 from carestrata.operators.ranking import with_position, with_standing
-from tests.support import assert_same_rows, session_settings, tuples
+from tests.support import assert_same_rows, plan_of, session_settings, tuples
 
 
 def skewed(spark, name: str, size: int, keys: list):
@@ -53,6 +53,23 @@ def test_a_third_of_all_rows_in_exact_copies_is_spread_over_tasks(spark, as_if_l
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
+def test_hot_keys_of_a_table_of_many_files_are_found_in_a_few(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "_MAX_SAMPLED_FILES", 20)
+    copies = spark.range(1000, numPartitions=100).select(F.lit(7).alias("key"))
+    copies.write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t")
+    sampled, share = joins._from_some_files(rows)
+    assert 0 < len(sampled.collect()) < 500 and share == 0.2
+    scan = sampled._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() < 50
+
+    joined = lookup_join(rows, spark.range(10).toDF("key"), "key", "inner")
+    assert "_salt" in plan_of(joined)
+    assert joined.count() == 1000
+
+
 def test_positions_run_through_each_group(spark, any_size):
     rows = [(group, value) for group in ("a", None) for value in [None, *range(150)]]
     table = local_table(spark, rows, "group string, value int").repartition(4)

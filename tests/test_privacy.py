@@ -75,7 +75,7 @@ def test_summaries_against_trying_every_substring(spark, any_folder, any_size):
 def test_any_mix_of_fragments_settles_as_by_brute_force(text):
     listed = {(term, kind) for term, kind in awkward.TERMS if term and kind in LISTED_ENTITIES}
     candidates = [*spans.pattern_spans(text), *spans.listed_spans(text, spans.word_list(listed))]
-    assert spans.settle(candidates) == brute_force.spans(text, listed)
+    assert spans.settle(candidates) == brute_force.spans(text, frozenset(listed))
 
 
 def test_alphanumeric_means_unicode_letter_or_number():
