@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.domain import LAB_TESTS
+from carestrata.functions.categories import recode
 from carestrata.functions.labs import in_usual_unit
 from carestrata.functions.numbers import clamp
 from carestrata.functions.patients import tokenize_id
@@ -16,6 +15,8 @@ from carestrata.sources.scratch import materialize
 
 # Steps are changes of ln(1 + level). Capping them keeps placeholder values from steering the fit.
 MAX_STEP = 1.0
+SIGNALS = ("to_previous", "to_mean", "first_rise", "is_early", "constant")
+RIDGE = 1.0
 
 
 def next_lab_forecast(labs: DataFrame, as_of: date) -> DataFrame:
@@ -26,23 +27,14 @@ def next_lab_forecast(labs: DataFrame, as_of: date) -> DataFrame:
     """
     standard = in_usual_unit(F.col("test_name"), F.col("unit"))
     steps = materialize(_steps(daily_levels(labs.where(standard & (F.col("lab_date") <= as_of)))))
-    signals = ["to_previous", "to_mean", "first_rise", "is_early", "constant"]
-    features = {
-        f"{test.name}_{signal}": F.when(F.col("test_name") == test.name, F.col(signal)).otherwise(0)
-        for test in LAB_TESTS
-        for signal in signals
+    weights = _fit(steps.where(~F.col("is_last")))
+    corrections = {
+        test: sum(F.col(signal) * weight for signal, weight in zip(SIGNALS, own, strict=True))
+        for test, own in weights.items()
     }
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        steps.withColumns(features)
-    )
-    earlier, last = examples.where(~F.col("is_last")), examples.where("is_last")
-    if earlier.where(F.col("label") != 0).isEmpty():
-        corrected = last.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(regParam=1e-3, fitIntercept=False, solver="normal")
-        corrected = regression.fit(earlier).transform(last)
-    estimate = F.col("anchor") + clamp(F.col("prediction"), -MAX_STEP, MAX_STEP)
-    return corrected.select(
+    correction = recode(F.col("test_name"), corrections, 0.0)
+    estimate = F.col("anchor") + clamp(correction, -MAX_STEP, MAX_STEP)
+    return steps.where("is_last").select(
         tokenize_id(F.col("patient_id_raw")).alias("patient_token"),
         "test_name",
         F.col("lab_date").alias("target_date"),
@@ -52,6 +44,17 @@ def next_lab_forecast(labs: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _fit(steps: DataFrame) -> dict[str, list[float]]:
+    """The ridge regression weights of each test, from one pass that sums its normal equations."""
+    products = [F.sum(F.col(a) * F.col(b)) for a in SIGNALS for b in (*SIGNALS, "label")]
+    weights = {}
+    for test, *sums in steps.groupBy("test_name").agg(*products).collect():
+        equations = np.reshape(sums, (len(SIGNALS), -1))
+        gram = equations[:, :-1] + RIDGE * np.eye(len(SIGNALS))
+        weights[test] = np.linalg.solve(gram, equations[:, -1]).tolist()
+    return weights
+
+
 def _steps(levels: DataFrame) -> DataFrame:
     """Each day from the third on, with what was known before it and its step as ``label``."""
     in_order = Window.partitionBy("patient_id_raw", "test_name").orderBy("lab_date")

@@ -108,7 +108,7 @@ def guideline_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def guideline_assistant(spark: SparkSession, folder: str) -> DataFrame:
     """Index the guideline pages and answer every question from them, with the offline models."""
-    extract = Extract(spark, folder)
+    extract = Extract.for_questions(spark, folder)
     destination = scratch_folder(spark, "assistant")
     collection = Collection(spark, destination)
     collection.replace(extract["guideline_pages"], DEFAULT_EMBEDDER)

@@ -26,21 +26,18 @@ def scrub_questions(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     questions = spread(extract["questions"].select("question_id", "question"))
     scrubbed = Scrubber(extract["pii_terms"]).scrub(questions, "question")
-    return scrubbed.select("question_id", "scrubbed.*")
+    return scrubbed.select("question_id", "clean_text", "redactions")
 
 
 def scrub_contexts(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient summary under the two profiles that also remove dates and places."""
     extract = Extract(spark, folder)
-    scrubber = Scrubber(extract["pii_terms"])
     summaries = extract["patient_context_mart"].select("patient_token", "rag_context_text")
-    summaries = summaries.dropna().distinct()
-    for profile in (STRICT, UNFILTERED):
-        summaries = scrubber.scrub(summaries, "rag_context_text", profile, into=profile.name)
-    by_profile = summaries.unpivot(
-        "patient_token", [STRICT.name, UNFILTERED.name], "profile", "scrubbed"
+    scrubbed = Scrubber(extract["pii_terms"]).scrub(
+        summaries.distinct(), "rag_context_text", STRICT, UNFILTERED
     )
-    return by_profile.select("patient_token", "profile", "scrubbed.*")
+    # Null summaries go last, because filtering on the summary itself would build each one twice.
+    return scrubbed.drop("rag_context_text").where(F.col("clean_text").isNotNull())
 
 
 def name_tagger(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def guideline_text_search(
 
 def patient_context_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The scrubbed summary of every patient that providers asked about."""
-    extract = Extract(spark, folder)
+    extract = Extract.for_questions(spark, folder)
     summaries = patient_summaries(extract["patient_context_mart"])
     return lookup_contexts(extract["questions"], summaries, Scrubber(extract["pii_terms"]))
 
@@ -93,7 +93,7 @@ def question_prompts(
     spark: SparkSession, folder: str, template: str = SYSTEM_TEMPLATE
 ) -> DataFrame:
     """Each question as a prompt with the scrubbed patient summary and four guideline passages."""
-    extract = Extract(spark, folder)
+    extract = Extract.for_questions(spark, folder)
     prompts = PromptBuilder.over(extract, template)(extract["questions"])
     return prompts.drop("asked_at", "excerpt_count")
 
@@ -103,7 +103,7 @@ def question_answers(spark: SparkSession, folder: str, model: ChatModel | None =
 
     Without a model this is a dry run, in which an offline model echoes each question.
     """
-    extract = Extract(spark, folder)
+    extract = Extract.for_questions(spark, folder)
     model = model or EchoModel()
     prompts = materialize(PromptBuilder.over(extract)(extract["questions"]))
     answers = StoredTable(spark, scratch_folder(spark, "answers"))

@@ -36,19 +36,21 @@ def patient_facets(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_patient(spark: SparkSession, folder: str) -> DataFrame:
     """One subscribed patient on feminising therapy, to try the assistant on."""
-    return selector.sample_patient(Extract(spark, folder)["patient_context_mart"])
+    extract = Extract(spark, folder)
+    first = selector.candidates_for_sample(extract["dim_patient"]).orderBy("patient_token").limit(1)
+    return selector.sample_patient(extract.narrowed_to(first)["patient_context_mart"])
 
 
 def patient_summary_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The summary card of each patient."""
-    extract = Extract(spark, folder)
+    extract = Extract.for_questions(spark, folder)
     asked_about = panels.for_tokens(extract["patient_context_mart"], extract["questions"])
     return panels.summary_cards(asked_about)
 
 
 def lab_history(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 newest lab results of each patient."""
-    extract = Extract(spark, folder)
+    extract = Extract.for_questions(spark, folder)
     asked_about = panels.for_tokens(extract["dim_patient"], extract["questions"])
     return panels.lab_history(fact_lab_results(extract["silver_lab_results"], asked_about))
 

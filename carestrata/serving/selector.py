@@ -58,11 +58,15 @@ def patient_facets(patients: DataFrame) -> DataFrame:
     return with_position(counts, ["facet_value"], groups=["facet"])
 
 
+def candidates_for_sample(patients: DataFrame, category: str = FEMINISING) -> DataFrame:
+    """The subscribed patients of a therapy category."""
+    return _subscribed(patients).where(F.col("hrt_category") == category)
+
+
 def sample_patient(mart: DataFrame, category: str = FEMINISING) -> DataFrame:
     """The first subscribed patient of a therapy category, with their summary, for a smoke test."""
     return (
-        _subscribed(mart)
-        .where(F.col("hrt_category") == category)
+        candidates_for_sample(mart, category)
         .select("patient_token", "rag_context_text")
         .orderBy("patient_token", F.asc_nulls_last("rag_context_text"))
         .limit(1)

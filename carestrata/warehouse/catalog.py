@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.domain import EXTRACT_DATE
+from carestrata.operators.sizing import is_small, will_be_broadcast
 from carestrata.sources.feeds import read_policy, read_source, received_by
-from carestrata.sources.schemas import ARRIVAL_TIME
+from carestrata.sources.schemas import ARRIVAL_TIME, FEEDS
+from carestrata.sources.scratch import materialize
 from carestrata.sources.stored import StoredTable
 from carestrata.warehouse.models import Model, layer_of, warehouse_models
 
@@ -52,6 +54,30 @@ class Extract:
             self._frames[name] = self._open(name)
         return self._frames[name]
 
+    @classmethod
+    def for_questions(cls, spark: SparkSession, folder: str) -> "Extract":
+        """A folder's extract, :meth:`narrowed_to` the patients that its questions are about."""
+        whole = cls(spark, folder)
+        return whole.narrowed_to(whole["questions"])
+
+    def narrowed_to(self, requests: DataFrame) -> "Extract":
+        """An extract that may leave out the patients whose token does not occur in ``requests``.
+
+        If their ids are few enough to broadcast, the feeds are filtered as they are scanned, before
+        any shuffle. Otherwise filtering would cost more than it saves, and nothing is left out.
+        """
+        if is_small(self["lab_results"]):
+            return self
+        ids = self["silver_patients"].select("patient_token", "patient_id_raw").distinct()
+        wanted = ids.join(requests.select("patient_token").distinct(), "patient_token", "left_semi")
+        wanted = materialize(wanted.select(F.col("patient_id_raw").alias("patient_id")))
+        if not will_be_broadcast(wanted):
+            return self
+        narrowed = Extract(self.spark, self.folder, self.as_of)
+        for feed in FEEDS:
+            narrowed._frames[feed] = self[feed].join(wanted, "patient_id", "left_semi")
+        return narrowed
+
     def _open(self, name: str) -> DataFrame:
         if model := self.models.get(name):
             return model.build(*(self[source] for source in model.inputs))

@@ -1,7 +1,10 @@
+import re
 from datetime import date
 
 import pytest
 
+from carestrata.definitions import definition
+from carestrata.operators.sizing import SMALL_INPUT_BYTES
 from carestrata.quality.checks import run_checks
 from carestrata.quality.rules import ALL_RULES, Rule, rules_for
 from carestrata.reports import queries as reports
@@ -10,7 +13,14 @@ from carestrata.serving.panels import for_tokens, summary_cards
 from carestrata.warehouse import queries as warehouse
 from carestrata.warehouse.catalog import Extract
 from tests import clinic
-from tests.support import plan_of, token, tuples, write_sources
+from tests.support import (
+    assert_matches_sql,
+    plan_of,
+    session_settings,
+    token,
+    tuples,
+    write_sources,
+)
 
 
 @pytest.fixture
@@ -121,6 +131,16 @@ def test_relational_plans_stay_in_the_jvm_and_join_on_keys(spark, sample_folder,
         assert operator not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [serving.sample_patient, serving.patient_summary_cards, serving.lab_history]
+)
+def test_feeds_are_narrowed_to_a_few_wanted_patients(spark, any_folder, query):
+    with session_settings(spark, {SMALL_INPUT_BYTES: 0}):
+        result = query(spark, any_folder)
+        assert re.search(r"BroadcastHashJoin \[patient_id#.*LeftSemi", plan_of(result))
+        assert_matches_sql(result, definition(query.__name__), any_folder)
+
+
 def test_newest_labs_are_cut_down_before_the_shuffle(spark, sample_folder):
     _, before_shuffle = plan_of(warehouse.latest_labs(spark, sample_folder)).split("Exchange")
     assert "partial_max" in before_shuffle

@@ -23,10 +23,10 @@ def terms(spark):
     return local_table(spark, awkward.TERMS, "term string, entity string")
 
 
-def clean_texts(scrubber: Scrubber, spark, texts: list, **options) -> list:
+def clean_texts(scrubber: Scrubber, spark, texts: list, *profiles) -> list:
     notes = local_table(spark, list(enumerate(texts)), "number int, note string")
-    scrubbed = scrubber.scrub(notes, "note", **options)
-    return [text for _, text in tuples(scrubbed, "number", "scrubbed.clean_text")]
+    scrubbed = scrubber.scrub(notes, "note", *profiles)
+    return [text for _, text in tuples(scrubbed, "number", "clean_text")]
 
 
 @pytest.mark.parametrize(
@@ -42,7 +42,7 @@ def clean_texts(scrubber: Scrubber, spark, texts: list, **options) -> list:
 )
 def test_profiles(spark, terms, profile, expected):
     text = "Lee, born 1990-01-02, 900-12-3456, of Ann Arbor, CO: 148 pg/mL"
-    assert clean_texts(Scrubber(terms), spark, [text], profile=PROFILES[profile]) == [expected]
+    assert clean_texts(Scrubber(terms), spark, [text], PROFILES[profile]) == [expected]
 
 
 def test_questions_against_trying_every_substring(spark, any_folder, any_size):
