@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import cut_down, lookup_join
 from carestrata.operators.ranking import greatest_per_group
 from carestrata.session import concurrently
 from carestrata.sources.keyed import KeyedTable
@@ -26,7 +26,9 @@ class LabRegister:
     def __init__(self, spark: SparkSession, path: str):
         self._current = KeyedTable(spark, f"{path}/results", key=["lab_id"])
         self._ledger = StoredTable(spark, f"{path}/deliveries")
-        self.rejected = KeyedTable(spark, f"{path}/rejected", key=list(SCHEMAS["lab_results"]))
+        self.rejected = KeyedTable(
+            spark, f"{path}/rejected", key=list(SCHEMAS["lab_results"]), hot_keys=True
+        )
 
     def merge(self, labs: DataFrame) -> None:
         """Merge a batch of delivered rows. Those without a ``lab_id`` are set aside."""
@@ -54,7 +56,6 @@ class LabRegister:
     def _record(self, batch: DataFrame) -> None:
         deliveries = batch.select(*_DELIVERY).distinct()
         if self._ledger.exists():
-            # Cutting the ledger down first lets Spark broadcast the batch and not shuffle history.
-            known = self._ledger.read().join(deliveries, _DELIVERY, "left_semi")
+            known = cut_down(self._ledger.read(), batch, "lab_id")
             deliveries = deliveries.join(known, _DELIVERY, "left_anti")
         self._ledger.append(deliveries)

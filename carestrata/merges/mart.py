@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.dates import recent_from
 from carestrata.operators.frames import union_all
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import cut_down, lookup_join
 from carestrata.operators.sizing import reusable
 from carestrata.sources.feeds import received_by
 from carestrata.sources.keyed import KeyedTable
@@ -31,7 +31,7 @@ class IncrementalMart:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._mart = KeyedTable(spark, f"{path}/mart", key=[_PATIENT])
+        self._mart = KeyedTable(spark, f"{path}/mart", key=[_PATIENT], hot_keys=True)
         self._newest = KeyedTable(spark, f"{path}/latest_labs", key=[_PATIENT])
 
     def read(self) -> DataFrame:
@@ -71,9 +71,10 @@ class IncrementalMart:
 
         old_rows = reusable(self._mart.rows_of(affected))
         own_visits = lookup_join(silver_clinical_visits(visits), affected, _PATIENT, "left_semi")
+        patients = cut_down(tables["dim_patient"], affected, _PATIENT)
         # A patient who had any visit keeps counts of 0, even if none of them was read this time.
         had_visits = old_rows.where(F.col("completed_90d").isNotNull()).select(_PATIENT)
-        visit_facts = fact_visits(own_visits, tables["dim_patient"]).unionByName(had_visits, True)
+        visit_facts = union_all([fact_visits(own_visits, patients), had_visits], fill_missing=True)
         rows = mart.assemble_mart(
             old_rows.select(*mart.PATIENT_COLUMNS, "policy_status"),
             mart.lab_summaries(self._newest.rows_of(affected)),

@@ -20,7 +20,7 @@ class PatientRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = KeyedTable(spark, f"{path}/patients", key=["patient_id"])
+        self._rows = KeyedTable(spark, f"{path}/patients", key=["patient_id"], hot_keys=True)
         self.rejected = KeyedTable(spark, f"{path}/rejected", key=["update_id"])
 
     def start_from(self, patients: DataFrame) -> None:

@@ -54,17 +54,34 @@ def lookup_join(
         if (slices := _slices_needed(rows, digest)) is not None:
             rows, lookup = _salt(rows, lookup, slices, "_salt", spread_by)
             keys.append("_salt")
-    if not null_safe:
-        return rows.join(lookup, keys, how).drop("_salt")
-    twins = {key: f"_lookup_{key}" for key in keys}
+    joined = null_safe_join(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)
+    return joined.drop("_salt")
+
+
+def null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A plain join in which null keys match each other. The key columns are those of ``rows``."""
+    twins = {key: f"_lookup_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop("_salt", *twins.values())
+    return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def cut_down(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``table`` whose key occurs in ``wanted``.
+
+    A small batch that is left-joined to a large table makes Spark shuffle that whole table. If the
+    batch's keys can be broadcast, this filters the table as it is scanned. Otherwise filtering
+    would take a shuffle of its own, and the table is returned whole.
+    """
+    keys = wanted.select(key).distinct()
+    if is_small(table) or not will_be_broadcast(keys):
+        return table
+    return table.join(keys, key, "left_semi")
 
 
 def many_to_many_left_join(
     left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Left outer join in which a key may be hot on either side. ``spread_by`` is of the left."""
+    """Left outer join in which a key may be hot on either side. See :func:`lookup_join`."""
     slices = None if is_small(right) else _slices_needed(right.dropna(subset=key), F.col(key))
     if slices is None:
         return lookup_join(left, right, key, spread_by=spread_by)

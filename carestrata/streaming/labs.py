@@ -10,7 +10,7 @@ from carestrata.functions.categories import is_true
 from carestrata.functions.labs import is_abnormal
 from carestrata.functions.patients import tokenize_id
 from carestrata.operators.frames import union_all
-from carestrata.operators.joins import lookup_join
+from carestrata.operators.joins import cut_down, lookup_join
 from carestrata.session import concurrently
 from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.schemas import ARRIVAL_TIME
@@ -37,8 +37,9 @@ class LabFacts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted = silver_lab_results(batch, carry=[ARRIVAL_TIME])
         day = F.to_date(ARRIVAL_TIME)
+        patients = cut_down(self.dim_patient, accepted, "patient_id_raw")
         outputs = {
-            self.facts: fact_lab_results(accepted, self.dim_patient, carry=[ARRIVAL_TIME]),
+            self.facts: fact_lab_results(accepted, patients, carry=[ARRIVAL_TIME]),
             self.quarantine: batch.where(~is_true(is_usable("lab_results"))),
             self._accepted: accepted.groupBy(day.alias("received_day")).agg(
                 F.count("*").alias("accepted_rows"),
@@ -132,8 +133,11 @@ class LabAlerts(StreamJob):
         if not is_due(self.alerts, batch_id):
             discard(batch)
             return
+        # Stored once, because running the batch again would also update its state again.
+        results = materialize(batch)
+        active = cut_down(self._active, results, "patient_id_raw")
         alerts = (
-            lookup_join(batch, self._active, "patient_id_raw", "left_semi", compute_once=True)
+            lookup_join(results, active, "patient_id_raw", "left_semi", spread_by=["lab_id"])
             .select(*batch.columns)
             .withColumn("patient_id_raw", tokenize_id(F.col("patient_id_raw")))
             .withColumnRenamed("patient_id_raw", "patient_token")

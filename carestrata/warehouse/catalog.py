@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.domain import EXTRACT_DATE
-from carestrata.operators.sizing import is_small, will_be_broadcast
+from carestrata.operators.joins import cut_down
+from carestrata.operators.sizing import is_small
 from carestrata.sources.feeds import read_policy, read_source, received_by
 from carestrata.sources.schemas import ARRIVAL_TIME, FEEDS
 from carestrata.sources.scratch import materialize
@@ -61,21 +62,18 @@ class Extract:
         return whole.narrowed_to(whole["questions"])
 
     def narrowed_to(self, requests: DataFrame) -> "Extract":
-        """An extract that may leave out the patients whose token does not occur in ``requests``.
+        """An extract that is complete only for the patients whose token occurs in ``requests``.
 
-        If their ids are few enough to broadcast, the feeds are filtered as they are scanned, before
-        any shuffle. Otherwise filtering would cost more than it saves, and nothing is left out.
+        That saves building summaries that nobody asked for. See :func:`cut_down` for when it does.
         """
         if is_small(self["lab_results"]):
             return self
         ids = self["silver_patients"].select("patient_token", "patient_id_raw").distinct()
         wanted = ids.join(requests.select("patient_token").distinct(), "patient_token", "left_semi")
         wanted = materialize(wanted.select(F.col("patient_id_raw").alias("patient_id")))
-        if not will_be_broadcast(wanted):
-            return self
         narrowed = Extract(self.spark, self.folder, self.as_of)
         for feed in FEEDS:
-            narrowed._frames[feed] = self[feed].join(wanted, "patient_id", "left_semi")
+            narrowed._frames[feed] = cut_down(self[feed], wanted, "patient_id")
         return narrowed
 
     def _open(self, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carestrata.definitions import definition
+from carestrata.operators.sizing import SMALL_INPUT_BYTES
 from carestrata.retrieval.prompts import PromptBuilder
 from carestrata.retrieval.queries import question_prompts
 from carestrata.sources.feeds import stream_source
@@ -18,6 +19,7 @@ from tests.clinic import AS_OF
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    session_settings,
     source_frame,
     stop_before_publishing,
     tuples,
@@ -67,6 +69,13 @@ def stop_after_writing_second_batch(job, stream) -> None:
         job.catch_up(stream)
 
 
+@pytest.fixture(autouse=True)
+def tables_outgrow_batches(spark):
+    """Take the plans for large stored tables, which a small batch cuts down before a join."""
+    with session_settings(spark, {SMALL_INPUT_BYTES: 0}):
+        yield
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_repeated_batch_is_neither_lost_nor_doubled(spark, awkward_folder, tmp_path, name):
     table, create, result = JOBS[name]
