@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carestrata.operators.joins import cut_down, lookup_join
 from carestrata.operators.ranking import greatest_per_group
+from carestrata.operators.sizing import measured
 from carestrata.session import concurrently
 from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.schemas import SCHEMAS
@@ -32,6 +33,8 @@ class LabRegister:
 
     def merge(self, labs: DataFrame) -> None:
         """Merge a batch of delivered rows. Those without a ``lab_id`` are set aside."""
+        if self._current.exists():
+            labs = measured(labs)
         has_id = F.col("lab_id").isNotNull()
         batch = labs.where(has_id)
         steps = [lambda: self.rejected.upsert(labs.where(~has_id)), lambda: self._record(batch)]

@@ -41,10 +41,11 @@ class IncrementalMart:
     def rebuild(self, tables: Tables, as_of: date) -> None:
         """Build the whole mart from tables of that date, which hold all rows received by then."""
         self._newest.replace(mart.latest_labs(tables["silver_lab_results"]))
+        patients = reusable(tables["dim_patient"])
         rows = mart.assemble_mart(
-            mart.patient_roster(tables["dim_patient"], tables["dim_state_policy"]),
+            mart.patient_roster(patients, tables["dim_state_policy"]),
             mart.lab_summaries(self._newest.read()),
-            mart.recent_visits(tables["fact_visits"], as_of),
+            mart.recent_visit_facts(tables["silver_clinical_visits"], patients, as_of),
         )
         self._mart.replace(rows, as_of=as_of.isoformat())
 
@@ -59,7 +60,7 @@ class IncrementalMart:
             return summary_changes(before, self.read())
 
         is_new = ~received_by(since)
-        new_labs = silver_lab_results(tables["lab_results"].where(is_new))
+        new_labs = reusable(silver_lab_results(tables["lab_results"].where(is_new)))
         visits = tables["clinical_visits"].where(is_new | (F.col("date") >= recent_from(since)))
         moving = silver_clinical_visits(visits.where(is_new | (F.col("date") < recent_from(as_of))))
         affected = materialize(

@@ -19,6 +19,7 @@ from carestrata.operators.sizing import (
     HOT_KEY_ROWS,
     input_file_count,
     is_small,
+    measured,
     setting,
     will_be_broadcast,
 )
@@ -33,7 +34,7 @@ _MAX_SLICES_PER_TASK = 16
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Sequence[DataFrame],
     on: str | Sequence[str],
     how: str = "left",
     *,
@@ -43,19 +44,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
-    match each other. ``spread_by`` names columns that vary within a hot key, which makes its slices
-    more even. With ``compute_once``, rows that have to be sampled are stored first.
+    Several lookups share one sample and one shuffle of ``rows``. ``how`` is ``left``, ``inner``,
+    ``left_semi`` or ``left_anti``. With ``null_safe``, null keys match each other. ``spread_by``
+    names columns that vary within a hot key, which makes its slices more even. With
+    ``compute_once``, rows that have to be sampled are stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_small(rows) and not will_be_broadcast(lookup):
+    lookups = [lookup] if isinstance(lookup, DataFrame) else lookup
+    if not is_small(rows) and not all(map(will_be_broadcast, lookups)):
         rows = materialize(rows) if compute_once else rows
         digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         if (slices := _slices_needed(rows, digest)) is not None:
-            rows, lookup = _salt(rows, lookup, slices, "_salt", spread_by)
+            rows = rows.withColumn("_salt", _one_slice(slices, spread_by))
+            lookups = [side.withColumn("_salt", _every_slice(slices)) for side in lookups]
             keys.append("_salt")
-    joined = null_safe_join(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)
-    return joined.drop("_salt")
+    for side in lookups:
+        rows = null_safe_join(rows, side, keys, how) if null_safe else rows.join(side, keys, how)
+    return rows.drop("_salt")
 
 
 def null_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -72,20 +77,22 @@ def cut_down(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     batch's keys can be broadcast, this filters the table as it is scanned. Otherwise filtering
     would take a shuffle of its own, and the table is returned whole.
     """
-    keys = wanted.select(key).distinct()
-    if is_small(table) or not will_be_broadcast(keys):
+    if is_small(table):
         return table
-    return table.join(keys, key, "left_semi")
+    keys = measured(wanted.select(key).distinct())
+    return table.join(keys, key, "left_semi") if will_be_broadcast(keys) else table
 
 
 def many_to_many_left_join(
     left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Left outer join in which a key may be hot on either side. See :func:`lookup_join`."""
-    slices = None if is_small(right) else _slices_needed(right.dropna(subset=key), F.col(key))
+    fits_one_task = is_small(right) or will_be_broadcast(right)
+    slices = None if fits_one_task else _slices_needed(right.dropna(subset=key), F.col(key))
     if slices is None:
         return lookup_join(left, right, key, spread_by=spread_by)
-    right, left = _salt(right.withColumn("_matched", F.lit(True)), left, slices, "_right_salt")
+    left = left.withColumn("_right_salt", _every_slice(slices))
+    right = right.withColumns({"_right_salt": _one_slice(slices), "_matched": F.lit(True)})
     joined = lookup_join(left, right, [key, "_right_salt"], spread_by=spread_by)
     # A key that is hot on the right has partners, so its copies that found none are surplus.
     is_wanted = (slices == 1) | F.col("_matched").isNotNull()
@@ -134,14 +141,15 @@ def _from_some_files(rows: DataFrame) -> tuple[DataFrame, float]:
     return rows, 1.0
 
 
-def _salt(
-    crowded: DataFrame, other: DataFrame, slices: Column, name: str, spread_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of ``crowded`` into their key's slices, and copy those of ``other`` to each.
+def _one_slice(slices: Column, spread_by: Sequence[str] = ()) -> Column:
+    """Deal a row into one of its key's slices.
 
     The slice depends on the input partition. That separates exact copies, and unlike a random
     number it is the same when a lost task is run again.
     """
-    own_slice = F.pmod(F.hash(F.spark_partition_id(), *spread_by), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    return crowded.withColumn(name, own_slice), other.withColumn(name, every_slice)
+    return F.pmod(F.hash(F.spark_partition_id(), *spread_by), slices)
+
+
+def _every_slice(slices: Column) -> Column:
+    """Copy a row to each of its key's slices."""
+    return F.explode(F.sequence(F.lit(0), slices - 1))

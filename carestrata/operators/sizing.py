@@ -1,4 +1,4 @@
-"""Size checks that run no job. They choose between plans that give the same result."""
+"""Choosing by size between plans that give the same result. The checks themselves run no job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +47,22 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, unless Spark already knows that it can be broadcast.
+
+    Spark's estimates ignore filters, and by the time adaptive execution has the true size, the
+    larger side has been shuffled as well. The size of stored rows is known before the join starts.
+    """
+    return rows if will_be_broadcast(rows) else materialize(rows)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if their files are too few to do so.
 
-    An input with a row group or more per core is left as it is, so this never shuffles much.
+    An input with a row group or more per core is shuffled only to bring equal ``keys`` together.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _HEAVY_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    if tasks > 1 and size < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys) if keys else rows

@@ -1,20 +1,23 @@
 """Two ways to get a table by name: computed from the source files, or read from a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.domain import EXTRACT_DATE
-from carestrata.operators.joins import cut_down
+from carestrata.domain import EXTRACT_DATE, LAB_TESTS, LabTest
+from carestrata.operators.joins import cut_down, lookup_join
 from carestrata.operators.sizing import is_small
 from carestrata.sources.feeds import read_policy, read_source, received_by
-from carestrata.sources.schemas import ARRIVAL_TIME, FEEDS
+from carestrata.sources.schemas import ARRIVAL_TIME
 from carestrata.sources.scratch import materialize
 from carestrata.sources.stored import StoredTable
+from carestrata.warehouse.mart import mart_without_facts
 from carestrata.warehouse.models import Model, layer_of, warehouse_models
 
 
@@ -36,29 +39,39 @@ class Extract:
         folder: str,
         as_of: date = EXTRACT_DATE,
         *,
+        lab_tests: Sequence[LabTest] = LAB_TESTS,
         as_known_then: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self.as_known_then = as_known_then
-        self.models = warehouse_models(as_of)
-        # The mart takes no patient attribute from the lab facts, so their join can be left out.
+        self.models = warehouse_models(as_of, lab_tests)
         self.models["patient_context_mart"] = replace(
             self.models["patient_context_mart"],
-            inputs=("dim_patient", "silver_lab_results", "fact_visits", "dim_state_policy"),
+            inputs=(
+                "dim_patient",
+                "silver_lab_results",
+                "silver_clinical_visits",
+                "dim_state_policy",
+            ),
+            build=partial(mart_without_facts, as_of=as_of),
         )
         self._frames: dict[str, DataFrame] = {}
+        self._patients_are_stored = False
+        self._is_narrowed = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._open(name)
+            self._frames[name] = self._build(name) if name in self.models else self._read(name)
         return self._frames[name]
 
     @classmethod
-    def for_questions(cls, spark: SparkSession, folder: str) -> "Extract":
+    def for_questions(
+        cls, spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+    ) -> "Extract":
         """A folder's extract, :meth:`narrowed_to` the patients that its questions are about."""
-        whole = cls(spark, folder)
+        whole = cls(spark, folder, as_of)
         return whole.narrowed_to(whole["questions"])
 
     def narrowed_to(self, requests: DataFrame) -> "Extract":
@@ -68,22 +81,37 @@ class Extract:
         """
         if is_small(self["lab_results"]):
             return self
-        ids = self["silver_patients"].select("patient_token", "patient_id_raw").distinct()
-        wanted = ids.join(requests.select("patient_token").distinct(), "patient_token", "left_semi")
-        wanted = materialize(wanted.select(F.col("patient_id_raw").alias("patient_id")))
-        narrowed = Extract(self.spark, self.folder, self.as_of)
-        for feed in FEEDS:
-            narrowed._frames[feed] = cut_down(self[feed], wanted, "patient_id")
+        tokens = requests.select("patient_token").distinct()
+        patients = lookup_join(self["dim_patient"], tokens, "patient_token", "left_semi")
+        narrowed = copy(self)
+        narrowed._frames = {}
+        narrowed._store_patients(patients)
+        narrowed._is_narrowed = True
         return narrowed
 
-    def _open(self, name: str) -> DataFrame:
-        if model := self.models.get(name):
-            return model.build(*(self[source] for source in model.inputs))
+    def _build(self, name: str) -> DataFrame:
+        model = self.models[name]
+        if "dim_patient" in model.inputs and not self._patients_are_stored:
+            # Stored, the dimension is computed only once. Its size is then known as well, which
+            # spares large facts their shuffle whenever it can be broadcast.
+            joined = model.inputs if layer_of(name) == "gold" else ["dim_patient"]
+            if not all(is_small(self[table]) for table in joined):
+                self._store_patients(self["dim_patient"])
+        return model.build(*(self[table] for table in model.inputs))
+
+    def _store_patients(self, patients: DataFrame) -> None:
+        self._frames["dim_patient"] = materialize(patients)
+        self._patients_are_stored = True
+
+    def _read(self, name: str) -> DataFrame:
         if name == "state_policy":
             return read_policy(self.spark, self.folder)
         rows = read_source(self.spark, self.folder, name)
         if self.as_known_then and ARRIVAL_TIME in rows.columns:
-            return rows.where(received_by(self.as_of))
+            rows = rows.where(received_by(self.as_of))
+        if self._is_narrowed and name in ("lab_results", "clinical_visits"):
+            wanted = self["dim_patient"].withColumnRenamed("patient_id_raw", "patient_id")
+            rows = cut_down(rows, wanted, "patient_id")
         return rows
 
 

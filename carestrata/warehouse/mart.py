@@ -105,6 +105,20 @@ def recent_visits(visits: DataFrame, as_of: date, days: int = RECENT_DAYS) -> Da
     )
 
 
+def recent_visit_facts(visits: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
+    """What :func:`recent_visits` gives for the visit facts, worked out from silver visits.
+
+    The facts hold a visit once per dimension row of its patient. Multiplying each patient's counts
+    by that number gives the same result without joining single visits.
+    """
+    counts = recent_visits(visits, as_of)
+    key, *measures = counts.columns
+    copies = F.coalesce("count", F.lit(1))
+    return counts.join(patients.groupBy(key).count(), key, "left").select(
+        key, *((F.col(name) * copies).alias(name) for name in measures)
+    )
+
+
 def patient_roster(patients: DataFrame, policy_history: DataFrame) -> DataFrame:
     """The rows of the mart before labs and visits are added: patients under their state policy."""
     policy = current_policy(policy_history).select("state", "policy_status")
@@ -133,8 +147,7 @@ def context_text() -> Column:
 
 def assemble_mart(roster: DataFrame, summaries: DataFrame, visit_counts: DataFrame) -> DataFrame:
     """Add per-patient lab summaries and visit counts to the roster, and word each row."""
-    with_labs = lookup_join(roster, summaries, "patient_id_raw")
-    return lookup_join(with_labs, visit_counts, "patient_id_raw").select(
+    return lookup_join(roster, [summaries, visit_counts], "patient_id_raw").select(
         *PATIENT_COLUMNS,
         *ACTIVITY_COLUMNS,
         "policy_status",
@@ -151,3 +164,14 @@ def patient_context_mart(
         lab_summaries(latest_labs(labs)),
         recent_visits(visits, as_of),
     )
+
+
+def mart_without_facts(
+    patients: DataFrame, labs: DataFrame, visits: DataFrame, policy_history: DataFrame, as_of: date
+) -> DataFrame:
+    """The rows of :func:`patient_context_mart` from silver labs and visits, with no fact join."""
+    return assemble_mart(
+        patient_roster(patients, policy_history),
+        lab_summaries(latest_labs(labs)),
+        recent_visit_facts(visits, patients, as_of),
+    )

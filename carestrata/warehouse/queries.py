@@ -96,7 +96,8 @@ def lab_summaries(spark: SparkSession, folder: str) -> DataFrame:
 def recent_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's completed and missed visits of the last 90 days."""
     extract = Extract(spark, folder)
-    return mart.recent_visits(extract["fact_visits"], extract.as_of)
+    visits, patients = extract["silver_clinical_visits"], extract["dim_patient"]
+    return mart.recent_visit_facts(visits, patients, extract.as_of)
 
 
 def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -12,9 +12,11 @@ from carestrata.serving import queries as serving
 from carestrata.serving.panels import for_tokens, summary_cards
 from carestrata.warehouse import queries as warehouse
 from carestrata.warehouse.catalog import Extract
+from carestrata.warehouse.models import warehouse_models
 from tests import clinic
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     plan_of,
     session_settings,
     token,
@@ -145,3 +147,16 @@ def test_newest_labs_are_cut_down_before_the_shuffle(spark, sample_folder):
     _, before_shuffle = plan_of(warehouse.latest_labs(spark, sample_folder)).split("Exchange")
     assert "partial_max" in before_shuffle
     assert "received_at" not in before_shuffle
+
+
+def test_the_mart_is_the_same_with_and_without_the_fact_tables(spark, awkward_folder, any_size):
+    extract = Extract(spark, awkward_folder)
+    model = warehouse_models(extract.as_of)["patient_context_mart"]
+    from_facts = model.build(*(extract[name] for name in model.inputs))
+    assert_same_rows(extract["patient_context_mart"], tuples(from_facts))
+
+
+def test_large_facts_are_not_shuffled_to_meet_a_dimension_that_proves_small(spark, sample_folder):
+    with session_settings(spark, {SMALL_INPUT_BYTES: 0}):
+        plan = plan_of(Extract(spark, sample_folder)["fact_lab_results"])
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

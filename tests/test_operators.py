@@ -29,6 +29,26 @@ def test_salted_lookup_equals_the_plain_join(spark, as_if_large, how, null_safe)
     assert tuples(salted) == tuples(rows.join(lookup, matches, how).drop("other"))
 
 
+def test_several_lookups_share_one_shuffle_of_the_salted_rows(spark, as_if_large):
+    rows = skewed(spark, "a", 90, ["hot"] * 20 + [None, *"bcdefg"])
+    first = local_table(spark, [("hot", 1), ("b", 2)], "key string, b int")
+    second = local_table(spark, [("hot", 3), ("hot", 4), ("c", 5)], "key string, c int")
+    joined = lookup_join(rows, [first, second], "key")
+    assert plan_of(joined).count("Exchange hashpartitioning") == 3
+    assert tuples(joined) == tuples(rows.join(first, "key", "left").join(second, "key", "left"))
+
+
+def test_a_few_keys_out_of_a_large_table_filter_another_without_a_shuffle(spark, tmp_path):
+    spark.range(50_000).toDF("key").write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    settings = {sizing.SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": 10_000}
+    with session_settings(spark, settings):
+        few = joins.cut_down(table, table.where("key < 3"), "key")
+        assert "hashpartitioning" not in plan_of(few)
+        assert tuples(few) == [(0,), (1,), (2,)]
+        assert joins.cut_down(table, table, "key") is table
+
+
 def test_keys_may_be_hot_on_either_side_or_both(spark, as_if_large):
     left = skewed(spark, "a", 60, ["both"] * 9 + ["left"] * 9 + ["right", None, *"bcdefgh"])
     right = skewed(spark, "b", 60, ["both"] * 9 + ["right"] * 9 + [None] * 9 + ["left", *"bcxyz"])
