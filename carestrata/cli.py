@@ -5,17 +5,21 @@ import importlib
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.domain import EXTRACT_DATE
 from carestrata.plans.assistant import answer_questions
 from carestrata.plans.guidelines import refresh_index, upsert_index
 from carestrata.plans.load import load_raw
 from carestrata.plans.refresh import Outcome, refresh_warehouse
 from carestrata.plans.release import build_release
 from carestrata.plans.runs import SUCCEEDED
+from carestrata.plans.upkeep import MERGES, STREAMS, start_stream
+from carestrata.plans.views import publish_models, publish_views
 from carestrata.privacy.scrubber import Scrubber
 from carestrata.retrieval.answers import quote_guideline
 from carestrata.retrieval.collection import DEFAULT_COLLECTION, Collection
@@ -25,7 +29,7 @@ from carestrata.sources.documents import read_pages
 from carestrata.sources.feeds import read_source
 from carestrata.sources.stored import StoredTable
 from carestrata.synthetic.feeds import SEED, write_feeds
-from carestrata.warehouse.catalog import Warehouse
+from carestrata.warehouse.catalog import Extract, Warehouse
 from carestrata.warehouse.models import LAYERS
 
 QUERY_PACKAGES = (
@@ -124,9 +128,34 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return answers.groupBy("status").count()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the changes in a source folder into a stored table, and count its rows."""
+    source = Extract(spark, options.source, options.as_of)
+    return MERGES[options.name](source, options.destination).groupBy().count()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from the files that arrive in a landing folder."""
+    source = Extract(spark, options.source, options.as_of)
+    stream = start_stream(options.name, source, options.landing, options.destination, options.every)
+    stream.awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    rows = ready_made_queries()[options.name](spark, options.source)
+    query = ready_made_queries()[options.name]
+    if "as_of" in inspect.signature(query).parameters:
+        query = partial(query, as_of=options.as_of)
+    rows = query(spark, options.source)
+    return rows.write.parquet(options.output) if options.output else rows
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Run a SQL statement over the stored models and the reporting views."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if {"dim_patient", "fact_lab_results"} <= set(publish_models(warehouse)):
+        publish_views(warehouse, options.as_of)
+    rows = spark.sql(options.statement)
     return rows.write.parquet(options.output) if options.output else rows
 
 
@@ -135,11 +164,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(job: Callable, *folders: str) -> argparse.ArgumentParser:
+    def command(
+        job: Callable, *arguments: str, names: Iterable[str] = ()
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        for folder in folders:
-            added.add_argument(folder)
+        if names:
+            added.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
+        for argument in arguments:
+            added.add_argument(argument)
         return added
 
     plug_in = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
@@ -156,8 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--take-over", action="store_true", help="replace a run that was killed")
     release = command(_release, "source", "destination")
     release.add_argument("--screened", action="store_true", help="quarantine faulty rows first")
-    for dated in (refresh, release):
-        dated.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+
+    merge = command(_merge, "source", "destination", names=MERGES)
+    stream = command(_stream, "source", "landing", "destination", names=STREAMS)
+    stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
     index = command(_index, "documents", "destination")
     index.add_argument("--extractor", **plug_in)
@@ -169,8 +204,11 @@ def _parser() -> argparse.ArgumentParser:
         embedding.add_argument("--collection", default=DEFAULT_COLLECTION)
         embedding.add_argument("--embedder", default=DEFAULT_EMBEDDER, **plug_in)
 
-    query = command(_query)
-    query.add_argument("name", choices=ready_made_queries(), metavar="name")
-    query.add_argument("source")
-    query.add_argument("--output", help="a folder that does not exist yet")
+    query = command(_query, "source", names=ready_made_queries())
+    query.add_argument("--as-of", type=date.fromisoformat, default=EXTRACT_DATE)
+    sql = command(_sql, "warehouse", "statement")
+    for reading in (query, sql):
+        reading.add_argument("--output", help="a folder that does not exist yet")
+    for dated in (refresh, release, merge, stream, sql):
+        dated.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     return parser

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 EXTRACT_DATE = date(2024, 12, 31)
-"""The as-of date of the ready-made queries. Every job also takes the date as an argument."""
+"""The as-of date of the ready-made queries, unless they are given another."""
 
 RECENT_DAYS = 90
 """Visits within this many days are recent; a patient with no lab in that time is overdue."""
@@ -12,6 +12,9 @@ RECENT_DAYS = 90
 PANEL_INTERVAL_DAYS = 91
 """Patients are due one lab panel in each period of this length."""
 
+LATE_AFTER_DAYS = 30
+"""A result or visit is late if it is received more than this many days after its date."""
+
 
 @dataclass(frozen=True)
 class LabTest:

@@ -1,6 +1,6 @@
 """The learned models as ready-made queries over a folder of source tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +10,8 @@ from carestrata.sources.scratch import scratch_folder
 from carestrata.warehouse.catalog import Extract
 from carestrata.warehouse.mart import latest_labs
 
-TRAINING_CUTOFF = date(2024, 6, 30)
-"""Half a year before the extract, which leaves that half year to test the predictions on."""
+TEST_PERIOD = timedelta(days=184)
+"""The half year before the as-of date, which is kept out of training to test predictions on."""
 
 
 def lab_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,8 +24,9 @@ def question_topics(spark: SparkSession, folder: str) -> DataFrame:
     return segments.question_topics(Extract(spark, folder)["questions"])
 
 
-def churn_risk(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Each subscriber's chance, as seen on the cutoff, of having left by the extract date."""
+def churn_risk(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Each subscriber's chance, as seen half a year earlier, of having left by the as-of date."""
+    cutoff = as_of - TEST_PERIOD
     known = Extract(spark, folder, cutoff, as_known_then=True)
     examples = churn.churn_examples(
         known["silver_patients"],
@@ -33,21 +34,21 @@ def churn_risk(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF)
         known["silver_lab_results"],
         known["silver_clinical_visits"],
         cutoff,
-        EXTRACT_DATE,
+        as_of,
     )
     return churn.churn_risk(examples, scratch_folder(spark, "model"))
 
 
-def no_show_risk(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The chance that each appointment after the cutoff is missed."""
-    extract = Extract(spark, folder)
+def no_show_risk(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """The chance of missing each appointment of the last half year, learned from earlier ones."""
+    extract = Extract(spark, folder, as_of)
     examples = no_shows.no_show_examples(
-        extract["silver_clinical_visits"], extract["silver_patients"], cutoff, extract.as_of
+        extract["silver_clinical_visits"], extract["silver_patients"], as_of - TEST_PERIOD, as_of
     )
     return no_shows.no_show_risk(examples, scratch_folder(spark, "model"))
 
 
-def next_lab_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def next_lab_forecast(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Each patient's last level of each standard test, beside its forecast."""
-    extract = Extract(spark, folder)
-    return forecast.next_lab_forecast(extract["silver_lab_results"], extract.as_of)
+    extract = Extract(spark, folder, as_of)
+    return forecast.next_lab_forecast(extract["silver_lab_results"], as_of)

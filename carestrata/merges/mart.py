@@ -34,6 +34,10 @@ class IncrementalMart:
         self._mart = KeyedTable(spark, f"{path}/mart", key=[_PATIENT], hot_keys=True)
         self._newest = KeyedTable(spark, f"{path}/latest_labs", key=[_PATIENT])
 
+    def exists(self) -> bool:
+        """Whether the mart has been built."""
+        return self._mart.exists()
+
     def read(self) -> DataFrame:
         """The current mart."""
         return self._mart.read()

@@ -23,6 +23,10 @@ class PatientRegister:
         self._rows = KeyedTable(spark, f"{path}/patients", key=["patient_id"], hot_keys=True)
         self.rejected = KeyedTable(spark, f"{path}/rejected", key=["update_id"])
 
+    def exists(self) -> bool:
+        """Whether a starting table has been stored."""
+        return self._rows.exists()
+
     def start_from(self, patients: DataFrame) -> None:
         """Store an extract as the starting table. Rows without an id are left out."""
         self._rows.replace(

@@ -54,6 +54,10 @@ class PolicyHistory:
     def __init__(self, spark: SparkSession, path: str):
         self._periods = StoredTable(spark, path)
 
+    def exists(self) -> bool:
+        """Whether a starting history has been stored."""
+        return self._periods.exists()
+
     def start_from(self, policy: DataFrame) -> None:
         """Store the hand-kept policy table as the starting history."""
         self._periods.replace(policy.withColumn("report_id", F.lit(None).cast("long")))

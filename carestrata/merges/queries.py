@@ -54,12 +54,13 @@ def lab_corrections_merge(
 
 
 def mart_incremental_refresh(
-    spark: SparkSession, folder: str, since: date = EXTRACT_DATE - timedelta(weeks=1)
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Whose summary changes when the mart of a week ago is brought up to date."""
+    """Whose summary changes when the mart of a week earlier is brought up to the as-of date."""
+    since = as_of - timedelta(weeks=1)
     mart = IncrementalMart(spark, scratch_folder(spark, "mart"))
     mart.rebuild(Extract(spark, folder, since, as_known_then=True), since)
-    return mart.advance(Extract(spark, folder), EXTRACT_DATE)
+    return mart.advance(Extract(spark, folder, as_of), as_of)
 
 
 def _before_and_after(rows: DataFrame, time: str, split: date) -> list[DataFrame]:

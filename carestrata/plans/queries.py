@@ -1,6 +1,7 @@
 """The end-to-end jobs as ready-made queries: each runs into a scratch destination and reports."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +40,17 @@ def raw_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_raw(spark, folder, destination)
 
 
-def daily_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def daily_warehouse_refresh(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """Run the daily job, and report each model's rows and checks."""
-    outcome = refresh_warehouse(spark, folder, scratch_folder(spark, "warehouse"), EXTRACT_DATE)
+    outcome = refresh_warehouse(spark, folder, scratch_folder(spark, "warehouse"), as_of)
     return outcome.report.drop("attempt")
 
 
-def warehouse_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_refresh_restart(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """Rehearse a restart: stop the daily job while it writes gold, then resume it.
 
     Reports which attempt wrote each table.
@@ -57,27 +62,29 @@ def warehouse_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     destination = scratch_folder(spark, "warehouse")
     with suppress(StopRequested):
-        refresh_warehouse(spark, folder, destination, EXTRACT_DATE, before_publish=stop_in_gold)
-    outcome = refresh_warehouse(spark, folder, destination, EXTRACT_DATE, resume=True)
+        refresh_warehouse(spark, folder, destination, as_of, before_publish=stop_in_gold)
+    outcome = refresh_warehouse(spark, folder, destination, as_of, resume=True)
     return outcome.report.select("model", "attempt", "row_count")
 
 
-def gated_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+def gated_warehouse_build(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """Run the release build on the feeds as they are, and again without their faulty rows."""
 
     def build(screened: bool) -> DataFrame:
         destination = scratch_folder(spark, "release")
-        return build_release(spark, folder, destination, EXTRACT_DATE, screened=screened).report
+        return build_release(spark, folder, destination, as_of, screened=screened).report
 
     raw, screened = concurrently(spark, build, [False, True])
     return union_tagged({"raw": raw, "screened": screened}, "input_set")
 
 
-def bi_views_publish(spark: SparkSession, folder: str) -> DataFrame:
+def bi_views_publish(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Store the gold tables behind the views, publish the views, and measure each through SQL."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    with RunLog(spark, warehouse.root).start(extract.as_of) as run:
+    with RunLog(spark, warehouse.root).start(as_of) as run:
         patients = extract["dim_patient"]
         warehouse.store(extract.models["dim_patient"], patients, run.time, **run.labels)
         facts = fact_lab_results(extract["silver_lab_results"], warehouse["dim_patient"])
@@ -89,7 +96,7 @@ def bi_views_publish(spark: SparkSession, folder: str) -> DataFrame:
                 FROM IDENTIFIER(:view)""",
             args={"view": view, "width": len(spark.table(view).columns)},
         )
-        for view in publish_views(warehouse, extract.as_of)
+        for view in publish_views(warehouse, as_of)
     )
 
 
@@ -106,9 +113,9 @@ def guideline_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_index(extract["guideline_pages"], _published_collection(extract), model=model)
 
 
-def guideline_assistant(spark: SparkSession, folder: str) -> DataFrame:
+def guideline_assistant(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Index the guideline pages and answer every question from them, with the offline models."""
-    extract = Extract.for_questions(spark, folder)
+    extract = Extract.for_questions(spark, folder, as_of)
     destination = scratch_folder(spark, "assistant")
     collection = Collection(spark, destination)
     collection.replace(extract["guideline_pages"], DEFAULT_EMBEDDER)

@@ -1,12 +1,14 @@
 """Publishing the reporting views, so that SQL clients can query them by name."""
 
 from datetime import date
+from itertools import chain
 
 from carestrata.reports.care import clinical_dashboard
 from carestrata.reports.labs import lab_trends
 from carestrata.reports.revenue import subscription_health
-from carestrata.warehouse.catalog import Tables
+from carestrata.warehouse.catalog import Tables, Warehouse
 from carestrata.warehouse.mart import latest_labs
+from carestrata.warehouse.models import BUILD_ORDER
 
 
 def publish_views(gold: Tables, as_of: date, *, for_all_sessions: bool = False) -> list[str]:
@@ -27,3 +29,14 @@ def publish_views(gold: Tables, as_of: date, *, for_all_sessions: bool = False)
         else:
             rows.createOrReplaceTempView(name)
     return list(views)
+
+
+def publish_models(warehouse: Warehouse) -> list[str]:
+    """Let this session's SQL read every stored model by its name, and return those names.
+
+    Unlike the three views, the models hold raw patient ids and birth dates.
+    """
+    stored = [name for name in chain(*BUILD_ORDER) if warehouse.table(name).exists()]
+    for name in stored:
+        warehouse[name].createOrReplaceTempView(name)
+    return stored

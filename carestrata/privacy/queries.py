@@ -1,11 +1,15 @@
 """Ready-made privacy queries over a folder of source tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.domain import EXTRACT_DATE
 from carestrata.operators.sizing import spread
 from carestrata.privacy import risk
-from carestrata.privacy.profiles import STRICT, UNFILTERED
+from carestrata.privacy.coverage import mark_coverage
+from carestrata.privacy.profiles import STRICT, UNFILTERED, Profile
 from carestrata.privacy.scrubber import Scrubber
 from carestrata.privacy.tagger import NameTagger
 from carestrata.sources.scratch import scratch_folder
@@ -29,9 +33,9 @@ def scrub_questions(spark: SparkSession, folder: str) -> DataFrame:
     return scrubbed.select("question_id", "clean_text", "redactions")
 
 
-def scrub_contexts(spark: SparkSession, folder: str) -> DataFrame:
+def scrub_contexts(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Every patient summary under the two profiles that also remove dates and places."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     summaries = extract["patient_context_mart"].select("patient_token", "rag_context_text")
     scrubbed = Scrubber(extract["pii_terms"]).scrub(
         summaries.distinct(), "rag_context_text", STRICT, UNFILTERED
@@ -47,11 +51,7 @@ def name_tagger(spark: SparkSession, folder: str) -> DataFrame:
     the tagger's accuracy can be measured.
     """
     extract = Extract(spark, folder)
-    texts = extract["questions"].select(
-        F.col("question_id").alias("text_key"),
-        F.col("question").alias("text"),
-        F.col("name_marks").alias("marks"),
-    )
+    texts = _marked_texts(extract["questions"])
     is_for_training = F.col("marks").isNotNull() & (F.col("text_key") % HOLD_OUT_EVERY != 0)
     tagger = NameTagger.train(
         texts.where(is_for_training), extract["pii_terms"], scratch_folder(spark, "tagger")
@@ -60,6 +60,24 @@ def name_tagger(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.withColumnRenamed("text_key", "question_id")
 
 
-def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+def scrubber_coverage(spark: SparkSession, folder: str, profile: Profile = STRICT) -> DataFrame:
+    """How many of the names marked in questions the word lists remove, and how many get through."""
+    extract = Extract(spark, folder)
+    marked = _marked_texts(extract["questions"]).where(F.size("marks") > 0)
+    spans = Scrubber(extract["pii_terms"]).find(spread(marked.drop("marks")), "text", profile)
+    return mark_coverage(marked, spans)
+
+
+def reidentification_risk(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """How many patients the summaries single out by state, gender, age and regimen."""
-    return risk.reidentification_risk(Extract(spark, folder)["silver_patients"])
+    return risk.reidentification_risk(Extract(spark, folder, as_of)["silver_patients"])
+
+
+def _marked_texts(questions: DataFrame) -> DataFrame:
+    return questions.select(
+        F.col("question_id").alias("text_key"),
+        F.col("question").alias("text"),
+        F.col("name_marks").alias("marks"),
+    )

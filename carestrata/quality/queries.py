@@ -1,34 +1,43 @@
 """Ready-made data quality queries over a folder of source tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators.frames import union_tagged
-from carestrata.quality import audits, checks, loads, offenders
+from carestrata.quality import audits, checks, deliveries, loads, offenders
 from carestrata.quality.rules import (
     BRONZE_RULES,
     GOLD_AND_MART_RULES,
     NOT_NULL,
     SILVER_RULES,
+    Rule,
     by_model,
 )
 from carestrata.sources.schemas import FEEDS, id_column
 from carestrata.warehouse.catalog import Extract
 
 
-def bronze_checks(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_checks(
+    spark: SparkSession, folder: str, rules: Sequence[Rule] = BRONZE_RULES
+) -> DataFrame:
     """The outcome of every declared check on the feeds as they were delivered."""
-    return checks.run_checks(Extract(spark, folder), BRONZE_RULES)
+    return checks.run_checks(Extract(spark, folder), rules)
 
 
-def silver_checks(spark: SparkSession, folder: str) -> DataFrame:
+def silver_checks(
+    spark: SparkSession, folder: str, rules: Sequence[Rule] = SILVER_RULES
+) -> DataFrame:
     """The outcome of every declared check on the cleaned tables."""
-    return checks.run_checks(Extract(spark, folder), SILVER_RULES)
+    return checks.run_checks(Extract(spark, folder), rules)
 
 
-def gold_mart_checks(spark: SparkSession, folder: str) -> DataFrame:
+def gold_mart_checks(
+    spark: SparkSession, folder: str, rules: Sequence[Rule] = GOLD_AND_MART_RULES
+) -> DataFrame:
     """The outcome of every declared check on the dimensions, the facts and the mart."""
-    return checks.run_checks(Extract(spark, folder), GOLD_AND_MART_RULES)
+    return checks.run_checks(Extract(spark, folder), rules)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +74,21 @@ def post_load_validation(spark: SparkSession, folder: str) -> DataFrame:
     return loads.post_load_validation(Extract(spark, folder))
 
 
+def unknown_patient_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient ids that match no chart, each with the chart that was probably meant."""
+    extract = Extract(spark, folder)
+    feeds = {feed: extract[feed] for feed in FEEDS if feed != "patients"}
+    return deliveries.unknown_patient_ids(feeds, extract["patients"])
+
+
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late labs and visits arrive each month, and so how long recent figures keep changing."""
+    extract = Extract(spark, folder)
+    stamped = ("lab_results", "clinical_visits")
+    delays = {feed: deliveries.arrival_delays(extract[feed]) for feed in stamped}
+    return union_tagged(delays, "table_name")
+
+
 def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows dropped, unmatched and multiplied between the raw tables and gold."""
     return loads.layer_row_reconciliation(Extract(spark, folder))

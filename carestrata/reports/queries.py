@@ -1,36 +1,41 @@
 """Ready-made reports over a folder of source tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.domain import EXTRACT_DATE
 from carestrata.operators.ranking import with_position
-from carestrata.reports import care, census, labs, revenue, visits
+from carestrata.reports import care, caseloads, census, labs, revenue, visits
 from carestrata.warehouse.catalog import Extract
 from carestrata.warehouse.mart import latest_labs
 
 
-def clinical_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def clinical_dashboard(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Each patient with their newest hormone and potassium results, and what needs attention."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     latest = latest_labs(extract["silver_lab_results"])
-    return care.clinical_dashboard(extract["dim_patient"], latest, extract.as_of)
+    return care.clinical_dashboard(extract["dim_patient"], latest, as_of)
 
 
-def care_outreach_list(spark: SparkSession, folder: str) -> DataFrame:
+def care_outreach_list(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Active patients to contact about overdue or out-of-range labs."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     return care.care_outreach_list(
         extract["silver_patients"],
         latest_labs(extract["silver_lab_results"]),
         extract["silver_clinical_visits"],
-        extract.as_of,
+        as_of,
     )
 
 
-def lab_schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
+def lab_schedule_adherence(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """How well each active patient keeps to one lab panel every 91 days."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     return care.lab_schedule_adherence(
-        extract["silver_patients"], extract["silver_lab_results"], extract.as_of
+        extract["silver_patients"], extract["silver_lab_results"], as_of
     )
 
 
@@ -73,11 +78,11 @@ def lab_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     return labs.lab_trajectories(Extract(spark, folder)["silver_lab_results"])
 
 
-def patient_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def patient_engagement(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Each patient's attendance in the past year, scored against all others."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     return visits.patient_engagement(
-        extract["silver_patients"], extract["silver_clinical_visits"], extract.as_of
+        extract["silver_patients"], extract["silver_clinical_visits"], as_of
     )
 
 
@@ -86,10 +91,21 @@ def provider_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     return visits.provider_utilisation(Extract(spark, folder)["silver_clinical_visits"])
 
 
-def no_show_rates(spark: SparkSession, folder: str) -> DataFrame:
+def provider_caseloads(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """The active patients whom each provider saw last, and how many of them need attention."""
+    extract = Extract(spark, folder, as_of)
+    return caseloads.provider_caseloads(
+        extract["silver_patients"],
+        latest_labs(extract["silver_lab_results"]),
+        extract["silver_clinical_visits"],
+        as_of,
+    )
+
+
+def no_show_rates(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """The kinds of visit, patient groups and weekdays with the most missed appointments."""
-    extract = Extract(spark, folder)
-    return visits.no_show_rates(extract["fact_visits"], extract.as_of)
+    extract = Extract(spark, folder, as_of)
+    return visits.no_show_rates(extract["fact_visits"], as_of)
 
 
 def visits_by_policy_in_force(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +119,9 @@ def patient_census(spark: SparkSession, folder: str) -> DataFrame:
     return census.patient_census(Extract(spark, folder)["dim_patient"])
 
 
-def subscription_health(spark: SparkSession, folder: str) -> DataFrame:
+def subscription_health(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Revenue and churn by patient segment, enrolment month and tenure."""
-    return revenue.subscription_health(Extract(spark, folder)["dim_patient"])
+    return revenue.subscription_health(Extract(spark, folder, as_of)["dim_patient"])
 
 
 def mrr_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,18 +140,20 @@ def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_rollup(Extract(spark, folder)["dim_patient"])
 
 
-def churn_by_plan_and_tenure(spark: SparkSession, folder: str) -> DataFrame:
+def churn_by_plan_and_tenure(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """The churn rate by plan and tenure cohort."""
-    return revenue.churn_by_plan_and_tenure(Extract(spark, folder)["dim_patient"])
+    return revenue.churn_by_plan_and_tenure(Extract(spark, folder, as_of)["dim_patient"])
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Retention curves of each month's new subscriptions, by plan."""
-    extract = Extract(spark, folder)
-    return revenue.cohort_retention(extract["silver_subscriptions"], extract.as_of)
+    extract = Extract(spark, folder, as_of)
+    return revenue.cohort_retention(extract["silver_subscriptions"], as_of)
 
 
-def mrr_movement(spark: SparkSession, folder: str) -> DataFrame:
+def mrr_movement(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Subscriptions and revenue gained and lost each month, with the closing balance."""
-    extract = Extract(spark, folder)
-    return revenue.mrr_movement(extract["silver_subscriptions"], extract.as_of)
+    extract = Extract(spark, folder, as_of)
+    return revenue.mrr_movement(extract["silver_subscriptions"], as_of)

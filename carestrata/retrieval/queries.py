@@ -1,8 +1,11 @@
 """Ready-made retrieval queries over a folder of source tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.domain import EXTRACT_DATE
 from carestrata.privacy.scrubber import Scrubber
 from carestrata.retrieval import search
 from carestrata.retrieval.answers import ChatModel, EchoModel, store_answers
@@ -15,6 +18,7 @@ from carestrata.retrieval.prompts import (
     lookup_contexts,
     patient_summaries,
 )
+from carestrata.retrieval.usage import daily_usage
 from carestrata.sources.scratch import materialize, scratch_folder
 from carestrata.sources.stored import StoredTable
 from carestrata.warehouse.catalog import Extract
@@ -82,28 +86,38 @@ def guideline_text_search(
     return retriever.hits(questions, *place).select("question_id", "hit_rank", *place, "distance")
 
 
-def patient_context_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def patient_context_lookup(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """The scrubbed summary of every patient that providers asked about."""
-    extract = Extract.for_questions(spark, folder)
+    extract = Extract.for_questions(spark, folder, as_of)
     summaries = patient_summaries(extract["patient_context_mart"])
     return lookup_contexts(extract["questions"], summaries, Scrubber(extract["pii_terms"]))
 
 
 def question_prompts(
-    spark: SparkSession, folder: str, template: str = SYSTEM_TEMPLATE
+    spark: SparkSession, folder: str, template: str = SYSTEM_TEMPLATE, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Each question as a prompt with the scrubbed patient summary and four guideline passages."""
-    extract = Extract.for_questions(spark, folder)
+    extract = Extract.for_questions(spark, folder, as_of)
     prompts = PromptBuilder.over(extract, template)(extract["questions"])
     return prompts.drop("asked_at", "excerpt_count")
 
 
-def question_answers(spark: SparkSession, folder: str, model: ChatModel | None = None) -> DataFrame:
+def assistant_usage(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Each day's prompts, how many of them lack a context, and how much text they hold."""
+    extract = Extract.for_questions(spark, folder, as_of)
+    return daily_usage(PromptBuilder.over(extract)(extract["questions"]))
+
+
+def question_answers(
+    spark: SparkSession, folder: str, model: ChatModel | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """The stored answer to every prompt, after a run that stopped halfway and was resumed.
 
     Without a model this is a dry run, in which an offline model echoes each question.
     """
-    extract = Extract.for_questions(spark, folder)
+    extract = Extract.for_questions(spark, folder, as_of)
     model = model or EchoModel()
     prompts = materialize(PromptBuilder.over(extract)(extract["questions"]))
     answers = StoredTable(spark, scratch_folder(spark, "answers"))

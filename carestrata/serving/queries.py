@@ -4,18 +4,20 @@ The per-patient panels are prepared for every patient that the ``questions`` tab
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.domain import EXTRACT_DATE
 from carestrata.serving import panels, selector
 from carestrata.warehouse.catalog import Extract
 from carestrata.warehouse.gold import fact_lab_results
 from carestrata.warehouse.mart import patient_roster
 
 
-def active_patient_list(spark: SparkSession, folder: str) -> DataFrame:
+def active_patient_list(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """The selector's first page: 500 subscribed patients in order of token."""
-    return selector.first_patients(_selector_entries(spark, folder))
+    return selector.first_patients(_selector_entries(Extract(spark, folder, as_of)))
 
 
 def filtered_patients(
@@ -24,9 +26,11 @@ def filtered_patients(
     genders: Sequence[str] = ("Trans Woman", "Non-binary"),
     categories: Sequence[str] = (),
     states: Sequence[str] = ("CA", "CO", "MA", "NY", "TX"),
+    as_of: date = EXTRACT_DATE,
 ) -> DataFrame:
     """All subscribed patients of the given genders, therapy categories and states."""
-    return selector.filter_patients(_selector_entries(spark, folder), genders, categories, states)
+    entries = _selector_entries(Extract(spark, folder, as_of))
+    return selector.filter_patients(entries, genders, categories, states)
 
 
 def patient_facets(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,16 +38,18 @@ def patient_facets(spark: SparkSession, folder: str) -> DataFrame:
     return selector.patient_facets(Extract(spark, folder)["dim_patient"])
 
 
-def sample_patient(spark: SparkSession, folder: str) -> DataFrame:
+def sample_patient(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """One subscribed patient on feminising therapy, to try the assistant on."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     first = selector.candidates_for_sample(extract["dim_patient"]).orderBy("patient_token").limit(1)
     return selector.sample_patient(extract.narrowed_to(first)["patient_context_mart"])
 
 
-def patient_summary_cards(spark: SparkSession, folder: str) -> DataFrame:
+def patient_summary_cards(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """The summary card of each patient."""
-    extract = Extract.for_questions(spark, folder)
+    extract = Extract.for_questions(spark, folder, as_of)
     asked_about = panels.for_tokens(extract["patient_context_mart"], extract["questions"])
     return panels.summary_cards(asked_about)
 
@@ -60,7 +66,6 @@ def lab_panel_lines(spark: SparkSession, folder: str) -> DataFrame:
     return panels.lab_panel_lines(lab_history(spark, folder))
 
 
-def _selector_entries(spark: SparkSession, folder: str) -> DataFrame:
-    extract = Extract(spark, folder)
+def _selector_entries(extract: Extract) -> DataFrame:
     roster = patient_roster(extract["dim_patient"], extract["dim_state_policy"])
     return selector.selectable_patients(roster)

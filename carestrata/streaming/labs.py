@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.domain import LATE_AFTER_DAYS
 from carestrata.functions.categories import is_true
 from carestrata.functions.labs import is_abnormal
 from carestrata.functions.patients import tokenize_id
@@ -17,19 +18,17 @@ from carestrata.sources.schemas import ARRIVAL_TIME
 from carestrata.sources.scratch import materialize
 from carestrata.sources.stored import StoredTable
 from carestrata.streaming.job import StreamJob, discard, is_due
-from carestrata.warehouse.gold import fact_lab_results
+from carestrata.warehouse.gold import PATIENT_ATTRIBUTES, fact_lab_results
 from carestrata.warehouse.mart import LAB_RECENCY
 from carestrata.warehouse.silver import is_usable, silver_lab_results
 
-LATE_AFTER_DAYS = 30
-
 
 class LabFacts(StreamJob):
     """Appends cleaned and enriched results to the fact table, and the others to a quarantine."""
 
     def __init__(self, spark: SparkSession, destination: str, dim_patient: DataFrame):
         super().__init__(spark, destination)
-        self.dim_patient = dim_patient
+        self.dim_patient = materialize(dim_patient).select(*PATIENT_ATTRIBUTES)
         self.facts = StoredTable(spark, f"{destination}/fact_lab_results")
         self.quarantine = StoredTable(spark, f"{destination}/quarantine")
         self._accepted = StoredTable(spark, f"{destination}/accepted_per_day")

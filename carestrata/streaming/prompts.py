@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.retrieval.prompts import PromptBuilder
+from carestrata.privacy.scrubber import Scrubber
+from carestrata.retrieval.prompts import PromptBuilder, patient_summaries
+from carestrata.retrieval.search import Retriever
+from carestrata.sources.scratch import materialize
 from carestrata.sources.stored import StoredTable
 from carestrata.streaming.job import StreamJob, is_due
 
@@ -15,6 +18,20 @@ class PromptLog(StreamJob):
         self.build_prompts = build_prompts
         self.prompts = StoredTable(spark, f"{destination}/prompts")
 
+    @classmethod
+    def over(
+        cls,
+        spark: SparkSession,
+        destination: str,
+        mart: DataFrame,
+        passages: DataFrame,
+        terms: DataFrame,
+    ) -> "PromptLog":
+        """A log with the default prompt. The summaries are stored, so no batch recomputes them."""
+        summaries = materialize(patient_summaries(mart))
+        builder = PromptBuilder(summaries, Retriever(passages), Scrubber(terms))
+        return cls(spark, destination, builder)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if is_due(self.prompts, batch_id):
             self.prompts.append(self.build_prompts(batch), batch_id=batch_id)

@@ -3,13 +3,12 @@
 Each replays a whole source table through its job, in several batches, and returns what was stored.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.domain import EXTRACT_DATE
-from carestrata.privacy.scrubber import Scrubber
-from carestrata.retrieval.prompts import PromptBuilder, patient_summaries
-from carestrata.retrieval.search import Retriever
-from carestrata.sources.scratch import materialize, scratch_folder
+from carestrata.sources.scratch import scratch_folder
 from carestrata.streaming.job import replay
 from carestrata.streaming.labs import LabAlerts, LabFacts, LatestLabs
 from carestrata.streaming.prompts import PromptLog
@@ -19,8 +18,7 @@ from carestrata.warehouse.catalog import Extract
 
 def stream_lab_facts(spark: SparkSession, folder: str) -> DataFrame:
     """A daily account of the lab results that were streamed into the fact table."""
-    patients = materialize(Extract(spark, folder)["dim_patient"])
-    job = LabFacts(spark, scratch_folder(spark, "stream"), patients)
+    job = LabFacts(spark, scratch_folder(spark, "stream"), Extract(spark, folder)["dim_patient"])
     job.catch_up(replay(spark, folder, "lab_results"))
     return job.daily_account()
 
@@ -46,21 +44,24 @@ def stream_weekly_visits(spark: SparkSession, folder: str) -> DataFrame:
     return job.counts.read()
 
 
-def stream_care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_care_episodes(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Each patient's episodes of continuous care, and whether they have lapsed."""
     job = CareEpisodes(spark, scratch_folder(spark, "stream"))
     job.catch_up(replay(spark, folder, "clinical_visits"))
-    return job.read(EXTRACT_DATE)
+    return job.read(as_of)
 
 
-def stream_question_prompts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_question_prompts(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """The log of the prompts that were prepared as the questions arrived."""
-    extract = Extract(spark, folder)
-    build_prompts = PromptBuilder(
-        materialize(patient_summaries(extract["patient_context_mart"])),
-        Retriever(extract["guideline_passages"]),
-        Scrubber(extract["pii_terms"]),
+    extract = Extract(spark, folder, as_of)
+    job = PromptLog.over(
+        spark,
+        scratch_folder(spark, "stream"),
+        extract["patient_context_mart"],
+        extract["guideline_passages"],
+        extract["pii_terms"],
     )
-    job = PromptLog(spark, scratch_folder(spark, "stream"), build_prompts)
     job.catch_up(replay(spark, folder, "questions"))
     return job.prompts.read().drop("excerpt_count")

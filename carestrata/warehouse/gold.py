@@ -14,6 +14,9 @@ from carestrata.sources.schemas import record_columns
 
 OPEN_ENDED = date(9999, 12, 31)
 
+PATIENT_ATTRIBUTES = ("patient_id_raw", "patient_token", "hrt_category", "state")
+"""What both fact tables take from the patient dimension."""
+
 
 def value_and_target() -> tuple[Column, Column, Column]:
     """A lab row's value and both ends of its therapeutic target."""
@@ -68,7 +71,7 @@ def fact_lab_results(labs: DataFrame, patients: DataFrame, carry: Sequence[str]
 
     Results of unknown patients stay, with a null token. Columns in ``carry`` are passed through.
     """
-    attributes = patients.select("patient_id_raw", "patient_token", "hrt_category", "state")
+    attributes = patients.select(*PATIENT_ATTRIBUTES)
     return many_to_many_left_join(labs, attributes, "patient_id_raw", ["lab_date"]).select(
         "lab_id",
         "patient_token",
@@ -93,9 +96,7 @@ def fact_lab_results(labs: DataFrame, patients: DataFrame, carry: Sequence[str]
 
 def fact_visits(visits: DataFrame, patients: DataFrame) -> DataFrame:
     """Visits with patient attributes. Visits of unknown patients stay, with a null token."""
-    attributes = patients.select(
-        "patient_id_raw", "patient_token", "hrt_category", "state", "age_band"
-    )
+    attributes = patients.select(*PATIENT_ATTRIBUTES, "age_band")
     return many_to_many_left_join(visits, attributes, "patient_id_raw", ["visit_date"]).select(
         "visit_id",
         "patient_token",

@@ -4,10 +4,12 @@ A query that is named after a model writes that model's table to a scratch wareh
 the stored rows without their audit time.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.domain import EXTRACT_DATE, LAB_TESTS, LabTest
 from carestrata.sources.scratch import scratch_folder
 from carestrata.warehouse import gold, mart
 from carestrata.warehouse.catalog import Extract, Warehouse
@@ -15,67 +17,71 @@ from carestrata.warehouse.catalog import Extract, Warehouse
 
 def bronze_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient record as it was delivered."""
-    return _stored(spark, folder, "bronze_patients")
+    return _stored(Extract(spark, folder), "bronze_patients")
 
 
 def bronze_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Every billing record as it was delivered."""
-    return _stored(spark, folder, "bronze_subscriptions")
+    return _stored(Extract(spark, folder), "bronze_subscriptions")
 
 
 def bronze_lab_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every lab result as it was delivered, without its arrival time."""
-    return _stored(spark, folder, "bronze_lab_results")
+    return _stored(Extract(spark, folder), "bronze_lab_results")
 
 
 def bronze_clinical_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit as it was delivered, without its arrival time."""
-    return _stored(spark, folder, "bronze_clinical_visits")
+    return _stored(Extract(spark, folder), "bronze_clinical_visits")
 
 
-def silver_patients(spark: SparkSession, folder: str) -> DataFrame:
+def silver_patients(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Cleaned patients with token, age and therapy category."""
-    return _stored(spark, folder, "silver_patients")
+    return _stored(Extract(spark, folder, as_of), "silver_patients")
 
 
-def silver_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+def silver_subscriptions(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Cleaned billing records with yearly revenue, tenure and churn."""
-    return _stored(spark, folder, "silver_subscriptions")
+    return _stored(Extract(spark, folder, as_of), "silver_subscriptions")
 
 
-def silver_lab_results(spark: SparkSession, folder: str) -> DataFrame:
+def silver_lab_results(
+    spark: SparkSession, folder: str, lab_tests: Sequence[LabTest] = LAB_TESTS
+) -> DataFrame:
     """Usable lab results with their normal range and therapeutic target."""
-    return _stored(spark, folder, "silver_lab_results")
+    return _stored(Extract(spark, folder, lab_tests=lab_tests), "silver_lab_results")
 
 
 def silver_clinical_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned visits with outcome flags and a category."""
-    return _stored(spark, folder, "silver_clinical_visits")
+    return _stored(Extract(spark, folder), "silver_clinical_visits")
 
 
-def dim_patient(spark: SparkSession, folder: str) -> DataFrame:
+def dim_patient(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """The patient dimension: demographics, therapy and subscription."""
-    return _stored(spark, folder, "dim_patient")
+    return _stored(Extract(spark, folder, as_of), "dim_patient")
 
 
 def dim_state_policy(spark: SparkSession, folder: str) -> DataFrame:
     """The history of each state's care policy, with validity ranges."""
-    return _stored(spark, folder, "dim_state_policy")
+    return _stored(Extract(spark, folder), "dim_state_policy")
 
 
-def fact_lab_results(spark: SparkSession, folder: str) -> DataFrame:
+def fact_lab_results(
+    spark: SparkSession, folder: str, lab_tests: Sequence[LabTest] = LAB_TESTS
+) -> DataFrame:
     """The lab fact table."""
-    return _stored(spark, folder, "fact_lab_results")
+    return _stored(Extract(spark, folder, lab_tests=lab_tests), "fact_lab_results")
 
 
-def fact_visits(spark: SparkSession, folder: str) -> DataFrame:
+def fact_visits(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """The visit fact table."""
-    return _stored(spark, folder, "fact_visits")
+    return _stored(Extract(spark, folder, as_of), "fact_visits")
 
 
-def patient_context_mart(spark: SparkSession, folder: str) -> DataFrame:
+def patient_context_mart(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Each patient's therapy, subscription, labs, visits and state policy as one text."""
-    return _stored(spark, folder, "patient_context_mart")
+    return _stored(Extract(spark, folder, as_of), "patient_context_mart")
 
 
 def current_state_policy(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,16 +99,15 @@ def lab_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return mart.lab_summaries(latest_labs(spark, folder))
 
 
-def recent_visits(spark: SparkSession, folder: str) -> DataFrame:
+def recent_visits(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Each patient's completed and missed visits of the last 90 days."""
-    extract = Extract(spark, folder)
+    extract = Extract(spark, folder, as_of)
     visits, patients = extract["silver_clinical_visits"], extract["dim_patient"]
-    return mart.recent_visit_facts(visits, patients, extract.as_of)
+    return mart.recent_visit_facts(visits, patients, as_of)
 
 
-def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    extract = Extract(spark, folder)
+def _stored(extract: Extract, name: str) -> DataFrame:
     model = extract.models[name]
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(extract.spark, scratch_folder(extract.spark, "warehouse"))
     warehouse.store(model, extract[name], datetime.now(UTC), as_of=extract.as_of.isoformat())
     return warehouse[name].drop(model.audit_column)

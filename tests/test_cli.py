@@ -1,9 +1,18 @@
+from datetime import date, datetime
+
 import pyarrow.parquet as pq
+import pytest
 
 from carestrata.cli import main
+from carestrata.definitions import definition
+from carestrata.merges.labs import LabRegister
+from carestrata.merges.mart import IncrementalMart
+from carestrata.merges.patients import PatientRegister
+from carestrata.merges.policy import PolicyHistory
+from carestrata.plans.upkeep import STREAMS
 from carestrata.sources.stored import StoredTable
 from tests import clinic
-from tests.support import token, write_sources
+from tests.support import arrow_table, assert_matches_sql, token, tuples, write_sources
 
 
 def test_list_describes_every_query(capsys):
@@ -33,6 +42,12 @@ def test_from_files_to_a_cited_answer(spark, tmp_path):
     assert clinic.SUMMARY in stored.system_message
     assert stored.answer == 'The guideline says: "Keep estradiol near its target." [Page 1]'
 
+    statement = """SELECT rag_context_text, labs_overdue_90d FROM patient_context_mart
+                   JOIN vw_clinical_dashboard USING (patient_token)"""
+    output = str(tmp_path / "out")
+    assert main(["sql", warehouse, statement, "--as-of", "2024-10-01", "--output", output]) == 0
+    assert tuples(spark.read.parquet(output)) == [(clinic.SUMMARY, False)]
+
 
 def test_a_failed_check_sets_the_exit_status(spark, awkward_folder, tmp_path, capsys):
     assert main(["release", awkward_folder, str(tmp_path)]) == 1
@@ -44,3 +59,67 @@ def test_generated_feeds_can_be_queried(spark, tmp_path):
     assert main(["generate", source, "--patients", "30"]) == 0
     assert main(["query", "patient_context_mart", source, "--output", output]) == 0
     assert pq.read_table(output)["rag_context_text"].drop_null().length() == 30
+
+
+def test_a_query_can_be_given_another_date(spark, tmp_path):
+    source, output = write_sources(tmp_path / "in", **clinic.tables()), str(tmp_path / "out")
+    assert main(["query", "dim_patient", source, "--as-of", "2030-01-01", "--output", output]) == 0
+    assert pq.read_table(output)["age_years"].to_pylist() == [34]
+
+
+@pytest.mark.parametrize(
+    ("name", "register", "result"),
+    [
+        ("patients", PatientRegister, "patient_upsert"),
+        ("labs", LabRegister, "lab_corrections_merge"),
+    ],
+)
+def test_a_merge_starts_its_table_and_keeps_it(
+    spark, awkward_folder, empty_folder, tmp_path, name, register, result
+):
+    for source in (awkward_folder, empty_folder):
+        assert main(["merge", name, source, str(tmp_path)]) == 0
+    assert_matches_sql(register(spark, str(tmp_path)).read(), definition(result), awkward_folder)
+
+
+def test_merging_a_report_closes_the_open_policy(spark, tmp_path):
+    day = date(2024, 8, 1)
+    report = {"report_id": 1, "state": "CO", "policy_status": "Neutral", "observed_on": day}
+    source = write_sources(tmp_path / "in", **clinic.tables(), policy_reports=[report])
+    assert main(["merge", "policy", source, f"{tmp_path}/out"]) == 0
+    current = PolicyHistory(spark, f"{tmp_path}/out").read().where("is_current")
+    assert tuples(current, "policy_status", "effective_date") == [("Neutral", day)]
+
+
+def test_the_mart_is_built_once_and_then_moved_on(spark, tmp_path):
+    source, mart = write_sources(tmp_path / "in", **clinic.tables()), f"{tmp_path}/out"
+    for day, recent_visits in [("2024-12-30", 2), ("2024-12-31", 1)]:
+        assert main(["merge", "mart", source, mart, "--as-of", day]) == 0
+        assert tuples(IncrementalMart(spark, mart).read(), "completed_90d") == [(recent_visits,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("lab_facts", "fact_lab_results"),
+        ("latest_labs", "latest"),
+        ("lab_alerts", "alerts"),
+        ("weekly_visits", "weekly_counts"),
+        ("care_episodes", "episodes"),
+        ("prompts", "prompts"),
+    ],
+)
+def test_a_stream_takes_each_landed_file_once(spark, tmp_path, name, table):
+    # The question is made up for the test.
+    rows = {
+        "lab_results": clinic.lab("l9", flag="High"),
+        "clinical_visits": clinic.visit("v9", date(2024, 10, 1)),
+        "questions": {"question_id": 1, "question": "Dose?", "asked_at": datetime(2024, 1, 2)},
+    }
+    source, landing = write_sources(tmp_path / "in", **clinic.tables()), tmp_path / "landing"
+    landing.mkdir()
+    arriving = STREAMS[name].arriving
+    pq.write_table(arrow_table(arriving, [rows[arriving]]), landing / "first.parquet")
+    for _ in range(2):
+        assert main(["stream", name, source, str(landing), f"{tmp_path}/out"]) == 0
+    assert StoredTable(spark, f"{tmp_path}/out/{table}").read().count() == 1

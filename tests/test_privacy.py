@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -149,3 +150,36 @@ def test_stored_tagger_lets_the_scrubber_remove_an_unlisted_name(spark, terms, t
     assert clean_texts(scrubber, spark, ["🙏 Please call Zébrix today."]) == [
         "🙏 Please call <PERSON> today."
     ]
+
+
+def test_the_columns_of_a_scrubbed_table_are_left_alone(spark, terms, any_size):
+    notes = local_table(spark, [(7, "other", "Ann")], "text_key int, text string, note string")
+    assert tuples(Scrubber(terms).scrub(notes, "note")) == [
+        (7, "other", "Ann", "clinical", "<PERSON>", 1)
+    ]
+
+
+def test_coverage_equals_checking_every_marked_letter(spark, any_folder):
+    listed = brute_force.term_set(records(any_folder, "pii_terms"))
+    marks = defaultdict(list)
+    for row in records(any_folder, "questions"):
+        text = row["question"] or ""
+        found = brute_force.spans(text, listed, "strict")
+        removed = {place for start, end, _ in found for place in range(start, end)}
+        for entity, start, end in {tuple(mark.values()) for mark in row["name_marks"] or ()}:
+            letters = {place for place in range(start, end) if text[place : place + 1].isalpha()}
+            if letters:
+                marks[entity].append((len(letters & removed), len(letters)))
+    expected = [
+        (
+            entity,
+            len(own),
+            sum(gone == size for gone, size in own),
+            sum(0 < gone < size for gone, size in own),
+            sum(gone == 0 for gone, _ in own),
+            sum(gone for gone, _ in own) / sum(size for _, size in own),
+        )
+        for entity, own in marks.items()
+    ]
+    assert expected
+    assert_same_rows(queries.scrubber_coverage(spark, any_folder), expected)
