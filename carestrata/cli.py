@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.domain import EXTRACT_DATE
+from carestrata.merges.mart import last_full_day
 from carestrata.plans.assistant import answer_questions
 from carestrata.plans.guidelines import refresh_index, upsert_index
 from carestrata.plans.load import load_raw
@@ -21,7 +22,7 @@ from carestrata.plans.runs import SUCCEEDED
 from carestrata.plans.upkeep import MERGES, STREAMS, start_stream
 from carestrata.plans.views import publish_models, publish_views
 from carestrata.privacy.scrubber import Scrubber
-from carestrata.retrieval.answers import quote_guideline
+from carestrata.retrieval.answers import forget_failures, quote_guideline
 from carestrata.retrieval.collection import DEFAULT_COLLECTION, Collection
 from carestrata.retrieval.embedding import DEFAULT_EMBEDDER
 from carestrata.session import build_session
@@ -115,12 +116,15 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the open questions from a stored mart and collection."""
+    stored = StoredTable(spark, options.destination)
+    if options.retry_failed:
+        forget_failures(stored)
     answers = answer_questions(
         read_source(spark, options.source, "questions"),
         Warehouse(spark, options.warehouse)["patient_context_mart"],
         Collection(spark, options.collections, options.collection),
         Scrubber(read_source(spark, options.source, "pii_terms")),
-        StoredTable(spark, options.destination),
+        stored,
         embedder=options.embedder,
         model=options.model,
         instalments=options.instalments,
@@ -191,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("--screened", action="store_true", help="quarantine faulty rows first")
 
     merge = command(_merge, "source", "destination", names=MERGES)
+    merge.add_argument("--as-of", type=date.fromisoformat, default=last_full_day())
     stream = command(_stream, "source", "landing", "destination", names=STREAMS)
     stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
@@ -200,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     answer = command(_answer, "source", "warehouse", "collections", "destination")
     answer.add_argument("--model", default=quote_guideline, **plug_in)
     answer.add_argument("--instalments", type=int, default=10)
+    answer.add_argument("--retry-failed", action="store_true", help="ask again where a call failed")
     for embedding in (index, answer):
         embedding.add_argument("--collection", default=DEFAULT_COLLECTION)
         embedding.add_argument("--embedder", default=DEFAULT_EMBEDDER, **plug_in)
@@ -209,6 +215,6 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(_sql, "warehouse", "statement")
     for reading in (query, sql):
         reading.add_argument("--output", help="a folder that does not exist yet")
-    for dated in (refresh, release, merge, stream, sql):
+    for dated in (refresh, release, stream, sql):
         dated.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     return parser

@@ -1,6 +1,6 @@
 """Bringing a stored mart up to date without going through the lab history again."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ _PATIENT = "patient_id_raw"
 _LAB_COLUMNS, _VISIT_COLUMNS = mart.ACTIVITY_COLUMNS[:2], mart.ACTIVITY_COLUMNS[2:]
 
 
+def last_full_day() -> date:
+    """The latest day on which no more rows can be received. Arrival times are in UTC."""
+    return datetime.now(UTC).date() - timedelta(days=1)
+
+
 class IncrementalMart:
     """A stored mart that is moved on by the labs and visits received after its as-of date.
 
@@ -44,6 +49,7 @@ class IncrementalMart:
 
     def rebuild(self, tables: Tables, as_of: date) -> None:
         """Build the whole mart from tables of that date, which hold all rows received by then."""
+        _require_full_day(as_of)
         self._newest.replace(mart.latest_labs(tables["silver_lab_results"]))
         patients = reusable(tables["dim_patient"])
         rows = mart.assemble_mart(
@@ -55,6 +61,7 @@ class IncrementalMart:
 
     def advance(self, tables: Tables, as_of: date) -> DataFrame:
         """Move the mart on to a later date, and return the :func:`summary_changes`."""
+        _require_full_day(as_of)
         before = self.read()
         since = date.fromisoformat(self._mart.version().labels["as_of"])
         if as_of < since:
@@ -111,3 +118,8 @@ def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         )
         .where(F.col("labs_changed") | F.col("visits_changed"))
     )
+
+
+def _require_full_day(as_of: date) -> None:
+    if as_of > last_full_day():
+        raise ValueError(f"{as_of} is not over, and later updates would miss the rest of its rows")

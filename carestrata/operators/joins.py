@@ -77,7 +77,7 @@ def cut_down(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     batch's keys can be broadcast, this filters the table as it is scanned. Otherwise filtering
     would take a shuffle of its own, and the table is returned whole.
     """
-    if is_small(table) or will_be_broadcast(table):
+    if is_small(table):
         return table
     keys = measured(wanted.select(key).distinct())
     return table.join(keys, key, "left_semi") if will_be_broadcast(keys) else table

@@ -19,14 +19,27 @@ WITH declared (model, rule, names, accepted) AS (
 ),
 rules AS (SELECT model, unnest(names) AS column_name, rule, accepted FROM declared),
 cells AS (
-    SELECT model, cell.key AS column_name, cell.value ->> '$' AS value
-    FROM (
-        SELECT 'dim_patient' AS model, to_json(r) AS record FROM dim_patient AS r
-        UNION ALL SELECT 'fact_lab_results', to_json(r) FROM fact_lab_results AS r
-        UNION ALL SELECT 'fact_visits', to_json(r) FROM fact_visits AS r
-        UNION ALL SELECT 'dim_state_policy', to_json(r) FROM dim_state_policy AS r
-        UNION ALL SELECT 'patient_context_mart', to_json(r) FROM patient_context_mart AS r
-    ), json_each(record) AS cell
+    SELECT 'dim_patient' AS model, column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_patient)
+    UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (patient_token, patient_id_raw, state, gender_identity, hrt_category)
+    )
+    UNION ALL
+    SELECT 'fact_lab_results', column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_lab_results)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (lab_id, patient_token, result_value, flag))
+    UNION ALL
+    SELECT 'fact_visits', column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_visits)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (visit_id, patient_token))
+    UNION ALL
+    SELECT 'dim_state_policy', column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_state_policy)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (state, policy_status))
+    UNION ALL
+    SELECT 'patient_context_mart', column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM patient_context_mart)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (patient_token, rag_context_text, state))
 )
 SELECT
     model, column_name, rule,

@@ -16,13 +16,25 @@ WITH declared (model, rule, names, accepted) AS (
 ),
 rules AS (SELECT model, unnest(names) AS column_name, rule, accepted FROM declared),
 cells AS (
-    SELECT model, cell.key AS column_name, cell.value ->> '$' AS value
-    FROM (
-        SELECT 'silver_patients' AS model, to_json(r) AS record FROM silver_patients AS r
-        UNION ALL SELECT 'silver_subscriptions', to_json(r) FROM silver_subscriptions AS r
-        UNION ALL SELECT 'silver_lab_results', to_json(r) FROM silver_lab_results AS r
-        UNION ALL SELECT 'silver_clinical_visits', to_json(r) FROM silver_clinical_visits AS r
-    ), json_each(record) AS cell
+    SELECT 'silver_patients' AS model, column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_patients)
+    UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (patient_token, patient_id_raw, state, hrt_category, age_years)
+    )
+    UNION ALL
+    SELECT 'silver_subscriptions', column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_subscriptions)
+    UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (subscription_id, patient_id_raw, mrr, is_churned)
+    )
+    UNION ALL
+    SELECT 'silver_lab_results', column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_lab_results)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (lab_id, patient_id_raw, result_value))
+    UNION ALL
+    SELECT 'silver_clinical_visits', column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_clinical_visits)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (visit_id, patient_id_raw))
 )
 SELECT
     model, column_name, rule,

@@ -12,6 +12,7 @@ from carestrata.functions.labs import is_abnormal
 from carestrata.functions.patients import tokenize_id
 from carestrata.operators.frames import union_all
 from carestrata.operators.joins import cut_down, lookup_join
+from carestrata.operators.sizing import will_be_broadcast
 from carestrata.session import concurrently
 from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.schemas import ARRIVAL_TIME
@@ -36,7 +37,9 @@ class LabFacts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted = silver_lab_results(batch, carry=[ARRIVAL_TIME])
         day = F.to_date(ARRIVAL_TIME)
-        patients = cut_down(self.dim_patient, accepted, "patient_id_raw")
+        patients = self.dim_patient
+        if not will_be_broadcast(patients):
+            patients = cut_down(patients, accepted, "patient_id_raw")
         outputs = {
             self.facts: fact_lab_results(accepted, patients, carry=[ARRIVAL_TIME]),
             self.quarantine: batch.where(~is_true(is_usable("lab_results"))),

@@ -10,7 +10,7 @@ from carestrata.definitions import definition
 from carestrata.operators.frames import local_table
 from carestrata.plans.queries import guideline_assistant
 from carestrata.retrieval import queries
-from carestrata.retrieval.answers import store_answers
+from carestrata.retrieval.answers import forget_failures, store_answers
 from carestrata.sources.stored import StoredTable
 from tests import brute_force
 from tests.support import assert_same_rows, duckdb_over, records, tuples
@@ -105,6 +105,11 @@ def test_a_resumed_run_asks_nothing_twice_and_keeps_errors(spark, tmp_path):
         (key, "rules", str(key), *(failure if key == 7 else success)) for key in range(40)
     ]
 
+    forget_failures(answers)
+    store_answers(prompts, answers, model)
+    assert sorted(int(call.read_text()) for call in calls.iterdir()) == sorted([*range(40), 7])
+    assert answers.read().count() == 40
+
 
 def test_assistant_quotes_the_page_that_it_cites(spark, sample_folder):
     pages = {}
