@@ -34,6 +34,7 @@ class LabRegister:
     def merge(self, labs: DataFrame) -> None:
         """Merge a batch of delivered rows. Those without a ``lab_id`` are set aside."""
         if self._current.exists():
+            # A later batch is mostly small, and should not make the stored tables shuffle.
             labs = measured(labs)
         has_id = F.col("lab_id").isNotNull()
         batch = labs.where(has_id)

@@ -91,14 +91,21 @@ class Extract:
 
     def _build(self, name: str) -> DataFrame:
         model = self.models[name]
-        if "dim_patient" in model.inputs and not self._patients_are_stored:
-            # Stored, the dimension is computed only once. Its size is then known as well, which
-            # spares large facts their shuffle whenever it can be broadcast.
-            joined = model.inputs if layer_of(name) == "gold" else ["dim_patient"]
-            if not all(is_small(self[table]) for table in joined):
-                self._store_patients(self["dim_patient"])
+        if self._gains_from_stored_patients(model):
+            self._store_patients(self["dim_patient"])
         return model.build(*(self[table] for table in model.inputs))
 
+    def _gains_from_stored_patients(self, model: Model) -> bool:
+        """Whether to store the patient dimension before a model reads it.
+
+        Its size is then known, which spares large facts their shuffle if it can be broadcast. The
+        mart joins no facts, and only needs to avoid computing a large dimension several times.
+        """
+        if self._patients_are_stored or "dim_patient" not in model.inputs:
+            return False
+        deciding = ["dim_patient"] if layer_of(model.name) == "mart" else model.inputs
+        return not all(is_small(self[table]) for table in deciding)
+
     def _store_patients(self, patients: DataFrame) -> None:
         self._frames["dim_patient"] = materialize(patients)
         self._patients_are_stored = True

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +158,11 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, a
         expected |= change
         assert_same_rows(table.read(), [(v, key) for key in expected for v in expected[key]])
     assert len(table.version().folders) == 2
+
+
+def test_the_session_can_ask_for_bloom_filters_on_stored_tables(spark, tmp_path):
+    tokens = spark.range(100, numPartitions=1).selectExpr("sha2(string(id), 256) AS patient_token")
+    with session_settings(spark, {"parquet.bloom.filter.enabled#patient_token": "true"}):
+        StoredTable(spark, str(tmp_path)).replace(tokens)
+    probe = f"parquet_bloom_probe('{tmp_path}/data/*/*.parquet', 'patient_token', 'absent')"
+    assert duckdb.sql(f"SELECT bloom_filter_excludes FROM {probe}").fetchall() == [(True,)]
