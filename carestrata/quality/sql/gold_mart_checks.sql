@@ -22,7 +22,8 @@ cells AS (
     SELECT 'dim_patient' AS model, column_name, value
     FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_patient)
     UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (patient_token, patient_id_raw, state, gender_identity, hrt_category)
+        value FOR column_name
+        IN (patient_token, patient_id_raw, state, gender_identity, hrt_category)
     )
     UNION ALL
     SELECT 'fact_lab_results', column_name, value
