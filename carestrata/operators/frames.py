@@ -1,10 +1,10 @@
-"""Putting DataFrames together."""
+"""Putting DataFrames together, and numbering their rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,3 +25,24 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def with_serial(rows: DataFrame, name: str, among: Column | None = None) -> DataFrame:
+    """Give every row a number of its own, and the same one when a lost task is run again.
+
+    Each partition is sorted by the content of its rows first, so only exact copies can trade
+    numbers. With ``among``, this holds just for the rows that meet that condition.
+    """
+    content = F.xxhash64(
+        *(
+            F.to_json(column(field)) if "map<" in kind else column(field)
+            for field, kind in rows.dtypes
+        )
+    )
+    order = content if among is None else F.when(among, content)
+    return rows.sortWithinPartitions(order).withColumn(name, F.monotonically_increasing_id())
+
+
+def column(name: str) -> Column:
+    """The top-level column of this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

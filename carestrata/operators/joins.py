@@ -1,35 +1,28 @@
 """Equi-joins that spread hot keys over many tasks.
 
 Adaptive execution splits a skewed join only when both inputs are fresh shuffles and nothing after
-the join relies on its partitioning, which is rare in a star schema. These joins find the hot keys
-in a sample and salt those keys alone. The sample decides only where rows go, never which rows come
+the join relies on its partitioning, which is rare in a star schema. These joins count the keys of
+all rows and salt the hot ones alone. The counts decide only where rows go, never which rows come
 out. Whether a side is broadcast is left to Spark, which checks its size.
 """
 
-import math
 from collections.abc import Sequence
-from contextlib import suppress
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.draws import Draws
-from carestrata.operators.sizing import (
-    HOT_KEY_ROWS,
-    input_file_count,
-    is_small,
-    measured,
-    setting,
-    will_be_broadcast,
-)
+from carestrata.operators.frames import with_serial
+from carestrata.operators.sizing import HOT_KEY_ROWS, is_small, measured, setting, will_be_broadcast
 from carestrata.sources.scratch import materialize
 
-# A key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
-_MAX_HOT_KEYS = 1000
-_MAX_SAMPLED_FILES = 256
-_SAMPLED_ROWS_PER_SLICE = 25
+# A key with a smaller share of the rows cannot skew a join. At most a million keys reach this
+# share, which bounds the table of hot keys at about 12 MB.
+_LEAST_HOT_SHARE = 1e-6
 _MAX_SLICES_PER_TASK = 16
+# Slices are hashed to tasks, so several may meet in one. Finer slices even that out.
+_SLICES_PER_HOT_SIZE = 4
 
 
 def lookup_join(
@@ -39,25 +32,22 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
-    spread_by: Sequence[str] = (),
     compute_once: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
-    Several lookups share one sample and one shuffle of ``rows``. ``how`` is ``left``, ``inner``,
-    ``left_semi`` or ``left_anti``. With ``null_safe``, null keys match each other. ``spread_by``
-    names columns that vary within a hot key, which makes its slices more even. With
-    ``compute_once``, rows that have to be sampled are stored first.
+    Several lookups share one count and one shuffle of ``rows``. ``how`` is ``left``, ``inner``,
+    ``left_semi`` or ``left_anti``. With ``null_safe``, null keys match each other. With
+    ``compute_once``, rows whose keys have to be counted are stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookups = [lookup] if isinstance(lookup, DataFrame) else lookup
     if not is_small(rows) and not all(map(will_be_broadcast, lookups)):
         rows = materialize(rows) if compute_once else rows
-        digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        if (slices := _slices_needed(rows, digest)) is not None:
-            rows = rows.withColumn("_salt", _one_slice(slices, spread_by))
-            lookups = [side.withColumn("_salt", _every_slice(slices)) for side in lookups]
-            keys.append("_salt")
+        if hot := HotKeys.find(rows, keys):
+            rows = hot.deal(rows, "_salt")
+            lookups = [hot.replicate(side, "_salt") for side in lookups]
+            keys = [*keys, "_salt"]
     for side in lookups:
         rows = null_safe_join(rows, side, keys, how) if null_safe else rows.join(side, keys, how)
     return rows.drop("_salt")
@@ -83,73 +73,58 @@ def cut_down(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(keys, key, "left_semi") if will_be_broadcast(keys) else table
 
 
-def many_to_many_left_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
+def many_to_many_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left outer join in which a key may be hot on either side. See :func:`lookup_join`."""
     fits_one_task = is_small(right) or will_be_broadcast(right)
-    slices = None if fits_one_task else _slices_needed(right.dropna(subset=key), F.col(key))
-    if slices is None:
-        return lookup_join(left, right, key, spread_by=spread_by)
-    left = left.withColumn("_right_salt", _every_slice(slices))
-    right = right.withColumns({"_right_salt": _one_slice(slices), "_matched": F.lit(True)})
-    joined = lookup_join(left, right, [key, "_right_salt"], spread_by=spread_by)
+    hot = None if fits_one_task else HotKeys.find(right.dropna(subset=key), [key])
+    if hot is None:
+        return lookup_join(left, right, key)
+    right = hot.deal(right, "_right_salt").withColumn("_matched", F.lit(True))
+    joined = lookup_join(hot.replicate(left, "_right_salt"), right, [key, "_right_salt"])
     # A key that is hot on the right has partners, so its copies that found none are surplus.
-    is_wanted = (slices == 1) | F.col("_matched").isNotNull()
+    is_wanted = (F.col("_right_salt") == HotKeys.UNSALTED) | F.col("_matched").isNotNull()
     return joined.where(is_wanted).drop("_right_salt", "_matched")
 
 
-def _slices_needed(rows: DataFrame, key: Column) -> Column | None:
-    """For each row, the number of slices that its key should be cut into; None if no key is hot.
-
-    A slice holds about ``spark.carestrata.hotKeyRows`` rows, unless that would make many more
-    slices than there are tasks.
-    """
-    spark = rows.sparkSession
-    slice_rows = setting(spark, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = _MAX_SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
-    some_rows, share_of_files = _from_some_files(rows)
-    hottest = (
-        some_rows.select(key.alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
-        .agg((F.count("*") / (fraction * slice_rows)).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not hottest:
-        return None
-    hot_keys = [row.key for row in hottest]
-    counts = [min(math.ceil(row.slices / share_of_files), most) for row in hottest]
-    slices_of = F.map_from_arrays(F.lit(hot_keys), F.lit(counts))
-    return F.when(key.isin(hot_keys), slices_of[key]).otherwise(1)
-
-
-def _from_some_files(rows: DataFrame) -> tuple[DataFrame, float]:
-    """The rows of a bounded number of files, and their share, so that sampling is no full scan.
-
-    Rows that do not come straight from files are returned whole.
-    """
-    share = _MAX_SAMPLED_FILES / max(1, input_file_count(rows))
-    if share < 1:
-        with suppress(AnalysisException):
-            file = rows.metadataColumn("_metadata")["file_path"]
-            return rows.where(Draws(0, file).uniform("sample") < share), share
-    return rows, 1.0
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with more than ``spark.carestrata.hotKeyRows`` rows, and the slices of each."""
 
+    UNSALTED = -1
 
-def _one_slice(slices: Column, spread_by: Sequence[str] = ()) -> Column:
-    """Deal a row into one of its key's slices.
+    digest: Column
+    slices: DataFrame
 
-    The slice depends on the input partition. That separates exact copies, and unlike a random
-    number it is the same when a lost task is run again.
-    """
-    return F.pmod(F.hash(F.spark_partition_id(), *spread_by), slices)
-
-
-def _every_slice(slices: Column) -> Column:
-    """Copy a row to each of its key's slices."""
-    return F.explode(F.sequence(F.lit(0), slices - 1))
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self | None:
+        """Count every key, reading only the key columns. Returns None if no key is hot."""
+        spark = rows.sparkSession
+        hot_size = setting(spark, HOT_KEY_ROWS)
+        digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        count = F.col("count")
+        counts = materialize(rows.groupBy(digest.alias("_digest")).count().where(count > hot_size))
+        total = counts.agg(F.sum(count)).first()[0]
+        if total is None:
+            return None
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = _MAX_SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
+        slices = F.least(F.ceil(count * _SLICES_PER_HOT_SIZE / hot_size), F.lit(most)).cast("int")
+        hot = counts.where(count >= total * _LEAST_HOT_SHARE)
+        return cls(digest, hot.select("_digest", slices.alias("_slices")))
+
+    def deal(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Put each row into one of its key's slices, even if it is an exact copy of another."""
+        marked = self._with_slices(rows)
+        numbered = with_serial(marked, salt, among=F.col("_slices").isNotNull())
+        one_slice = F.coalesce(F.pmod(F.hash(salt), "_slices"), F.lit(self.UNSALTED))
+        return numbered.withColumn(salt, one_slice).drop("_slices")
+
+    def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Copy each row to all of its key's slices."""
+        every_slice = F.sequence(F.lit(0), F.col("_slices") - 1)
+        salts = F.explode(F.coalesce(every_slice, F.array(F.lit(self.UNSALTED))))
+        return self._with_slices(rows).withColumn(salt, salts).drop("_slices")
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        digested = rows.withColumn("_digest", self.digest)
+        return digested.join(F.broadcast(self.slices), "_digest", "left").drop("_digest")

@@ -26,11 +26,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
 
 
-def input_file_count(rows: DataFrame) -> int:
-    """The number of files behind ``rows``, without fetching their names."""
-    return len(rows._jdf.inputFiles())
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together are no more than one task's worth."""
     return input_bytes(rows) < setting(rows.sparkSession, SMALL_INPUT_BYTES)

@@ -139,7 +139,7 @@ class LabAlerts(StreamJob):
         results = materialize(batch)
         active = cut_down(self._active, results, "patient_id_raw")
         alerts = (
-            lookup_join(results, active, "patient_id_raw", "left_semi", spread_by=["lab_id"])
+            lookup_join(results, active, "patient_id_raw", "left_semi")
             .select(*batch.columns)
             .withColumn("patient_id_raw", tokenize_id(F.col("patient_id_raw")))
             .withColumnRenamed("patient_id_raw", "patient_token")

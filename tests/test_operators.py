@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.operators import joins, sizing
-from carestrata.operators.frames import local_table
+from carestrata.operators.frames import local_table, with_serial
 from carestrata.operators.joins import lookup_join, many_to_many_left_join
 from carestrata.operators.quantiles import exact_quantiles
 from carestrata.operators.ranking import with_position, with_standing
@@ -73,21 +75,42 @@ def test_a_third_of_all_rows_in_exact_copies_is_spread_over_tasks(spark, as_if_l
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
-def test_hot_keys_of_a_table_of_many_files_are_found_in_a_few(
-    spark, as_if_large, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(joins, "_MAX_SAMPLED_FILES", 20)
-    copies = spark.range(1000, numPartitions=100).select(F.lit(7).alias("key"))
-    copies.write.parquet(f"{tmp_path}/t")
-    rows = spark.read.parquet(f"{tmp_path}/t")
-    sampled, share = joins._from_some_files(rows)
-    assert 0 < len(sampled.collect()) < 500 and share == 0.2
-    scan = sampled._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() < 50
-
-    joined = lookup_join(rows, spark.range(10).toDF("key"), "key", "inner")
-    assert "_salt" in plan_of(joined)
-    assert joined.count() == 1000
+def test_hot_keys_that_lie_in_a_few_of_many_files_are_all_found(spark, tmp_path):
+    for file in range(600):
+        keys = [-file] * 50 if file % 30 == 0 else range(50 * file, 50 * file + 50)
+        pq.write_table(pa.table({"key": list(keys)}), tmp_path / f"{file}.parquet")
+    with session_settings(spark, {sizing.HOT_KEY_ROWS: 10}):
+        hot = joins.HotKeys.find(spark.read.parquet(str(tmp_path)), ["key"])
+    assert hot.slices.count() == 20
+
+
+def test_thousands_of_keys_may_be_hot(spark, as_if_large):
+    rows = spark.range(9000).select((F.col("id") % 3000).alias("key"))
+    assert joins.HotKeys.find(rows, ["key"]).slices.count() == 3000
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_copies_in_a_few_partitions_are_spread_over_all_tasks(spark, as_if_large, partitions):
+    ids = spark.range(90_000, numPartitions=partitions)
+    crowded = ids.select(F.greatest("id", F.lit(30_000)).alias("key"))
+    settings = {
+        sizing.HOT_KEY_ROWS: 1000,
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.enabled": False,
+    }
+    with session_settings(spark, settings):
+        joined = lookup_join(crowded, ids.toDF("key"), "key")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 1.5 * sum(sizes) / 16
+
+
+def test_a_rerun_task_numbers_its_rows_alike_in_whatever_order_they_come(spark):
+    def numbered(values: list[int]) -> list[tuple]:
+        rows = local_table(spark, [(value,) for value in values], "`a.b` int").coalesce(1)
+        return tuples(with_serial(rows.withColumn("tags", F.create_map()), "serial").drop("tags"))
+
+    assert numbered([1, 2, 2, 3, 4]) == numbered([4, 2, 3, 1, 2])
+    assert len({serial for _, serial in numbered([2, 2, 2])}) == 3
 
 
 def test_positions_run_through_each_group(spark, any_size):
