@@ -27,7 +27,7 @@ def component_roots(links: DataFrame, known: DataFrame | None = None) -> DataFra
         links = _stored_links(to_roots(to_roots(links, "node", hooks), "other", hooks))
     if roots is None:
         return local_table(links.sparkSession, [], "node bigint, root bigint")
-    return roots
+    return roots.select("node", "root")
 
 
 def to_roots(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:

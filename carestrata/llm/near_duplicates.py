@@ -122,13 +122,12 @@ def drop_near_duplicates(
     Null keys come last, and equal keys are ordered by a hash of their texts. Of rows that agree in
     both key and text, one stays. Other rows without words are nobody's duplicates, and all stay.
     """
-    members = _members(docs, similarity, key, text, shard_bytes)
-    keepers = members.where(F.col("first") == _identity()).select("first")
+    keepers = _members(docs, similarity, key, text, shard_bytes).select("first").distinct()
     text_hash = F.unhex(F.md5(text_or_empty(text))).alias("text_hash")
     rows = docs.select(column(key).alias("key"), text_hash, F.struct("*").alias("row"))
     rows = rows.select(_identity().alias("first"), "row")
     distinct = top_per_group(rows, ["first"], [F.col("row")[text].isNull()], 1)
-    return distinct.join(keepers.distinct(), "first", "left_semi").select("row.*")
+    return distinct.join(keepers, "first", "left_semi").select("row.*")
 
 
 def cheapest_matches(frequencies: np.ndarray, shortest_prefix: int, max_matches: int) -> int:
@@ -282,10 +281,16 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     """Count the prefix matches of paired postings, verify the candidates, and link their roots."""
     matches = F.least("matches", "other_matches")
     required = similarity.required_overlap("size", "other_size")
-    ends = ["node", "other_node", "root", "other_root"]
+    # The same pair may come either way round under different shingles.
+    ends = {
+        f"{side}{name}": pick(name, f"other_{name}")
+        for name in ("node", "root")
+        for side, pick in (("", F.greatest), ("other_", F.least))
+    }
     candidates = store(
         pairs.where(F.col("root") != F.col("other_root"))
         .where(F.least(_reach("", matches), _reach("other_", matches)) >= required)
+        .withColumns(ends)
         .groupBy(*ends, required.alias("required"), matches.alias("matches"))
         .count()
         .where(F.col("count") >= F.col("matches"))
