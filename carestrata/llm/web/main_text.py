@@ -71,7 +71,13 @@ def main_blocks(html: str, threshold: float = 0.5) -> list[str]:
     ratios = {path: _Ratios.of(blocks) for path, blocks in blocks_of.items()}
     scores = _smoothed(page, ratios, _places(page))
     bar = max(_LEAST_SCORE, threshold * max(scores.values(), default=0))
-    return [block.text for block in page.blocks if scores[block.path] >= bar]
+
+    def score(block: Block) -> float:
+        """Links count against a block only as far as both it and its path consist of them."""
+        unlinked = max(ratios[block.path].unlinked, len(block.unlinked) / len(block.text))
+        return scores[block.path] * unlinked
+
+    return [block.text for block in page.blocks if score(block) >= bar]
 
 
 class _Ratios(NamedTuple):
@@ -142,10 +148,10 @@ def _smoothed(
         if outer.trust and (outer.area.parent or place.area is outer.area):
             passed_down = best[path.parent] * min(1, place.trust / outer.trust)
             best[path] = max(best[path], passed_down)
-    scores = {path: best[path] * unlinked for path, (_, unlinked) in ratios.items()}
+    scores = {path: best[path] for path in ratios}
 
     trusted = [it.path for it in page.blocks if places[it.path].trust >= _OUTSIDE_TRUST]
     for after, path in pairwise(reversed(trusted)):
         if path.tag in _HEADINGS and places[path].trust >= places[after].trust:
-            scores[path] = max(scores[path], scores[after] * ratios[path].unlinked)
+            scores[path] = max(scores[path], scores[after])
     return scores
