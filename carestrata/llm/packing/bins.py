@@ -26,7 +26,7 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 class SwapSearch:
-    """Improves a packing of items, which come largest first, by exchanges between underfull bins.
+    """Improves a packing by exchanges between underfull bins.
 
     A bin takes one item from another, and gives back nothing, one item or two. An exchange is made
     if it raises the sum of the squared fills. That makes full bins fuller and empty ones emptier,
@@ -39,7 +39,6 @@ class SwapSearch:
         self._contents: list[list[int]] = [[] for _ in self._fills]
         for item, number in enumerate(bins.tolist()):
             self._contents[number].append(item)
-        self._count_larger_than = np.searchsorted(-sizes, -np.arange(capacity + 1)).tolist()
 
     def run(self, max_sweeps: int) -> np.ndarray:
         """Sweep over the underfull bins until no exchange helps or no bin can be spared.
@@ -50,27 +49,31 @@ class SwapSearch:
         for _ in range(max_sweeps):
             if np.count_nonzero(self._fills) == fewest:
                 break
+            movable = np.flatnonzero(self._fills[self._bin_of] < self._capacity)
             fullest_first = np.argsort(-self._fills, kind="stable").tolist()
-            if not sum(map(self._top_up, fullest_first)):
+            if not sum(self._exchange(number, movable) for number in fullest_first):
                 break
         return np.unique(self._bin_of, return_inverse=True)[1]
 
-    def _top_up(self, taker: int) -> bool:
-        """Make the exchange that gains most by filling this bin further, if there is one."""
+    def _exchange(self, taker: int, movable: np.ndarray) -> bool:
+        """Make this bin's most gainful exchange for one of the ``movable`` items, if it has any."""
         fill = int(self._fills[taker])
         if not 0 < fill < self._capacity:
             return False
+        offers = self._offers(taker)
+        totals = np.array(sorted(offers))
+        sizes, givers = self._sizes[movable], self._bin_of[movable]
+        other_fills = self._fills[givers]
+        # The gain is greatest where one of the two bins ends up as full as it can get.
+        least, most = sizes - (self._capacity - fill), sizes + (self._capacity - other_fills)
         best_gain, best = 0, None
-        for given, items in self._offers(taker).items():
-            first = self._count_larger_than[given + self._capacity - fill]
-            fitting = slice(first, self._count_larger_than[given])
-            if fitting.start == fitting.stop:
-                continue
-            givers, moved = self._bin_of[fitting], self._sizes[fitting] - given
-            gains = moved * (fill + moved - self._fills[givers]) * (givers != taker)
-            choice = int(gains.argmax())
+        for place in (np.searchsorted(totals, least), np.searchsorted(totals, most, "right") - 1):
+            given = totals.take(place, mode="clip")
+            moved, fits = sizes - given, (least <= given) & (given <= most) & (givers != taker)
+            gains = moved * (fill + moved - other_fills) * fits
+            choice = gains.argmax()
             if gains[choice] > best_gain:
-                best_gain, best = gains[choice], (first + choice, items)
+                best_gain, best = gains[choice], (movable[choice], offers[given[choice]])
         if best is None:
             return False
         taken, returned = best
