@@ -1,17 +1,38 @@
 """Reading source tables against their declared schemas."""
 
+import operator
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import reduce
+from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from carestrata.operators.frames import union_all
 from carestrata.sources.schemas import ARRIVAL_TIME, SCHEMAS, ddl, required_columns
 
 _NO_FILES = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
+STREAM_BATCH_BYTES = 32 << 30
+
+# Values that real data hardly holds, so that the statistics in a file's footer rule them out.
+_UNLIKELY_VALUES = {
+    "string": r"'\U0010FFFF'",
+    "date": "'9999-12-30'",
+    "timestamp": "'9999-12-30'",
+    "timestamp_ntz": "'9999-12-30'",
+    "float": "3e38",
+    "double": "3e38",
+    "integer": "2147483646",
+    "long": "9223372036854775806",
+}
+_OTHER_VALUES = {"array": "array()", "binary": "''"}
+
 # RFC 4180: a quote inside a field is doubled, and a quoted field may span lines.
 _CSV_OPTIONS = {
     "header": True,
@@ -35,10 +56,17 @@ def source_path(folder: str, table: str) -> str:
 
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a source table with exactly its declared columns and types."""
+    """Read a source table with exactly its declared columns and types.
+
+    Every file has to hold the required columns. An optional one is null in the files that lack it.
+    """
     path = source_path(folder, table)
     with _naming_missing(table, path):
-        return conform(spark.read.parquet(path), table)
+        rows = spark.read.parquet(path, mergeSchema=True)
+    conformed = conform(rows, table)
+    if len(rows._jdf.inputFiles()) > 1:
+        _require_in_every_file(spark, path, table, rows.schema)
+    return conformed
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -82,10 +110,10 @@ def write_policy_csv(policy: DataFrame, path: str) -> None:
 
 
 def stream_source(
-    spark: SparkSession, landing: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, landing: str, table: str, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
     """Read the Parquet files that arrive in a landing folder as a stream of bounded batches."""
-    reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(landing)
 
 
@@ -108,3 +136,36 @@ def _require_columns(found: list[str], table: str) -> None:
     absent = [name for name in required_columns(table) if name not in found]
     if absent:
         raise MissingColumnError(f"source {table} lacks the declared columns: {', '.join(absent)}")
+
+
+def _require_in_every_file(spark: SparkSession, path: str, table: str, found: StructType) -> None:
+    """Fail if a file with rows lacks a required column, which Spark would silently read as null.
+
+    A default value shows only in files that lack its column. So a file lacks one if reading it with
+    defaults gives that value more often than reading it without. Other files are ruled out by their
+    footers, except for the few columns, like booleans, that have no unlikely value.
+    """
+
+    def default(field: StructField) -> str:
+        value = (_UNLIKELY_VALUES | _OTHER_VALUES).get(field.dataType.typeName(), "0")
+        return f"CAST({value} AS {field.dataType.simpleString()})"
+
+    def sightings(fields: list[StructField], with_defaults: bool) -> DataFrame:
+        schema = StructType()
+        for field in fields:
+            metadata = {"EXISTS_DEFAULT": default(field)} if with_defaults else None
+            schema.add(field.name, field.dataType, metadata=metadata)
+        shows = {field.name: F.col(field.name) == F.expr(default(field)) for field in fields}
+        names = F.array_compact(F.array(*(F.when(it, name) for name, it in shows.items())))
+        rows = spark.read.schema(schema).parquet(path).where(reduce(operator.or_, shows.values()))
+        sign = F.lit(1 if with_defaults else -1).alias("sign")
+        return rows.select("_metadata.file_path", F.explode(names).alias("name"), sign)
+
+    groups = defaultdict(list)
+    for name in required_columns(table):
+        groups[found[name].dataType.typeName() in _UNLIKELY_VALUES].append(found[name])
+    seen = union_all(sightings(*case) for case in product(groups.values(), (True, False)))
+    absent = seen.groupBy("file_path", "name").agg(F.sum("sign").alias("sign")).where("sign > 0")
+    if faults := absent.groupBy("name").agg(F.min("file_path")).collect():
+        listed = ", ".join(f"{name} in {file}" for name, file in sorted(faults))
+        raise MissingColumnError(f"source {table} lacks the declared columns: {listed}")

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Callable, Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -33,6 +34,17 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
 
+    def walk(self, enter: Callable[[str], bool]) -> Iterator[str]:
+        """The relative paths of what is inside, and in the subfolders that ``enter`` accepts."""
+        pending = [("", self._root)] if self._fs.exists(self._root) else []
+        while pending:
+            prefix, folder = pending.pop()
+            for status in self._fs.listStatus(folder):
+                name = status.getPath().getName()
+                yield prefix + name
+                if status.isDirectory() and enter(name):
+                    pending.append((f"{prefix}{name}/", status.getPath()))
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of this name inside."""
         return self._fs.exists(self._child(name))

@@ -6,7 +6,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carestrata.sources.feeds import read_source, source_path, stream_source
+from carestrata.operators.sizing import input_bytes
+from carestrata.sources.feeds import STREAM_BATCH_BYTES, read_source, source_path, stream_source
 from carestrata.sources.scratch import scratch_folder, short_lived_scratch
 from carestrata.sources.stored import StoredTable
 
@@ -61,15 +62,22 @@ def discard(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole source table as a stream of about so many batches, to backfill a streaming job.
+def replay(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    batches: int = 3,
+    batch_bytes: int = STREAM_BATCH_BYTES,
+) -> DataFrame:
+    """A whole source table as a stream, to backfill a streaming job.
 
-    A table with enough files is read where it lies. Otherwise it is copied into smaller files.
+    It has about so many ``batches``, or more if they would exceed ``batch_bytes``. A table with
+    enough files is read where it lies. Otherwise it is copied into smaller files.
     """
-    rows = read_source(spark, folder, table)
-    landing, files = source_path(folder, table), len(rows.inputFiles())
-    if files < batches:
+    rows, landing = read_source(spark, folder, table), source_path(folder, table)
+    if len(rows.inputFiles()) < batches:
         landing = scratch_folder(spark, "landing")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
-        files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return stream_source(spark, landing, table, math.ceil(files / batches))
+        rows = spark.read.schema(rows.schema).parquet(landing)
+    share = math.ceil(input_bytes(rows) / batches)
+    return stream_source(spark, landing, table, min(share, batch_bytes))

@@ -163,3 +163,16 @@ def test_a_late_visit_joins_two_episodes(spark, tmp_path, deliver):
     assert tuples(job.read(AS_OF), *shown) == [(first, first, 1, True), (last, last, 1, False)]
     deliver(job, "clinical_visits", clinic.visit("c", between), clinic.visit("d", last))
     assert tuples(job.read(AS_OF), *shown) == [(first, last, 3, False)]
+
+
+def test_a_backfill_keeps_its_batches_under_a_size(spark, tmp_path):
+    landing = tmp_path / "lab_results.parquet"
+    landing.mkdir()
+    for number in range(6):
+        pq.write_table(arrow_table("lab_results", [clinic.lab("a")]), landing / f"{number}.parquet")
+    sizes = []
+    writer = replay(spark, str(tmp_path), "lab_results", batch_bytes=1).writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state")
+    stream.awaitTermination()
+    assert sizes == [1] * 6
