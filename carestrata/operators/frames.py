@@ -1,4 +1,4 @@
-"""Putting DataFrames together, and numbering their rows."""
+"""Putting DataFrames together, comparing them, and numbering their rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -15,9 +15,19 @@ def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> Dat
     return reduce(lambda top, bottom: top.unionByName(bottom, fill_missing), frames)
 
 
-def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def union_tagged(
+    frames: Mapping[str, DataFrame], tag: str, *, fill_missing: bool = False
+) -> DataFrame:
     """Stack frames, with each one's name in a first column called ``tag``."""
-    return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+    tagged = (rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+    return union_all(tagged, fill_missing=fill_missing)
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose rows differ between two tables. Repeats count; nulls agree."""
+    signed = union_all(rows.withColumn("_sign", F.lit(n)) for rows, n in ((before, -1), (after, 1)))
+    balances = signed.groupBy(before.columns).agg(F.sum("_sign").alias("_sign"))
+    return balances.where(F.col("_sign") != 0).select(key).distinct()
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

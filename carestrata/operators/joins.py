@@ -102,7 +102,7 @@ class HotKeys:
         hot_size = setting(spark, HOT_KEY_ROWS)
         digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         count = F.col("count")
-        counts = materialize(rows.groupBy(digest.alias("_digest")).count().where(count > hot_size))
+        counts = materialize(rows.groupBy(digest.alias("_hot_key")).count().where(count > hot_size))
         total = counts.agg(F.sum(count)).first()[0]
         if total is None:
             return None
@@ -110,21 +110,21 @@ class HotKeys:
         most = _MAX_SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
         slices = F.least(F.ceil(count * _SLICES_PER_HOT_SIZE / hot_size), F.lit(most)).cast("int")
         hot = counts.where(count >= total * _LEAST_HOT_SHARE)
-        return cls(digest, hot.select("_digest", slices.alias("_slices")))
+        return cls(digest, hot.select("_hot_key", slices.alias("_hot_slices")))
 
     def deal(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row into one of its key's slices, even if it is an exact copy of another."""
         marked = self._with_slices(rows)
-        numbered = with_serial(marked, salt, among=F.col("_slices").isNotNull())
-        one_slice = F.coalesce(F.pmod(F.hash(salt), "_slices"), F.lit(self.UNSALTED))
-        return numbered.withColumn(salt, one_slice).drop("_slices")
+        numbered = with_serial(marked, salt, among=F.col("_hot_slices").isNotNull())
+        one_slice = F.coalesce(F.pmod(F.hash(salt), "_hot_slices"), F.lit(self.UNSALTED))
+        return numbered.withColumn(salt, one_slice).drop("_hot_slices")
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row to all of its key's slices."""
-        every_slice = F.sequence(F.lit(0), F.col("_slices") - 1)
+        every_slice = F.sequence(F.lit(0), F.col("_hot_slices") - 1)
         salts = F.explode(F.coalesce(every_slice, F.array(F.lit(self.UNSALTED))))
-        return self._with_slices(rows).withColumn(salt, salts).drop("_slices")
+        return self._with_slices(rows).withColumn(salt, salts).drop("_hot_slices")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        digested = rows.withColumn("_digest", self.digest)
-        return digested.join(F.broadcast(self.slices), "_digest", "left").drop("_digest")
+        digested = rows.withColumn("_hot_key", self.digest)
+        return digested.join(F.broadcast(self.slices), "_hot_key", "left").drop("_hot_key")

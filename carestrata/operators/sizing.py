@@ -8,7 +8,13 @@ from carestrata.sources.scratch import materialize
 SMALL_INPUT_BYTES = "spark.carestrata.smallInputBytes"
 HOT_KEY_ROWS = "spark.carestrata.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.carestrata.maxBroadcastBytes"
-_DEFAULTS = {SMALL_INPUT_BYTES: 10 << 20, HOT_KEY_ROWS: 20_000, MAX_BROADCAST_BYTES: 32 << 20}
+TABLE_PART_BYTES = "spark.carestrata.tablePartBytes"
+_DEFAULTS = {
+    SMALL_INPUT_BYTES: 10 << 20,
+    HOT_KEY_ROWS: 20_000,
+    MAX_BROADCAST_BYTES: 32 << 20,
+    TABLE_PART_BYTES: 256 << 20,
+}
 
 # A Parquet row group, which cannot be split, and the share of one that is worth a Python task.
 _ROW_GROUP_BYTES = 128 << 20

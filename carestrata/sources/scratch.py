@@ -24,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent.path}/{purpose}-{uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, max_rows_per_file: int | None = None) -> DataFrame:
     """Write rows to shared storage and read them back.
 
     This cuts the lineage in a way that survives lost executors, and later steps get column pruning
@@ -32,7 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    options = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,20 +1,30 @@
 """Parquet tables that readers never see half-written.
 
 Every write goes to a new folder under ``data``. It becomes visible when a small record that names
-the table's current folders is added under ``_versions``. Nothing is overwritten or removed, so a
+the table's current folders is added under ``_versions``. Nothing is overwritten, so a
 job that stops leaves the previous version in place, and a running query keeps its files.
 """
 
+import dataclasses
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carestrata.sources.filesystem import Folder, Journal
+from carestrata.sources.filesystem import Folder, Journal, OwnFolder
+
+PART = "_part"
+"""Rows that are written with this column go to separate files for each of its values."""
+
+# This many appends are merged into one folder, this many of those into one, and so on.
+_MERGED_AT_ONCE = 16
+
+# The data folders that this application has made, which are the only ones that it may remove.
+_own_folders: dict[str, OwnFolder] = {}
 
 
 class MissingTableError(FileNotFoundError):
@@ -23,12 +33,16 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``labels`` are the writer's notes, such as its run date."""
+    """One published state of a table.
+
+    ``labels`` are the writer's notes, such as its run date, and ``layout`` the table's own.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
     labels: dict[str, Any] = field(default_factory=dict)
+    layout: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -57,29 +71,48 @@ class StoredTable:
         self, rows: DataFrame, before_publish: Callable[[], None] | None = None, **labels: Any
     ) -> None:
         """Make ``rows`` the whole table. An error from ``before_publish`` keeps the old rows."""
-        self._commit(self.version(), [], rows, labels, before_publish)
+        previous = self.version()
+        folder = self._write(previous, rows)
+        if before_publish:
+            before_publish()
+        self._publish(previous, folders=[folder], schema=_schema(rows), labels=labels, layout={})
 
     def append(self, rows: DataFrame, **labels: Any) -> None:
-        """Add rows that have the table's columns. The first append creates the table."""
-        previous = self.version()
-        if previous.number:
-            columns = StructType.fromJson(previous.schema)
-            rows = rows.select(*columns.names).to(columns)
-        self._commit(previous, previous.folders, rows, labels)
+        """Add rows that have the table's columns. The first append creates the table.
+
+        Recent appends are merged as they pile up, so a table has few folders after any number.
+        """
+        appends = self.version().layout.get("appends", 0) + 1
+        self._add(rows, labels, {"appends": appends})
+        while appends % _MERGED_AT_ONCE == 0:
+            self._merge_folders(-_MERGED_AT_ONCE)
+            appends //= _MERGED_AT_ONCE
 
     def compact(self) -> None:
-        """Rewrite the table as one folder of evenly sized files, after many small writes."""
-        previous = self.version()
-        self._commit(previous, [], self._as_stored(self.read().hint("rebalance")), previous.labels)
+        """Rewrite the table as one folder of evenly sized files."""
+        self._merge_folders(0)
 
     def unused_folders(self) -> list[str]:
         """Folders outside the newest version. They can be expired once no job is using them."""
         data = Folder(self.spark, f"{self.path}/data")
-        unused = set(data.names()) - set(self.version().folders)
-        return [f"{data.path}/{name}" for name in sorted(unused)]
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows
+        used = set(self.version().folders)
+        partly_used = {name.partition("/")[0] for name in used} - used
+        names = set(data.walk(partly_used.__contains__)) - used - partly_used
+        return [f"{data.path}/{name}" for name in sorted(names) if not name.endswith("/_SUCCESS")]
+
+    def expire_own_folders(self) -> list[str]:
+        """Remove the :meth:`unused_folders` that this application wrote, and return the others."""
+        for path in self.unused_folders():
+            if path in _own_folders:
+                _own_folders.pop(path).remove()
+        return self.unused_folders()
+
+    def unpublished_writes(self) -> list[DataFrame]:
+        """What stopped jobs had written in full since the newest version, but not published."""
+        prefix = f"{self.path}/data/{self.version().number + 1:08d}-"
+        started = (path for path in self.unused_folders() if path.startswith(prefix))
+        finished = (path for path in started if Folder(self.spark, path).has("_SUCCESS"))
+        return [self.spark.read.parquet(path) for path in finished]
 
     def _published(self) -> Version:
         version = self.version()
@@ -89,21 +122,42 @@ class StoredTable:
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
-
-    def _commit(
-        self,
-        previous: Version,
-        kept_folders: Sequence[str],
-        rows: DataFrame,
-        labels: dict[str, Any],
-        before_publish: Callable[[], None] | None = None,
-    ) -> None:
-        number = previous.number + 1
-        folder = f"{number:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/data/{folder}", compression="snappy")
-        if before_publish:
-            before_publish()
-        schema = json.loads(rows.schema.toNullable().json())
-        version = Version(number, [*kept_folders, folder], schema, labels)
-        self._versions.write(number, asdict(version))
+        paths = (f"{self.path}/data/{name}" for name in folders)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _add(self, rows: DataFrame, labels: dict[str, Any], layout: dict[str, int]) -> None:
+        previous = self.version()
+        if previous.number:
+            columns = StructType.fromJson(previous.schema)
+            rows = rows.select(*columns.names).to(columns)
+        folders = [*previous.folders, self._write(previous, rows)]
+        self._publish(previous, folders=folders, schema=_schema(rows), labels=labels, layout=layout)
+
+    def _merge_folders(self, first: int) -> None:
+        previous = self._published()
+        rows = self._scan(previous, previous.folders[first:]).hint("rebalance")
+        self._publish(previous, folders=[*previous.folders[:first], self._write(previous, rows)])
+
+    def _write(self, previous: Version, rows: DataFrame) -> str:
+        """Write rows to a new folder for the next version, and return its name."""
+        folder = OwnFolder(self.spark, f"{self.path}/data", f"{previous.number + 1:08d}")
+        _own_folders[folder.path] = folder
+        parts = [PART] if PART in rows.columns else None
+        rows.write.parquet(folder.path, mode="append", partitionBy=parts, compression="snappy")
+        return folder.path.rpartition("/")[2]
+
+    def _publish(self, previous: Version, **changes: Any) -> None:
+        version = dataclasses.replace(previous, number=previous.number + 1, **changes)
+        self._versions.write(version.number, asdict(version))
+
+
+def stored_tables(spark: SparkSession, root: str) -> list[StoredTable]:
+    """Every table at or under a folder."""
+    root = root.rstrip("/")
+    entries = Folder(spark, root).walk(lambda name: not re.fullmatch(r"_.*|\d{8}-\w+", name))
+    journals = sorted(f"{root}/{path}" for path in entries if f"/{path}".endswith("/_versions"))
+    return [StoredTable(spark, path.removesuffix("/_versions")) for path in journals]
+
+
+def _schema(rows: DataFrame) -> dict[str, Any]:
+    return json.loads(rows.drop(PART).schema.toNullable().json())

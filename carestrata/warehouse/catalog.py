@@ -7,11 +7,12 @@ from datetime import date, datetime
 from functools import partial
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.domain import EXTRACT_DATE, LAB_TESTS, LabTest
-from carestrata.operators.joins import cut_down, lookup_join
+from carestrata.functions.patients import tokenize_id
+from carestrata.operators.joins import lookup_join
 from carestrata.operators.sizing import is_small
 from carestrata.sources.feeds import read_policy, read_source, received_by
 from carestrata.sources.schemas import ARRIVAL_TIME
@@ -46,6 +47,7 @@ class Extract:
         self.folder = folder
         self.as_of = as_of
         self.as_known_then = as_known_then
+        self.lab_tests = lab_tests
         self.models = warehouse_models(as_of, lab_tests)
         self.models["patient_context_mart"] = replace(
             self.models["patient_context_mart"],
@@ -75,12 +77,10 @@ class Extract:
         return whole.narrowed_to(whole["questions"])
 
     def narrowed_to(self, requests: DataFrame) -> "Extract":
-        """An extract that is complete only for the patients whose token occurs in ``requests``.
+        """An extract whose dimension, labs and visits are those of the tokens in ``requests``.
 
-        That saves building summaries that nobody asked for. See :func:`cut_down` for when it does.
+        That saves building summaries that nobody asked for.
         """
-        if is_small(self["lab_results"]):
-            return self
         tokens = requests.select("patient_token").distinct()
         patients = lookup_join(self["dim_patient"], tokens, "patient_token", "left_semi")
         narrowed = copy(self)
@@ -117,8 +117,9 @@ class Extract:
         if self.as_known_then and ARRIVAL_TIME in rows.columns:
             rows = rows.where(received_by(self.as_of))
         if self._is_narrowed and name in ("lab_results", "clinical_visits"):
-            wanted = self["dim_patient"].withColumnRenamed("patient_id_raw", "patient_id")
-            rows = cut_down(rows, wanted, "patient_id")
+            wanted = self["dim_patient"].select(F.col("patient_id_raw").alias("patient_id"))
+            own_rows = lookup_join(rows, wanted.distinct(), "patient_id", "left_semi")
+            rows = own_rows.select(rows.columns)
         return rows
 
 
@@ -145,7 +146,25 @@ class Warehouse:
         **labels: Any,
     ) -> None:
         """Replace a model's table, with the time of the run in its audit column."""
-        if model.looked_up_by:
-            rows = rows.sortWithinPartitions(model.looked_up_by)
         stamped = rows.withColumn(model.audit_column, F.lit(run_time))
-        self.table(model.name).replace(stamped, before_publish, **labels)
+        self.table(model.name).replace(model.laid_out(stamped), before_publish, **labels)
+
+    def erasures(self) -> StoredTable:
+        """The log of the patients who were erased from this warehouse, by ``patient_token``."""
+        return StoredTable(self.spark, f"{self.root}/audit/erasures")
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to no erased patient."""
+        if not self.erasures().exists() or (owner := owner_token(rows)) is None:
+            return rows
+        erased = self.erasures().read().select(F.col("patient_token").alias("_owner"))
+        kept = lookup_join(rows.withColumn("_owner", owner), erased, "_owner", "left_anti")
+        return kept.select(rows.columns)
+
+
+def owner_token(rows: DataFrame) -> Column | None:
+    """The token of the patient whom a row is about; None for a table that is about no patients."""
+    for name in ("patient_id", "patient_id_raw"):
+        if name in rows.columns:
+            return tokenize_id(F.col(name))
+    return F.col("patient_token") if "patient_token" in rows.columns else None

@@ -3,6 +3,7 @@
 Labs and visits are reduced to one row per patient before they meet the patient dimension.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -84,16 +85,16 @@ def lab_fragment() -> Column:
     )
 
 
-def lab_summaries(latest: DataFrame) -> DataFrame:
+def lab_summaries(latest: DataFrame, per: Sequence[str] = ("patient_id_raw",)) -> DataFrame:
     """Each patient's newest results as one text, in order of test name, with the latest date."""
-    worded = latest.select("patient_id_raw", "lab_date", "test_name", lab_fragment().alias("text"))
+    worded = latest.select(*per, "lab_date", "test_name", lab_fragment().alias("text"))
     fragment = F.when(F.col("text").isNotNull(), F.struct("test_name", "text"))
-    gathered = worded.groupBy("patient_id_raw").agg(
+    gathered = worded.groupBy(*per).agg(
         F.max("lab_date").alias("latest_lab_date"),
         F.sort_array(F.collect_list(fragment)).alias("fragments"),
     )
     lab_text = F.when(F.size("fragments") > 0, F.array_join("fragments.text", ", "))
-    return gathered.select("patient_id_raw", "latest_lab_date", lab_text.alias("lab_text"))
+    return gathered.select(*per, "latest_lab_date", lab_text.alias("lab_text"))
 
 
 def recent_visits(visits: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:

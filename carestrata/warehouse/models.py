@@ -6,9 +6,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.domain import LAB_TESTS, LabTest
 from carestrata.sources.schemas import FEEDS, record_columns
+from carestrata.sources.stored import PART
 from carestrata.warehouse import gold, mart, silver
 
 LAYERS = ("bronze", "silver", "gold", "mart")
@@ -31,6 +33,7 @@ class Model:
     """A table of the warehouse. ``build`` takes one DataFrame per entry of ``inputs``.
 
     Each stored file is sorted by ``looked_up_by``, so that a lookup can skip most of its pages.
+    It holds just one value of ``parted_by``, so that a scan of one period skips the other files.
     """
 
     name: str
@@ -38,6 +41,14 @@ class Model:
     build: Callable[..., DataFrame]
     audit_column: str = LOADED_AT
     looked_up_by: str | None = None
+    parted_by: str | None = None
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The model's rows as they are handed to its stored table."""
+        if self.parted_by:
+            rows = rows.withColumn(PART, F.col(self.parted_by))
+        order = [name for name in (PART, self.looked_up_by) if name in rows.columns]
+        return rows.sortWithinPartitions(*order) if order else rows
 
 
 def layer_of(table: str) -> str:
@@ -69,8 +80,20 @@ def warehouse_models(as_of: date, lab_tests: Sequence[LabTest] = LAB_TESTS) -> d
             "dim_patient", ("silver_patients", "silver_subscriptions"), gold.dim_patient, UPDATED_AT
         ),
         Model("dim_state_policy", ("state_policy",), gold.dim_state_policy, UPDATED_AT),
-        Model("fact_lab_results", ("silver_lab_results", "dim_patient"), gold.fact_lab_results),
-        Model("fact_visits", ("silver_clinical_visits", "dim_patient"), gold.fact_visits),
+        Model(
+            "fact_lab_results",
+            ("silver_lab_results", "dim_patient"),
+            gold.fact_lab_results,
+            looked_up_by="patient_token",
+            parted_by="lab_year",
+        ),
+        Model(
+            "fact_visits",
+            ("silver_clinical_visits", "dim_patient"),
+            gold.fact_visits,
+            looked_up_by="patient_token",
+            parted_by="visit_year",
+        ),
         Model(
             "patient_context_mart",
             ("dim_patient", "fact_lab_results", "fact_visits", "dim_state_policy"),

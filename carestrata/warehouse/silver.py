@@ -80,8 +80,8 @@ def silver_lab_results(
     )
 
 
-def silver_clinical_visits(visits: DataFrame) -> DataFrame:
-    """Visits with outcome flags and their line of care."""
+def silver_clinical_visits(visits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Visits with outcome flags and their line of care. Columns in ``carry`` are passed through."""
     return visits.where(is_usable("clinical_visits")).select(
         "visit_id",
         F.col("patient_id").alias("patient_id_raw"),
@@ -91,4 +91,5 @@ def silver_clinical_visits(visits: DataFrame) -> DataFrame:
         "status",
         *visit_flags(F.col("status")),
         visit_category(F.col("visit_type")).alias("visit_category"),
+        *carry,
     )

@@ -23,6 +23,7 @@ LARGE_INPUT_SETTINGS = {
     sizing.SMALL_INPUT_BYTES: 0,
     sizing.HOT_KEY_ROWS: 2,
     sizing.MAX_BROADCAST_BYTES: 0,
+    sizing.TABLE_PART_BYTES: 20_000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -88,6 +89,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its file scans could not skip."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a source folder. Tables that are not given are written empty."""
     folder.mkdir(parents=True, exist_ok=True)

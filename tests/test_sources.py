@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestrata.operators.frames import local_table
+from carestrata.operators.sizing import TABLE_PART_BYTES
 from carestrata.quality.loads import file_manifest
 from carestrata.sources import feeds
-from carestrata.sources.documents import read_pages
+from carestrata.sources.documents import UnreadableNameError, read_pages
 from carestrata.sources.filesystem import ConcurrentWriteError
 from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.scratch import materialize
 from carestrata.sources.stored import MissingTableError, StoredTable
 from tests import clinic
-from tests.support import arrow_table, assert_same_rows, session_settings, tuples
+from tests.support import arrow_table, assert_same_rows, rows_scanned, session_settings, tuples
 
 
 def test_source_is_cast_to_its_declared_columns(spark, tmp_path):
@@ -32,6 +33,40 @@ def test_absent_column_is_named(spark, tmp_path):
         feeds.read_source(spark, str(tmp_path), "patients")
 
 
+def write_two_files(folder: Path, table: str, rows: list[dict], lacking: str, order: str) -> None:
+    whole, parts = arrow_table(table, rows), folder / f"{table}.parquet"
+    parts.mkdir()
+    for name, content in zip(order, (whole, whole.drop_columns(lacking)), strict=True):
+        pq.write_table(content, parts / f"{name}.parquet")
+
+
+@pytest.mark.parametrize("order", ["ab", "ba"])
+@pytest.mark.parametrize(
+    ("table", "lacking"),
+    [
+        ("patients", "start_date"),
+        ("patients", "is_active"),
+        ("patients", "state"),
+        ("subscriptions", "mrr"),
+        ("patient_updates", "changed_at"),
+        ("guideline_passages", "embedding"),
+    ],
+)
+def test_a_column_that_one_file_lacks_is_named(spark, tmp_path, table, lacking, order):
+    write_two_files(tmp_path, table, [{}], lacking, order)
+    message = rf"columns: {lacking} in \S+/{order[1]}.parquet$"
+    with pytest.raises(feeds.MissingColumnError, match=message):
+        feeds.read_source(spark, str(tmp_path), table)
+
+
+@pytest.mark.parametrize("order", ["ab", "ba"])
+def test_an_optional_column_survives_when_only_some_files_have_it(spark, tmp_path, order):
+    unusual = clinic.lab("\U0010ffff", date=date(9999, 12, 30), unit=None)
+    write_two_files(tmp_path, "lab_results", [unusual], "received_at", order)
+    arrivals = tuples(feeds.read_source(spark, str(tmp_path), "lab_results"), "received_at")
+    assert arrivals == [(None,), (unusual["received_at"],)]
+
+
 def test_policy_is_read_from_csv_by_column_name(spark, tmp_path):
     (tmp_path / "state_policy.csv").write_text(
         "notes,state,policy_status,restriction_type,effective_date,expiry_date\n"
@@ -107,6 +142,20 @@ def test_pages_from_a_supplied_extractor(spark, documents):
     assert_same_rows(pages, expected)
 
 
+@pytest.mark.parametrize("extractor", [None, lambda content: [content.decode()]])
+@pytest.mark.parametrize("name", ["_guide.txt", "nested/.guide", "Care: 2024.txt"])
+def test_a_document_that_cannot_be_read_is_refused_by_name(spark, documents, name, extractor):
+    Path(documents, name).write_text("Dose.")
+    with pytest.raises(UnreadableNameError, match=f"'{name}'$"):
+        read_pages(spark, documents, extractor)
+
+
+def test_markers_beside_the_documents_are_no_documents(spark, tmp_path):
+    for name in ("guide.txt", "_SUCCESS", ".DS_Store"):
+        (tmp_path / name).write_text("Dose.")
+    assert tuples(read_pages(spark, str(tmp_path))) == [("guide.txt", 0, "Dose.")]
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
@@ -160,6 +209,31 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, a
     assert len(table.version().folders) == 2
 
 
+def test_a_small_merge_reads_and_rewrites_only_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2)
+    with session_settings(spark, {TABLE_PART_BYTES: 60_000}):
+        table.upsert(spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS value"))
+        before = set(table.version().folders)
+        change = spark.range(7, 9).selectExpr("int(id) AS id", "'new' AS value")
+        assert rows_scanned(table.rows_of(change)) < 20_000 / 5
+        table.upsert(change)
+        table.upsert(change.limit(0), also_clear=spark.range(1))
+    assert len(before) > 15 and 0 < len(before - set(table.version().folders)) <= 3
+    assert tuples(table.rows_of(change)) == [(7, "new"), (8, "new")]
+    assert table.rows_of(change.limit(0)).isEmpty()
+    for folder in table.unused_folders():
+        assert not any(file.startswith(f"file://{folder}/") for file in table.read().inputFiles())
+    assert tuples(table.read(), "id") == [(key,) for key in range(1, 20_000)]
+
+
+def test_appends_are_merged_as_they_pile_up(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for batch in range(18):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch_id=batch)
+    assert len(table.version().folders) == 3 and table.version().labels == {"batch_id": 17}
+    assert tuples(table.read()) == [(batch,) for batch in range(18)]
+
+
 def test_the_session_can_ask_for_bloom_filters_on_stored_tables(spark, tmp_path):
     tokens = spark.range(100, numPartitions=1).selectExpr("sha2(string(id), 256) AS patient_token")
     with session_settings(spark, {"parquet.bloom.filter.enabled#patient_token": "true"}):
