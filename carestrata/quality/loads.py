@@ -94,6 +94,8 @@ def file_manifest(spark: SparkSession, folder: str, tables: Sequence[str] = FEED
     names = ["table_name", "file_name"]
     sums = (
         union_all(parts)
+        .groupBy(*names)
+        .agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
         .groupingSets([names, []], *names)
         .agg(F.sum("rows").alias("row_count"), (F.sum("bytes") / 1e6).alias("size_mb"))
     )
