@@ -1,29 +1,35 @@
 """K-means over a ``vector`` column, with the same result for any partitioning of the input.
 
 MLlib's estimator makes one start that depends on the partitioning, cannot be given centres, and
-stops on centre movement rather than on settled points. Here the best of several starts on a
-bounded sample is refined by Lloyd passes over all rows. Only centres are collected and broadcast.
+stops on centre movement rather than on settled points. Here candidates are drawn from all rows, as
+in k-means|| (Bahmani et al., 2012). Several starts are made from them and scored on all rows, and
+the best is refined by Lloyd passes. Only centres are collected and broadcast.
 """
 
+import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestrata.functions.draws import Draws
 from carestrata.operators.matrices import as_matrix, as_vectors, closest, squared_norms
 
-SEED_SAMPLE_ROWS = 2048
+SEED_PASSES = 3
+CANDIDATES_PER_CELL_AND_PASS = 16
 SEED_STARTS = 8
 SEED_STEPS = 25
 SETTLED_SHARE = 0.99
 MAX_PASSES = 100
 
 
+class NotSettledWarning(RuntimeWarning):
+    """Points were still changing cell when the passes ran out."""
+
+
 class Pass(NamedTuple):
     """What one pass found: each cell's mean and size, and the points that changed cell."""
 
@@ -32,17 +38,18 @@ class Pass(NamedTuple):
     moved: int
 
 
-def cluster(points: DataFrame, key: str, k: int) -> DataFrame:
+def cluster(points: DataFrame, key: str, k: int, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add ``cell``, from 0, and the squared ``distance`` to the mean of that cell.
 
     There are ``k`` non-empty cells, or as many as there are distinct vectors. ``key`` identifies a
-    row. ``points`` is read once per pass, so it should be stored or cheap to compute.
+    row. ``points`` is read once per pass, so it should be stored or cheap to compute. If more than
+    1% of the points still move after ``max_passes``, a :class:`NotSettledWarning` says so.
     """
     centres = _starting_centres(points, key, k)
     if centres is None:
         return points.withColumns({"cell": F.lit(0), "distance": F.lit(0.0)})
     current = lloyd_pass(points, centres)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         means, is_empty = current.means.copy(), current.sizes == 0
         if is_empty.any():
             means[is_empty] = _farthest(points, means[~is_empty], int(is_empty.sum()))
@@ -50,6 +57,9 @@ def cluster(points: DataFrame, key: str, k: int) -> DataFrame:
         if not is_empty.any() and following.moved <= (1 - SETTLED_SHARE) * current.sizes.sum():
             break
         centres, current = means, following
+    else:
+        message = f"{current.moved} points still moved in pass {max_passes} of k-means"
+        warnings.warn(message, NotSettledWarning, stacklevel=2)
     return assign_cells(points, centres, measure_from=current.means)
 
 
@@ -110,34 +120,60 @@ def lloyd_pass(points: DataFrame, centres: np.ndarray, before: np.ndarray | None
     return Pass(means, sizes.ravel(), int(table[:, 1].sum()))
 
 
-def hash_sample(points: DataFrame, key: str, share: float) -> DataFrame:
-    """About this share of the rows, and the same ones however the input is partitioned."""
-    return points if share >= 1 else points.where(Draws(0, key).uniform("sample") < share)
-
-
 def sample_vectors(points: DataFrame, key: str, rows: int, total: int = 0) -> np.ndarray | None:
     """The vectors of up to ``rows`` rows, picked by a hash of ``key``; None if there is no row.
 
-    Given the ``total`` rows before any :func:`hash_sample`, each partition sends only its share.
+    Given the ``total`` number of rows, each partition sends only its share.
     """
-    likely = hash_sample(points, key, (2 * rows + 100) / total) if total else points
-    picked = likely.orderBy(F.xxhash64(key), key).limit(rows).select("vector").toArrow()
+    likely = points.where(_draw(key) <= (2 * rows + 100) / total) if total else points
+    picked = likely.orderBy(_draw(key), key).limit(rows).select("vector").toArrow()
     return as_matrix(picked["vector"]) if picked.num_rows else None
 
 
+def _draw(key: str, seed: int = 0) -> Column:
+    """A number above 0 and up to 1 that, unlike ``rand``, a repeated task draws again."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + 1) / 2.0**53
+
+
 def _starting_centres(points: DataFrame, key: str, k: int) -> np.ndarray | None:
-    total = points.count()
-    sample = sample_vectors(points, key, SEED_SAMPLE_ROWS, total)
-    if sample is None:
+    candidates = _candidates(points, key, k)
+    if candidates is None:
+        return None
+    means, sizes, _ = lloyd_pass(points, candidates)
+    used = sizes > 0
+    starts = [_fit_weighted(means[used], sizes[used], k, seed) for seed in range(SEED_STARTS)]
+    return starts[_costs(points, starts).astype(np.float32).argmin()]
+
+
+def _candidates(points: DataFrame, key: str, k: int) -> np.ndarray | None:
+    """Draw distinct vectors in passes, each by its squared distance from those drawn before."""
+    per_pass = CANDIDATES_PER_CELL_AND_PASS * k
+    drawn = sample_vectors(points, key, per_pass)
+    if drawn is None:
         return None
-    weights = np.full(len(sample), total / len(sample))
-    if len(sample) < total:
-        # A sample misses rare, remote points, which may deserve a cell. They join at true weight.
-        remote = _farthest(points, _fit_sample(sample, weights, k, seed=0)[1], 8 * k)
-        weights = np.concatenate([weights, np.ones(len(remote))])
-        sample = np.vstack([sample, remote])
-    starts = (_fit_sample(sample, weights, k, seed) for seed in range(SEED_STARTS))
-    return min(starts, key=lambda start: start[0])[1]
+    drawn, passes = np.unique(drawn, axis=0), 1
+    while passes < SEED_PASSES or len(drawn) < k:
+        apart = assign_cells(points.select(key, "vector"), drawn).where(F.col("distance") > 0)
+        waiting_time = -F.log(_draw(key, passes)) / F.col("distance")
+        picked = apart.orderBy(waiting_time, key).limit(per_pass).select("vector").toArrow()
+        more = np.unique(np.vstack([drawn, *picked["vector"].to_numpy()]), axis=0)
+        if len(more) == len(drawn):
+            break
+        drawn, passes = more, passes + 1
+    return drawn
+
+
+def _costs(points: DataFrame, starts: list[np.ndarray]) -> np.ndarray:
+    """For each set of centres, the sum of all points' squared distances from the nearest."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            costs = [squared_norms(vectors - it[closest(vectors, it)]).sum() for it in starts]
+            yield pa.record_batch({"start": np.arange(len(starts)), "cost": costs})
+
+    costs = points.select("vector").mapInArrow(add_up, "start long, cost double")
+    return costs.groupBy("start").sum("cost").toArrow().sort_by("start").column(1).to_numpy()
 
 
 def _farthest(points: DataFrame, centres: np.ndarray, rows: int) -> np.ndarray:
@@ -156,10 +192,8 @@ def _farthest(points: DataFrame, centres: np.ndarray, rows: int) -> np.ndarray:
     return as_matrix(farthest.toArrow()["vector"])
 
 
-def _fit_sample(
-    sample: np.ndarray, weights: np.ndarray, k: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """Cost and centres of one greedy k-means++ start (Arthur and Vassilvitskii, 2007)."""
+def _fit_weighted(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The centres from one greedy k-means++ start (Arthur and Vassilvitskii, 2007)."""
     random = np.random.default_rng(seed)
     chosen = [random.choice(len(sample), p=weights / weights.sum())]
     costs = weights * squared_norms(sample - sample[chosen[0]])
@@ -178,7 +212,7 @@ def _fit_sample(
         if np.array_equal(means, centres):
             break
         centres = means
-    return weights @ squared_norms(sample - centres[closest(sample, centres)]), centres
+    return centres
 
 
 def _sum_by(cells: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from carestrata.definitions import definition
 from carestrata.domain import LAB_TESTS
 from carestrata.learning import queries
 from carestrata.operators.frames import local_table
-from carestrata.operators.kmeans import cluster
+from carestrata.operators.kmeans import NotSettledWarning, cluster
 from carestrata.sources.schemas import FEEDS
 from tests import brute_force
 from tests.support import (
@@ -88,6 +88,14 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert_same_rows(clustered(spark, vectors, 5, 1), tuples(clustered(spark, vectors, 5, 7)))
 
 
+def test_clusters_that_do_not_settle_are_reported(spark, monkeypatch):
+    monkeypatch.setattr("carestrata.operators.kmeans.SETTLED_SHARE", 1.0)
+    vectors = np.random.default_rng(0).normal(size=(3000, 8)).tolist()
+    points = local_table(spark, list(enumerate(vectors)), "key int, vector array<double>")
+    with pytest.warns(NotSettledWarning, match="still moved"):
+        cluster(points, "key", 5, max_passes=1)
+
+
 def assert_useful_risks(rows: list[tuple[float, bool]], least_area: float) -> None:
     risks, outcomes = zip(*rows, strict=True)
     assert all(0 <= risk <= 1 for risk in risks)
