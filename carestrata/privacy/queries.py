@@ -1,17 +1,18 @@
 """Ready-made privacy queries over a folder of source tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.domain import EXTRACT_DATE
 from carestrata.operators.sizing import spread
 from carestrata.privacy import risk
 from carestrata.privacy.coverage import mark_coverage
-from carestrata.privacy.profiles import STRICT, UNFILTERED, Profile
+from carestrata.privacy.profiles import CLINICAL, STRICT, UNFILTERED, Profile
 from carestrata.privacy.scrubber import Scrubber
-from carestrata.privacy.tagger import NameTagger
+from carestrata.privacy.tagger import NameTagger, marked_texts
 from carestrata.sources.scratch import scratch_folder
 from carestrata.warehouse.catalog import Extract
 
@@ -51,19 +52,27 @@ def name_tagger(spark: SparkSession, folder: str) -> DataFrame:
     the tagger's accuracy can be measured.
     """
     extract = Extract(spark, folder)
-    texts = _marked_texts(extract["questions"])
-    is_for_training = F.col("marks").isNotNull() & (F.col("text_key") % HOLD_OUT_EVERY != 0)
-    tagger = NameTagger.train(
-        texts.where(is_for_training), extract["pii_terms"], scratch_folder(spark, "tagger")
-    )
-    tagged = tagger(texts.where(~is_for_training).drop("marks"))
-    return tagged.withColumnRenamed("text_key", "question_id")
+    texts = marked_texts(extract["questions"]).where(~_is_for_training()).drop("marks")
+    return _trained_tagger(extract)(texts).withColumnRenamed("text_key", "question_id")
+
+
+def scrub_unlisted_names(
+    spark: SparkSession, folder: str, profiles: Sequence[Profile] = (CLINICAL, STRICT, UNFILTERED)
+) -> DataFrame:
+    """The questions under each profile, also without the names that only the tagger knows."""
+    extract = Extract(spark, folder)
+    scrubber = Scrubber(extract["pii_terms"], taggers=[_trained_tagger(extract)])
+    questions = extract["questions"].select("question_id", "question")
+    scrubbed = scrubber.scrub(questions, "question", *profiles, with_spans=True)
+    fields = ("entity", "start_pos", "end_pos")
+    spans = F.transform("spans", lambda it: F.struct(*(it[name].alias(name) for name in fields)))
+    return scrubbed.select("question_id", "profile", "clean_text", spans.alias("spans"))
 
 
 def scrubber_coverage(spark: SparkSession, folder: str, profile: Profile = STRICT) -> DataFrame:
     """How many of the names marked in questions the word lists remove, and how many get through."""
     extract = Extract(spark, folder)
-    marked = _marked_texts(extract["questions"]).where(F.size("marks") > 0)
+    marked = marked_texts(extract["questions"]).where(F.size("marks") > 0)
     spans = Scrubber(extract["pii_terms"]).find(spread(marked.drop("marks")), "text", profile)
     return mark_coverage(marked, spans)
 
@@ -75,9 +84,10 @@ def reidentification_risk(
     return risk.reidentification_risk(Extract(spark, folder, as_of)["silver_patients"])
 
 
-def _marked_texts(questions: DataFrame) -> DataFrame:
-    return questions.select(
-        F.col("question_id").alias("text_key"),
-        F.col("question").alias("text"),
-        F.col("name_marks").alias("marks"),
-    )
+def _is_for_training() -> Column:
+    return F.col("marks").isNotNull() & (F.col("text_key") % HOLD_OUT_EVERY != 0)
+
+
+def _trained_tagger(extract: Extract) -> NameTagger:
+    marked = marked_texts(extract["questions"]).where(_is_for_training())
+    return NameTagger.train(marked, extract["pii_terms"], scratch_folder(extract.spark, "tagger"))

@@ -4,6 +4,7 @@ import sys
 import unicodedata
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -146,7 +147,7 @@ def test_stored_tagger_lets_the_scrubber_remove_an_unlisted_name(spark, terms, t
         "text_key int, text string, marks array<struct<entity:string,start_pos:int,end_pos:int>>",
     )
     NameTagger.train(marked, terms, str(tmp_path))
-    scrubber = Scrubber(terms, table_detectors=[NameTagger(spark, str(tmp_path))])
+    scrubber = Scrubber(terms, taggers=[NameTagger(spark, str(tmp_path))])
     assert clean_texts(scrubber, spark, ["🙏 Please call Zébrix today."]) == [
         "🙏 Please call <PERSON> today."
     ]
@@ -183,3 +184,41 @@ def test_coverage_equals_checking_every_marked_letter(spark, any_folder):
     ]
     assert expected
     assert_same_rows(queries.scrubber_coverage(spark, any_folder), expected)
+
+
+def test_a_tagger_only_adds_to_what_the_rules_remove():
+    settled = [(2, 5, "A"), (7, 9, "A")]
+    tagged = [(0, 12, "B"), (3, 4, "B"), (5, 7, "C"), (8, 10, "C")]
+    gaps = [(0, 2, "B"), (5, 7, "B"), (9, 12, "B"), (5, 7, "C"), (9, 10, "C")]
+    assert list(spans.fill_gaps(settled, tagged)) == gaps
+
+
+def test_unlisted_names_are_removed_and_little_else(spark, full_folder):
+    extract = Extract(spark, full_folder)
+    questions = {row["question_id"]: row for row in records(full_folder, "questions")}
+    texts = extract["questions"].select("question_id", "question")
+    scrubber = Scrubber(extract["pii_terms"])
+    ruled = scrubber.scrub(texts, "question", *PROFILES.values(), with_spans=True)
+    by_rules = {(row.question_id, row.profile): row.spans for row in ruled.collect()}
+
+    def places(found: list) -> set[int]:
+        return {n for span in found for n in range(span["start_pos"], span["end_pos"])}
+
+    letters = {name: np.zeros(3) for name in ("clinical", "strict", "unfiltered")}
+    scrubbed = queries.scrub_unlisted_names(spark, full_folder).collect()
+    assert len(scrubbed) == len(letters) * len(questions)
+    for key, name, clean_text, found in scrubbed:
+        text, marks = questions[key]["question"], questions[key]["name_marks"]
+        profile = PROFILES[name]
+        removed = [(span.start_pos, span.end_pos, span.entity) for span in found]
+        assert removed == spans.settle(span for span in removed if profile.wants(text, *span))
+        assert clean_text == (spans.redact(text, removed) if removed else text)
+        assert places(by_rules[key, name]) <= places(found)
+        if marks is not None and key % queries.HOLD_OUT_EVERY == 0:
+            left = {n for n, sign in enumerate(text or "") if sign.isalpha()}
+            left -= places(by_rules[key, name])
+            missed = left & places([mark for mark in marks if mark["entity"] in profile.entities])
+            added = left & places(found)
+            letters[name] += len(missed & added), len(missed), len(added)
+    for right, missed, added in letters.values():
+        assert right / missed >= 0.85 and right / added >= 0.85
