@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carestrata.domain import EXTRACT_DATE
 from carestrata.privacy.scrubber import Scrubber
 from carestrata.retrieval import search
-from carestrata.retrieval.answers import ChatModel, EchoModel, store_answers
+from carestrata.retrieval.answers import INSTALMENT_ROWS, ChatModel, EchoModel, store_answers
 from carestrata.retrieval.chunking import DEFAULT_CHUNKER, Chunker, chunk_pages
 from carestrata.retrieval.collection import Collection, embedded_chunks
 from carestrata.retrieval.embedding import DEFAULT_EMBEDDER, Embedder, embed
@@ -18,6 +18,7 @@ from carestrata.retrieval.prompts import (
     lookup_contexts,
     patient_summaries,
 )
+from carestrata.retrieval.replay import replay_contexts
 from carestrata.retrieval.usage import daily_usage
 from carestrata.sources.scratch import materialize, scratch_folder
 from carestrata.sources.stored import StoredTable
@@ -60,7 +61,8 @@ def similar_questions(spark: SparkSession, folder: str) -> DataFrame:
 def guideline_excerpts(spark: SparkSession, folder: str) -> DataFrame:
     """Each question's nearest passages as one text with page citations."""
     extract = Extract(spark, folder)
-    return search.Retriever(extract["guideline_passages"]).excerpts(extract["questions"])
+    excerpts = search.Retriever(extract["guideline_passages"]).excerpts(extract["questions"])
+    return excerpts.drop("passages")
 
 
 def passage_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,17 +73,25 @@ def passage_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def guideline_text_search(
-    spark: SparkSession, folder: str, model: Embedder = DEFAULT_EMBEDDER
+    spark: SparkSession,
+    folder: str,
+    model: Embedder = DEFAULT_EMBEDDER,
+    recall: float | None = search.TEXT_SEARCH_RECALL,
+    scrubber: Scrubber | None = None,
 ) -> DataFrame:
-    """The four chunks closest to each question's wording, with one model embedding both."""
+    """The four chunks closest to each question's wording, with one model embedding both.
+
+    Pass a ``scrubber`` if the model must not see personal data, as a hosted one must not.
+    """
     extract = Extract(spark, folder)
     collection = Collection(spark, scratch_folder(spark, "collections"))
     collection.replace(extract["guideline_pages"], model)
-    retriever = search.Retriever(
-        collection.read(), collection.dimensions(), recall=search.TEXT_SEARCH_RECALL
-    )
+    retriever = collection.retriever(model, recall=recall)
     worded = extract["questions"].where(F.col("question").rlike("[A-Za-z]"))
-    questions = worded.select("question_id", embed("question", model).alias("embedding"))
+    texts = worded.select("question_id", F.col("question").alias("text"))
+    if scrubber:
+        texts = scrubber.scrub(texts, "text").withColumn("text", F.col("clean_text"))
+    questions = texts.select("question_id", embed("text", model).alias("embedding"))
     place = ["source", "page", "chunk_index"]
     return retriever.hits(questions, *place).select("question_id", "hit_rank", *place, "distance")
 
@@ -101,7 +111,12 @@ def question_prompts(
     """Each question as a prompt with the scrubbed patient summary and four guideline passages."""
     extract = Extract.for_questions(spark, folder, as_of)
     prompts = PromptBuilder.over(extract, template)(extract["questions"])
-    return prompts.drop("asked_at", "excerpt_count")
+    return prompts.drop("asked_at", "excerpt_count", "passages")
+
+
+def question_context_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What the warehouse knew when each question was asked, and the abnormal results it lacked."""
+    return replay_contexts(Extract.for_questions(spark, folder))
 
 
 def assistant_usage(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
@@ -113,7 +128,7 @@ def assistant_usage(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
 def question_answers(
     spark: SparkSession, folder: str, model: ChatModel | None = None, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
-    """The stored answer to every prompt, after a run that stopped halfway and was resumed.
+    """The stored answer to every prompt, after a run that stopped early and was resumed.
 
     Without a model this is a dry run, in which an offline model echoes each question.
     """
@@ -121,6 +136,7 @@ def question_answers(
     model = model or EchoModel()
     prompts = materialize(PromptBuilder.over(extract)(extract["questions"]))
     answers = StoredTable(spark, scratch_folder(spark, "answers"))
-    store_answers(prompts, answers, model, instalments=2, stop_after=1)
-    store_answers(prompts, answers, model, instalments=1)
+    before_the_stop = min(INSTALMENT_ROWS, max(1, prompts.count() // 2))
+    store_answers(prompts, answers, model, instalment_rows=before_the_stop, stop_after=1)
+    store_answers(prompts, answers, model)
     return answers.read().select("question_id", "status", "answer", "excerpt_count")

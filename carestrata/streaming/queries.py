@@ -64,4 +64,4 @@ def stream_question_prompts(
         extract["pii_terms"],
     )
     job.catch_up(replay(spark, folder, "questions"))
-    return job.prompts.read().drop("excerpt_count")
+    return job.prompts.read().drop("excerpt_count", "passages")

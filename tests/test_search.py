@@ -1,14 +1,25 @@
 import re
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
 from carestrata.operators import cell_index, matrices
 from carestrata.retrieval import queries, search
+from carestrata.retrieval.collection import Collection
+from carestrata.retrieval.embedding import DEFAULT_EMBEDDER, embed
+from carestrata.sources.stored import StoredTable
 from carestrata.warehouse.catalog import Extract
 from tests import brute_force
-from tests.support import assert_same_rows, records, source_frame, tuples
+from tests.support import (
+    LARGE_INPUT_SETTINGS,
+    assert_same_rows,
+    records,
+    session_settings,
+    source_frame,
+    tuples,
+)
 
 
 def vectors_of(folder: str) -> tuple[dict, dict]:
@@ -101,3 +112,50 @@ def test_text_search_finds_the_keywords_of_a_question(spark, full_folder, any_si
             in_first_hit.append(np.mean([found[0][1] in places for places in keywords]))
             in_average_chunk.append(np.mean([len(places) / len(chunks) for places in keywords]))
     assert np.mean(in_first_hit) >= 2 * np.mean(in_average_chunk)
+
+
+def test_text_search_is_the_same_at_any_size_and_finds_nine_in_ten_hits(spark, full_folder):
+    hits = tuples(queries.guideline_text_search(spark, full_folder))
+    with session_settings(spark, LARGE_INPUT_SETTINGS):
+        assert tuples(queries.guideline_text_search(spark, full_folder)) == hits
+    exact = tuples(queries.guideline_text_search(spark, full_folder, recall=None))
+    reach = {hit[0]: hit[-1] for hit in exact}
+    assert np.mean([hit[-1] <= reach[hit[0]] for hit in hits]) >= 0.9
+
+
+def test_a_stored_index_gives_a_question_the_same_hits_alone_or_among_others(
+    spark, sample_folder, tmp_path
+):
+    extract, collection = Extract(spark, sample_folder), Collection(spark, str(tmp_path))
+    collection.replace(extract["guideline_pages"], DEFAULT_EMBEDDER)
+    questions = extract["questions"].select("question_id", embed("question").alias("embedding"))
+    together = tuples(collection.retriever(DEFAULT_EMBEDDER, recall=0.5).hits(questions))
+    first = questions.where(f"question_id = {together[0][0]}")
+    assert tuples(collection.retriever(DEFAULT_EMBEDDER, recall=0.5).hits(first)) == together[:4]
+
+    index = StoredTable(spark, f"{tmp_path}/guidelines/index")
+    assert index.version().number == 1
+    collection.replace(extract["guideline_pages"].limit(0), DEFAULT_EMBEDDER)
+    assert collection.retriever(DEFAULT_EMBEDDER).hits(first).isEmpty()
+
+
+def test_crowded_cells_are_divided_when_no_more_can_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cell_index, "MAX_CENTRE_NUMBERS", 3 * 32)
+    monkeypatch.setattr(cell_index, "CROWDED_ITEMS", 0)
+    rng = np.random.default_rng(0)
+    vectors = (rng.normal(size=(40, 32)).repeat(50, 0) + rng.normal(size=(2000, 32))).astype("f")
+    rows = [
+        {"passage_id": key, "question_id": key, "embedding": vector.tolist()}
+        for key, vector in enumerate(vectors)
+    ]
+    passages, questions = rows[1::2], rows[::20]
+    search.build_passage_index(source_frame(spark, "guideline_passages", passages), str(tmp_path))
+    leaves = StoredTable(spark, str(tmp_path)).read().where("kind = 'item'").groupBy("leaf").count()
+    assert max(size for _, size in leaves.collect()) <= 4 * 32
+
+    asked = brute_force.usable_vectors(questions, "question_id")
+    held = brute_force.usable_vectors(passages, "passage_id")
+    asking = source_frame(spark, "questions", questions)
+    ask = partial(search.search_passage_index, asking, str(tmp_path))
+    assert_mostly_right(ask(), asked, held)
+    assert_same_rows(ask(recall=None), brute_force.nearest(asked, held, 4))
