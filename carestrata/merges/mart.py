@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import recent_from
-from carestrata.operators.frames import union_all
+from carestrata.operators.frames import changed_keys, union_all
 from carestrata.operators.joins import cut_down, lookup_join
 from carestrata.operators.sizing import reusable
 from carestrata.sources.feeds import received_by
@@ -30,9 +30,8 @@ class IncrementalMart:
     """A stored mart that is moved on by the labs and visits received after its as-of date.
 
     Each patient's newest results are stored beside it, so an update reads only newly arrived labs
-    and the visits around the recent window. Updates follow labs and visits only. Rebuild when
-    patients, subscriptions or policies change; a new month, which moves every tenure, does so by
-    itself.
+    and the visits around the recent window. Patients whose chart, subscription or policy has
+    changed are worked out afresh. A new month moves every tenure, and so rebuilds the mart.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,8 +73,10 @@ class IncrementalMart:
         new_labs = reusable(silver_lab_results(tables["lab_results"].where(is_new)))
         visits = tables["clinical_visits"].where(is_new | (F.col("date") >= recent_from(since)))
         moving = silver_clinical_visits(visits.where(is_new | (F.col("date") < recent_from(as_of))))
+        roster = reusable(mart.patient_roster(tables["dim_patient"], tables["dim_state_policy"]))
+        rewritten = materialize(changed_keys(before.select(roster.columns), roster, _PATIENT))
         affected = materialize(
-            union_all(rows.select(_PATIENT) for rows in (new_labs, moving)).distinct()
+            union_all(rows.select(_PATIENT) for rows in (new_labs, moving, rewritten)).distinct()
         )
 
         candidates = new_labs.unionByName(self._newest.rows_of(new_labs), allowMissingColumns=True)
@@ -86,13 +87,16 @@ class IncrementalMart:
         patients = cut_down(tables["dim_patient"], affected, _PATIENT)
         # A patient who had any visit keeps counts of 0, even if none of them was read this time.
         had_visits = old_rows.where(F.col("completed_90d").isNotNull()).select(_PATIENT)
+        if not rewritten.isEmpty():
+            visitors = silver_clinical_visits(tables["clinical_visits"]).select(_PATIENT)
+            had_visits = had_visits.union(lookup_join(visitors, rewritten, _PATIENT, "left_semi"))
         visit_facts = union_all([fact_visits(own_visits, patients), had_visits], fill_missing=True)
         rows = mart.assemble_mart(
-            old_rows.select(*mart.PATIENT_COLUMNS, "policy_status"),
+            lookup_join(roster, affected, _PATIENT, "left_semi"),
             mart.lab_summaries(self._newest.rows_of(affected)),
             mart.recent_visits(visit_facts, as_of),
         )
-        self._mart.upsert(rows, as_of=as_of.isoformat())
+        self._mart.upsert(rows, also_clear=rewritten, as_of=as_of.isoformat())
         return summary_changes(old_rows, self._mart.rows_of(affected))
 
 

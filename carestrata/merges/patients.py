@@ -67,6 +67,10 @@ class PatientRegister:
         )
         self._rows.upsert(changes)
 
+    def charts_of(self, patients: DataFrame) -> DataFrame:
+        """The current charts of the ids in ``patient_id``. A deleted patient has none."""
+        return self._rows.rows_of(patients).where(~F.col("is_deleted")).select(*_CHART)
+
     def read(self) -> DataFrame:
         """The current patients, each with its ``outcome`` and the ``update_id`` that wrote it."""
         outcome = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.domain import EXTRACT_DATE
+from carestrata.merges.charts import ChartModels
 from carestrata.merges.labs import LabRegister
 from carestrata.merges.mart import IncrementalMart
 from carestrata.merges.patients import PatientRegister
@@ -26,6 +27,16 @@ def patient_upsert(
     return register.read()
 
 
+def chart_change_propagation(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Whose rows change in each stored model when the change messages are carried through."""
+    extract = Extract(spark, folder, as_of)
+    models = ChartModels(spark, scratch_folder(spark, "charts"))
+    models.start_from(extract)
+    return models.apply(extract["patient_updates"], extract)
+
+
 def policy_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The policy history after the tracker's reports."""
     extract = Extract(spark, folder)

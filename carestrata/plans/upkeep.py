@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from carestrata.merges.charts import ChartModels
 from carestrata.merges.labs import LabRegister
 from carestrata.merges.mart import IncrementalMart
 from carestrata.merges.patients import PatientRegister
@@ -31,6 +32,14 @@ def merge_patients(source: Extract, destination: str) -> DataFrame:
     return register.read()
 
 
+def merge_charts(source: Extract, destination: str) -> DataFrame:
+    """Carry the change messages through the stored models, and return whose rows changed."""
+    models = ChartModels(source.spark, destination)
+    if not models.exists():
+        models.start_from(source)
+    return models.apply(source["patient_updates"], source)
+
+
 def merge_policy(source: Extract, destination: str) -> DataFrame:
     """Apply the tracker's reports to the stored policy history, and return the history."""
     history = PolicyHistory(source.spark, destination)
@@ -59,6 +68,7 @@ def merge_mart(source: Extract, destination: str) -> DataFrame:
 
 MERGES = {
     "patients": merge_patients,
+    "charts": merge_charts,
     "policy": merge_policy,
     "labs": merge_labs,
     "mart": merge_mart,
