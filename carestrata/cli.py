@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata.domain import EXTRACT_DATE
 from carestrata.merges.mart import last_full_day
 from carestrata.plans.assistant import answer_questions
+from carestrata.plans.erasure import deleted_patients, erase_patients
 from carestrata.plans.guidelines import refresh_index, upsert_index
 from carestrata.plans.load import load_raw
 from carestrata.plans.refresh import Outcome, refresh_warehouse
@@ -21,15 +22,17 @@ from carestrata.plans.release import build_release
 from carestrata.plans.runs import SUCCEEDED
 from carestrata.plans.upkeep import MERGES, STREAMS, start_stream
 from carestrata.plans.views import publish_models, publish_views
+from carestrata.privacy.profiles import CLINICAL, PROFILES
 from carestrata.privacy.scrubber import Scrubber
-from carestrata.retrieval.answers import forget_failures, quote_guideline
+from carestrata.privacy.tagger import NameTagger, marked_texts
+from carestrata.retrieval.answers import INSTALMENT_ROWS, forget_failures, quote_guideline
 from carestrata.retrieval.collection import DEFAULT_COLLECTION, Collection
 from carestrata.retrieval.embedding import DEFAULT_EMBEDDER
+from carestrata.retrieval.search import TEXT_SEARCH_RECALL
 from carestrata.session import build_session
 from carestrata.sources.documents import read_pages
 from carestrata.sources.feeds import read_source
-from carestrata.sources.stored import StoredTable
-from carestrata.synthetic.feeds import SEED, write_feeds
+from carestrata.sources.stored import StoredTable, stored_tables
 from carestrata.warehouse.catalog import Extract, Warehouse
 from carestrata.warehouse.models import LAYERS
 
@@ -44,7 +47,6 @@ QUERY_PACKAGES = (
     "merges",
     "streaming",
     "learning",
-    "synthetic",
 )
 ROWS_SHOWN = 50
 
@@ -77,11 +79,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write invented feeds to a new source folder."""
-    write_feeds(spark, options.destination, options.patients, options.seed)
-
-
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the feeds into the raw tables and reconcile their rows."""
     return load_raw(spark, options.source, options.destination)
@@ -97,6 +94,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
         options.layers,
         resume=options.resume,
         take_over=options.take_over,
+        catalog_name=options.catalog_name,
     )
 
 
@@ -108,10 +106,18 @@ def _release(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Chunk and embed a folder of guideline documents into a collection."""
+    """Chunk and embed a folder of guideline documents into a collection, and index it."""
     pages = read_pages(spark, options.documents, options.extractor)
     job = upsert_index if options.upsert else refresh_index
-    return job(pages, options.destination, options.collection, options.embedder)
+    report = job(pages, options.destination, options.collection, options.embedder)
+    Collection(spark, options.destination, options.collection).update_index(options.embedder)
+    return report
+
+
+def _tagger(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn names from the marked questions, and store the tagger in a new folder."""
+    marked = marked_texts(read_source(spark, options.source, "questions")).dropna(subset="marks")
+    NameTagger.train(marked, read_source(spark, options.source, "pii_terms"), options.destination)
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -119,19 +125,38 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stored = StoredTable(spark, options.destination)
     if options.retry_failed:
         forget_failures(stored)
+    taggers = [NameTagger(spark, options.tagger)] if options.tagger else []
     answers = answer_questions(
         read_source(spark, options.source, "questions"),
         Warehouse(spark, options.warehouse)["patient_context_mart"],
         Collection(spark, options.collections, options.collection),
-        Scrubber(read_source(spark, options.source, "pii_terms")),
+        Scrubber(read_source(spark, options.source, "pii_terms"), taggers=taggers),
         stored,
         embedder=options.embedder,
         model=options.model,
-        instalments=options.instalments,
+        profile=PROFILES[options.profile],
+        recall=options.recall,
+        instalment_rows=options.instalment_rows,
     )
     return answers.groupBy("status").count()
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Erase the patients that the change messages delete, and list old folders left to expire."""
+    deleted = deleted_patients(read_source(spark, options.source, "patient_updates"))
+    erasure = erase_patients(Warehouse(spark, options.warehouse), deleted, date.today())
+    for folder in erasure.folders_to_expire:
+        print(f"still to expire: {folder}")
+    return erasure.report
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that no table under a destination needs any more."""
+    for table in stored_tables(spark, options.destination):
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the changes in a source folder into a stored table, and count its rows."""
     source = Extract(spark, options.source, options.as_of)
@@ -181,19 +206,19 @@ def _parser() -> argparse.ArgumentParser:
 
     plug_in = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
-    generate = command(_generate, "destination")
-    generate.add_argument("--patients", type=int, required=True)
-    generate.add_argument("--seed", type=int, default=SEED)
-
     command(_load, "source", "destination")
 
     refresh = command(_refresh, "source", "destination")
     refresh.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     refresh.add_argument("--resume", action="store_true", help="continue an unfinished run")
     refresh.add_argument("--take-over", action="store_true", help="replace a run that was killed")
+    refresh.add_argument("--catalog-name", help="keep the models and views in Spark's catalog")
     release = command(_release, "source", "destination")
     release.add_argument("--screened", action="store_true", help="quarantine faulty rows first")
 
+    command(_erase, "source", "warehouse")
+    command(_unused, "destination")
+
     merge = command(_merge, "source", "destination", names=MERGES)
     merge.add_argument("--as-of", type=date.fromisoformat, default=last_full_day())
     stream = command(_stream, "source", "landing", "destination", names=STREAMS)
@@ -202,9 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     index = command(_index, "documents", "destination")
     index.add_argument("--extractor", **plug_in)
     index.add_argument("--upsert", action="store_true", help="keep the other stored documents")
+    command(_tagger, "source", "destination")
     answer = command(_answer, "source", "warehouse", "collections", "destination")
     answer.add_argument("--model", default=quote_guideline, **plug_in)
-    answer.add_argument("--instalments", type=int, default=10)
+    answer.add_argument("--tagger", help="the folder of a stored tagger, for unlisted names")
+    answer.add_argument("--profile", choices=PROFILES, default=CLINICAL.name)
+    answer.add_argument("--recall", type=float, default=TEXT_SEARCH_RECALL)
+    answer.add_argument("--instalment-rows", type=int, default=INSTALMENT_ROWS)
     answer.add_argument("--retry-failed", action="store_true", help="ask again where a call failed")
     for embedding in (index, answer):
         embedding.add_argument("--collection", default=DEFAULT_COLLECTION)

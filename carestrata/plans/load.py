@@ -1,6 +1,7 @@
 """Loading the daily feeds into the raw tables."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,21 @@ from pyspark.sql import functions as F
 
 from carestrata.operators.frames import local_table, union_all
 from carestrata.session import concurrently
-from carestrata.sources.feeds import MissingSourceError, read_source
-from carestrata.sources.schemas import FEEDS
+from carestrata.sources.feeds import MissingSourceError, read_source, received_by
+from carestrata.sources.schemas import ARRIVAL_TIME, FEEDS
 from carestrata.warehouse.catalog import Warehouse
 
 
-def load_feed(warehouse: Warehouse, source: str, feed: str, **labels: Any) -> DataFrame:
-    """Replace a raw table by every row of its feed, and return those source rows."""
-    rows = read_source(warehouse.spark, source, feed)
+def load_feed(
+    warehouse: Warehouse, source: str, feed: str, received_until: date | None = None, **labels: Any
+) -> DataFrame:
+    """Replace a raw table by every row of its feed, and return those source rows.
+
+    Erased patients stay out, and so does whatever arrived after the day ``received_until``.
+    """
+    rows = warehouse.without_erased(read_source(warehouse.spark, source, feed))
+    if received_until and ARRIVAL_TIME in rows.columns:
+        rows = rows.where(received_by(received_until))
     warehouse.table(feed).replace(rows, **labels)
     return rows
 

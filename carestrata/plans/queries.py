@@ -1,29 +1,38 @@
 """The end-to-end jobs as ready-made queries: each runs into a scratch destination and reports."""
 
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
+from itertools import chain
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.domain import EXTRACT_DATE
-from carestrata.operators.frames import union_all, union_tagged
+from carestrata.operators.frames import local_table, union_all, union_tagged
+from carestrata.plans import catalog
 from carestrata.plans.assistant import answer_questions
+from carestrata.plans.erasure import QUESTION_LOG, deleted_patients, erase_patients
 from carestrata.plans.guidelines import refresh_index, upsert_index
 from carestrata.plans.load import load_raw
 from carestrata.plans.refresh import StopRequested, refresh_warehouse
 from carestrata.plans.release import build_release
 from carestrata.plans.runs import RunLog
-from carestrata.plans.views import publish_views
+from carestrata.privacy.profiles import CLINICAL, Profile
 from carestrata.privacy.scrubber import Scrubber
+from carestrata.privacy.tagger import NameTagger
+from carestrata.retrieval.answers import EchoModel, store_answers
+from carestrata.retrieval.citations import review_citations
 from carestrata.retrieval.collection import Collection
-from carestrata.retrieval.embedding import DEFAULT_EMBEDDER, HashedWords
-from carestrata.retrieval.search import SERVICE_DIMENSIONS
+from carestrata.retrieval.embedding import DEFAULT_EMBEDDER
+from carestrata.retrieval.prompts import PromptBuilder
+from carestrata.retrieval.search import SERVICE_DIMENSIONS, SERVICE_MODEL, TEXT_SEARCH_RECALL
 from carestrata.session import concurrently
 from carestrata.sources.scratch import scratch_folder
 from carestrata.sources.stored import StoredTable
 from carestrata.warehouse.catalog import Extract, Warehouse
 from carestrata.warehouse.gold import fact_lab_results
-from carestrata.warehouse.models import layer_of
+from carestrata.warehouse.models import BUILD_ORDER, layer_of
 
 # The figure that sums up each view.
 VIEW_HEADLINES = {
@@ -89,51 +98,123 @@ def bi_views_publish(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAT
         warehouse.store(extract.models["dim_patient"], patients, run.time, **run.labels)
         facts = fact_lab_results(extract["silver_lab_results"], warehouse["dim_patient"])
         warehouse.store(extract.models["fact_lab_results"], facts, run.time, **run.labels)
+    name = _new_catalog_name()
+    catalog.register(warehouse, name)
+    catalog.update_catalog(warehouse)
+    views = {view: spark.table(catalog.qualified_name(name, view)) for view in catalog.VIEWS}
     return union_all(
-        spark.sql(
-            f"""SELECT :view AS view_name, count(*) AS row_count, :width AS column_count,
-                       coalesce({VIEW_HEADLINES[view]}, 0) AS headline
-                FROM IDENTIFIER(:view)""",
-            args={"view": view, "width": len(spark.table(view).columns)},
+        _measured(spark, name, view).select(
+            F.lit(view).alias("view_name"),
+            "row_count",
+            F.lit(len(rows.columns)).alias("column_count"),
+            "headline",
         )
-        for view in publish_views(warehouse, as_of)
+        for view, rows in views.items()
     )
 
 
+def warehouse_catalog_publish(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Refresh a registered warehouse twice, and report what a new session finds by name each time.
+
+    The first run has only the labs and visits that arrived before the month of the as-of date.
+    """
+    destination, name = scratch_folder(spark, "warehouse"), _new_catalog_name()
+
+    def as_others_see_it(run_number: int) -> list[tuple]:
+        session = spark.newSession()
+
+        def look_up(wanted: str) -> tuple:
+            entry = session.catalog.getTable(catalog.qualified_name(name, wanted))
+            kind = "view" if entry.tableType == "VIEW" else "table"
+            measures = _measured(session, name, wanted).first()
+            return run_number, catalog.catalog_layer(wanted), wanted, kind, *measures
+
+        return concurrently(session, look_up, chain(*BUILD_ORDER, catalog.VIEWS))
+
+    cut_off = as_of.replace(day=1) - timedelta(days=1)
+    refresh_warehouse(spark, folder, destination, as_of, catalog_name=name, received_until=cut_off)
+    seen = as_others_see_it(1)
+    refresh_warehouse(spark, folder, destination, as_of)
+    seen += as_others_see_it(2)
+    columns = "object_name string, object_kind string, row_count bigint, headline bigint"
+    return local_table(spark, seen, f"run_number int, layer string, {columns}")
+
+
+def patient_erasure(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Store the warehouse and the question log, and account for erasing the deleted patients."""
+    extract = Extract(spark, folder, as_of)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    refresh_warehouse(spark, folder, warehouse.root, as_of, rules=())
+    warehouse.table(QUESTION_LOG).replace(extract["questions"])
+    return erase_patients(warehouse, deleted_patients(extract["patient_updates"]), as_of).report
+
+
 def guideline_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the published collection by the chunks of the incoming pages."""
-    extract = Extract(spark, folder)
-    return refresh_index(extract["guideline_pages"], _published_collection(extract))
+    extract, destination = Extract(spark, folder), scratch_folder(spark, "collections")
+    published = extract["guideline_passages"]
+    Collection(spark, destination).import_passages(published, SERVICE_MODEL, SERVICE_DIMENSIONS)
+    return refresh_index(extract["guideline_pages"], destination)
 
 
 def guideline_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the incoming documents into the published collection, source by source."""
-    extract = Extract(spark, folder)
-    model = HashedWords(SERVICE_DIMENSIONS)
-    return upsert_index(extract["guideline_pages"], _published_collection(extract), model=model)
+    extract, destination = Extract(spark, folder), scratch_folder(spark, "collections")
+    Collection(spark, destination).import_texts(extract["guideline_passages"], DEFAULT_EMBEDDER)
+    return upsert_index(extract["guideline_pages"], destination)
 
 
-def guideline_assistant(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Index the guideline pages and answer every question from them, with the offline models."""
+def answer_citations(spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """The passages behind each stored answer, and whether the incoming editions withdraw them."""
+    extract = Extract.for_questions(spark, folder, as_of)
+    destination = scratch_folder(spark, "assistant")
+    answers = StoredTable(spark, f"{destination}/answers")
+    store_answers(PromptBuilder.over(extract)(extract["questions"]), answers, EchoModel())
+    collection = Collection(spark, destination)
+    collection.import_texts(extract["guideline_passages"], DEFAULT_EMBEDDER)
+    collection.upsert(extract["guideline_pages"], DEFAULT_EMBEDDER)
+    return review_citations(answers.read(), Collection(spark, destination).read())
+
+
+def guideline_assistant(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = EXTRACT_DATE,
+    *,
+    tagger_path: str | None = None,
+    profile: Profile = CLINICAL,
+    recall: float | None = TEXT_SEARCH_RECALL,
+) -> DataFrame:
+    """Index the guideline pages and answer every question from them, with the offline models.
+
+    With the path of a stored tagger, names that no word list holds are removed too.
+    """
     extract = Extract.for_questions(spark, folder, as_of)
     destination = scratch_folder(spark, "assistant")
     collection = Collection(spark, destination)
     collection.replace(extract["guideline_pages"], DEFAULT_EMBEDDER)
+    taggers = [NameTagger(spark, tagger_path)] if tagger_path else []
     answers = answer_questions(
         extract["questions"],
         extract["patient_context_mart"],
         collection,
-        Scrubber(extract["pii_terms"]),
+        Scrubber(extract["pii_terms"], taggers=taggers),
         StoredTable(spark, f"{destination}/answers"),
-        instalments=1,
-    )
-    return answers.select(
-        "question_id", "patient_context", "human_message", "status", "answer", "excerpt_count"
+        profile=profile,
+        recall=recall,
     )
+    shown = ["patient_context", "human_message", "status", "answer", "excerpt_count", "citations"]
+    return answers.select("question_id", *shown)
+
+
+def _new_catalog_name() -> str:
+    return f"carestrata_{uuid4().hex[:12]}"
 
 
-def _published_collection(extract: Extract) -> str:
-    destination = scratch_folder(extract.spark, "collections")
-    collection = Collection(extract.spark, destination)
-    collection.import_passages(extract["guideline_passages"], SERVICE_DIMENSIONS)
-    return destination
+def _measured(session: SparkSession, catalog_name: str, name: str) -> DataFrame:
+    """The rows of a model or a view and, for a view, its headline, by name through SQL."""
+    headline = f"coalesce({VIEW_HEADLINES[name]}, 0)" if name in VIEW_HEADLINES else "bigint(NULL)"
+    table = catalog.qualified_name(catalog_name, name)
+    return session.sql(f"SELECT count(*) AS row_count, {headline} AS headline FROM {table}")

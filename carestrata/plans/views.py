@@ -1,4 +1,4 @@
-"""Publishing the reporting views, so that SQL clients can query them by name."""
+"""Temporary views for the SQL of one application. ``plans.catalog`` makes lasting ones."""
 
 from datetime import date
 from itertools import chain

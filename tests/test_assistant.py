@@ -1,19 +1,40 @@
 """Prompts and answers. The questions and the models are made up for the tests."""
 
 import re
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
+from carestrata.cli import main
 from carestrata.definitions import definition
 from carestrata.operators.frames import local_table
-from carestrata.plans.queries import guideline_assistant
+from carestrata.plans.assistant import answer_questions
+from carestrata.plans.queries import answer_citations, guideline_assistant
+from carestrata.privacy.scrubber import Scrubber
+from carestrata.privacy.tagger import NameTagger
 from carestrata.retrieval import queries
 from carestrata.retrieval.answers import forget_failures, store_answers
+from carestrata.retrieval.collection import Collection
+from carestrata.retrieval.embedding import DEFAULT_EMBEDDER
+from carestrata.sources.schemas import FEEDS
 from carestrata.sources.stored import StoredTable
-from tests import brute_force
-from tests.support import assert_same_rows, duckdb_over, records, tuples
+from carestrata.warehouse.catalog import Extract
+from carestrata.warehouse.mart import ACTIVITY_COLUMNS
+from tests import brute_force, clinic
+from tests.support import (
+    LARGE_INPUT_SETTINGS,
+    assert_same_rows,
+    duckdb_over,
+    records,
+    session_settings,
+    source_frame,
+    stop_before_publishing,
+    token,
+    tuples,
+    write_sources,
+)
 
 NOT_FOUND = "No patient context found."
 TEMPLATE = "100% {{sure}}: {patient_context} // {guideline_context}"
@@ -95,10 +116,10 @@ def test_a_resumed_run_asks_nothing_twice_and_keeps_errors(spark, tmp_path):
         "question_id bigint, system_message string, human_message string",
     )
     answers = StoredTable(spark, str(tmp_path / "answers"))
-    store_answers(prompts, answers, model, instalments=3, stop_after=1)
+    store_answers(prompts, answers, model, instalment_rows=14, stop_after=1)
     assert 0 < answers.read().count() < 40
     for _ in range(2):
-        store_answers(prompts, answers, model, instalments=2)
+        store_answers(prompts, answers, model, instalment_rows=20)
     assert sorted(int(call.read_text()) for call in calls.iterdir()) == list(range(40))
     failure, success = ("error", None, "TimeoutError: too slow"), ("ok", "rules 0.1 1024", None)
     assert tuples(answers.read()) == [
@@ -111,18 +132,170 @@ def test_a_resumed_run_asks_nothing_twice_and_keeps_errors(spark, tmp_path):
     assert answers.read().count() == 40
 
 
-def test_assistant_quotes_the_page_that_it_cites(spark, sample_folder):
-    pages = {}
-    for page in records(sample_folder, "guideline_pages"):
-        pages.setdefault(str(page["page"]), []).append(" ".join((page["text"] or "").split()))
+def counted_model(calls: Path):
+    """A model that leaves a file for each call, and the function that counts them."""
+    calls.mkdir()
+
+    def model(system, human, sampling):
+        Path(calls, uuid4().hex).touch()
+        return human
+
+    return model, lambda: len(list(calls.iterdir()))
+
+
+def numbered_prompts(spark, count: int):
+    columns = ["id AS question_id", "'rules' AS system_message", "string(id) AS human_message"]
+    return spark.range(count).selectExpr(*columns)
+
+
+def test_an_instalment_that_was_written_but_not_published_is_not_asked_again(spark, tmp_path):
+    model, calls = counted_model(tmp_path / "calls")
+    prompts, answers = numbered_prompts(spark, 200), StoredTable(spark, f"{tmp_path}/answers")
+    with stop_before_publishing("answers", version=2):
+        store_answers(prompts, answers, model, instalment_rows=100)
+    store_answers(prompts, answers, model)
+    assert calls() == 200
+    assert tuples(answers.read(), "question_id") == [(key,) for key in range(200)]
+
+
+@pytest.mark.parametrize("count", [100, 3000])
+def test_a_stop_within_an_instalment_repeats_at_most_its_rows(spark, tmp_path, monkeypatch, count):
+    model, calls = counted_model(tmp_path / "calls")
+    prompts, answers = numbered_prompts(spark, count), StoredTable(spark, f"{tmp_path}/answers")
+    store_answers(prompts, answers, model, instalment_rows=24, stop_after=1)
+
+    def lose_the_output(rows):
+        rows.collect()
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(answers, "append", lose_the_output)
+        store_answers(prompts, answers, model, instalment_rows=24)
+    store_answers(prompts, answers, model)
+    assert count < calls() <= count + 24
+    assert answers.read().count() == count
+
+
+def test_assistant_quotes_the_document_that_it_cites_at_any_size(spark, sample_folder):
+    pages = {
+        (page["source"], page["page"]): " ".join((page["text"] or "").split())
+        for page in records(sample_folder, "guideline_pages")
+    }
     answers = guideline_assistant(spark, sample_folder)
     assert_same_rows(
-        answers.drop("answer"),
+        answers.drop("answer", "citations"),
         [
             (key, patient, human, "ok", 4)
             for key, patient, _, human, _ in prompts_by_hand(sample_folder)
         ],
     )
-    quotes = [re.search(r'"(.*)" \[Page (\d+)\]$', text) for (text,) in tuples(answers, "answer")]
+    rows = answers.orderBy("question_id").collect()
+    quotes = [re.search(r'"(.*)" \[(.*), page (\d+)\]$', row.answer) for row in rows]
     assert sum(map(bool, quotes)) > 0.9 * len(quotes)
-    assert all(any(quote[1] in text for text in pages[quote[2]]) for quote in quotes if quote)
+    for row, quote in zip(rows, quotes, strict=True):
+        cited = {(citation.source, citation.page) for citation in row.citations}
+        assert cited == ({(quote[2], int(quote[3]))} if quote else set())
+        assert all(quote[1] in pages[place] for place in cited)
+    with session_settings(spark, LARGE_INPUT_SETTINGS):
+        assert guideline_assistant(spark, sample_folder).orderBy("question_id").collect() == rows
+
+
+def test_an_unlisted_name_reaches_neither_model(spark, sample_folder, tmp_path):
+    def embedder(texts):
+        assert not any("Zébrix" in text for text in texts)
+        return DEFAULT_EMBEDDER(texts)
+
+    def model(system, human, sampling):
+        assert "Zébrix" not in system + human
+        return "Noted."
+
+    assert main(["tagger", sample_folder, f"{tmp_path}/tagger"]) == 0
+    extract, collection = Extract(spark, sample_folder), Collection(spark, str(tmp_path))
+    collection.replace(extract["guideline_pages"], embedder)
+    question = {"question_id": 1, "question": "Dr. Zébrix asks about the dose."}
+    answers = answer_questions(
+        source_frame(spark, "questions", [question]),
+        extract["patient_context_mart"],
+        collection,
+        Scrubber(extract["pii_terms"], taggers=[NameTagger(spark, f"{tmp_path}/tagger")]),
+        StoredTable(spark, f"{tmp_path}/answers"),
+        embedder=embedder,
+        model=model,
+    )
+    ((message, status),) = tuples(answers, "human_message", "status")
+    assert status == "ok" and re.fullmatch(r"Dr\. <PERSON> \S+ about the dose\.", message)
+
+
+def test_answers_are_flagged_when_a_new_edition_withdraws_their_passages(spark, any_folder):
+    passages = {row["passage_id"]: row for row in records(any_folder, "guideline_passages")}
+    pages = records(any_folder, "guideline_pages")
+    new = {(source, page, text) for source, page, _, text in brute_force.page_chunks(pages)}
+    replaced = {page["source"] for page in pages}
+    answered = {key for key, _, _, human, _ in prompts_by_hand(any_folder) if len(human) <= 4000}
+    with duckdb_over(any_folder) as connection:
+        hits = connection.sql(definition("nearest_passages")).fetchall()
+    rows = []
+    for key, rank, passage_id, _ in (hit for hit in hits if hit[0] in answered):
+        held = tuple(passages[passage_id][name] for name in ("source", "page", "text"))
+        rows.append((key, rank, passage_id, *held, held[0] not in replaced or held in new))
+    outdated = {row[0] for row in rows if not row[-1]}
+    assert outdated
+    expected = [(*row, row[0] in outdated) for row in rows]
+    assert_same_rows(answer_citations(spark, any_folder), expected)
+
+
+def test_replay_sees_what_had_arrived_by_the_last_refresh(spark, tmp_path):
+    refresh = datetime(2024, 11, 10, 6)
+    day, just_before = refresh.date(), refresh - timedelta(microseconds=1)
+    late = {"flag": "High", "result_value": 400.0, "date": day}
+    tables = clinic.tables() | {
+        "subscriptions": [clinic.subscription()] * 2,
+        "lab_results": [
+            clinic.lab("old", received_at=just_before),
+            clinic.lab("new", **late, received_at=refresh),
+            clinic.lab("new", **late, received_at=refresh + timedelta(days=1)),
+        ],
+        "clinical_visits": [
+            clinic.visit("v1", day - timedelta(days=90), received_at=just_before),
+            clinic.visit("v2", day + timedelta(days=9), status="No-Show", received_at=refresh),
+        ],
+    }
+    times = [just_before - timedelta(hours=6), just_before, refresh]
+    times += [refresh + timedelta(days=days) for days in (1, 2)]
+    questions = [
+        {"question_id": key, "patient_token": token("1"), "asked_at": time}
+        for key, time in enumerate(times)
+    ]
+    questions.append({"question_id": 9, "patient_token": "unknown", "asked_at": refresh})
+    source = write_sources(tmp_path, **tables, questions=questions)
+    old = date(2024, 9, 15), "Estradiol 162 pg/mL [IN THERAPEUTIC TARGET 100-200]"
+    new = day, "Estradiol 400 pg/mL [High — outside target]"
+    assert tuples(queries.question_context_replay(spark, source)) == [
+        (0, datetime(2024, 11, 9, 6), None, None, None, None, 0),
+        (1, datetime(2024, 11, 9, 6), None, None, None, None, 1),
+        (2, refresh, *old, 2, 0, 1),
+        (3, datetime(2024, 11, 11, 6), *new, 0, 2, 1),
+        (4, datetime(2024, 11, 12, 6), *new, 0, 2, 0),
+        (9, refresh, None, None, None, None, None),
+    ]
+
+
+def test_replay_equals_the_mart_built_from_the_rows_known_then(spark, any_folder, tmp_path):
+    refresh = datetime(2024, 12, 20, 6)
+    tables = {name: records(any_folder, name) for name in (*FEEDS, "state_policy")}
+    known = {
+        name: [row for row in rows if row.get("received_at", datetime.min) < refresh]
+        for name, rows in tables.items()
+    }
+    then = Extract(spark, write_sources(tmp_path / "known", **known), refresh.date())
+    expected = sorted(set(tuples(then["patient_context_mart"], "patient_token", *ACTIVITY_COLUMNS)))
+    times = [refresh + timedelta(hours=hour) for hour in range(24)]
+    questions = [
+        {"question_id": key, "patient_token": row[0], "asked_at": times[key % 24]}
+        for key, row in enumerate(expected)
+    ]
+    source = write_sources(tmp_path / "all", **tables, questions=questions)
+    assert_same_rows(
+        queries.question_context_replay(spark, source).drop("unseen_abnormal"),
+        [(key, refresh, *row[1:]) for key, row in enumerate(expected)],
+    )

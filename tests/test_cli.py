@@ -35,12 +35,13 @@ def test_from_files_to_a_cited_answer(spark, tmp_path):
 
     assert main(["refresh", source, warehouse, "--as-of", "2024-12-31"]) == 0
     assert main(["index", str(documents), collections]) == 0
-    assert main(["answer", source, warehouse, collections, answers, "--instalments", "1"]) == 0
+    assert main(["answer", source, warehouse, collections, answers, "--profile", "strict"]) == 0
 
     (stored,) = StoredTable(spark, answers).read().collect()
     assert stored.human_message == "<PERSON>: estradiol target?"
     assert clinic.SUMMARY in stored.system_message
-    assert stored.answer == 'The guideline says: "Keep estradiol near its target." [Page 1]'
+    quote = '"Keep estradiol near its target."'
+    assert stored.answer == f"The guideline says: {quote} [guide.txt, page 1]"
 
     statement = """SELECT rag_context_text, labs_overdue_90d FROM patient_context_mart
                    JOIN vw_clinical_dashboard USING (patient_token)"""
@@ -54,11 +55,13 @@ def test_a_failed_check_sets_the_exit_status(spark, awkward_folder, tmp_path, ca
     assert "checks failed on bronze_patients" in capsys.readouterr().err
 
 
-def test_generated_feeds_can_be_queried(spark, tmp_path):
-    source, output = str(tmp_path / "in"), str(tmp_path / "out")
-    assert main(["generate", source, "--patients", "30"]) == 0
-    assert main(["query", "patient_context_mart", source, "--output", output]) == 0
-    assert pq.read_table(output)["rag_context_text"].drop_null().length() == 30
+def test_replaced_versions_are_listed_for_expiry(spark, tmp_path, capsys):
+    table = StoredTable(spark, f"{tmp_path}/gold/numbers")
+    for _ in range(3):
+        table.replace(spark.range(1))
+    assert main(["unused", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.split() == table.unused_folders()
+    assert len(table.unused_folders()) == 2
 
 
 def test_a_query_can_be_given_another_date(spark, tmp_path):

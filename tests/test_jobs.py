@@ -2,7 +2,8 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from carestrata.definitions import definition
 from carestrata.plans import queries
+from carestrata.plans.erasure import QUESTION_LOG, deleted_patients, erase_patients
 from carestrata.plans.load import load_raw
 from carestrata.plans.refresh import check_results, refresh_warehouse
 from carestrata.plans.release import build_release, quarantine
 from carestrata.plans.runs import RunInProgressError, RunLog
 from carestrata.plans.views import publish_views
 from carestrata.quality.rules import BRONZE_RULES
+from carestrata.serving.panels import for_tokens
 from carestrata.sources.schemas import FEEDS
 from carestrata.warehouse.catalog import Extract, Warehouse
 from carestrata.warehouse.models import BUILD_ORDER, warehouse_models
@@ -27,6 +30,8 @@ from tests.support import (
     assert_same_rows,
     duckdb_over,
     records,
+    rows_scanned,
+    token,
     tuples,
     write_sources,
 )
@@ -198,3 +203,84 @@ def test_views_hide_identifiers_and_can_be_shared_between_sessions(spark, source
         view = spark.newSession().sql(f"SELECT * FROM global_temp.{name}")
         assert not {"patient_id_raw", "birth_date"} & set(view.columns)
         assert view.count() > 0
+
+
+def test_another_session_reads_the_new_rows_by_name_after_a_refresh(
+    spark, source, awkward_folder, warehouse
+):
+    refresh_warehouse(spark, source, warehouse.root, AS_OF, rules=(), catalog_name="clinic")
+    summaries = spark.newSession().table("clinic_mart.patient_context_mart")
+    assert tuples(summaries, "rag_context_text") == [(clinic.SUMMARY,)]
+
+    refresh_warehouse(spark, awkward_folder, warehouse.root, AS_OF, rules=())
+    session = spark.newSession()
+    views = session.catalog.listTables("clinic_bi")
+    assert [view.tableType for view in views] == ["VIEW"] * 3
+    for view in views:
+        rows = session.sql(f"SELECT * FROM clinic_bi.{view.name}")
+        assert_matches_sql(rows, definition(view.name.removeprefix("vw_")), awkward_folder)
+    facts = session.table("clinic_gold.fact_visits").drop("_loaded_at")
+    assert_matches_sql(facts, definition("fact_visits"), awkward_folder)
+
+
+def test_the_catalog_shows_the_rows_of_each_run(spark, awkward_folder, tmp_path):
+    def came_early(row: dict) -> bool:
+        return row.get("received_at", datetime.min) < datetime(2024, 12, 1)
+
+    early = {t: filter(came_early, records(awkward_folder, t)) for t in (*FEEDS, "state_policy")}
+    expected = []
+    for run, folder in enumerate([write_sources(tmp_path, **early), awkward_folder], 1):
+        with duckdb_over(folder) as connection:
+            models = connection.sql(definition("daily_warehouse_refresh")).fetchall()
+            views = connection.sql(definition("bi_views_publish")).fetchall()
+        expected += [(run, layer, name, "table", rows, None) for name, layer, rows, *_ in models]
+        expected += [(run, "bi", name, "view", rows, headline) for name, rows, _, headline in views]
+    assert_same_rows(queries.warehouse_catalog_publish(spark, awkward_folder), expected)
+
+
+def test_one_patient_or_one_year_is_read_from_part_of_the_stored_facts(spark, warehouse):
+    columns = ["sha2(string(id % 5000), 256) AS patient_token", "2022 + id % 3 AS lab_year"]
+    facts = spark.range(600_000, numPartitions=1).selectExpr(*columns)
+    warehouse.store(MODELS["fact_lab_results"], facts, datetime(2025, 1, 1))
+    stored = warehouse["fact_lab_results"]
+    assert stored.columns == [*facts.columns, "_loaded_at"]
+    assert 120 <= rows_scanned(for_tokens(stored, [token("7")])) <= 600_000 / 5
+    assert rows_scanned(stored.where("lab_year = 2023").groupBy().count()) == 200_000
+
+
+def test_an_erased_patient_is_in_no_file_and_stays_out(spark, tmp_path, warehouse):
+    tables = clinic.tables()
+    for feed in FEEDS:
+        tables[feed] += [tables[feed][0] | {"patient_id": key} for key in ("gone", "gone", None)]
+    changes = [("gone", "upsert"), ("gone", "delete"), ("1", "delete"), ("1", "upsert")]
+    changes.append((None, "delete"))
+    messages = [
+        {"update_id": n, "changed_at": datetime(2025, 1, 2), "patient_id": key, "change_kind": kind}
+        for n, (key, kind) in enumerate(changes)
+    ]
+    questions = [{"patient_token": it} for it in (token("gone"), token("1"), None)]
+    source = write_sources(tmp_path / "in", **tables, patient_updates=messages, questions=questions)
+    extract = Extract(spark, source)
+
+    def files_that_mention(value: str) -> set[str]:
+        files = Path(warehouse.root).rglob("*.parquet")
+        found = (file for file in files if repr(value) in repr(pq.read_table(file).to_pydict()))
+        return {file.relative_to(warehouse.root).parts[1] for file in found}
+
+    refresh_warehouse(spark, source, warehouse.root, AS_OF, rules=())
+    warehouse.table(QUESTION_LOG).replace(extract["questions"])
+    of_an_earlier_run = Path(warehouse.root, "raw/patients/data/00000000-earlier")
+    of_an_earlier_run.mkdir()
+    deleted = deleted_patients(extract["patient_updates"])
+    erasure = erase_patients(warehouse, deleted, AS_OF)
+    report = {name: counts for name, *counts in erasure.report.collect()}
+    assert len(report) == 18
+    assert report["patients"] == [4, 2, 1] and report["fact_lab_results"] == [12, 4, 1]
+    assert report["questions"] == [3, 2, 1] and report["dim_state_policy"] == [2, 2, 0]
+    assert erasure.folders_to_expire == [str(of_an_earlier_run)] and of_an_earlier_run.exists()
+    assert not files_that_mention("gone") and files_that_mention(token("gone")) == {"erasures"}
+
+    refresh_warehouse(spark, source, warehouse.root, AS_OF, rules=())
+    again = erase_patients(warehouse, deleted, AS_OF).report
+    assert_same_rows(again, [(name, after, after, 0) for name, (_, after, _) in report.items()])
+    assert warehouse.erasures().read().count() == 1
