@@ -54,7 +54,8 @@ class Layout:
 
 
 def _exchange(name: str, asked: Sequence[str], answered: str) -> Layout:
-    return Layout(name, [asked[0], answered], [_SYSTEM, Turn(asked, "user"), Turn([answered], "assistant")])
+    turns = [_SYSTEM, Turn(asked, "user"), Turn([answered], "assistant")]
+    return Layout(name, [asked[0], answered], turns)
 
 
 _SYSTEM = Turn(["system", "system_prompt"], "system", optional=True)
@@ -100,7 +101,8 @@ def canonical_turns(
 
     def convert(texts: pa.Array) -> list:
         selected: dict[str, Layout | None] = {}
-        return list(zip(*(_convert(text.as_py(), layouts, selected) for text in texts), strict=True))
+        rows = (_convert(text.as_py(), layouts, selected) for text in texts)
+        return list(zip(*rows, strict=True))
 
     schema = f"fingerprint string, layout string, turns {TURNS}"
     return with_fields(records, computed(convert, schema, text_or_empty(record)))

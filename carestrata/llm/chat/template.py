@@ -26,7 +26,7 @@ class ChatTemplate:
 
     A turn of any other role is written with the three ``other`` markers around its role and text.
     Within texts and roles, a backslash is doubled, and every marker gets one after its first
-    character: ``[INST]`` becomes ``[\INST]``. No text can thus pose as a turn or as a special token.
+    character: ``[INST]`` becomes ``[\INST]``. No text can thus pose as a turn or a special token.
     """
 
     start: str = "<s>"
@@ -37,7 +37,7 @@ class ChatTemplate:
     def __post_init__(self):
         openers = [self.start, self.other[0], *(opener for opener, _ in self.markers.values())]
         if len(set(openers)) < len(openers) or not all(map(_MARKER_FORM.fullmatch, self._all)):
-            raise ValueError("markers must be names in brackets, and each role needs its own opener")
+            raise ValueError("markers must be names in brackets, and no two openers alike")
 
     def apply(self, conversations: DataFrame, *, turns: str = "turns") -> DataFrame:
         """Add the ``formatted`` text of an array of turns, each with a ``role`` and a ``text``.
@@ -46,7 +46,8 @@ class ChatTemplate:
         ``start`` and exclusive ``end`` in code points. A null role or text is empty. No turns give
         just the start marker, and a null array gives null in both columns.
         """
-        return with_fields(conversations, let(F.transform(column(turns), self._marked), self._joined))
+        marked = F.transform(column(turns), self._marked)
+        return with_fields(conversations, let(marked, self._joined))
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, exactly as they went in."""
@@ -86,12 +87,12 @@ class ChatTemplate:
 
     def _marked(self, turn: Column) -> Column:
         role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
-        opener, closer = (
-            _lookup({name: pair[side] for name, pair in self.markers.items()})[role] for side in (0, 1)
-        )
+        opener = _lookup({name: opener for name, (opener, _) in self.markers.items()})[role]
+        closer = _lookup({name: closer for name, (_, closer) in self.markers.items()})[role]
         before_role, after_role, after_text = map(F.lit, self.other)
+        named_role = F.concat(before_role, self.escape(role), after_role)
         return F.struct(
-            F.coalesce(opener, F.concat(before_role, self.escape(role), after_role)).alias("opener"),
+            F.coalesce(opener, named_role).alias("opener"),
             self.escape(text).alias("text"),
             F.coalesce(closer, after_text).alias("closer"),
             (role == self.trained_role).alias("trained"),

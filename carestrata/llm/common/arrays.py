@@ -18,7 +18,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def before_each(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+def before_each(
+    values: Column, combine: Callable[[Column, Column], Column] = operator.add
+) -> Column:
     """For each integer of an array, those before it combined, starting from 0.
 
     Appending to an array copies it, so the work is done in blocks and then across them.

@@ -8,7 +8,8 @@ from numpy.typing import DTypeLike
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One Arrow byte string per sequence, without copying the values."""
     offsets = pa.array(np.asarray(bounds, np.int64) * values.itemsize, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    buffers = [None, offsets.buffers()[1], data]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 

@@ -32,7 +32,8 @@ class Words:
     """The words of a batch of texts, end to end. Text ``n`` has those from ``bounds[n]`` on."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, rule: WordRule):
-        self.data, self.text_offsets = from_binary(pc.ascii_lower(texts) if rule.fold_case else texts)
+        texts = pc.ascii_lower(texts) if rule.fold_case else texts
+        self.data, self.text_offsets = from_binary(texts)
         is_word_byte = bytes(code not in rule.separators for code in range(256))
         inside = np.frombuffer(self.data.tobytes().translate(is_word_byte), bool)
         follows_word = np.concatenate(([False], inside))

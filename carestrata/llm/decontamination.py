@@ -107,7 +107,8 @@ class _BenchmarkPart:
         words = Words(texts, _RULE)
         symbols = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
         origin = words.bounds[_list_numbers(earlier_hits)]
-        hit = words.covered(*(origin + edge.to_numpy() for edge in earlier_hits.flatten().flatten()))
+        starts, stops = (origin + edge.to_numpy() for edge in earlier_hits.flatten().flatten())
+        hit = words.covered(starts, stops)
         quoting, quoted = [_list_numbers(earlier_items)], [earlier_items.flatten()]
         for search, items_of_pattern in self._searches:
             starts, patterns = search.find(symbols)

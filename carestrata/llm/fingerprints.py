@@ -79,22 +79,24 @@ def locate_edits(pairs: DataFrame, old: str, new: str, *, key: str = "doc_id") -
     The search descends only into branches whose hash the other tree lacks, so text that was merely
     moved or repeated is no edit. Each row has the ``key``, the ``change`` (``removed`` from the old
     text or ``added`` to the new one), the numbers from 0 of its ``section``, ``paragraph`` and
-    ``sentence`` within their parents, and its ``start`` and exclusive ``end`` in code points. A null
-    tree counts as an empty text, and rows that share a key are compared each by itself.
+    ``sentence`` within their parents, and its ``start`` and exclusive ``end`` in code points. A
+    null tree counts as an empty text, and rows that share a key are compared each by itself.
     """
     trees = pairs.select(*map(column, (key, old, new))).toDF("key", "removed", "added")
-    changed = with_serial(trees.where(~F.col("removed.hash").eqNullSafe(F.col("added.hash"))), "pair")
+    differ = ~F.col("removed.hash").eqNullSafe(F.col("added.hash"))
+    changed = with_serial(trees.where(differ), "pair")
     nodes = changed.unpivot(["pair", "key"], ["removed", "added"], "change", "node")
     nodes = nodes.repartition("pair").withColumn("start", F.lit(0))
     same_hash = Window.partitionBy("pair", "node.hash")
+    one_sided = F.min("change").over(same_hash) == F.max("change").over(same_hash)
+    children, child = F.col("node.children"), F.col("child")
+    placed = F.arrays_zip(children.alias("node"), before_each(children["length"]).alias("offset"))
     for level in LEVELS:
-        children = F.col("node.children")
-        placed = F.arrays_zip(children.alias("node"), before_each(children["length"]).alias("offset"))
         nodes = (
             nodes.select("*", F.posexplode(placed).alias(level, "child"))
-            .withColumns({"node": F.col("child.node"), "start": F.col("start") + F.col("child.offset")})
+            .withColumns({"node": child["node"], "start": F.col("start") + child["offset"]})
             .drop("child")
-            .withColumn("one_sided", F.min("change").over(same_hash) == F.max("change").over(same_hash))
+            .withColumn("one_sided", one_sided)
             .where("one_sided")
         )
     end = (F.col("start") + F.col("node.length")).alias("end")
@@ -116,8 +118,10 @@ def _sections(paragraphs: Column, nodes: Column) -> Column:
         return F.when(ends, n + 1)
 
     def cut(bounds: Column) -> Column:
-        ends = F.slice(bounds, 2, F.size(bounds))
-        return F.transform(ends, lambda end, n: _parent(F.slice(nodes, bounds[n] + 1, end - bounds[n])))
+        def section(end: Column, n: Column) -> Column:
+            return _parent(F.slice(nodes, bounds[n] + 1, end - bounds[n]))
+
+        return F.transform(F.slice(bounds, 2, F.size(bounds)), section)
 
     ends = F.filter(F.transform(paragraphs, end_after), lambda end: end.isNotNull())
     return let(F.concat(F.array(F.lit(0)), ends), cut)

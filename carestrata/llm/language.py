@@ -64,7 +64,8 @@ class Hyperspace:
         in_word = (kinds == ord("L")) | (kinds == ord("M"))
         counts = np.concatenate(([True], in_word[1:] | in_word[:-1]))
         codes = np.where(in_word, codes, _SPACE)[counts].astype(np.uint64)
-        grams = np.sort((codes[:-2] << _CODE_POINT_BITS | codes[1:-1]) << _CODE_POINT_BITS | codes[2:])
+        pairs = codes[:-2] << _CODE_POINT_BITS | codes[1:-1]
+        grams = np.sort(pairs << _CODE_POINT_BITS | codes[2:])
         return grams[np.concatenate(([True], grams[1:] != grams[:-1]))]
 
     def bind(self, trigrams: np.ndarray) -> np.ndarray:

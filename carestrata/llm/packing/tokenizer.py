@@ -2,9 +2,9 @@
 
 That library encodes about a megabyte a second, mostly words that it has seen before. A byte-level
 BPE never merges across the space before a word, so texts are cut there, and each distinct segment
-is encoded once. Ordinary segments go through ``tiktoken`` with the same vocabulary, all in one call.
-Whatever the two could treat differently stays with ``tokenizers``: added tokens, characters from
-U+0800 on, whose classes depend on the Unicode version, and every other kind of tokenizer.
+is encoded once. Ordinary segments go through ``tiktoken`` with the same vocabulary, all in one
+call. Whatever the two could treat differently stays with ``tokenizers``: added tokens, characters
+from U+0800 on, whose classes depend on the Unicode version, and every other kind of tokenizer.
 """
 
 import json
@@ -60,7 +60,8 @@ class BulkTokenizer:
         is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = pc.dictionary_encode(to_binary(data, cuts))
-        ids, bounds = from_binary(self._segments(segments.dictionary).take(segments.indices), TOKEN_ID)
+        encoded = self._segments(segments.dictionary).take(segments.indices)
+        ids, bounds = from_binary(encoded, TOKEN_ID)
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
     def _segments(self, segments: pa.Array) -> pa.Array:
@@ -131,6 +132,7 @@ def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
     hidden = [code for code in range(256) if code not in visible]
     byte_of = {chr(code): code for code in visible}
     byte_of |= {chr(256 + n): code for n, code in enumerate(hidden)}
-    if not byte_of.keys() <= vocabulary.keys() or any(np.diff([vocabulary[t] for t in merged]) <= 0):
+    ascend = all(np.diff([vocabulary[token] for token in merged]) > 0)
+    if not ascend or not byte_of.keys() <= vocabulary.keys():
         return None
     return {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}

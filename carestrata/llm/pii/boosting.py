@@ -35,7 +35,7 @@ class BoostedTrees:
         learning_rate: float = 0.3,
         penalty: float = 1.0,
     ) -> Self:
-        """Lower the logistic loss by Newton steps, given the label counts per distinct feature set."""
+        """Lower the logistic loss by Newton steps, given the label counts of each feature set."""
         bits = features[:, None] >> np.arange(_FEATURE_BITS) & 1
         margins, all_tests, all_leaves = np.zeros(len(features)), [], []
         for _ in range(trees):

@@ -65,6 +65,9 @@ _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _LABEL = r"[A-Za-z0-9-]++"
 _AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+_CARD_GROUPS = r"\d{4}(?:(?:[ .-]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"
+_COUNTRY = r"(?:\+\d{1,3}[ .-]?|1[ .-])"
+_PHONE_GROUPS = r"(?:\(\d{2,4}\)|\d{3,4})(?:[ .-]?\d{3,4}){2}"
 
 # Each group of generators runs only on texts in which the short pattern before it occurs.
 GENERATORS = {
@@ -77,12 +80,8 @@ GENERATORS = {
         Generator("card", r"[0-9](?:[ -]?[0-9])++", _passes_luhn, base=True),
         Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_phone_length, base=True),
         Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!\w)"),
-        Generator("card", r"(?<!\d)\d{4}(?:(?:[ .-]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)", _passes_luhn),
-        Generator(
-            "phone",
-            r"(?<![\w+])(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{2,4}\)|\d{3,4})(?:[ .-]?\d{3,4}){2}(?!\w)",
-            _has_phone_length,
-        ),
+        Generator("card", rf"(?<!\d){_CARD_GROUPS}(?!\d)", _passes_luhn),
+        Generator("phone", rf"(?<![\w+]){_COUNTRY}?{_PHONE_GROUPS}(?!\w)", _has_phone_length),
         Generator("ssn", r"(?<![\w-])\d{3}[ -]?\d{2}[ -]?\d{4}(?![\w-])"),
         Generator("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
         Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+={0,2}"),
@@ -96,10 +95,10 @@ def candidates(text: Column) -> Column:
     Each has its ``kind``, ``start`` and exclusive ``end`` in code points, its ``value``, whether it
     was ``checked`` successfully and is a ``base`` span, and the context ``before`` and ``after``.
     """
-    searches = [
-        F.when(text.rlike(sign), F.array(*(_search(text, one) for one in group))).otherwise(F.array())
-        for sign, group in GENERATORS.items()
-    ]
+    searches = []
+    for sign, group in GENERATORS.items():
+        searched = F.array(*(_search(text, generator) for generator in group))
+        searches.append(F.when(text.rlike(sign), searched).otherwise(F.array()))
     successful = F.filter(F.concat(*searches), lambda search: search.isNotNull())
     return F.flatten(F.transform(successful, _placed))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -31,12 +32,13 @@ class PiiDetector:
     def fit(
         cls, annotated: DataFrame, *, recall_weight: float = 2.0, max_feature_sets: int = 100_000
     ) -> Self:
-        """Learn from rows of ``text`` and its true ``spans``, each a ``kind``, ``start`` and ``end``.
+        """Learn from rows of ``text`` and its true ``spans``, each with kind, start and end.
 
         A candidate is right if it equals one of the spans. Rows with null spans are not used. Two
         thirds of the texts train the trees. The others set each kind's threshold to the best
-        F-score, with recall ``recall_weight`` times as important as precision. Candidates are counted
-        by their distinct features, and each step fetches the ``max_feature_sets`` commonest.
+        F-score, with recall ``recall_weight`` times as important as precision. Candidates are
+        counted by their distinct features, and each step fetches the ``max_feature_sets``
+        commonest.
         """
         texts = annotated.select(text_or_empty("text").alias("text"), "spans").dropna()
         held_out = (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0).alias("held_out")
@@ -47,9 +49,8 @@ class PiiDetector:
             same_place = (span["start"] == it["start"]) & (span["end"] == it["end"])
             return same_place & (span["kind"] == it["kind"])
 
-        described = proposed.select(
-            "held_out", "it.kind", features(it).alias("bits"), F.exists("spans", is_same).alias("right")
-        )
+        right = F.exists("spans", is_same).alias("right")
+        described = proposed.select("held_out", "it.kind", features(it).alias("bits"), right)
         counts = [F.count_if("right").alias("positives"), F.count("*").alias("total")]
         counted = store(described.groupBy("held_out", "kind", "bits").agg(*counts))
 
@@ -70,7 +71,7 @@ class PiiDetector:
         whether it is a ``base`` span. Base spans always stay, even where they overlap. Any other
         needs a score above its kind's threshold, and must not lie within another span.
         """
-        thresholds = F.create_map(*(F.lit(part) for pair in self.thresholds.items() for part in pair))
+        thresholds = F.create_map(*map(F.lit, chain(*self.thresholds.items())))
 
         def scored(candidate: Column) -> Column:
             score = let(features(candidate), self.trees.probability).alias("score")
@@ -80,7 +81,8 @@ class PiiDetector:
         proposed = F.transform(candidates(F.coalesce(text, F.lit(""))), scored)
         taken = F.filter(proposed, lambda it: it["base"] | (it["score"] > thresholds[it["kind"]]))
         kept = let(_widest_first(taken), lambda spans: _outermost(spans, lambda it: it["base"]))
-        return _sorted(kept, lambda it: [it["start"], F.array_position(F.lit(list(KINDS)), it["kind"])])
+        kinds = F.lit(list(KINDS))
+        return _sorted(kept, lambda it: [it["start"], F.array_position(kinds, it["kind"])])
 
     def detect(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Add the :meth:`spans` of each text as ``pii``. Nothing is shuffled."""
@@ -99,7 +101,7 @@ def redacted(text: Column, spans: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), outer["end"]).alias("start")
         ends = F.concat(outer["start"], F.array(F.length(text))).alias("end")
         gaps = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-        tags = F.transform(outer["kind"], lambda kind: F.concat(F.lit("<"), F.upper(kind), F.lit(">")))
+        tags = F.transform(outer["kind"], lambda kind: F.format_string("<%s>", F.upper(kind)))
         pieces = F.zip_with(excerpts(text, gaps), tags, lambda gap, tag: F.concat_ws("", gap, tag))
         return F.array_join(pieces, "")
 

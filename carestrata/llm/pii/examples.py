@@ -1,4 +1,4 @@
-"""Annotated sentences to train on where no reviewed texts exist. Every value in them is random."""
+"""Annotated sentences to train on where nobody has marked real ones. All their values are random."""
 
 import random
 import string
@@ -51,7 +51,11 @@ _PERSONAL = {
         ["(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "+1 (###) ###-####"],
         ["##########", "0## #### ####", "0### ### ###", "### ### ####"],
     ),
-    "ssn": (["SSN {}", "social security number: {}"], ["###-##-####"], ["#########", "### ## ####"]),
+    "ssn": (
+        ["SSN {}", "social security number: {}"],
+        ["###-##-####"],
+        ["#########", "### ## ####"],
+    ),
     "iban": (
         ["IBAN {}", "account: {}", "transfer to {}"],
         ["DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "FR" + "#" * 25],
@@ -86,7 +90,8 @@ def invented_examples(spark: SparkSession, per_form: int = 12, seed: int = 0) ->
         lead, trail = phrase.split("{}")
         before, value = _filled("~~~~~ ~~~ ", rng) + lead, _filled(form, rng)
         spans = [(kind, len(before), len(before) + len(value))] if kind else []
-        return before + value + trail + _filled(rng.choice([" ~~~~", ". ~~", ", ~~~", ""]), rng), spans
+        after = trail + _filled(rng.choice([" ~~~~", ". ~~", ", ~~~", ""]), rng)
+        return before + value + after, spans
 
     rows = [
         example(kind, phrase, form)

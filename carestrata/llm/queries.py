@@ -41,9 +41,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
 
+    def entry(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(entries, ",")
+        return F.array_join(F.transform(spans, entry), ",")
 
     return found.select(
         "doc_id",

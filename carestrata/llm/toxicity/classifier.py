@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.common.batches import computed, text_or_empty
+from carestrata.llm.common.batches import computed, text_or_empty, with_fields
 from carestrata.llm.common.storing import store
 from carestrata.llm.near_duplicates import Similarity
 from carestrata.llm.toxicity.label_model import LabelModel
@@ -96,7 +96,7 @@ def score_toxicity(
 
     learned = learn_lexicons(_examples(rows, known, examples_per_label))
     voters = Voters({**lexicons, **learned}, patterns)
-    evidence = store(rows.select("key", voters.evidence(F.col("text")).alias("it")).select("key", "it.*"))
+    evidence = store(with_fields(rows, voters.evidence(F.col("text"))).drop("text"))
     model = ToxicityModel.fit(voters, lookup_join(evidence, known, "key"))
     return evidence.select("key", model.probability(F.col("features"))).toDF(key, "score"), model
 

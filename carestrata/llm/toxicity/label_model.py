@@ -29,7 +29,9 @@ class LabelModel:
     tables: list[np.ndarray]
 
     @classmethod
-    def fit(cls, votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, steps: int = 100) -> Self:
+    def fit(
+        cls, votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, steps: int = 100
+    ) -> Self:
         """Learn from the distinct rows of ``votes``, and the number of documents that cast each.
 
         ``labelled`` has a row for the documents known to be clean and one for the toxic ones. They

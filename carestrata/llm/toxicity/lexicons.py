@@ -49,7 +49,7 @@ def lower_case_words(texts: pa.Array) -> Words:
 
 
 def terms_of(words: pa.Array) -> Iterator[pa.Array]:
-    """The terms that match each word, from the shortest stem to the word. Null if it is too short."""
+    """The terms that match each word, from its shortest stem to itself; null if it is too short."""
     words = words.view(pa.string())
     lengths = pc.utf8_length(words)
     for length in _STEM_LENGTHS:
@@ -109,4 +109,5 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = pa.table([terms, *counts], ["term", "toxic", "clean"]).drop_null()
             totals = [("toxic", "sum"), ("clean", "sum")]
             summed = table.group_by("term", use_threads=False).aggregate(totals)
-            yield from summed.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"}).to_batches()
+            names = {f"{name}_sum": name for name, _ in totals}
+            yield from summed.rename_columns(names).to_batches()

@@ -14,7 +14,9 @@ from carestrata.llm.toxicity.lexicons import lower_case_words, terms_of
 
 # Turns of phrase and ways of writing that go with abuse, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such an?|nothing but|a complete|an utter|piece of)\b",
+    "name_calling": (
+        r"(?i)\byou(?:'re| are)? (?:such an?|nothing but|a complete|an utter|piece of)\b"
+    ),
     "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|drop dead|nobody (?:likes|wants) you)\b",
     "threat": r"(?i)\b(?:(?:will|gonna|going to) (?:kill|hurt|find|destroy) you|kill yourself)\b",
     "masked_word": r"[A-Za-z][*$#]+[A-Za-z]",
@@ -48,7 +50,7 @@ class Voters:
         self.n_features = len(self._terms) + len(members) * steps + len(patterns)
 
     def evidence(self, text: Column) -> Column:
-        """A struct of all votes as one ``ballot`` number, and the numbers of the ``features`` found."""
+        """A struct of all votes as one ``ballot`` number, and the numbers of the ``features``."""
         return computed(self._read, "ballot bigint, features array<int>", text)
 
     def votes(self, ballots: np.ndarray) -> np.ndarray:
@@ -72,11 +74,13 @@ class Voters:
         hits = np.array([np.bincount(text[row], minlength=len(texts)) for row in listed])
         density = hits / np.maximum(words.counts, 1)
         fired = [np.asarray(pc.match_substring_regex(texts, it)) for it in self._patterns]
-        ballots = np.ravel_multi_index([*(np.minimum(hits, 2) + (density >= _DENSE)), *fired], self.choices)
+        levels = np.minimum(hits, 2) + (density >= _DENSE)
+        ballots = np.ravel_multi_index([*levels, *fired], self.choices)
 
         steps = [hits >= step for step in _HIT_STEPS] + [density >= step for step in _DENSITY_STEPS]
         step, stepped_text = np.nonzero(np.vstack([*steps, *fired]))
         numbers = np.concatenate((narrowest.drop_null(), len(self._terms) + step))
         found = np.unique(np.concatenate((text, stepped_text)) * self.n_features + numbers)
         bounds = np.searchsorted(found, np.arange(len(texts) + 1) * self.n_features)
-        return [ballots, pa.ListArray.from_arrays(bounds, pa.array(found % self.n_features, pa.int32()))]
+        features = pa.array(found % self.n_features, pa.int32())
+        return [ballots, pa.ListArray.from_arrays(bounds, features)]

@@ -27,11 +27,12 @@ def conversations(spark, rows: list):
 
 
 def test_every_layout_gives_the_same_turns(spark):
+    with_model = [("user", "Hi"), ("model", "Hello")]
     records = [
         {"messages": [{"role": role, "content": text} for role, text in EXCHANGE], "id": 1},
         {"messages": [{"role": role, "content": [{"text": text}]} for role, text in EXCHANGE]},
         {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]},
-        {"contents": [{"role": r, "parts": [{"text": t}]} for r, t in (EXCHANGE[0], ("model", "Hello"))]},
+        {"contents": [{"role": role, "parts": [{"text": text}]} for role, text in with_model]},
         {"instruction": "Hi", "input": "", "output": "Hello", "system": None},
         {"instruction": "Hi", "response": "Hello"},
         {"prompt": "Hi", "completion": "Hello"},

@@ -36,7 +36,8 @@ def test_running_sums_and_maxima_across_block_ends(spark):
     arrays = [random.Random(size).choices(range(99), k=size) for size in (0, 1, 127, 128, 129, 600)]
     rows = local_table(spark, [(values,) for values in arrays], "values array<int>")
     values = F.col("values")
-    for own, sums, peaks in rows.select(values, before_each(values), before_each(values, F.greatest)).collect():
+    scanned = rows.select(values, before_each(values), before_each(values, F.greatest))
+    for own, sums, peaks in scanned.collect():
         assert sums == list(accumulate(own, initial=0))[:-1]
         assert peaks == list(accumulate(own, max, initial=0))[:-1]
 
@@ -46,7 +47,8 @@ def test_python_gets_texts_in_chunks_and_results_stay_with_their_rows(spark):
         return [texts, [len(texts)] * len(texts)]
 
     docs = documents(spark, [f"{n:010}" for n in range(200)]).coalesce(1)
-    described = with_fields(docs, computed(describe, "echo string, rows int", F.col("text"), chunk_bytes=50))
+    description = computed(describe, "echo string, rows int", F.col("text"), chunk_bytes=50)
+    described = with_fields(docs, description)
     assert all(row.echo == row.text and row.rows <= 5 for row in described.collect())
 
 
@@ -61,9 +63,9 @@ def test_copies_of_one_row_spread_over_shards_whose_sketches_add_up(spark):
     shards = Shards(documents(spark, ["same"] * 2000, [None] * 2000), "doc_id", "text", 8000)
     sketch, hashes = CountMinSketch(shards.count), np.array([2**64 - 1], np.uint64)
     counted = shards.tally(lambda shard: sketch.of_shard(shard, hashes.repeat(len(shard))))
-    seen = shards.revisit(
-        sketch.merge(counted),
-        lambda shard, answer: pa.table({"rows": [len(shard)], "total": sketch.estimates(hashes, answer).tolist()}),
-        "rows long, total long",
-    ).collect()
+
+    def look_up(shard: pa.Table, answer: pa.Table) -> pa.Table:
+        return pa.table({"rows": [len(shard)], "total": sketch.estimates(hashes, answer).tolist()})
+
+    seen = shards.revisit(sketch.merge(counted), look_up, "rows long, total long").collect()
     assert len(seen) == 9 and all(row.rows < 300 and row.total == 2000 for row in seen)

@@ -44,8 +44,10 @@ def test_hits_equal_trying_every_window_in_any_number_of_parts(spark, part_bytes
     rng = random.Random(0)
     texts = [", ".join(random_words(rng, rng.randrange(50), 6)) for _ in range(100)] + ODD_TEXTS
     items = [(f"i{n % 17}", " ".join(random_words(rng, 2 + n % 6, 6)).upper()) for n in range(25)]
-    items += [items[0], ("blank", "?!"), ("null", None), (None, "w0 w0 w0"), ("wide", "😀\u00a0x\u2003y")]
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), 4, part_bytes=part_bytes)
+    items += [items[0], ("blank", "?!"), ("null", None), (None, "w0 w0 w0")]
+    items.append(("wide", "😀 x y"))
+    docs = documents(spark, texts)
+    found = find_contamination(docs, benchmark(spark, items), 4, part_bytes=part_bytes)
     rows = found.orderBy("doc_id").collect()
     hits = [[n for span in row.hits for n in range(*span)] for row in rows]
     assert [len(own) for own in hits] == [row.n_hit for row in rows]

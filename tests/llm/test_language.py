@@ -9,7 +9,10 @@ from tests.llm.support import documents, with_clashing_columns
 from tests.support import records, tuples
 
 SPACE = Hyperspace()
-GREEK = "Η γλώσσα αυτού του κειμένου δεν υπάρχει στα παραδείγματα, και έτσι κανένα πρότυπο δεν του μοιάζει."
+GREEK = (
+    "Η γλώσσα αυτού του κειμένου δεν υπάρχει στα παραδείγματα, "
+    "και έτσι κανένα πρότυπο δεν του μοιάζει."
+)
 
 
 def labelled(spark, rows: list[tuple]):
@@ -53,7 +56,7 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 
 def test_ties_missing_letters_and_unusable_examples(spark):
-    examples = [("b", "same"), ("a", "same"), ("a", "same"), (None, "same"), ("c", None), ("d", "1")]
+    examples = [(name, "same") for name in ("b", "a", "a", None)] + [("c", None), ("d", "1")]
     profiles = LanguageProfiles.fit(with_clashing_columns(labelled(spark, examples)))
     assert profiles.languages == ("a", "b")
     texts = ["same", None, "", "12 + 3 😀 \u0301", " " * 2_000_000 + "same"]

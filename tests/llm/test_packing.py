@@ -110,8 +110,9 @@ def test_sequences_give_back_every_document_also_odd_and_repeated_ones(spark, bu
     restored = defaultdict(list)
     for _, key, ids in sorted(found, key=lambda it: it[0]):
         restored[key] += ids
-    expected = {key: [*ids_of(text), 0] * keys.count(key) for key, text in zip(keys, texts, strict=True)}
-    assert restored == expected
+    for key, text in zip(keys, texts, strict=True):
+        assert restored[key] == [*ids_of(text), 0] * keys.count(key)
+    assert set(restored) == set(keys)
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])

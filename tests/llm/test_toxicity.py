@@ -67,13 +67,15 @@ def test_seed_voters_alone_tell_abuse_from_odd_and_very_long_texts(spark):
     scores, model = score_toxicity(with_clashing_columns(documents(spark, texts, keys)))
     rows = tuples(scores)
     assert len(rows) == len(texts) and all((score > 0.5) == (key is None) for key, score in rows)
-    later = model.score(with_clashing_columns(documents(spark, ["What a stupid, vile idiot.", None])))
+    unseen = documents(spark, ["What a stupid, vile idiot.", None])
+    later = model.score(with_clashing_columns(unseen))
     assert [score > 0.3 for _, score in tuples(later, "doc_id", "score")] == [True, False]
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "calm"]])
 def test_few_or_no_documents_with_null_and_contradicting_labels(spark, texts):
     marks = [(0, 0), (0, 1), (1, None), (None, 1), (2, 0), (7, 1)]
-    scores, _ = score_toxicity(documents(spark, texts), local_table(spark, marks, "doc_id long, toxic int"))
+    labels = local_table(spark, marks, "doc_id long, toxic int")
+    scores, _ = score_toxicity(documents(spark, texts), labels)
     values = [score for _, score in tuples(scores)]
     assert len(values) == len(texts) and all(0 <= score == values[0] <= 1 for score in values)
