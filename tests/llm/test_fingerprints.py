@@ -51,6 +51,7 @@ def test_likeness_is_the_share_of_text_in_common_sentences(spark):
         ("One. Two. ", "One. Six. ", 0.5),
         ("One. Two. ", "Two. One. ", 1.0),
         ("One. One. ", "One. Eleven. ", 10 / 18),
+        ("😀" * 256 + "a" * 256, "😀" * 256 + "b" * 256, 0.5),
         ("One.", "Two.", 0.0),
         (None, "One.", 0.0),
         (None, "", 1.0),
