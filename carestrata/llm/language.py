@@ -34,8 +34,9 @@ _CODE_POINT_BITS = 21
 _SPACE = ord(" ")
 # Bit counts of this many vectors fit a byte.
 _BUNDLE_ROWS = 255
-# The vectors of a chunk's distinct trigrams are held at once, and some scripts rarely repeat one.
+# These bound the trigram vectors that are held at once, since some scripts rarely repeat a trigram.
 _CHUNK_BYTES = 256 << 10
+_BOUND_AT_ONCE = 1 << 16
 # A text with this many trigrams is long enough to be held to the full `min_score`.
 _TELLING_TRIGRAMS = 100
 
@@ -91,6 +92,16 @@ class Hyperspace:
                 negative += np.einsum("r,rd->d", weights[rows], bits)
         return (len(vectors) if weights is None else weights.sum()) - 2 * negative
 
+    def bundle_texts(self, texts: pa.Array) -> np.ndarray:
+        """The sum of many texts' vectors, for which each distinct trigram is bound only once."""
+        counted = pc.value_counts(pa.chunked_array([self.trigrams(it.as_py()) for it in texts]))
+        grams, counts = (part.to_numpy() for part in counted.flatten())
+        total = np.zeros(self.dimensions, np.int64)
+        for first in range(0, len(grams), _BOUND_AT_ONCE):
+            rows = slice(first, first + _BOUND_AT_ONCE)
+            total += self.bundle(self.bind(grams[rows]), counts[rows])
+        return total
+
     @cached_property
     def _kinds(self) -> np.ndarray:
         """The first letter of each code point's Unicode category."""
@@ -126,10 +137,7 @@ class LanguageProfiles:
             for batch in batches:
                 for language in pc.unique(batch["language"]):
                     texts = batch["text"].filter(pc.equal(batch["language"], language))
-                    grams = pa.chunked_array([space.trigrams(text.as_py()) for text in texts])
-                    grams, counts = (part.to_numpy() for part in pc.value_counts(grams).flatten())
-                    vector = space.bundle(space.bind(grams), counts)
-                    if len(grams):
+                    if (vector := space.bundle_texts(texts)).any():
                         yield pa.record_batch({"language": [language], "vector": [vector]})
 
         examples = docs.select(column(label).cast("string"), text_or_empty(text))
@@ -167,11 +175,14 @@ class LanguageProfiles:
 
         Texts without a letter go, and so do those that score under ``min_score``, as other scripts
         and random characters do. A few words cannot resemble a whole language as much as a page
-        can, so the bar falls with the square root of the trigrams for very short texts.
+        can, so the bar falls with the square root of the trigrams for very short texts. If no
+        language is known, there is nothing to judge by, and every text with a letter stays.
         """
         rows = self.identify(docs.select(F.struct("*").alias("row"), column(text).alias("text")))
-        bar = min_score * F.sqrt(F.least(F.col("n_trigrams") / _TELLING_TRIGRAMS, F.lit(1.0)))
-        recognised = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= bar)
+        n_trigrams = F.col("n_trigrams")
+        leniency = F.sqrt(F.least(n_trigrams / _TELLING_TRIGRAMS, F.lit(1.0)))
+        bar = min_score * leniency if self.languages else 0
+        recognised = (n_trigrams > 0) & (F.col("score") >= bar)
         return rows.where(recognised).select("row.*")
 
     def _nearest(self, texts: pa.Array) -> list:

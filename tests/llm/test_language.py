@@ -65,9 +65,10 @@ def test_ties_missing_letters_and_unusable_examples(spark):
     assert rows == [(None, "a", 1), (1, "und", 0), (1, "und", 0), (2, "und", 0), (3, "a", 1)]
 
 
-def test_without_examples_nothing_is_recognised(spark):
+def test_without_examples_no_language_is_named_and_no_worded_text_is_dropped(spark):
     profiles = LanguageProfiles.fit(labelled(spark, []))
     assert tuples(profiles.identify(documents(spark, ["text"])), "lang_pred") == [("und",)]
+    assert tuples(profiles.keep_recognised(documents(spark, ["text", "42"]))) == [(0, "text")]
     assert profiles.identify(documents(spark, [])).isEmpty()
 
 
