@@ -17,16 +17,16 @@ from carestrata.llm.language import LanguageProfiles
 from carestrata.llm.near_duplicates import drop_near_duplicates
 from carestrata.llm.pii.detector import PiiDetector
 from carestrata.llm.pii.examples import invented_examples
-from carestrata.llm.queries import is_held_out, packing_layout, read_table
+from carestrata.llm.queries import packing_layout, read_table
 from carestrata.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble no language labelled in ``lang``.
 
-    A document's own label plays no part, and may be null.
+    A document's own label may be wrong or null. Without any label, all texts with a letter stay.
     """
-    return LanguageProfiles.fit(docs.where(~is_held_out())).keep_recognised(docs)
+    return LanguageProfiles.fit(docs).keep_recognised(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
