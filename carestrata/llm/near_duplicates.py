@@ -85,6 +85,10 @@ class Similarity:
         """The shingles that sets of these sizes share with any partner."""
         return -(-self.percent * sizes // 100)
 
+    def overlap_of_equals(self, size: int) -> int:
+        """The shingles that two sets of this size have to share."""
+        return -(-2 * self.percent * size // (100 + self.percent))
+
     def required_overlap(self, size: str, other_size: str) -> Column:
         """The shingles that two sets have to share, given the columns of their sizes."""
         both = f"{self.percent} * ({size} + {other_size})"
@@ -130,13 +134,13 @@ def drop_near_duplicates(
     return distinct.join(keepers, "first", "left_semi").select("row.*")
 
 
-def cheapest_matches(frequencies: np.ndarray, shortest_prefix: int, max_matches: int) -> int:
+def cheapest_matches(frequencies: np.ndarray, plain_prefix: int, max_matches: int) -> int:
     """How many prefix matches to require of a set, given its shingles' frequencies in order.
 
     Each match more adds a shingle to the prefix, and with it the other sets that hold the shingle.
     But a candidate then uses up that many hits, so at most ``hits / matches`` are left to verify.
     """
-    hits = np.cumsum(frequencies[: shortest_prefix + max_matches - 1] - 1.0)[shortest_prefix - 1 :]
+    hits = np.cumsum(frequencies[: plain_prefix + max_matches - 1] - 1.0)[plain_prefix - 1 :]
     candidates = hits / np.arange(1, len(hits) + 1)
     return int(np.argmin(hits + candidates * len(frequencies) / _SHINGLES_PER_MATCH)) + 1
 
@@ -193,7 +197,9 @@ def _profile(
     frequencies = frequencies[order]
     unique = np.count_nonzero(frequencies == 1)
     shortest_prefix = len(shingles) - needed + 1
-    matches = cheapest_matches(frequencies, shortest_prefix, similarity.max_matches)
+    # Costs are estimated for partners of the set's own size, which is what near copies have.
+    usual_prefix = len(shingles) - similarity.overlap_of_equals(len(shingles)) + 1
+    matches = cheapest_matches(frequencies, usual_prefix, min(similarity.max_matches, needed))
     return {
         "digest": xxhash.xxh3_128_digest(shingles),
         "shared": shingles[order[unique:]].view(np.int64),
@@ -239,7 +245,8 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _as_others(postings: DataFrame) -> DataFrame:
-    return postings.toDF(*(name if name == "shingle" else f"other_{name}" for name in postings.columns))
+    details = postings.drop("shingle").columns
+    return postings.withColumnsRenamed({name: f"other_{name}" for name in details})
 
 
 def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
@@ -266,14 +273,15 @@ def _contested(postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pairs_across_roots(postings: DataFrame) -> DataFrame:
-    """Pair postings of different components, once. A shingle's main component never meets itself."""
+    """Pair postings of different components, once. The main component never meets itself."""
     outsiders = postings.where(F.col("root") != F.col("main"))
     pairs = many_to_many_left_join(outsiders, _as_others(postings.drop("main")), "shingle")
-    return pairs.where((F.col("other_root") == F.col("main")) | (F.col("other_root") < F.col("root")))
+    other_root = F.col("other_root")
+    return pairs.where((other_root == F.col("main")) | (other_root < F.col("root")))
 
 
 def _reach(side: str, matches: Column) -> Column:
-    """The most that a set can share, if this posting is among a pair's first ``matches`` matches."""
+    """The most that a set can share, if this posting is among the first ``matches`` of a pair."""
     return F.least(f"{side}n_shared", F.col(f"{side}rest") + matches - 1)
 
 
@@ -281,7 +289,7 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     """Count the prefix matches of paired postings, verify the candidates, and link their roots."""
     matches = F.least("matches", "other_matches")
     required = similarity.required_overlap("size", "other_size")
-    # The same pair may come either way round under different shingles.
+    # The same pair may come in either order under different shingles.
     ends = {
         f"{side}{name}": pick(name, f"other_{name}")
         for name in ("node", "root")
