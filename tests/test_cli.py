@@ -39,7 +39,7 @@ def test_from_files_to_a_cited_answer(spark, tmp_path):
 
     (stored,) = StoredTable(spark, answers).read().collect()
     assert stored.human_message == "<PERSON>: estradiol target?"
-    assert clinic.SUMMARY in stored.system_message
+    assert clinic.SUMMARY.replace("2024-09-15", "<DATE_TIME>") in stored.system_message
     quote = '"Keep estradiol near its target."'
     assert stored.answer == f"The guideline says: {quote} [guide.txt, page 1]"
 
