@@ -54,7 +54,9 @@ class Shards:
         return paired.applyInArrow(lambda shard, answer: use(shard, answer), schema)
 
 
-def tally_rows(shard: pa.Table, slices: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+def tally_rows(
+    shard: pa.Table, slices: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
     """Pack a shard's distinct keys and their counts, which come ordered by slice."""
     firsts = np.flatnonzero(np.diff(slices.astype(np.int64), prepend=-1))
     bounds = np.append(firsts, len(keys))
@@ -119,8 +121,12 @@ class CountMinSketch:
         counts = pa.array(from_binary(answer["counts"], _COUNT)[0])
         return counts.take(found).fill_null(1).to_numpy()
 
+    def slice_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The slice in which each hash is counted."""
+        return (hashes >> 32) % np.uint64(self.slices)
+
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) % np.uint64(self.slices)) << 32 | hashes & 0xFFFFFFFF
+        return self.slice_of(hashes) << 32 | hashes & 0xFFFFFFFF
 
     def _least_counters(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         least = np.full(len(keys), np.inf)

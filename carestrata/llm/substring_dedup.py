@@ -22,7 +22,8 @@ from carestrata.llm.common.shards import (
 )
 from carestrata.llm.common.words import WORD_SPANS, WordRule, Words
 
-_DIGEST = np.dtype("V16")
+# A quarter of a window's 128-bit hash picks its slice, and only the rest has to travel there.
+_DIGEST = np.dtype("V12")
 _COLUMNS = ["n_words", "n_removed", "removed", "kept_text"]
 
 
@@ -57,11 +58,12 @@ def remove_repeated_passages(
     def count_suspects(shard: pa.Table, estimates: pa.Table) -> pa.Table:
         windows = _Windows(shard, window)
         suspects = sketch.estimates(windows.hashes, estimates) > 1
-        counted = pc.value_counts(_to_arrow(windows.digests()[suspects]))
-        digests, counts = _from_arrow(counted.field("values")), counted.field("counts").to_numpy()
-        slices = digests.view(np.uint64)[::2] % np.uint64(sketch.slices)
+        digests = windows.digests()[suspects]
+        groups = _group_numbers(digests)
+        _, firsts, counts = np.unique(groups, return_index=True, return_counts=True)
+        slices = sketch.slice_of(windows.hashes[suspects][firsts])
         order = np.argsort(slices)
-        return tally_rows(shard, slices[order], digests[order], counts[order])
+        return tally_rows(shard, slices[order], digests[firsts[order]], counts[order])
 
     def cut(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         windows = _Windows(shard, window)
@@ -74,7 +76,8 @@ def remove_repeated_passages(
         return pa.table(results, ["key", *_COLUMNS])
 
     estimates = sketch.merge(shards.tally(count_all))
-    repeats = repeated_keys(shards.revisit(estimates, count_suspects, TALLY), _DIGEST, _exact_totals)
+    suspects = shards.revisit(estimates, count_suspects, TALLY)
+    repeats = repeated_keys(suspects, _DIGEST, _exact_totals)
     results = f"n_words bigint, n_removed bigint, removed {WORD_SPANS}, kept_text string"
     return shards.revisit(repeats, cut, f"key {shards.key_type}, {results}").toDF(key, *_COLUMNS)
 
@@ -89,13 +92,17 @@ class _Windows:
         self.hashes = self.words.run_hashes(self.starts, self._stops)
 
     def digests(self) -> np.ndarray:
-        """The 128-bit hash of each window."""
-        second_half = self.words.run_hashes(self.starts, self._stops, lane=1)
-        return np.stack((self.hashes, second_half), axis=1).ravel().view(_DIGEST)
+        """The low half of each window's hash, together with a second, independent hash."""
+        second = self.words.run_hashes(self.starts, self._stops, lane=1)
+        return np.rec.fromarrays([self.hashes.astype(np.uint32), second]).view(_DIGEST, np.ndarray)
+
+
+def _group_numbers(digests: np.ndarray) -> np.ndarray:
+    return pc.dictionary_encode(_to_arrow(digests)).indices.to_numpy()
 
 
 def _exact_totals(digests: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    groups = pc.dictionary_encode(_to_arrow(digests)).indices.to_numpy()
+    groups = _group_numbers(digests)
     return np.bincount(groups, weights=counts)[groups]
 
 
