@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 Record = dict[str, Any]
 
+# The paths of the folders that this application has made and not removed yet.
+_own_paths: set[str] = set()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote the same journal entry first."""
@@ -68,6 +71,12 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise ConcurrentWriteError(f"{self.path}/{name} was written by another job")
 
+    def remove_if_own(self) -> None:
+        """Remove the folder with all that is in it, but only if this application made it."""
+        if self.path in _own_paths:
+            self._fs.delete(self._root, True)
+            _own_paths.discard(self.path)
+
     def _child(self, name: str):
         return self._to_path(self._root, name)
 
@@ -78,10 +87,7 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
         self._fs.mkdirs(self._root)
-
-    def remove(self) -> None:
-        """Remove the folder with all that is in it."""
-        self._fs.delete(self._root, True)
+        _own_paths.add(self.path)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""

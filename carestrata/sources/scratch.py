@@ -46,7 +46,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _step_folder.reset(outer)
-        folder.remove()
+        folder.remove_if_own()
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:

@@ -23,9 +23,6 @@ PART = "_part"
 # This many appends are merged into one folder, this many of those into one, and so on.
 _MERGED_AT_ONCE = 16
 
-# The data folders that this application has made, which are the only ones that it may remove.
-_own_folders: dict[str, OwnFolder] = {}
-
 
 class MissingTableError(FileNotFoundError):
     """A table has no published version."""
@@ -103,8 +100,7 @@ class StoredTable:
     def expire_own_folders(self) -> list[str]:
         """Remove the :meth:`unused_folders` that this application wrote, and return the others."""
         for path in self.unused_folders():
-            if path in _own_folders:
-                _own_folders.pop(path).remove()
+            Folder(self.spark, path).remove_if_own()
         return self.unused_folders()
 
     def unpublished_writes(self) -> list[DataFrame]:
@@ -141,7 +137,6 @@ class StoredTable:
     def _write(self, previous: Version, rows: DataFrame) -> str:
         """Write rows to a new folder for the next version, and return its name."""
         folder = OwnFolder(self.spark, f"{self.path}/data", f"{previous.number + 1:08d}")
-        _own_folders[folder.path] = folder
         parts = [PART] if PART in rows.columns else None
         rows.write.parquet(folder.path, mode="append", partitionBy=parts, compression="snappy")
         return folder.path.rpartition("/")[2]
