@@ -20,7 +20,7 @@ from carestrata.operators.frames import column, with_serial
 LEVELS = ("section", "paragraph", "sentence")
 
 _PARAGRAPH = r"[^\n]*+\n[\r\n]*+|[^\n]++"
-# Lists and other text without full stops are cut every 256 characters, so edits still show up close.
+# Lists and other text without full stops are cut every 256 characters, to keep edits local.
 _SENTENCE = r"[^.!?。]{0,256}+[.!?。]++\s*+|[^.!?。]{1,256}+"
 _ENDS_IN_BLANK_LINE = ("\n\n", "\n\r\n")
 # Paragraphs whose hash sorts before this end a section.

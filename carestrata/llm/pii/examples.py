@@ -1,4 +1,4 @@
-"""Annotated sentences to train on where nobody has marked real ones. All their values are random."""
+"""Annotated sentences to train on where nobody has marked real ones. Their values are random."""
 
 import random
 import string

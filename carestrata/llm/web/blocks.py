@@ -19,6 +19,11 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small "
     "span strike strong sub sup time tt u var".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Tags that structure a run of prose instead of opening a container.
+PROSE_TAGS = HEADINGS | set(
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()
+)
 # The open blocks that a start tag ends. Every block ends an open paragraph.
 _ENDED_BY = {
     "li": {"p", "li"},
@@ -39,14 +44,16 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NUMBER = re.compile(r"\d+")
 # Python refuses to read numbers of thousands of digits, and no character has one.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """The way from the root to a block. ``names`` holds the last tag's class, id and role."""
+    """The way from the root to a block. ``names`` holds the last tag's class, id and role.
+
+    The paragraphs of one container share a path, while each container opens a path of its own.
+    """
 
     parent: "TagPath | None" = field(repr=False)
     tag: str
@@ -69,15 +76,17 @@ class _Element(NamedTuple):
 
 
 class Page:
-    """The visible ``blocks`` of a page in order, and all its ``paths``, parents before children.
+    """A page's ``title``, its visible ``blocks`` in order, and its ``paths``, parents first.
 
     Character references are decoded, and white space within a block becomes one space.
     """
 
     def __init__(self, html: str):
         root = TagPath(None, "", "")
+        self.title = ""
         self.blocks: list[Block] = []
-        self._paths = {(None, "", ""): root}
+        self.paths = [root]
+        self._prose_paths: dict[tuple, TagPath] = {}
         self._open = [_Element("", root, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, bool]] = []
@@ -88,17 +97,18 @@ class Page:
             if markup["slash"] and tag != "br":
                 self._end(tag)
             elif tag in _RAW_TEXT and not markup["attributes"].endswith("/"):
-                position = _RAW_TEXT_END[tag].search(html, position).end()
+                end = _RAW_TEXT_END[tag].search(html, position)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[position : end.start()]).split())
+                position = end.end()
             elif tag and tag not in _FRAME:
                 self._start(tag, markup["attributes"])
         self._add_text(html[position:])
         self._end_block()
-        self.paths = list(self._paths.values())
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].unseen:
-            decoded = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
-            self._pieces.append((decoded, self._open[-1].in_link))
+            self._pieces.append((_decoded(text), self._open[-1].in_link))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (tag in _UNSEEN and attributes.endswith("/")):
@@ -119,9 +129,12 @@ class Page:
         while self._open[-1].path.tag in _ENDED_BY.get(tag, ("p",)):
             self._end(self._open[-1].path.tag)
         step = (self._open[-1].path, tag, names)
-        if step not in self._paths:
-            self._paths[step] = TagPath(*step)
-        return self._paths[step]
+        if step in self._prose_paths:
+            return self._prose_paths[step]
+        self.paths.append(TagPath(*step))
+        if tag in PROSE_TAGS:
+            self._prose_paths[step] = self.paths[-1]
+        return self.paths[-1]
 
     def _end(self, tag: str) -> None:
         if tag == "p":
@@ -145,9 +158,13 @@ class Page:
         self._pieces.clear()
 
 
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _described(attributes: str) -> tuple[str, bool]:
-    """An element's names without their serial numbers, and whether it is hidden."""
+    """An element's names, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return _NUMBER.sub("", names), hidden or values.get("aria-hidden") == "true"
+    return names, hidden or values.get("aria-hidden") == "true"

@@ -6,13 +6,12 @@ punctuated than menus or notices (Wu, Li, Hu and Wu, "Web news extraction via pa
 1. *Aggregate* the text length and the punctuation of each path, in total and per block.
 2. *Fuse* these four into one score, lowered for links and for tags that name a side part.
 3. *Smooth* the scores over neighbouring paths, so that the headings, lists and quotations of an
-   article share the score of its paragraphs.
+   article share the score of its paragraphs. Paths far from the headline count for less.
 4. Keep the blocks whose path passes a *threshold*, a share of the page's best score.
 """
 
 import re
-from collections import defaultdict
-from dataclasses import dataclass
+from collections import Counter, defaultdict
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -20,13 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carestrata.llm.common.batches import computed, text_or_empty, with_fields
-from carestrata.llm.web.blocks import Block, Page, TagPath
+from carestrata.llm.web.blocks import HEADINGS, PROSE_TAGS, Block, Page, TagPath
+
+Scores = dict[TagPath, float]
 
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# Tags that structure a run of prose instead of opening a new area of the page.
-_PROSE_TAGS = _HEADINGS | set(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()
-)
 # Tags, and words in a class, id or role, that name the parts around an article.
 _SIDE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _SIDE_WORDS = set(
@@ -37,14 +33,19 @@ _SIDE_WORDS = set(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 # Classes that begin so describe what an element has or is about, not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = ".,;:!?。，、！？؟।"
 
-# What is left of a score under a name of a side part, and outside a declared article.
+# What is left of a score under a name of a side part, outside a declared article, and outside the
+# container of the headline.
 _SIDE_TRUST = 0.001
-_OUTSIDE_TRUST = 0.05
+_OUTSIDE_ARTICLE_TRUST = 0.05
+_OUTSIDE_HEADLINE_TRUST = 0.25
+# The prose under a headline reaches this share of the page's best score. A site's motto does not.
+_LEAST_PROSE_SHARE = 0.25
 # Under this score a page has no article: a suspect name is overruled only by a long text.
 _LEAST_SCORE = 0.05
 
@@ -69,7 +70,9 @@ def main_blocks(html: str, threshold: float = 0.5) -> list[str]:
     for block in page.blocks:
         blocks_of[block.path].append(block)
     ratios = {path: _Ratios.of(blocks) for path, blocks in blocks_of.items()}
-    scores = _smoothed(page, ratios, _places(page))
+    trust = _trust(page)
+    own = {path: fused * unlinked * trust[path] for path, (fused, unlinked) in ratios.items()}
+    scores = _smoothed(page, own, trust)
     bar = max(_LEAST_SCORE, threshold * max(scores.values(), default=0))
 
     def score(block: Block) -> float:
@@ -95,63 +98,98 @@ class _Ratios(NamedTuple):
         return cls(product**0.25, 1 if is_headline else length / sum(len(it.text) for it in blocks))
 
 
-@dataclass
-class _Place:
-    """The ``area`` of the page that a path belongs to, and how far its tags speak for it."""
-
-    area: TagPath
-    trust: float = 1.0
-    in_article: bool = False
-    declared: bool = False
-
-
-def _places(page: Page) -> dict[TagPath, _Place]:
+def _trust(page: Page) -> dict[TagPath, float]:
+    """How far the tags and names along each path allow it to be part of the article."""
     root, *others = page.paths
-    places = {root: _Place(root)}
+    trust, articles = {root: 1.0}, {root: 0}
     for path in others:
-        outer = places[path.parent]
         names = _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", path.names))
-        words = {word.lower() for word in names}
-        declares = path.tag in ("article", "main")
-        is_page_header = "header" in words | {path.tag} and not outer.declared
+        words, outer = {path.tag, *map(str.lower, names)}, path.parent
+        articles[path] = articles[outer] + (path.tag == "article")
+        # An article within an article is a comment on it.
+        is_comment = path.tag == "article" and articles[path] > 1
+        is_page_header = "header" in words and not articles[path] and not words & _ARTICLE_WORDS
         if path.tag == "main":
-            trust = 1.0
+            trust[path] = 1.0
         elif path.tag in _SIDE_TAGS:
-            trust = 0.0
-        elif path.tag == "form" or words & _SIDE_WORDS or is_page_header:
-            trust = outer.trust * _SIDE_TRUST
+            trust[path] = 0.0
+        elif path.tag == "form" or words & _SIDE_WORDS or is_comment or is_page_header:
+            trust[path] = trust[outer] * _SIDE_TRUST
         else:
-            trust = outer.trust
-        area = outer.area if outer.in_article or path.tag in _PROSE_TAGS else path
-        in_article = outer.in_article or path.tag == "article"
-        places[path] = _Place(area, trust, in_article, outer.declared or declares)
-    if any(place.declared and place.trust == 1 for place in places.values()):
-        for place in places.values():
-            place.trust *= 1 if place.declared else _OUTSIDE_TRUST
-    return places
-
-
-def _smoothed(
-    page: Page, ratios: dict[TagPath, _Ratios], places: dict[TagPath, _Place]
-) -> dict[TagPath, float]:
-    """Raise each path to the best score of its area and of the areas around that one.
-
-    The page as a whole passes nothing down. A headline often stands just outside its article's
-    area, so a heading also takes the score of the block after it.
+            trust[path] = trust[outer]
+    return trust
+
+
+def _articles(page: Page, own: Scores, trust: Scores) -> tuple[set[TagPath], float]:
+    """The containers that seem to hold the article, and the trust that is left for all others.
+
+    Without an ``article`` tag, that is the smallest container of both the headline and some prose.
+    """
+    if declared := {path for path in page.paths if path.tag == "article" and trust[path] == 1}:
+        return declared, _OUTSIDE_ARTICLE_TRUST
+    found = _around_headline(page, own, trust)
+    containers = {found} if found.parent else {path for path in page.paths if path.tag == "main"}
+    return containers, _OUTSIDE_HEADLINE_TRUST if containers else 1.0
+
+
+def _around_headline(page: Page, own: Scores, trust: Scores) -> TagPath:
+    """The headline is the longest heading that the page's title quotes, or else the last ``h1``.
+
+    A single paragraph under it is taken for a lead if there is better prose right beside it.
+    """
+    root, trusted = page.paths[0], [block for block in page.blocks if trust[block.path] == 1]
+    paragraphs = Counter(block.path for block in trusted if block.path.tag not in HEADINGS)
+    prose = defaultdict(float, {path: own[path] for path in paragraphs})
+    for path in reversed(page.paths):
+        prose[path.parent] = max(prose[path.parent], prose[path])
+        paragraphs[path.parent] += paragraphs[path]
+
+    def claim(heading: Block) -> int:
+        return 1 + len(heading.text) if heading.text in page.title else heading.path.tag == "h1"
+
+    headings = [block for block in reversed(trusted) if block.path.tag in HEADINGS and claim(block)]
+    found = max(headings, key=claim).path if headings else root
+    while found is not root:
+        is_lead = paragraphs[found] == 1 and prose[found.parent] > prose[found]
+        if prose[found] >= _LEAST_PROSE_SHARE * prose[root] and not is_lead:
+            break
+        found = found.parent
+    return found
+
+
+def _smoothed(page: Page, own: Scores, trust: Scores) -> Scores:
+    """Raise each path to the best score of its container, of like ones, and of those around it.
+
+    All of an article counts as one container, and the page as a whole passes nothing down. A
+    heading may stand just outside, and so also takes the score of the block after it.
     """
-    best: dict[TagPath, float] = defaultdict(float)
-    for path, (fused, unlinked) in ratios.items():
-        place = places[path]
-        best[place.area] = max(best[place.area], fused * unlinked * place.trust)
-    for path in page.paths[1:]:
-        outer, place = places[path.parent], places[path]
-        if outer.trust and (outer.area.parent or place.area is outer.area):
-            passed_down = best[path.parent] * min(1, place.trust / outer.trust)
-            best[path] = max(best[path], passed_down)
-    scores = {path: best[path] for path in ratios}
-
-    trusted = [it.path for it in page.blocks if places[it.path].trust >= _OUTSIDE_TRUST]
+    articles, outside_trust = _articles(page, own, trust)
+    root, *others = page.paths
+    container, first_of_kind = {root: root}, {}
+    for path in others:
+        outer = container[path.parent]
+        if path in articles:
+            container[path] = path
+        elif outer in articles or path.tag in PROSE_TAGS:
+            container[path] = outer
+        else:
+            container[path] = first_of_kind.setdefault((outer, path.tag, path.names), path)
+
+    best: Scores = defaultdict(float)
+    for path, score in own.items():
+        weight = 1 if container[path] in articles else outside_trust
+        best[container[path]] = max(best[container[path]], weight * score)
+    scores = {root: best[root]}
+    for path in others:
+        outer = path.parent
+        passed_down = scores[outer] * min(1, trust[path] / (trust[outer] or 1))
+        if container[path] is container[outer]:
+            scores[path] = passed_down
+        else:
+            scores[path] = max(best[container[path]], passed_down * (container[outer] is not root))
+
+    trusted = [block.path for block in page.blocks if trust[block.path] == 1]
     for after, path in pairwise(reversed(trusted)):
-        if path.tag in _HEADINGS and places[path].trust >= places[after].trust:
+        if path.tag in HEADINGS:
             scores[path] = max(scores[path], scores[after])
     return scores
