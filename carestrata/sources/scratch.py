@@ -24,14 +24,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent.path}/{purpose}-{uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame, max_rows_per_file: int | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, max_rows_per_file: int | None = None, into: OwnFolder | None = None
+) -> DataFrame:
     """Write rows to shared storage and read them back.
 
     This cuts the lineage in a way that survives lost executors, and later steps get column pruning
-    and true size statistics.
+    and true size statistics. Rows that go ``into`` a given folder last as long as that does.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    path = f"{into.path}/rows" if into else scratch_folder(spark, "rows")
     options = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
     rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
