@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from carestrata.sources.filesystem import OwnFolder
 from carestrata.sources.scratch import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, into: OwnFolder | None = None) -> DataFrame:
     """Write rows to the shared checkpoint folder, and have Spark free the shuffles behind them.
 
     Once the rows are stored, not even a lost executor needs those files again. Left alone, they
@@ -17,6 +18,6 @@ def store(rows: DataFrame) -> DataFrame:
     before = conf.get(_FREE_SHUFFLE_FILES)
     conf.set(_FREE_SHUFFLE_FILES, True)
     try:
-        return materialize(rows)
+        return materialize(rows, into=into)
     finally:
         conf.set(_FREE_SHUFFLE_FILES, before)
