@@ -19,6 +19,8 @@ from carestrata.llm.pii.detector import PiiDetector
 from carestrata.llm.pii.examples import invented_examples
 from carestrata.llm.queries import packing_layout, read_table
 from carestrata.session import build_session
+from carestrata.sources.filesystem import OwnFolder
+from carestrata.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +62,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the shared checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, storing each result in the shared checkpoint folder.
+
+    Once a result is stored, the stage's working tables and the result before it are removed.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    results = scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        folder = OwnFolder(spark, results, name)
+        with short_lived_scratch(spark):
+            docs = store(stage(spark, docs, sf_dir), into=folder)
+        if previous:
+            previous.remove_if_own()
+        previous = folder
     return docs
 
 
