@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 
@@ -28,6 +29,23 @@ def from_binary(
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def side_by_side(*arrays: np.ndarray) -> np.ndarray:
+    """For each position, the bytes that all the arrays have there, as one value."""
+    records = np.rec.fromarrays(arrays)
+    return records.view(np.dtype(f"V{records.itemsize}"), np.ndarray)
+
+
+def to_fixed(values: np.ndarray) -> pa.Array:
+    """The bytes of each value as an Arrow byte string, without copying them."""
+    data = pa.py_buffer(values.view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(values.itemsize), len(values), [None, data])
+
+
+def group_numbers(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal where the values' bytes are."""
+    return pc.dictionary_encode(to_fixed(values)).indices.to_numpy()
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where sequences of these sizes start when laid end to end, and where the last one ends."""
     return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)

@@ -1,10 +1,8 @@
-"""Counting runs of words across a whole corpus, without making a row of each one.
+"""Counting runs of words across a whole corpus, a few megabytes of text at a time.
 
-The texts are dealt into *shards* of a few megabytes, and the space of keys is cut into as many
-*slices*. Each shard tallies its own keys and sends every slice its part as one packed row. A slice
-adds up what it receives and tells each shard which of its keys occur more than once. Both kinds of
-group keep their size as the corpus grows, and even a key in every text reaches its slice only once
-per shard. All passes over the shards within one query read the same shuffle.
+The texts are dealt into even *shards*. Each one tallies its own keys, and is visited again with the
+corpus-wide totals of those that repeat. Shards keep their size as the corpus grows, and all passes
+over them within one query read the same shuffle.
 """
 
 import math
@@ -13,21 +11,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.common.batches import text_or_empty
-from carestrata.llm.common.buffers import bounds_of, from_binary, scrambled, to_binary
+from carestrata.llm.common.buffers import scrambled
+from carestrata.llm.common.tallies import TALLY, Counted, RelayedTallies, Tallies, totals_of
 from carestrata.operators.frames import column, with_serial
 
 SHARD_BYTES = 4 << 20
-TALLY = "shard int, slice int, keys binary, counts binary"
 
 _SMALLEST_SHARD_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 32
-_COUNT = np.uint32
+# With more shards, each has under ten keys for a slice, which weigh less than the row around them.
+_MAX_DIRECT_SHARDS = 1 << 16
 
 
 class Shards:
@@ -42,6 +40,16 @@ class Shards:
         shard = F.pmod(F.hash("serial"), F.lit(self.count)).alias("shard")
         self._rows = with_serial(rows, "serial").select(shard, "key", "text")
 
+    def tallies_of(self, key_type: DTypeLike) -> Tallies | RelayedTallies:
+        """The cheaper way to add up keys of this type over that many shards."""
+        if self.count <= _MAX_DIRECT_SHARDS:
+            return Tallies(key_type)
+        return RelayedTallies(key_type, span=math.isqrt(self.count - 1) + 1)
+
+    def sketch(self, **shape: int) -> "CountMinSketch":
+        """A sketch with a slice per shard, and any other ``depth`` or ``width``."""
+        return CountMinSketch(self.count, tallies=self.tallies_of(np.uint32), **shape)
+
     def tally(self, count: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Make :data:`TALLY` rows from each shard."""
         return self._rows.groupBy("shard").applyInArrow(lambda shard: count(shard), TALLY)
@@ -54,43 +62,6 @@ class Shards:
         return paired.applyInArrow(lambda shard, answer: use(shard, answer), schema)
 
 
-def tally_rows(
-    shard: pa.Table, slices: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    """Pack a shard's distinct keys and their counts, which come ordered by slice."""
-    firsts = np.flatnonzero(np.diff(slices.astype(np.int64), prepend=-1))
-    bounds = np.append(firsts, len(keys))
-    return pa.table(
-        {
-            "shard": pa.repeat(shard["shard"][0], len(firsts)),
-            "slice": slices[firsts].astype(np.int32),
-            "keys": to_binary(keys, bounds),
-            "counts": to_binary(counts.astype(_COUNT), bounds),
-        }
-    )
-
-
-def repeated_keys(
-    tallies: DataFrame, key_type: DTypeLike, add_up: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Answer each tally with those of its keys whose total exceeds 1, and with these totals.
-
-    ``add_up`` gets all keys and counts that a slice has received, and returns a total for each.
-    """
-
-    def answer(received: pa.Table) -> pa.Table:
-        keys, bounds = from_binary(received["keys"], key_type)
-        totals = add_up(keys, from_binary(received["counts"], _COUNT)[0])
-        repeated = totals > 1
-        bounds = bounds_of(repeated)[bounds]
-        counts = np.minimum(totals[repeated], np.iinfo(_COUNT).max).astype(_COUNT)
-        packed = [to_binary(keys[repeated], bounds), to_binary(counts, bounds)]
-        answers = pa.table([received["shard"], received["slice"], *packed], received.column_names)
-        return answers.filter(np.diff(bounds) > 0)
-
-    return tallies.groupBy("slice").applyInArrow(answer, TALLY)
-
-
 @dataclass(frozen=True)
 class CountMinSketch:
     """A count-min sketch of 64-bit hashes, with ``depth`` rows of ``width`` counters per slice.
@@ -103,23 +74,22 @@ class CountMinSketch:
     slices: int
     depth: int = 3
     width: int = 1 << 22
+    tallies: Tallies | RelayedTallies = Tallies(np.uint32)
 
     def of_shard(self, shard: pa.Table, hashes: np.ndarray) -> pa.Table:
         """A shard's sketch of these hashes, as :data:`TALLY` rows."""
         addresses, counts = np.unique(self._addresses(hashes), return_counts=True)
-        return tally_rows(shard, addresses >> 32, addresses.astype(np.uint32), counts)
+        counted = Counted(addresses >> 32, addresses.astype(np.uint32), counts)
+        return self.tallies.pack(shard["shard"][0].as_py(), counted)
 
     def merge(self, sketches: DataFrame) -> DataFrame:
         """Add up the shards' sketches, and tell each shard its estimates above 1."""
-        return repeated_keys(sketches, np.uint32, self._least_counters)
+        return self.tallies.repeated(sketches, self._least_counters)
 
     def estimates(self, hashes: np.ndarray, answer: pa.Table) -> np.ndarray:
         """The corpus-wide estimate for each hash that a shard has counted."""
-        keys, bounds = from_binary(answer["keys"], np.uint32)
-        slices = np.repeat(answer["slice"].to_numpy().astype(np.uint64), np.diff(bounds))
-        found = pc.index_in(pa.array(self._addresses(hashes)), pa.array(slices << 32 | keys))
-        counts = pa.array(from_binary(answer["counts"], _COUNT)[0])
-        return counts.take(found).fill_null(1).to_numpy()
+        slices, keys, totals = self.tallies.unpack(answer)
+        return totals_of(pa.array(self._addresses(hashes)), pa.array(slices << 32 | keys), totals)
 
     def slice_of(self, hashes: np.ndarray) -> np.ndarray:
         """The slice in which each hash is counted."""

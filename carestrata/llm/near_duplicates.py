@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from carestrata.llm.common.batches import text_or_empty
 from carestrata.llm.common.buffers import bounds_of, ranges, sums
 from carestrata.llm.common.components import component_roots, to_roots
-from carestrata.llm.common.shards import SHARD_BYTES, CountMinSketch, Shards
+from carestrata.llm.common.shards import SHARD_BYTES, Shards
 from carestrata.llm.common.storing import store
 from carestrata.llm.common.words import WordRule, Words
 from carestrata.operators.frames import column
@@ -169,7 +169,7 @@ def _identity() -> Column:
 
 def _profiles(shards: Shards, similarity: Similarity) -> DataFrame:
     """Count the documents that hold each shingle, and describe every set in that light."""
-    sketch = CountMinSketch(shards.count)
+    sketch = shards.sketch()
     schema = f"key {shards.key_type}, text_hash binary, size bigint, profile {_PROFILE}"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

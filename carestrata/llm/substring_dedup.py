@@ -11,15 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from carestrata.llm.common.buffers import bounds_of, from_binary, owners, ranges, sums, to_binary
-from carestrata.llm.common.shards import (
-    SHARD_BYTES,
-    TALLY,
-    CountMinSketch,
-    Shards,
-    repeated_keys,
-    tally_rows,
+from carestrata.llm.common.buffers import (
+    bounds_of,
+    group_numbers,
+    owners,
+    ranges,
+    side_by_side,
+    sums,
+    to_binary,
+    to_fixed,
 )
+from carestrata.llm.common.shards import SHARD_BYTES, CountMinSketch, Shards
+from carestrata.llm.common.tallies import TALLY, Counted
 from carestrata.llm.common.words import WORD_SPANS, WordRule, Words
 
 # A quarter of a window's 128-bit hash picks its slice, and only the rest has to travel there.
@@ -50,7 +53,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     shards = Shards(docs, key, text, shard_bytes)
-    sketch = CountMinSketch(shards.count, width=sketch_width)
+    sketch, exact = shards.sketch(width=sketch_width), shards.tallies_of(_DIGEST)
 
     def count_all(shard: pa.Table) -> pa.Table:
         return sketch.of_shard(shard, _Windows(shard, window).hashes)
@@ -59,17 +62,15 @@ def remove_repeated_passages(
         windows = _Windows(shard, window)
         suspects = sketch.estimates(windows.hashes, estimates) > 1
         digests = windows.digests()[suspects]
-        groups = _group_numbers(digests)
-        _, firsts, counts = np.unique(groups, return_index=True, return_counts=True)
-        slices = sketch.slice_of(windows.hashes[suspects][firsts])
-        order = np.argsort(slices)
-        return tally_rows(shard, slices[order], digests[firsts[order]], counts[order])
+        slices = sketch.slice_of(windows.hashes[suspects])
+        counted = Counted(slices, digests, np.ones(len(digests))).summed(digests)
+        return exact.pack(shard["shard"][0].as_py(), counted)
 
     def cut(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         windows = _Windows(shard, window)
         words = windows.words
-        confirmed = _to_arrow(_from_arrow(repeats["keys"]))
-        repeated = pc.is_in(_to_arrow(windows.digests()), confirmed).to_numpy(zero_copy_only=False)
+        confirmed = to_fixed(exact.unpack(repeats).keys)
+        repeated = pc.is_in(to_fixed(windows.digests()), confirmed).to_numpy(zero_copy_only=False)
         removed = words.covered(windows.starts[repeated], windows.starts[repeated] + window)
         counts = [words.counts, sums(removed, words.bounds)]
         results = [shard["key"], *counts, words.spans(removed), _without(words, removed)]
@@ -77,7 +78,7 @@ def remove_repeated_passages(
 
     estimates = sketch.merge(shards.tally(count_all))
     suspects = shards.revisit(estimates, count_suspects, TALLY)
-    repeats = repeated_keys(suspects, _DIGEST, _exact_totals)
+    repeats = exact.repeated(suspects, _exact_totals)
     results = f"n_words bigint, n_removed bigint, removed {WORD_SPANS}, kept_text string"
     return shards.revisit(repeats, cut, f"key {shards.key_type}, {results}").toDF(key, *_COLUMNS)
 
@@ -94,15 +95,11 @@ class _Windows:
     def digests(self) -> np.ndarray:
         """The low half of each window's hash, together with a second, independent hash."""
         second = self.words.run_hashes(self.starts, self._stops, lane=1)
-        return np.rec.fromarrays([self.hashes.astype(np.uint32), second]).view(_DIGEST, np.ndarray)
-
-
-def _group_numbers(digests: np.ndarray) -> np.ndarray:
-    return pc.dictionary_encode(_to_arrow(digests)).indices.to_numpy()
+        return side_by_side(self.hashes.astype(np.uint32), second)
 
 
 def _exact_totals(digests: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    groups = _group_numbers(digests)
+    groups = group_numbers(digests)
     return np.bincount(groups, weights=counts)[groups]
 
 
@@ -116,12 +113,3 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
     kept[ranges(words.offsets[gone], sizes)] = False
     lost_before = bounds_of(sizes)[np.searchsorted(gone, words.bounds)]
     return to_binary(words.data[kept], words.text_offsets - lost_before).view(pa.string())
-
-
-def _to_arrow(digests: np.ndarray) -> pa.Array:
-    data = pa.py_buffer(digests.view(np.uint8))
-    return pa.Array.from_buffers(pa.binary(_DIGEST.itemsize), len(digests), [None, data])
-
-
-def _from_arrow(digests: pa.Array) -> np.ndarray:
-    return from_binary(digests, _DIGEST)[0]

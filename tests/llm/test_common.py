@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from carestrata.llm.common.arrays import before_each
 from carestrata.llm.common.batches import computed, with_fields
 from carestrata.llm.common.components import component_roots
 from carestrata.llm.common.shards import CountMinSketch, Shards
+from carestrata.llm.common.tallies import RelayedTallies, Tallies
 from carestrata.llm.common.words import WordRule, Words
 from carestrata.operators.frames import local_table
 from tests.llm import brute_force
-from tests.llm.support import documents
+from tests.llm.support import documents, random_words
 from tests.support import tuples
 
 
@@ -69,3 +72,25 @@ def test_copies_of_one_row_spread_over_shards_whose_sketches_add_up(spark):
 
     seen = shards.revisit(sketch.merge(counted), look_up, "rows long, total long").collect()
     assert len(seen) == 9 and all(row.rows < 300 and row.total == 2000 for row in seen)
+
+
+@pytest.mark.parametrize("span", [None, 6])
+def test_relays_give_the_same_totals_in_far_fewer_rows(spark, span):
+    rng = random.Random(0)
+    texts = [" ".join(["everywhere", *random_words(rng, 80, 9000)]) for _ in range(200)]
+    shards = Shards(documents(spark, texts), "doc_id", "text", 3000)
+    tallies = RelayedTallies(np.uint32, span) if span else Tallies(np.uint32)
+    sketch = CountMinSketch(shards.count, tallies=tallies)
+
+    def hashes(shard: pa.Table) -> np.ndarray:
+        words = Words(shard["text"], WordRule())
+        return words.run_hashes(words.window_starts(1), words.window_starts(1) + 1)
+
+    def look_up(shard: pa.Table, answer: pa.Table) -> pa.Table:
+        words = Words(shard["text"], WordRule()).values.view(pa.string())
+        return pa.table({"word": words, "total": sketch.estimates(hashes(shard), answer).tolist()})
+
+    counted = shards.tally(lambda shard: sketch.of_shard(shard, hashes(shard)))
+    seen = shards.revisit(sketch.merge(counted), look_up, "word string, total long")
+    assert set(tuples(seen)) == set(Counter(" ".join(texts).split()).items())
+    assert 25 < shards.count <= 36 and (counted.count() <= 6 * shards.count) == bool(span)
