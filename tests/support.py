@@ -107,9 +107,9 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
