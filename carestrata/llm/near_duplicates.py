@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join with adaptive prefixes.
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard join with adaptive prefixes.
 
 Put all shingles into one order, rarest first. If two sets must share ``t`` shingles to be similar,
 then the first ``m`` of those lie among the first ``size - t + m`` of either set. The usual prefix
@@ -11,14 +11,15 @@ Three things keep the work in proportion to the corpus:
 - A shingle that occurs once matches nothing. Documents that consist mostly of such shingles leave
   before the join, and the others carry only their shared ones.
 - Documents with equal sets enter the join as one.
-- Sets are first compared with the most typical set under each of their prefix shingles, which
-  connects a crowd of near copies with one link each. The full join then needs to pair only sets
-  that are not connected yet.
+- Where only groups are wanted, sets are first compared with the most typical set under each of
+  their prefix shingles, which connects a crowd of near copies with one link each. The full join
+  then needs to pair only sets that are not connected yet.
 """
 
 from dataclasses import dataclass
 from hashlib import md5
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,60 @@ class Similarity:
         return F.expr(f"({both} + {99 + self.percent}) div {100 + self.percent}")
 
 
+class JaccardJoin(NamedTuple):
+    """All links of a corpus. Rows with equal shingle sets form a class, named by their least key.
+
+    ``members`` has per row its key, ``n_shingles``, ``class_id`` and ``n_links``: the other rows
+    that it links with, copies included. ``pairs`` has per two linked classes the lesser
+    ``class_id``, the ``other_class_id``, their ``n_common`` shingles and their ``jaccard`` index.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    shard_bytes: int = SHARD_BYTES,
+) -> JaccardJoin:
+    """Find every link, to review what deduplication would merge or to choose its threshold.
+
+    Copies are never paired, but many different versions of one text all link with each other. If
+    only their groups matter, :func:`near_duplicate_groups` finds those without listing the pairs.
+
+    A null or blank text is a class of its own, without links. Null and repeated keys change no
+    link, but may leave a class without a name or give two the same. No rows give two empty tables.
+    """
+    rows = store(_profiles(Shards(docs, key, text, shard_bytes), similarity))
+    sets = store(_distinct_sets(rows))
+    joinable = _joinable(sets)
+    contested = store(_contested(_postings(joinable), similarity))
+    links = store(_links(_pairs_across_roots(contested), joinable, similarity))
+
+    classes = sets.select("node", F.struct("first", "size", "copies").alias("a"))
+    links = lookup_join(links, classes, "node")
+    links = store(lookup_join(links, classes.toDF("other", "b"), "other"))
+    common = F.col("n_common")
+    pairs = links.select(
+        F.least("a", "b")["first"]["key"].alias("class_id"),
+        F.greatest("a", "b")["first"]["key"].alias("other_class_id"),
+        common,
+        (common / (F.col("a.size") + F.col("b.size") - common)).alias("jaccard"),
+    )
+
+    partners = sets.select("node", (F.col("copies") - 1).alias("copies"))
+    partners = partners.union(links.select("node", "b.copies"))
+    partners = partners.union(links.select("other", "a.copies"))
+    counted = sets.join(partners.groupBy("node").agg(F.sum("copies").alias("n_links")), "node")
+    members = _with_set_details(rows, counted.select("digest", "first", "n_links"))
+    members = members.select("key", "size", "first.key", F.coalesce("n_links", F.lit(0)))
+    return JaccardJoin(members.toDF(key, "n_shingles", "class_id", "n_links"), pairs)
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -150,17 +205,20 @@ def _members(
 ) -> DataFrame:
     """Per row: ``key``, ``text_hash``, ``size``, and the identity of its group's ``first`` row."""
     rows = store(_profiles(Shards(docs, key, text, shard_bytes), similarity))
-    alone = F.col("profile.digest").isNull()
-    sets = store(_distinct_sets(rows.where(~alone)))
-    roots = _connect(sets.where(F.col("shared").isNotNull()), similarity)
+    sets = store(_distinct_sets(rows))
+    roots = _connect(_joinable(sets), similarity)
 
     rooted = store(to_roots(sets.select("digest", "first", "node"), "node", roots))
     firsts = store(rooted.groupBy("node").agg(F.min("first").alias("first")))
-    groups = lookup_join(rooted.drop("first"), firsts, "node").drop("node")
-    columns = ["key", "text_hash", "size"]
-    grouped = lookup_join(rows.where(~alone).select(*columns, "profile.digest"), groups, "digest")
+    return _with_set_details(rows, lookup_join(rooted.drop("first"), firsts, "node").drop("node"))
+
+
+def _with_set_details(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Give each row the details of its set. One that left before the join is its own ``first``."""
+    alone, columns = F.col("profile.digest").isNull(), ["key", "text_hash", "size"]
+    grouped = lookup_join(rows.where(~alone).select(*columns, "profile.digest"), details, "digest")
     loners = rows.where(alone).select(*columns, _identity().alias("first"))
-    return loners.unionByName(grouped.drop("digest"))
+    return loners.unionByName(grouped.drop("digest"), allowMissingColumns=True)
 
 
 def _identity() -> Column:
@@ -215,20 +273,25 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
     A set whose prefix occurs in its own copies alone has no partner, and gives up its shingles.
     """
-    sets = rows.groupBy("profile.digest", "size").agg(
+    described = rows.where(F.col("profile.digest").isNotNull())
+    sets = described.groupBy("profile.digest", "size").agg(
         F.min(_identity()).alias("first"),
         F.count("*").alias("copies"),
         F.any_value("profile").alias("profile"),
     )
     shared = F.when(F.col("profile.crowd") > F.col("copies"), F.col("profile.shared"))
     details = ["profile.rarity", "profile.prefix", "profile.matches", shared.alias("shared")]
-    ordered = sets.select("digest", "size", "first", *details).orderBy("rarity", "digest")
+    ordered = sets.select("digest", "size", "first", "copies", *details).orderBy("rarity", "digest")
     return ordered.withColumn("node", F.monotonically_increasing_id())
 
 
+def _joinable(sets: DataFrame) -> DataFrame:
+    """The sets that may have a partner, each as the ``root`` of a component of its own."""
+    return sets.where(F.col("shared").isNotNull()).withColumn("root", F.col("node"))
+
+
 def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The roots of the linked sets: first by links with leaders, then by all that are missing."""
-    sets = sets.withColumn("root", F.col("node"))
     roots = component_roots(_links(_pairs_with_leaders(_postings(sets)), sets, similarity))
     contested = store(_contested(_postings(to_roots(sets, "root", roots)), similarity))
     if contested.isEmpty():
@@ -307,5 +370,6 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     shingles = sets.select("node", "shared")
     compared = lookup_join(candidates, shingles, "node")
     compared = lookup_join(compared, _as_others(shingles), "other_node")
-    similar = F.size(F.array_intersect("shared", "other_shared")) >= F.col("required")
-    return compared.where(similar).select("root", "other_root").toDF("node", "other")
+    common = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")
+    similar = compared.where(common >= F.col("required"))
+    return similar.select("root", "other_root", common).toDF("node", "other", "n_common")

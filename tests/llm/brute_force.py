@@ -41,6 +41,20 @@ def near_duplicate_groups(texts: list, width: int = 5, percent: int = 75) -> lis
     return [(n, len(sets[n]), groups[n]) for n in range(len(texts))]
 
 
+def jaccard_join(texts: list, width: int = 5, percent: int = 75) -> tuple[list, list]:
+    """Each text's number, shingles, class and links, and the pairs of linked classes."""
+    sets = [shingles(text, width) for text in texts]
+    classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    links, pairs = Counter(), []
+    for a, b in combinations(range(len(texts)), 2):
+        common, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if common and 100 * common >= percent * either:
+            links.update((a, b))
+            if (classes[a], classes[b]) == (a, b):
+                pairs.append((a, b, common, common / either))
+    return [(n, len(own), classes[n], links[n]) for n, own in enumerate(sets)], pairs
+
+
 def kept_words(texts: list, width: int) -> list[list[str]]:
     """The words of each text that lie in no repeated window."""
     split = [words(text) for text in texts]

@@ -8,6 +8,7 @@ from carestrata.llm.near_duplicates import (
     Similarity,
     cheapest_matches,
     drop_near_duplicates,
+    jaccard_join,
     near_duplicate_groups,
 )
 from tests.llm import brute_force
@@ -44,6 +45,23 @@ def test_other_similarities_over_few_and_frequent_words(spark, words, percent, v
     assert_same_rows(groups, brute_force.near_duplicate_groups(texts, words, percent))
 
 
+@pytest.mark.parametrize(("words", "percent", "vocabulary"), [(5, 75, 1000), (1, 60, 150)])
+def test_the_join_loses_no_link_and_pairs_no_copies(spark, words, percent, vocabulary):
+    texts = drifting_copies(words, 700, vocabulary) + ODD_TEXTS * 2
+    joined = jaccard_join(documents(spark, texts), Similarity(words, percent), shard_bytes=20_000)
+    members, pairs = brute_force.jaccard_join(texts, words, percent)
+    assert len(pairs) > 100
+    assert_same_rows(joined.members, members)
+    assert_same_rows(joined.pairs, pairs)
+
+
+def test_the_join_counts_the_links_of_null_and_repeated_ids(spark):
+    texts = ["a b c d e f g h", "a b c d e f g h", "a b c d e f g", None]
+    members, pairs = jaccard_join(with_clashing_columns(documents(spark, texts, [4, 4, None, 4])))
+    assert_same_rows(members, [(4, 4, 4, 2), (4, 4, 4, 2), (None, 3, None, 2), (4, 0, 4, 0)])
+    assert_same_rows(pairs, [(4, None, 3, 0.75)])
+
+
 def test_the_sample_corpus(spark, sample_folder):
     rows = sorted(records(sample_folder, "documents"), key=lambda row: row["doc_id"])
     expected = brute_force.near_duplicate_groups([row["text"] for row in rows])
@@ -97,3 +115,4 @@ def test_one_whole_row_of_each_group_stays(spark):
 def test_an_empty_table_has_no_groups(spark):
     groups = near_duplicate_groups(documents(spark, []))
     assert groups.columns == ["doc_id", "n_shingles", "component_id"] and groups.isEmpty()
+    assert all(table.isEmpty() for table in jaccard_join(documents(spark, [])))
