@@ -1,17 +1,17 @@
 """Finding benchmark items in a corpus, so that models are not trained on their own tests.
 
 The benchmark's words are numbered, and its windows become patterns of those numbers. Documents are
-searched for them where they lie, with the method of Wu and Manber, and so are never shuffled. No
-hash decides a match. A benchmark that is too large for one task is searched for part by part.
+searched for them where they lie, with the method of Wu and Manber. No hash decides a match. A
+benchmark that is too large for one task is searched for part by part.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.common.batches import computed, text_or_empty, with_fields
@@ -19,7 +19,8 @@ from carestrata.llm.common.buffers import owners, ranges, sums
 from carestrata.llm.common.storing import store
 from carestrata.llm.common.words import ASCII_NON_ALPHANUMERIC, WORD_SPANS, WordRule, Words
 from carestrata.llm.wu_manber import WuManber
-from carestrata.operators.frames import column
+from carestrata.operators.frames import column, union_all
+from carestrata.operators.joins import lookup_join
 from carestrata.operators.ranking import running_total
 
 _RULE = WordRule(ASCII_NON_ALPHANUMERIC, fold_case=True)
@@ -47,20 +48,38 @@ def find_contamination(
       but is not listed.
 
     Tasks receive ``part_bytes`` of the benchmark at a time, or one item more. Its tables take about
-    ten times that. Every part after the first costs another pass over the documents.
+    ten times that. Every part after the first costs another scan of the documents, of which only
+    the finds are stored. These are then joined back to the texts, once for all parts.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(column(item_key).alias("item"), text_or_empty(item_text).alias("text"))
     item_list = f"array<{items.schema['item'].dataType.simpleString()}>"
     schema = f"n_words bigint, n_hit bigint, hits {WORD_SPANS}, item_ids {item_list}"
-
-    earlier = F.array().cast(WORD_SPANS), F.array().cast(item_list)
-    for number, part in enumerate(_parts(items.distinct(), part_bytes)):
-        found = computed(_BenchmarkPart(part, window).search, schema, text_or_empty(text), *earlier)
-        docs = with_fields(store(docs) if number else docs, found)
-        earlier = F.col("hits"), F.col("item_ids")
-    return docs
+    nothing = {"hits": F.array().cast(WORD_SPANS), "item_ids": F.array().cast(item_list)}
+
+    def searched(rows: DataFrame, part: pa.Table, earlier: Iterable[Column]) -> DataFrame:
+        search = _BenchmarkPart(part, window).search
+        return with_fields(rows, computed(search, schema, text_or_empty(text), *earlier))
+
+    def finds_of(part: pa.Table) -> DataFrame:
+        found = searched(docs.select(column(text), digest), part, nothing.values())
+        return store(found.where(F.col("n_hit") > 0).select("_digest", *nothing))
+
+    digest = F.unhex(F.sha2(text_or_empty(text), 256)).alias("_digest")
+    parts = _parts(items.distinct(), part_bytes)
+    first, finds = next(parts), [finds_of(part) for part in parts]
+    if not finds:
+        return searched(docs, first, nothing.values())
+
+    # Copies of a text have the same finds, so a set holds at most one entry per part.
+    merged = (F.flatten(F.collect_set(name)).alias(name) for name in nothing)
+    by_text = store(union_all(finds).groupBy("_digest").agg(*merged))
+    rows = lookup_join(docs.select(F.struct("*").alias("row"), digest), by_text, "_digest")
+    row = F.col("row")
+    for name, none in nothing.items():
+        row = row.withField(name, F.coalesce(name, none))
+    return searched(rows.select(row.alias("row")).select("row.*"), first, map(F.col, nothing))
 
 
 def drop_contaminated(

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carestrata.llm import queries
+from carestrata.llm import decontamination, queries
 from carestrata.llm.decontamination import drop_contaminated, find_contamination
 from carestrata.llm.wu_manber import WuManber
 from carestrata.operators.frames import local_table
@@ -55,6 +55,17 @@ def test_hits_equal_trying_every_window_in_any_number_of_parts(spark, part_bytes
     assert described == brute_force.contamination(texts, items, 4)
 
 
+def test_further_parts_store_their_finds_and_no_copy_of_the_corpus(spark, as_if_large, monkeypatch):
+    stored, store = [], decontamination.store
+    monkeypatch.setattr(decontamination, "store", lambda rows: stored.append(rows) or store(rows))
+    items = benchmark(spark, [("a", "one two"), ("b", "two three"), ("c", "five")])
+    docs = with_clashing_columns(documents(spark, ["one two three four five"] * 30 + [None]))
+    found = find_contamination(docs, items, part_bytes=1)
+    assert found.columns == docs.columns and not any("doc_id" in rows.columns for rows in stored)
+    expected = [(0, [], "mine")] + [(4, ["a", "b", "c"], "mine")] * 30
+    assert tuples(found, "n_hit", "item_ids", "row") == expected
+
+
 def test_the_sample_corpus_is_searched_without_a_shuffle(spark, sample_folder):
     rows = records(sample_folder, "documents")
     items = [(str(item["item_id"]), item["text"]) for item in records(sample_folder, "benchmark")]
