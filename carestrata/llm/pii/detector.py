@@ -19,6 +19,8 @@ from carestrata.operators.frames import column
 
 _FOLDS = 3
 _UNCALIBRATED_THRESHOLD = 0.5
+# Thresholds come from a histogram of scores, which has at most 10,001 rows per kind.
+_SCORE_DIGITS = 4
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,10 @@ class PiiDetector:
         """Learn from rows of ``text`` and its true ``spans``, each with kind, start and end.
 
         A candidate is right if it equals one of the spans. Rows with null spans are not used. Two
-        thirds of the texts train the trees. The others set each kind's threshold to the best
-        F-score, with recall ``recall_weight`` times as important as precision. Candidates are
-        counted by their distinct features, and each step fetches the ``max_feature_sets``
-        commonest.
+        thirds of the texts train the trees: their candidates are counted by distinct features, and
+        the ``max_feature_sets`` commonest are fetched. All candidates of the other texts set each
+        kind's threshold to the best F-score, with recall ``recall_weight`` times as important as
+        precision.
         """
         texts = annotated.select(text_or_empty("text").alias("text"), "spans").dropna()
         held_out = (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0).alias("held_out")
@@ -54,13 +56,13 @@ class PiiDetector:
         counts = [F.count_if("right").alias("positives"), F.count("*").alias("total")]
         counted = store(described.groupBy("held_out", "kind", "bits").agg(*counts))
 
-        def commonest(rows: DataFrame) -> list[Row]:
-            return rows.orderBy(F.desc("total"), "bits").take(max_feature_sets)
-
-        training = commonest(counted.where("NOT held_out").select("bits", "positives", "total"))
+        commonest = counted.where("NOT held_out").orderBy(F.desc("total"), "bits")
+        training = commonest.select("bits", "positives", "total").take(max_feature_sets)
         trees = BoostedTrees.fit(*np.array(training, np.int64).reshape(-1, 3).T)
-        scored = counted.where("held_out").withColumn("score", trees.probability(F.col("bits")))
-        judged = commonest(scored)
+
+        score = F.round(trees.probability(F.col("bits")), _SCORE_DIGITS).alias("score")
+        totals = (F.sum(name).alias(name) for name in ("positives", "total"))
+        judged = counted.where("held_out").groupBy("kind", score).agg(*totals).collect()
         by_kind = {kind: [row for row in judged if row.kind == kind] for kind in KINDS}
         return cls(trees, {kind: _threshold(rows, recall_weight) for kind, rows in by_kind.items()})
 
