@@ -34,10 +34,9 @@ SEED_LEXICONS = {
 
 _STEM_LENGTHS = range(3, 11)
 _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7f]"
-# A learned term is this much more frequent in toxic documents, with this log-likelihood ratio.
+# A learned term is this much more frequent in toxic documents.
 _LEAST_LIFT = 5
 _DECISIVE_LIFT = 100
-_LEAST_EVIDENCE = 15
 # Stands for all words in the counts of terms.
 _ANY_WORD = "*"
 
@@ -80,7 +79,8 @@ def learn_lexicons(examples: DataFrame, max_terms: int = 2000) -> dict[str, list
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected))).otherwise(0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    telling = counts.where((lift >= _LEAST_LIFT) & (evidence >= _LEAST_EVIDENCE))
+    # By chance alone, at most about one of n terms reaches a log-likelihood ratio of log(n).
+    telling = counts.where((lift >= _LEAST_LIFT) & (evidence >= np.log(counts.count())))
     narrowest = [F.length(F.rtrim("term", F.lit("*"))).desc(), F.col("term")]
     ranked = telling.orderBy(evidence.desc(), *narrowest).select("term", lift.alias("lift"))
     chosen: list[str] = []
