@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Run it as ``spark-submit corpus_pipeline.py SOURCE DESTINATION``. The source folder holds the tables
-``documents`` and ``benchmark``. Each stage takes a session, the documents that the stage before it
-kept, and that folder. All but the last return the columns that they were given, whatever their
-names, and an empty table passes through all of them.
+``documents`` and ``benchmark``, and the destination gets those of :func:`prepare_corpus`.
+
+Each stage takes a session, the documents that the stage before it kept, and the source folder. All
+but the last return the columns that they were given, whatever their names. Texts of any length are
+processed whole, and an empty table passes through all stages.
 """
 
 import argparse
@@ -15,12 +17,15 @@ from carestrata.llm.common.storing import store
 from carestrata.llm.decontamination import drop_contaminated
 from carestrata.llm.language import LanguageProfiles
 from carestrata.llm.near_duplicates import drop_near_duplicates
+from carestrata.llm.packing.sequences import assemble_sequences, pack_pieces, tokenize_pieces
+from carestrata.llm.packing.tokenizer import BulkTokenizer
 from carestrata.llm.pii.detector import PiiDetector
 from carestrata.llm.pii.examples import invented_examples
 from carestrata.llm.queries import packing_layout, read_table
 from carestrata.session import build_session
 from carestrata.sources.filesystem import OwnFolder
 from carestrata.sources.scratch import scratch_folder, short_lived_scratch
+from carestrata.sources.stored import StoredTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,9 +83,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare_corpus(spark: SparkSession, source: str, destination: str) -> dict[str, DataFrame]:
+    """Store what each cleaning stage keeps, and as ``sequences`` the token ids to train on.
+
+    Returns these tables by name. One that the destination has already is not made again, so a run
+    that stopped resumes at its stage, and a changed source needs a new destination. The tables
+    before ``personal_data`` are not redacted yet.
+    """
+    docs, tables = read_table(spark, source, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", _token_sequences)]:
+        table = StoredTable(spark, f"{destination}/{name}")
+        if not table.exists():
+            with short_lived_scratch(spark):
+                table.replace(stage(spark, docs, source), source=source)
+        if (made_from := table.version().labels.get("source")) != source:
+            raise ValueError(f"{table.path} was made from {made_from}, not from {source}")
+        docs = tables[name] = table.read()
+    return tables
+
+
+def _token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pack_pieces(tokenize_pieces(docs, BulkTokenizer())))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("source")
-    parser.add_argument("destination", help="a folder that does not exist yet")
+    parser.add_argument("destination", help="a new folder, or that of a run to resume")
     options = parser.parse_args()
-    run(build_session(), options.source).write.parquet(options.destination)
+    for name, rows in prepare_corpus(build_session(), options.source, options.destination).items():
+        print(f"{name:20}{rows.count():>15,} rows")

@@ -1,6 +1,11 @@
 """The address in this file is made up for the test."""
 
+import os
+from pathlib import Path
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from carestrata.llm.common.storing import store
@@ -8,7 +13,7 @@ from carestrata.llm.queries import read_table
 from carestrata.operators.frames import local_table
 from tests.llm import brute_force
 from tests.llm.support import with_clashing_columns
-from tests.support import records, tuples
+from tests.support import records, stop_before_publishing, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -29,6 +34,28 @@ def test_the_first_of_each_group_is_packed_unless_it_quotes_the_benchmark(spark,
     assert tuples(corpus_pipeline.run(spark, tiny_folder).where("piece = 0"), "doc_id") == expected
 
 
+def test_a_stopped_run_resumes_and_its_sequences_decode_to_the_redacted_texts(
+    spark, tiny_folder, sample_folder, tmp_path
+):
+    with stop_before_publishing("decontamination"):
+        corpus_pipeline.prepare_corpus(spark, tiny_folder, str(tmp_path))
+    tables = corpus_pipeline.prepare_corpus(spark, tiny_folder, str(tmp_path))
+    assert [len(list((tmp_path / name / "data").iterdir())) for name in tables] == [1, 1, 2, 1, 1]
+
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"))
+    pieces = sorted(
+        (it.doc_id, it.piece, np.frombuffer(row.ids, "<u4")[it.offset :][: it.length].tolist())
+        for row in tables["sequences"].collect()
+        for it in row.pieces
+    )
+    redacted = dict(tuples(tables["personal_data"], "doc_id", "text"))
+    ids = {key: [n for owner, _, own in pieces if owner == key for n in own] for key, *_ in pieces}
+    assert {key: tokenizer.decode(own[:-1]) for key, own in ids.items()} == redacted
+    assert any("<EMAIL>" in text for text in redacted.values())
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.prepare_corpus(spark, sample_folder, str(tmp_path))
+
+
 def test_each_stage_acts_on_odd_rows_and_keeps_their_columns(spark, tiny_folder):
     quote = records(tiny_folder, "benchmark")[0]["text"]
     letter, long = "please write to ann@example.org about the river", "the river rose " * 100_000
