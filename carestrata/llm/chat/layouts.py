@@ -96,7 +96,8 @@ def canonical_turns(
 
     Of the layouts that fit, the one that requires most paths wins, and then the first. A record
     that none fits has a null layout and null turns, and if it is null or no JSON, a null
-    fingerprint too. Within a record, a missing or null role or text is empty.
+    fingerprint too. Within a record, a missing or null role or text is empty. Columns of the three
+    names are replaced and all others stay. There is one row out for each row in, also for repeats.
     """
 
     def convert(texts: pa.Array) -> list:

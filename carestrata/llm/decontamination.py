@@ -47,6 +47,9 @@ def find_contamination(
     - ``item_ids``: the distinct items that occur, ascending. An item with a null key causes hits
       but is not listed.
 
+    They replace columns of the same names. Every row is searched whole and by itself, a repeated
+    item counts once, and either table may be empty.
+
     Tasks receive ``part_bytes`` of the benchmark at a time, or one item more. Its tables take about
     ten times that. Every part after the first costs another scan of the documents, of which only
     the finds are stored. These are then joined back to the texts, once for all parts.

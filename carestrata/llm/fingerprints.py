@@ -41,6 +41,8 @@ def with_fingerprints(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """Add each text's ``tree``, and the hash of its root as ``fingerprint``.
 
     Equal texts, and so repeated rows, get equal fingerprints. A null text gets the empty text's.
+    A tree covers its text however long it is. Columns of those two names are replaced, all others
+    stay, and so does an empty table.
     """
 
     def fields(tree: Column) -> Column:

@@ -162,7 +162,8 @@ class LanguageProfiles:
         """Add ``lang_pred``, its cosine from 0 to 1 as ``score``, and the text's ``n_trigrams``.
 
         Ties go to the first language. A text that is null or has no letter gets ``und`` and a score
-        of 0, and so does every text if no language is known.
+        of 0, and so does every text if no language is known. Each row is judged by its whole text
+        alone and keeps its columns, but for those of the three names. An empty table stays empty.
         """
         schema = "lang_pred string, score double, n_trigrams bigint"
         nearest = computed(self._nearest, schema, text_or_empty(text), chunk_bytes=_CHUNK_BYTES)

@@ -163,6 +163,7 @@ def near_duplicate_groups(
     Links are followed through any number of documents. A null or blank text is a group of its own.
     Rows that repeat a key are grouped by their texts like any others. A null key links its
     neighbours but names no group, so a group of null keys alone has a null ``component_id``.
+    Texts of any length count whole, other columns are ignored, and no rows give no groups.
     """
     members = _members(docs, similarity, key, text, shard_bytes)
     return members.select("key", "size", "first.key").toDF(key, "n_shingles", "component_id")

@@ -37,7 +37,8 @@ def tokenize_pieces(
     All pieces but a document's first have ``capacity`` tokens. A null or empty text is one piece
     with just the end token, and repeated rows give repeated pieces. The columns are ``key``,
     ``piece`` from 0, ``start`` within the document, ``length``, and ``ids`` as little-endian
-    unsigned 32-bit numbers.
+    unsigned 32-bit numbers. A null key stays null, other columns are ignored, and no rows give no
+    pieces.
     """
     rows = docs.select(column(key).alias("key"), text_or_empty(text).alias("text"))
     names = ["piece", "start", "length", "ids"]

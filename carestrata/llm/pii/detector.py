@@ -87,7 +87,11 @@ class PiiDetector:
         return _sorted(kept, lambda it: [it["start"], F.array_position(kinds, it["kind"])])
 
     def detect(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
-        """Add the :meth:`spans` of each text as ``pii``. Nothing is shuffled."""
+        """Add the :meth:`spans` of each whole text as ``pii``, in place of a column of that name.
+
+        Nothing is shuffled: each row, repeated or not, keeps its other columns, and an empty table
+        stays empty. A null or empty text gets an empty list.
+        """
         return docs.withColumn("pii", self.spans(column(text)))
 
     def redact(self, docs: DataFrame, *, text: str = "text") -> DataFrame:

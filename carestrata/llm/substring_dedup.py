@@ -49,6 +49,7 @@ def remove_repeated_passages(
     ``kept_text``: the text without those words and the white space that follows them. A text with
     fewer words than a window stays whole, and a null text becomes an empty one. Neither
     ``shard_bytes`` nor ``sketch_width``, the counters per row and shard, changes the result.
+    Null and repeated keys are handed through, other columns are ignored, and no rows give none.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -86,7 +86,8 @@ def score_toxicity(
     two more lexicons. The label model and the classifier learn from all documents.
 
     A score depends on the text alone, so repeated rows score alike. A null or empty text scores
-    like any other in which no voter finds anything.
+    like any other in which no voter finds anything, and a long one is read whole. Null keys are
+    scored too, other columns are ignored, and no rows give no scores.
     """
     rows = docs.select(column(key).alias("key"), text_or_empty(text).alias("text"))
     if labels is None:

@@ -55,6 +55,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, *, html: str = "
 
     A path is kept from ``threshold`` times the page's best score. A page that is null, empty or
     without an article gets an empty text. Pages are read each by itself, and nothing is shuffled.
+    Repeated rows stay repeated, no page is cut short, and an empty table stays empty. An existing
+    ``text`` column is replaced, while all others stay.
     """
 
     def extract(sources: pa.Array) -> list:
