@@ -3,6 +3,7 @@
 Nothing else in the library depends on this package. Its operators share these rules:
 
 - A null text counts as an empty one, and texts are always processed whole.
+- Bytes that are not UTF-8 are read as the replacement character U+FFFD.
 - Every input row is treated by itself, so repeated rows and null or repeated ids come out as they
   went in. An empty table gives an empty result with the usual columns.
 - Operators that add columns keep all others, and replace those that have the name of an added one.

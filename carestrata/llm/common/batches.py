@@ -18,8 +18,8 @@ CHUNK_BYTES = 4 << 20
 
 
 def text_or_empty(name: str) -> Column:
-    """The named text column, with null read as an empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """The named text column, with null read as an empty text and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

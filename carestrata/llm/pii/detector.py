@@ -80,7 +80,8 @@ class PiiDetector:
             fields = (candidate[name].alias(name) for name in ("kind", "start", "end", "base"))
             return F.struct(*fields, score)
 
-        proposed = F.transform(candidates(F.coalesce(text, F.lit(""))), scored)
+        readable = F.coalesce(F.make_valid_utf8(text), F.lit(""))
+        proposed = F.transform(let(readable, candidates), scored)
         taken = F.filter(proposed, lambda it: it["base"] | (it["score"] > thresholds[it["kind"]]))
         kept = let(_widest_first(taken), lambda spans: _outermost(spans, lambda it: it["base"]))
         kinds = F.lit(list(KINDS))
@@ -96,8 +97,8 @@ class PiiDetector:
 
     def redact(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Replace the personal data in each text by tags like ``<EMAIL>``. Null stays null."""
-        original = column(text)
-        return docs.withColumn(text, let(self.spans(original), lambda it: redacted(original, it)))
+        spans, readable = self.spans(column(text)), F.make_valid_utf8(column(text))
+        return docs.withColumn(text, let(spans, lambda it: redacted(readable, it)))
 
 
 def redacted(text: Column, spans: Column) -> Column:
