@@ -8,7 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from carestrata.llm.common.buffers import from_binary, owners, ranges, scrambled, to_binary
+from carestrata.llm.common.buffers import (
+    bounds_of,
+    from_binary,
+    owners,
+    ranges,
+    scrambled,
+    to_binary,
+)
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -61,6 +68,13 @@ class Words:
         totals = np.cumulative_sum(self._word_hashes[:, lane] * powers, include_initial=True)
         return scrambled((totals[stops] - totals[starts]) * inverses[starts])
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run of ``width`` words, and the bounds. A shorter text is one run."""
+        widths = np.minimum(self.counts, width)
+        counts = np.where(widths > 0, self.counts - widths + 1, 0)
+        starts = ranges(self.bounds[:-1], counts)
+        return self.run_hashes(starts, starts + np.repeat(widths, counts)), bounds_of(counts)
+
     def covered(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """For each word, whether it lies in any of these runs."""
         size = len(self.values) + 1

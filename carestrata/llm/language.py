@@ -14,7 +14,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.common.batches import computed, text_or_empty, with_fields
 from carestrata.llm.common.buffers import bounds_of, scrambled
+from carestrata.llm.common.families import family_of, with_weights
 from carestrata.operators.frames import column
 
 UNDETERMINED = "und"
@@ -92,10 +93,14 @@ class Hyperspace:
                 negative += np.einsum("r,rd->d", weights[rows], bits)
         return (len(vectors) if weights is None else weights.sum()) - 2 * negative
 
-    def bundle_texts(self, texts: pa.Array) -> np.ndarray:
-        """The sum of many texts' vectors, for which each distinct trigram is bound only once."""
-        counted = pc.value_counts(pa.chunked_array([self.trigrams(it.as_py()) for it in texts]))
-        grams, counts = (part.to_numpy() for part in counted.flatten())
+    def bundle_texts(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of many texts' vectors. Each distinct trigram is bound only once."""
+        of_text = [self.trigrams(text.as_py()) for text in texts]
+        encoded = pc.dictionary_encode(np.concatenate(of_text))
+        grams, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        counts, bounds = np.zeros(len(grams), np.int64), bounds_of(np.array([*map(len, of_text)]))
+        for n, weight in enumerate(weights):
+            counts[numbers[bounds[n] : bounds[n + 1]]] += weight
         total = np.zeros(self.dimensions, np.int64)
         for first in range(0, len(grams), _BOUND_AT_ONCE):
             rows = slice(first, first + _BOUND_AT_ONCE)
@@ -129,6 +134,7 @@ class LanguageProfiles:
     ) -> Self:
         """Bundle all texts of each language. Rows without a label or a letter are passed over.
 
+        The copies of a text share a bounded weight, so that it cannot take over its language.
         Tasks send one vector per language and batch, so no text is shuffled. The prototypes have to
         fit into every task, and more than ``max_languages`` of them are an error.
         """
@@ -136,14 +142,14 @@ class LanguageProfiles:
         def bundle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for language in pc.unique(batch["language"]):
-                    texts = batch["text"].filter(pc.equal(batch["language"], language))
-                    if (vector := space.bundle_texts(texts)).any():
+                    own = batch.filter(pc.equal(batch["language"], language))
+                    if (vector := space.bundle_texts(own["text"], own["weight"].to_numpy())).any():
                         yield pa.record_batch({"language": [language], "vector": [vector]})
 
         examples = docs.select(column(label).cast("string"), text_or_empty(text))
+        examples = examples.toDF("language", "text").dropna(subset="language")
         components = (
-            examples.toDF("language", "text")
-            .dropna()
+            with_weights(examples.withColumn("family", family_of(F.col("text"))), "language")
             .mapInArrow(bundle_batches, "language string, vector array<bigint>")
             .select("language", F.posexplode("vector").alias("axis", "value"))
             .groupBy("language", "axis")
@@ -166,7 +172,8 @@ class LanguageProfiles:
         alone and keeps its columns, but for those of the three names. An empty table stays empty.
         """
         schema = "lang_pred string, score double, n_trigrams bigint"
-        nearest = computed(self._nearest, schema, text_or_empty(text), chunk_bytes=_CHUNK_BYTES)
+        compare = partial(_nearest, self.space, self.languages, self.prototypes)
+        nearest = computed(compare, schema, text_or_empty(text), chunk_bytes=_CHUNK_BYTES)
         return with_fields(docs, nearest)
 
     def keep_recognised(
@@ -186,14 +193,17 @@ class LanguageProfiles:
         recognised = (n_trigrams > 0) & (F.col("score") >= bar)
         return rows.where(recognised).select("row.*")
 
-    def _nearest(self, texts: pa.Array) -> list:
-        grams = [self.space.trigrams(text.as_py()) for text in texts]
-        sizes = np.array([len(own) for own in grams])
-        encoded = pc.dictionary_encode(np.concatenate(grams))
-        vectors, rows = self.space.bind(encoded.dictionary.to_numpy()), encoded.indices.to_numpy()
-        names, scores, bounds = [UNDETERMINED] * len(texts), np.zeros(len(texts)), bounds_of(sizes)
-        for n in np.flatnonzero(sizes) if self.languages else ():
-            profile = self.space.bundle(vectors[rows[bounds[n] : bounds[n + 1]]]).astype(float)
-            cosines = np.einsum("ld,d->l", self.prototypes, profile) / np.linalg.norm(profile)
-            names[n], scores[n] = self.languages[cosines.argmax()], cosines.max()
-        return [names, scores.clip(0, 1), sizes]
+
+def _nearest(
+    space: Hyperspace, languages: tuple[str, ...], prototypes: np.ndarray, texts: pa.Array
+) -> list:
+    grams = [space.trigrams(text.as_py()) for text in texts]
+    sizes = np.array([len(own) for own in grams])
+    encoded = pc.dictionary_encode(np.concatenate(grams))
+    vectors, rows = space.bind(encoded.dictionary.to_numpy()), encoded.indices.to_numpy()
+    names, scores, bounds = [UNDETERMINED] * len(texts), np.zeros(len(texts)), bounds_of(sizes)
+    for n in np.flatnonzero(sizes) if languages else ():
+        profile = space.bundle(vectors[rows[bounds[n] : bounds[n + 1]]]).astype(float)
+        cosines = np.einsum("ld,d->l", prototypes, profile) / np.linalg.norm(profile)
+        names[n], scores[n] = languages[cosines.argmax()], cosines.max()
+    return [names, scores.clip(0, 1), sizes]

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carestrata.llm.common.batches import text_or_empty
-from carestrata.llm.common.buffers import bounds_of, ranges, sums
+from carestrata.llm.common.buffers import bounds_of, sums
 from carestrata.llm.common.components import component_roots, to_roots
 from carestrata.llm.common.shards import SHARD_BYTES, Shards
 from carestrata.llm.common.storing import store
@@ -70,16 +70,12 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of each text in ascending order, and their bounds."""
-        words = Words(texts, WordRule(fold_case=True))
-        widths = np.minimum(words.counts, self.words)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        starts, bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
-        hashes = words.run_hashes(starts, starts + np.repeat(widths, counts))
+        hashes, bounds = Words(texts, WordRule(fold_case=True)).shingles(self.words)
         for start, stop in pairwise(bounds):
             hashes[start:stop].sort()
         is_new = np.ones(len(hashes), bool)
         is_new[1:] = hashes[1:] != hashes[:-1]
-        is_new[bounds[:-1][counts > 0]] = True
+        is_new[bounds[:-1][np.diff(bounds) > 0]] = True
         return hashes[is_new], bounds_of(is_new)[bounds]
 
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:

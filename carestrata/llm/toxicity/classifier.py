@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.common.batches import computed, text_or_empty, with_fields
+from carestrata.llm.common.batches import text_or_empty, with_fields
+from carestrata.llm.common.families import FULL_WEIGHT, family_of, with_weights
 from carestrata.llm.common.storing import store
-from carestrata.llm.near_duplicates import Similarity
 from carestrata.llm.toxicity.label_model import LabelModel
 from carestrata.llm.toxicity.lexicons import SEED_LEXICONS, learn_lexicons
 from carestrata.llm.toxicity.voters import PATTERNS, Voters
@@ -48,12 +47,19 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, voters: Voters, evidence: DataFrame) -> Self:
-        """Learn from every row's ``ballot``, ``features`` and, where it is not null, ``toxic``."""
+        """Learn from every row's ``ballot``, ``features`` and, where it is not null, ``toxic``.
+
+        The rows of a ``family`` share a bounded weight. The label model would otherwise take many
+        copies of one text, which all cast the same ballot, for one of its two classes.
+        """
         spark = evidence.sparkSession
-        toxic = F.col("toxic")
+        toxic, weight = F.col("toxic"), F.col("weight")
         kinds = {"unlabelled": toxic.isNull(), "clean": ~toxic, "toxic": toxic}
-        counts = (F.count_if(is_kind).alias(kind) for kind, is_kind in kinds.items())
-        counted = store(evidence.groupBy("ballot", "features").agg(*counts))
+        counts = (
+            (F.sum(F.when(is_kind, weight).otherwise(0)) / FULL_WEIGHT).alias(kind)
+            for kind, is_kind in kinds.items()
+        )
+        counted = store(with_weights(evidence, "toxic").groupBy("ballot", "features").agg(*counts))
 
         by_ballot = counted.groupBy("ballot").sum(*kinds).toArrow().sort_by("ballot")
         ballots, unlabelled, *labelled = (values.to_numpy() for values in by_ballot.columns)
@@ -97,7 +103,8 @@ def score_toxicity(
 
     learned = learn_lexicons(_examples(rows, known, examples_per_label))
     voters = Voters({**lexicons, **learned}, patterns)
-    evidence = store(with_fields(rows, voters.evidence(F.col("text"))).drop("text"))
+    voted = with_fields(rows, voters.evidence(F.col("text")))
+    evidence = store(voted.withColumn("family", family_of(F.col("text"))).drop("text"))
     model = ToxicityModel.fit(voters, lookup_join(evidence, known, "key"))
     return evidence.select("key", model.probability(F.col("features"))).toDF(key, "score"), model
 
@@ -105,25 +112,17 @@ def score_toxicity(
 def _examples(rows: DataFrame, known: DataFrame, per_label: int) -> DataFrame:
     """Labelled texts, chosen by a hash of their keys.
 
-    Near copies mostly agree in their least shingle hash, and just one text per hash stays.
-    Otherwise every word of a much-copied toxic text would look like abuse.
+    One text per family stays, or every word of a much-copied toxic text would look like abuse.
     """
     in_order = [F.xxhash64("key"), F.col("key")]
     chosen = union_all(
         known.where(F.col("toxic") == toxic).orderBy(*in_order).limit(per_label)
         for toxic in (False, True)
     )
-    family = computed(_least_shingles, "least bigint", F.col("text"))["least"]
-    examples = rows.join(F.broadcast(chosen), "key").withColumn("family", family)
+    examples = rows.join(F.broadcast(chosen), "key").withColumn("family", family_of(F.col("text")))
     return examples.groupBy("family", "toxic").agg(F.min("text").alias("text"))
 
 
-def _least_shingles(texts: pa.Array) -> list:
-    shingles, bounds = Similarity().shingle_sets(texts)
-    least = np.append(shingles.view(np.int64), 0)[bounds[:-1]]
-    return [np.where(np.diff(bounds) > 0, least, 0)]
-
-
 def _logistic_regression(masses: DataFrame, n_features: int) -> tuple[list[float], float]:
     """Weights and intercept, from sets of features and how many clean and toxic rows have each."""
     schema = "features array<int>, clean double, toxic double"

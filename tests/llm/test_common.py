@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carestrata.llm.common.arrays import before_each
 from carestrata.llm.common.batches import computed, with_fields
 from carestrata.llm.common.components import component_roots
+from carestrata.llm.common.families import family_of, with_weights
 from carestrata.llm.common.shards import CountMinSketch, Shards
 from carestrata.llm.common.tallies import RelayedTallies, Tallies
 from carestrata.llm.common.words import WordRule, Words
@@ -94,3 +95,19 @@ def test_relays_give_the_same_totals_in_far_fewer_rows(spark, span):
     seen = shards.revisit(sketch.merge(counted), look_up, "word string, total long")
     assert set(tuples(seen)) == set(Counter(" ".join(texts).split()).items())
     assert 25 < shards.count <= 36 and (counted.count() <= 6 * shards.count) == bool(span)
+
+
+def test_copies_share_a_thousandth_of_their_label_and_no_row_is_lost(spark):
+    page = "this page was not found on the server"
+    rows = [("a", f"text {n}") for n in range(1997)] + [("a", "thrice")] * 3
+    rows += [("a", page), ("a", page.upper().replace(" ", "\n"))] * 500
+    rows += [(None, page)] * 4 + [("b", ""), ("b", " "), ("b", page)]
+    texts = local_table(spark, rows, "label string, text string")
+    weighed = with_weights(texts.withColumn("family", family_of(F.col("text"))), "label")
+    assert Counter(tuples(weighed, "label", "weight")) == {
+        ("a", 1000): 2000,
+        ("a", 3): 1000,
+        (None, 250): 4,
+        ("b", 500): 2,
+        ("b", 1000): 1,
+    }

@@ -84,3 +84,11 @@ def test_the_filter_keeps_the_corpus_and_drops_other_scripts(spark, sample_folde
     kept = LanguageProfiles.fit(corpus).keep_recognised(docs)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "score") == [(key, "mine") for (key,) in tuples(corpus, "doc_id")]
+
+
+def test_a_third_of_all_rows_in_mislabelled_copies_leaves_the_prototypes(spark, sample_folder):
+    rows = [(row["lang"], row["text"]) for row in records(sample_folder, "documents")]
+    english = next(text for lang, text in rows if lang == "en" and 800 < len(text) < 2000)
+    plain = LanguageProfiles.fit(labelled(spark, rows))
+    crowded = LanguageProfiles.fit(labelled(spark, rows + [("es", english)] * (len(rows) // 2)))
+    assert min(map(cosine, plain.prototypes, crowded.prototypes)) > 0.999

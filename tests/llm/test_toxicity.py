@@ -79,3 +79,17 @@ def test_few_or_no_documents_with_null_and_contradicting_labels(spark, texts):
     scores, _ = score_toxicity(documents(spark, texts), labels)
     values = [score for _, score in tuples(scores)]
     assert len(values) == len(texts) and all(0 <= score == values[0] <= 1 for score in values)
+
+
+def test_a_third_of_all_rows_in_copies_of_a_loud_text_changes_few_verdicts(spark, sample_folder):
+    corpus = queries.read_table(spark, sample_folder, "documents").select("doc_id", "text")
+    labels = queries.read_table(spark, sample_folder, "labels")
+    notice = "terms apply " * 200 + "THIS DAMN THING COMES WITHOUT ANY STUPID WARRANTY!!!"
+    copies = corpus.count() // 2
+
+    def flagged(docs) -> set:
+        return set(tuples(score_toxicity(docs, labels)[0].where("score >= 0.3"), "doc_id"))
+
+    plain = flagged(corpus)
+    crowded = flagged(corpus.union(documents(spark, [notice] * copies, [-1] * copies))) - {(-1,)}
+    assert plain and len(plain ^ crowded) <= 0.05 * len(plain)
