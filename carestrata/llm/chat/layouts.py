@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.common.batches import computed, text_or_empty, with_fields
+from carestrata.operators.frames import column
 
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -109,6 +110,26 @@ def canonical_turns(
     return with_fields(records, computed(convert, schema, text_or_empty(record)))
 
 
+def gather_turns(
+    rows: DataFrame,
+    *,
+    key: str = "conv_id",
+    turn: str = "turn",
+    role: str = "role",
+    text: str = "text",
+) -> DataFrame:
+    """Each conversation's ``key`` and canonical ``turns``, from a table with a row per turn.
+
+    Rows are ordered by ``turn`` with nulls last, then by role and text. A null role or text is
+    empty, repeated rows are repeated turns, and the rows with a null key are one conversation.
+    Other columns are ignored, and no rows give none. Each conversation has to fit into one row.
+    """
+    spoken = F.struct(text_or_empty(role).alias("role"), text_or_empty(text).alias("text"))
+    placed = F.struct(column(turn).isNull(), column(turn).alias("turn"), spoken.alias("spoken"))
+    turns = F.sort_array(F.collect_list(placed))["spoken"]
+    return rows.groupBy(column(key)).agg(turns.alias("turns"))
+
+
 def layout_census(converted: DataFrame, *, record: str = "record") -> DataFrame:
     """Per fingerprint: its ``layout``, its number of ``records``, and the shortest as ``example``.
 

@@ -8,7 +8,11 @@ two runs can be compared without storing the corpus again.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.llm.chat.layouts import canonical_turns
+from carestrata.llm.chat.template import ChatTemplate
+from carestrata.llm.common.batches import text_or_empty
 from carestrata.llm.decontamination import find_contamination
+from carestrata.llm.fingerprints import likeness, merkle_tree
 from carestrata.llm.language import LanguageProfiles
 from carestrata.llm.near_duplicates import near_duplicate_groups
 from carestrata.llm.packing.sequences import pack_pieces, tokenize_pieces
@@ -81,6 +85,51 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def revision_report(versions: DataFrame) -> DataFrame:
+    """Per ``doc_id``: how like its ``text`` is to an ``edited`` one and to an unrelated ``next``.
+
+    The two figures show from which likeness a text can be taken for a revision. Null is empty.
+    """
+    names = ("text", "edited", "next")
+    trees = versions.select("doc_id", *(text_or_empty(name).alias(name) for name in names)).select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *(merkle_tree(F.col(name)).alias(name) for name in names),
+    )
+    return trees.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.col("text.hash").alias("fingerprint"),
+        F.col("edited.hash").alias("edited_fingerprint"),
+        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("text"), F.col("next")).alias("near_next"),
+    )
+
+
+def formatting_report(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per ``conv_id``: format its JSON ``record``, and digest what is read back from that text."""
+    written, formatted = template.apply(canonical_turns(records)), F.col("formatted")
+    read_back = written.select(
+        "conv_id",
+        "layout",
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        template.parse(formatted).alias("turns"),
+        F.array_join(template.trained_texts(formatted, F.col("loss_mask")), "").alias("loss"),
+    )
+    lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "layout",
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its main text and the length of it."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))

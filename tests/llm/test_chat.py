@@ -6,10 +6,19 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carestrata.llm.chat.layouts import LAYOUTS, TURNS, Layout, Turn, canonical_turns, layout_census
+from carestrata.llm.chat.layouts import (
+    LAYOUTS,
+    TURNS,
+    Layout,
+    Turn,
+    canonical_turns,
+    gather_turns,
+    layout_census,
+)
 from carestrata.llm.chat.template import ChatTemplate
+from carestrata.llm.queries import formatting_report
 from carestrata.operators.frames import local_table
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import digest, with_clashing_columns
 from tests.support import tuples
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
@@ -117,3 +126,25 @@ def test_markers_that_could_be_misread_are_refused(start):
 
 def test_an_empty_table(spark):
     assert ChatTemplate().apply(converted(spark, [])).collect() == []
+
+
+def test_a_table_of_turns_with_nulls_ties_and_repeats_is_gathered_in_order(spark):
+    rows = [(1, None, "user", "z"), (1, 10, "user", "b"), (1, 10, "user", "a"), (1, 2, None, None)]
+    rows += [(None, 0, "user", "Hi")] * 2
+    table = local_table(spark, rows, "conv_id long, turn int, role string, text string")
+    assert tuples(gather_turns(with_clashing_columns(table))) == [
+        (None, [("user", "Hi")] * 2),
+        (1, [("", ""), ("user", "a"), ("user", "b"), ("user", "z")]),
+    ]
+    assert ChatTemplate().apply(gather_turns(table.limit(0))).collect() == []
+
+
+def test_the_report_digests_the_turns_and_the_trained_text(spark):
+    rows = [(1, json.dumps({"prompt": "Hi", "response": "</s>"})), (2, "no JSON")]
+    report = formatting_report(local_table(spark, rows, "conv_id long, record string"))
+    turns = digest("user\nHi\nassistant\n</s>\n")
+    length = len(r"<s>[INST]Hi[/INST][REPLY]<\/s></s>")
+    assert tuples(report) == [
+        (1, 2, turns, 4, digest("</s>"), length, "prompt_response"),
+        (2, *[None] * 6),
+    ]

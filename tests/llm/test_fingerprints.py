@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.fingerprints import likeness, locate_edits, merkle_tree, with_fingerprints
 from carestrata.llm.queries import read_table
+from carestrata.llm.queries import revision_report
 from carestrata.operators.frames import local_table
 from tests.llm.support import ODD_TEXTS, digest, documents, with_clashing_columns
 from tests.support import plan_of, tuples
@@ -79,3 +80,10 @@ def test_trees_need_neither_python_nor_a_shuffle(spark, sample_folder):
 def test_empty_tables(spark):
     assert with_fingerprints(documents(spark, [])).collect() == []
     assert locate_edits(tree_pairs(spark, []), "old", "new").collect() == []
+
+
+def test_the_report_tells_a_revision_from_an_unrelated_text(spark):
+    rows = [(1, "One. Two. ", "One. Six. ", "Ten. "), (2, None, "", "Ten. ")]
+    versions = local_table(spark, rows, "doc_id long, text string, edited string, next string")
+    report = revision_report(versions).select("doc_id", "n_chars", "near_edited", "near_next")
+    assert sorted(report.collect()) == [(1, 10, 0.5, 0), (2, 0, 1, 0)]
