@@ -7,10 +7,11 @@ error page or a licence, for those of a whole class. Its members therefore share
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.common.batches import computed
+from carestrata.llm.common.batches import chunks, computed
 from carestrata.llm.common.storing import store
 from carestrata.llm.common.words import WordRule, Words
 from carestrata.operators.joins import lookup_join
@@ -22,30 +23,42 @@ _SHINGLE_WORDS = 5
 _CHUNK_BYTES = 1 << 20
 
 
+def families(texts: pa.Array) -> np.ndarray:
+    """The family of each text, none of which is null. Texts without words are one family."""
+    least = np.zeros(len(texts), np.uint64)
+    for part in chunks(texts, _CHUNK_BYTES):
+        hashes, bounds = Words(texts[part], WordRule(fold_case=True)).shingles(_SHINGLE_WORDS)
+        has_words = np.diff(bounds) > 0
+        least[part][has_words] = np.minimum.reduceat(hashes, bounds[:-1][has_words])
+    return least.view(np.int64)
+
+
 def family_of(text: Column) -> Column:
-    """The family of a text that is not null. Texts without words are one family."""
-    return computed(_least_shingles, "least bigint", text, chunk_bytes=_CHUNK_BYTES)["least"]
+    """:func:`families` as a column. A task that runs Python anyway saves a worker without it."""
+    return computed(lambda texts: [families(texts)], "family bigint", text)["family"]
 
 
-def with_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add a ``weight`` from 1 to :data:`FULL_WEIGHT` to rows with a ``family`` and a ``label``.
+def large_families(rows: DataFrame, label: str) -> DataFrame:
+    """The ``label``, ``family`` and ``weight`` of the rows that count under :data:`FULL_WEIGHT`.
 
     A family weighs about as much as a thousandth of its label's rows at most, but never less than
-    one row. Null is a label like any other. Fewer than a thousand families of a label can be that
-    large, and only those are joined back to the rows.
+    one row. Fewer than a thousand families of a label can be that large. Null is a label too.
     """
     sizes = store(rows.groupBy(label, "family").count())
     allowance = F.greatest(F.sum("count"), F.lit(FULL_WEIGHT)).alias("allowance")
     allowances = store(sizes.groupBy(label).agg(allowance))
     copied = lookup_join(sizes.where(F.col("count") > 1), allowances, label, null_safe=True)
     weight = F.ceil(F.col("allowance") / F.col("count")).alias("weight")
-    large = store(copied.select(label, "family", weight).where(F.col("weight") < FULL_WEIGHT))
-    weighed = lookup_join(rows, large, [label, "family"], null_safe=True)
+    return store(copied.select(label, "family", weight).where(F.col("weight") < FULL_WEIGHT))
+
+
+def with_weights(rows: DataFrame, label: str) -> DataFrame:
+    """Add a ``weight`` from 1 to :data:`FULL_WEIGHT` to rows with a ``family`` and a ``label``."""
+    weighed = lookup_join(rows, large_families(rows, label), [label, "family"], null_safe=True)
     return weighed.fillna({"weight": FULL_WEIGHT})
 
 
-def _least_shingles(texts: pa.Array) -> list:
-    hashes, bounds = Words(texts, WordRule(fold_case=True)).shingles(_SHINGLE_WORDS)
-    least, has_words = np.zeros(len(texts), np.uint64), np.diff(bounds) > 0
-    least[has_words] = np.minimum.reduceat(hashes, bounds[:-1][has_words])
-    return [least.view(np.int64)]
+def weights_of(texts: pa.Array, large: pa.Table) -> np.ndarray:
+    """The weight of each text, given the :func:`large_families` of their label."""
+    places = pc.index_in(families(texts), large["family"].combine_chunks())
+    return large["weight"].combine_chunks().take(places).fill_null(FULL_WEIGHT).to_numpy()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.common.batches import computed, text_or_empty, with_fields
 from carestrata.llm.common.buffers import bounds_of, scrambled
-from carestrata.llm.common.families import family_of, with_weights
+from carestrata.llm.common.families import FULL_WEIGHT, family_of, large_families, weights_of
 from carestrata.operators.frames import column
 
 UNDETERMINED = "und"
@@ -95,12 +95,14 @@ class Hyperspace:
 
     def bundle_texts(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of many texts' vectors. Each distinct trigram is bound only once."""
-        of_text = [self.trigrams(text.as_py()) for text in texts]
-        encoded = pc.dictionary_encode(np.concatenate(of_text))
-        grams, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        counts, bounds = np.zeros(len(grams), np.int64), bounds_of(np.array([*map(len, of_text)]))
-        for n, weight in enumerate(weights):
-            counts[numbers[bounds[n] : bounds[n + 1]]] += weight
+        found, weighted = [], []
+        for weight in np.unique(weights):
+            alike = [self.trigrams(texts[n].as_py()) for n in np.flatnonzero(weights == weight)]
+            grams, counts = pc.value_counts(pa.chunked_array(alike)).flatten()
+            found.append(grams.to_numpy())
+            weighted.append(counts.to_numpy() * weight)
+        grams, numbers = np.unique(np.concatenate(found), return_inverse=True)
+        counts = np.bincount(numbers, np.concatenate(weighted)).astype(np.int64)
         total = np.zeros(self.dimensions, np.int64)
         for first in range(0, len(grams), _BOUND_AT_ONCE):
             rows = slice(first, first + _BOUND_AT_ONCE)
@@ -138,19 +140,23 @@ class LanguageProfiles:
         Tasks send one vector per language and batch, so no text is shuffled. The prototypes have to
         fit into every task, and more than ``max_languages`` of them are an error.
         """
+        examples = docs.select(column(label).cast("string"), text_or_empty(text))
+        examples = examples.toDF("language", "text").dropna(subset="language")
+        related = examples.select("language", family_of(F.col("text")).alias("family"))
+        large = large_families(related, "language").limit(max_languages * FULL_WEIGHT).toArrow()
+        if len(large) == max_languages * FULL_WEIGHT:
+            raise ValueError(f"{label} has more than {max_languages} values")
 
         def bundle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for language in pc.unique(batch["language"]):
-                    own = batch.filter(pc.equal(batch["language"], language))
-                    if (vector := space.bundle_texts(own["text"], own["weight"].to_numpy())).any():
+                    texts = batch["text"].filter(pc.equal(batch["language"], language))
+                    weights = weights_of(texts, large.filter(pc.equal(large["language"], language)))
+                    if (vector := space.bundle_texts(texts, weights)).any():
                         yield pa.record_batch({"language": [language], "vector": [vector]})
 
-        examples = docs.select(column(label).cast("string"), text_or_empty(text))
-        examples = examples.toDF("language", "text").dropna(subset="language")
         components = (
-            with_weights(examples.withColumn("family", family_of(F.col("text"))), "language")
-            .mapInArrow(bundle_batches, "language string, vector array<bigint>")
+            examples.mapInArrow(bundle_batches, "language string, vector array<bigint>")
             .select("language", F.posexplode("vector").alias("axis", "value"))
             .groupBy("language", "axis")
             .agg(F.sum("value").alias("value"))

@@ -11,12 +11,12 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.common.batches import text_or_empty, with_fields
-from carestrata.llm.common.families import FULL_WEIGHT, family_of, with_weights
+from carestrata.llm.common.batches import computed, text_or_empty, with_fields
+from carestrata.llm.common.families import FULL_WEIGHT, families, family_of, with_weights
 from carestrata.llm.common.storing import store
 from carestrata.llm.toxicity.label_model import LabelModel
 from carestrata.llm.toxicity.lexicons import SEED_LEXICONS, learn_lexicons
-from carestrata.llm.toxicity.voters import PATTERNS, Voters
+from carestrata.llm.toxicity.voters import EVIDENCE, PATTERNS, Voters
 from carestrata.operators.frames import column, local_table, union_all
 from carestrata.operators.joins import lookup_join
 
@@ -103,8 +103,9 @@ def score_toxicity(
 
     learned = learn_lexicons(_examples(rows, known, examples_per_label))
     voters = Voters({**lexicons, **learned}, patterns)
-    voted = with_fields(rows, voters.evidence(F.col("text")))
-    evidence = store(voted.withColumn("family", family_of(F.col("text"))).drop("text"))
+    fields = f"{EVIDENCE}, family bigint"
+    read = computed(lambda texts: [*voters.read(texts), families(texts)], fields, F.col("text"))
+    evidence = store(with_fields(rows, read).drop("text"))
     model = ToxicityModel.fit(voters, lookup_join(evidence, known, "key"))
     return evidence.select("key", model.probability(F.col("features"))).toDF(key, "score"), model
 

@@ -24,6 +24,8 @@ PATTERNS = {
     "ranting": r"[!?]{3}",
 }
 
+EVIDENCE = "ballot bigint, features array<int>"
+
 # A lexicon votes 0 without a hit, and one more for each of: a hit, several hits, and dense hits.
 LEVELS = 4
 _DENSE = 0.01
@@ -51,13 +53,14 @@ class Voters:
 
     def evidence(self, text: Column) -> Column:
         """A struct of all votes as one ``ballot`` number, and the numbers of the ``features``."""
-        return computed(self._read, "ballot bigint, features array<int>", text)
+        return computed(self.read, EVIDENCE, text)
 
     def votes(self, ballots: np.ndarray) -> np.ndarray:
         """The votes on each ballot, with a column per voter."""
         return np.stack(np.unravel_index(ballots, self.choices), axis=1).astype(np.int8)
 
-    def _read(self, texts: pa.Array) -> list:
+    def read(self, texts: pa.Array) -> list:
+        """The fields of :meth:`evidence` for a batch of texts."""
         words = lower_case_words(texts)
         encoded = pc.dictionary_encode(words.values)
         known = pa.array(self._terms, pa.string())
