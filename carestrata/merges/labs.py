@@ -9,6 +9,7 @@ from carestrata.operators.sizing import measured
 from carestrata.session import concurrently
 from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.schemas import SCHEMAS
+from carestrata.sources.scratch import DENSE_CODEC
 from carestrata.sources.stored import StoredTable
 
 PRECEDENCE = ("received_at", "result_value", "patient_id", "date", "test_name", "unit", "flag")
@@ -25,8 +26,8 @@ class LabRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._current = KeyedTable(spark, f"{path}/results", key=["lab_id"])
-        self._ledger = StoredTable(spark, f"{path}/deliveries")
+        self._current = KeyedTable(spark, f"{path}/results", ["lab_id"], compression=DENSE_CODEC)
+        self._ledger = StoredTable(spark, f"{path}/deliveries", DENSE_CODEC)
         self.rejected = KeyedTable(
             spark, f"{path}/rejected", key=list(SCHEMAS["lab_results"]), hot_keys=True
         )
