@@ -8,7 +8,7 @@ from carestrata.operators.frames import changed_keys, union_tagged
 from carestrata.operators.joins import lookup_join
 from carestrata.session import concurrently
 from carestrata.sources.keyed import KeyedTable
-from carestrata.sources.scratch import materialize
+from carestrata.sources.scratch import DENSE_CODEC, materialize
 from carestrata.warehouse.catalog import Extract
 from carestrata.warehouse.models import warehouse_models
 
@@ -31,7 +31,9 @@ class ChartModels:
         self._spark = spark
         self._register = PatientRegister(spark, f"{path}/register")
         self._tables = {
-            name: KeyedTable(spark, f"{path}/{name}", [_PATIENT], hot_keys=True)
+            name: KeyedTable(
+                spark, f"{path}/{name}", [_PATIENT], hot_keys=True, compression=DENSE_CODEC
+            )
             for group in CHART_MODELS
             for name in group
         }
@@ -45,8 +47,13 @@ class ChartModels:
 
     def start_from(self, source: Extract) -> None:
         """Store the models of an extract. The register comes last, and marks them as complete."""
+        models = warehouse_models(source.as_of, source.lab_tests)
+
+        def stored_or_read(name: str) -> DataFrame:
+            return self[name] if name in self._tables else source[name]
+
         for group in CHART_MODELS:
-            rows = {name: source[name] for name in group}
+            rows = {it: models[it].build(*map(stored_or_read, models[it].inputs)) for it in group}
             concurrently(self._spark, lambda it: self._tables[it[0]].replace(it[1]), rows.items())
         self._register.start_from(source["patients"])
 
@@ -74,7 +81,7 @@ class ChartModels:
             table, model = self._tables[name], models[name]
             before = table.rows_of(affected)
             table.upsert(model.build(*map(own_rows, model.inputs)), also_clear=affected)
-            fresh[name] = materialize(table.rows_of(affected))
+            fresh[name] = table.rows_just_written(affected)
             return _changes(before, fresh[name])
 
         changes = {}
