@@ -13,6 +13,7 @@ from carestrata.domain import RECENT_DAYS
 from carestrata.functions.labs import in_target, is_abnormal
 from carestrata.operators.frames import union_all
 from carestrata.operators.joins import lookup_join
+from carestrata.operators.sizing import in_bounded_tasks
 from carestrata.sources.schemas import ARRIVAL_TIME
 from carestrata.sources.scratch import materialize
 from carestrata.warehouse.catalog import Tables
@@ -75,7 +76,7 @@ def _labs_at(moments: DataFrame, labs: DataFrame) -> DataFrame:
     result = F.struct(*LAB_RECENCY, "therapeutic_target_low", "therapeutic_target_high")
     in_arrival_order = Window.partitionBy(_PATIENT, "test_name").orderBy("known_from")
     arrivals = labs.groupBy(_PATIENT, "test_name", "known_from").agg(F.max(result).alias("result"))
-    reigns = arrivals.withColumns(
+    reigns = in_bounded_tasks(arrivals, [_PATIENT], sized_by=labs).withColumns(
         {
             "result": F.max("result").over(in_arrival_order),
             "until": F.lead("known_from").over(in_arrival_order),
