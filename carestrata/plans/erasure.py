@@ -10,6 +10,7 @@ from carestrata.functions.patients import tokenize_id
 from carestrata.operators.frames import local_table
 from carestrata.operators.joins import lookup_join
 from carestrata.operators.ranking import greatest_per_group
+from carestrata.operators.sizing import bounded_scans
 from carestrata.plans.catalog import update_catalog
 from carestrata.plans.release import quarantine
 from carestrata.plans.runs import RunLog
@@ -68,7 +69,7 @@ def erase_patients(warehouse: Warehouse, patients: DataFrame, today: date) -> Er
             table.replace(kept, **table.version().labels)
         return name, before, table.read().count(), erased
 
-    with RunLog(spark, warehouse.root).start(today) as run:
+    with RunLog(spark, warehouse.root).start(today) as run, bounded_scans(spark):
         new = warehouse.without_erased(patients.select("patient_token").dropna().distinct())
         log.append(new.withColumn("erased_at", F.lit(run.time)))
         report = local_table(spark, concurrently(spark, erase_from, tables), _REPORT)

@@ -11,6 +11,7 @@ from carestrata.operators.frames import local_table, union_all
 from carestrata.session import concurrently
 from carestrata.sources.feeds import MissingSourceError, read_source, received_by
 from carestrata.sources.schemas import ARRIVAL_TIME, FEEDS
+from carestrata.sources.scratch import FAST_CODEC
 from carestrata.warehouse.catalog import Warehouse
 
 
@@ -35,7 +36,7 @@ def load_raw(
 
     A feed without files is reported as ``Missing`` and keeps its old table; the others still load.
     """
-    warehouse = Warehouse(spark, destination)
+    warehouse = Warehouse(spark, destination, raw_codec=FAST_CODEC)
 
     def load(feed: str) -> list[DataFrame]:
         try:
