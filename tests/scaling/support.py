@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.operators import sizing
 from tests.support import session_settings
@@ -12,6 +13,8 @@ MANY_TASKS_SETTINGS = {
     "spark.carestrata.taskInputBytes": 4000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+# Of the tables in ``clinic_folder``, only the labs count as large under these.
+LARGE_LABS_SETTINGS = MANY_TASKS_SETTINGS | {sizing.TASK_INPUT_BYTES: 20_000}
 
 
 def total_of(rows: DataFrame, metric: str) -> int:
@@ -27,6 +30,12 @@ def rows_shuffled(rows: DataFrame) -> int:
     return total_of(rows, "shuffleRecordsWritten")
 
 
+def rows_of_largest_task(rows: DataFrame) -> int:
+    """Run a query with all its columns, so that no step is pruned, and count its rows by task."""
+    tasks = rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
 def _steps(plan) -> Iterator:
     yield plan
     for n in range(plan.children().size()):
