@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import lookup_join
+from carestrata.operators.sizing import in_bounded_tasks
 
 
 def review_citations(answers: DataFrame, entries: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def review_citations(answers: DataFrame, entries: DataFrame) -> DataFrame:
     held = entries.select(wording).distinct().withColumn("is_current", F.lit(True))
     checked = lookup_join(used.select("*", wording), held, "wording").fillna(False, "is_current")
     all_current = F.bool_and("is_current").over(Window.partitionBy("question_id"))
-    return checked.select(
+    return in_bounded_tasks(checked, ["question_id"], sized_by=answers).select(
         "question_id",
         "hit_rank",
         "passage_id",
