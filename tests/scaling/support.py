@@ -1,8 +1,9 @@
 """Helpers for seeing how much work a plan does."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators import sizing
@@ -36,6 +37,30 @@ def rows_of_largest_task(rows: DataFrame) -> int:
     return max(tasks.value_counts().field("counts").to_pylist())
 
 
+def rows_broadcast(rows: DataFrame) -> int:
+    """Run a query, and count the rows that it copies to every executor."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows.collect()
+    steps = _steps(rows._jdf.queryExecution().executedPlan())
+    sent = (step for step in steps if step.nodeName() == "BroadcastExchange")
+    return sum(step.metrics().apply("numOutputRows").value() for step in sent)
+
+
+def tasks_by_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run an action, and count the tasks of each stage that it completes."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [it.numCompletedTasks for it in map(tracker.getStageInfo, stages) if it]
+
+
 def _steps(plan) -> Iterator:
     yield plan
     for n in range(plan.children().size()):

@@ -1,7 +1,10 @@
+import pytest
+
+from carestrata.operators import sizing
 from carestrata.operators.joins import lookup_join
 from carestrata.sources.scratch import materialize
 from tests.scaling.support import MANY_TASKS_SETTINGS, rows_of_largest_task
-from tests.support import session_settings
+from tests.support import session_settings, tuples
 
 
 def test_a_lookup_that_outweighs_the_rows_sets_the_number_of_tasks(spark):
@@ -11,3 +14,18 @@ def test_a_lookup_that_outweighs_the_rows_sets_the_number_of_tasks(spark):
         joined = lookup_join(rows, texts, "id")
         assert joined.dropna().count() == 1000
         assert rows_of_largest_task(joined) < 80
+
+
+@pytest.mark.parametrize("late_broadcast_bytes", [-1, 1 << 20])
+def test_narrow_rows_are_widened_in_the_tasks_asked_for(spark, late_broadcast_bytes):
+    rows = materialize(spark.range(0, 1000, 1, 1))
+    texts = materialize(spark.range(0, 900, 1, 1).selectExpr("id", "md5(string(id)) AS text"))
+    settings = {
+        sizing.SMALL_INPUT_BYTES: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": late_broadcast_bytes,
+    }
+    with session_settings(spark, settings):
+        joined = lookup_join(rows, texts, "id", least_tasks=25)
+        assert rows_of_largest_task(joined) < 80
+        assert tuples(joined) == tuples(rows.join(texts, "id", "left"))
